@@ -120,10 +120,10 @@ def _report_exits(rows: Iterator[tuple]) -> Iterator[tuple]:
         chain_end = chain_end[chain_end]
     arrivals, entries = np.unique(at[: next_free[0] + 1], return_index=True)
     for if_open, first_accepted in ((True, entries), (False, next_opening[entries])):
-        accepts_any = first_accepted < n
-        last_arrival_by_end = dict(zip(chain_end[first_accepted[accepts_any]], arrivals[accepts_any]))
-        for end, up_to in last_arrival_by_end.items():
-            yield if_open, int(up_to), int(until[end]), not closes[end]
+        ends = chain_end[first_accepted[first_accepted < n]]
+        for last_of_run in np.flatnonzero(np.diff(ends, append=-1)):
+            end = ends[last_of_run]
+            yield if_open, int(arrivals[last_of_run]), int(until[end]), not closes[end]
 
 
 def _chain_reports(reports: Iterator[tuple]) -> Iterator[tuple]:

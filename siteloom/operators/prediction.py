@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,9 +83,10 @@ def fit_outcome_model(examples: DataFrame, features: Sequence[Column], outcome:
 
 
 def with_probability(examples: DataFrame, features: Sequence[Column], model: LogisticRegressionModel) -> DataFrame:
-    """Add the model's ``probability`` that the outcome is true."""
-    scored = model.transform(examples.withColumn("features", array_to_vector(_flags(features))))
-    return scored.select(*examples.columns, vector_to_array("probability")[1].alias("probability"))
+    """Add the model's ``probability`` that the outcome is true, as a plain expression that also runs in a stream."""
+    weights = model.coefficients.toArray().tolist()
+    log_odds = sum(F.when(feature, weight).otherwise(0.0) for feature, weight in zip(features, weights, strict=True))
+    return examples.withColumn("probability", 1 / (1 + F.exp(-(log_odds + model.intercept))))
 
 
 def next_pages(steps: DataFrame, n: int = 3) -> DataFrame:

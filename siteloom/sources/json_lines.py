@@ -5,20 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siteloom.functions.text import join_text
 from siteloom.sources.schemas import SCHEMAS
 
 RAW_LINE = "raw_line"
 
+_STRICT_JSON = {"columnNameOfCorruptRecord": "error", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def read_json_lines(spark: SparkSession, folder: str, table: str, required: Sequence[str]) -> DataFrame:
     """The lines of the files in ``folder`` under a table's declared schema.
 
-    ``raw_line`` is null for a good record. It holds the text of a line that is not valid JSON, does not fit the
-    schema or lacks a ``required`` field; the other columns of such a row mean nothing.
+    ``raw_line`` is null for a good record. For a line that is not valid JSON, does not fit the schema or lacks a
+    ``required`` field it holds the line's text, and all other columns are null.
     """
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_LINE, "allowSingleQuotes": "false"}
-    record = F.from_json("value", f"{SCHEMAS[table]}, {RAW_LINE} string", options)
+    # Spark stops reading after the first value. Inside an envelope, anything glued to a record is an error.
+    envelope = join_text('{"record":', F.col("value"), ',"closed":true}')
+    parsed = F.from_json(envelope, f"record struct<{SCHEMAS[table]}>, closed boolean, error string", _STRICT_JSON)
     # Unpacking through a generator parses each line once, however many columns and filters read it.
-    lines = spark.read.text(folder, recursiveFileLookup=True).select("value", F.inline(F.array(record)))
-    incomplete = F.array_contains(F.array(*[F.col(name).isNull() for name in required]), True)
-    return lines.withColumn(RAW_LINE, F.when(F.col(RAW_LINE).isNotNull() | incomplete, F.col("value"))).drop("value")
+    lines = spark.read.text(folder, recursiveFileLookup=True).select("value", F.inline(F.array(parsed)))
+    is_good = F.isnull("error") & F.isnotnull("closed")
+    for name in required:
+        is_good &= F.col("record")[name].isNotNull()
+    split = lines.select(F.when(is_good, F.col("record")).alias("good"), F.when(~is_good, F.col("value")).alias(RAW_LINE))
+    return split.select("good.*", RAW_LINE)
