@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from siteloom.session import SLICE_ROWS, TASK_ROWS, build_session
+from siteloom.session import SLICE_ROWS, TASK_ROWS
 from tests.support.odd_tables import odd_rows
-from tests.support.spark import settings
+from tests.support.spark import local_session, settings
 from tests.support.tables import Tables, write_tables
 
 
@@ -16,19 +16,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # The logs span this zone's change of clocks, which must not show in any result.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session()
 
 
 @pytest.fixture(scope="session")
