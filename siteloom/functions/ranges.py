@@ -15,6 +15,8 @@ from siteloom.functions.text import join_text
 # Query operators, longest first; '' asks for the range itself.
 OPERATORS = (">=", "<=", ">", "<", "!", "")
 TYPICAL_WIDTHS = (400, 700, 1000, 1500, 2000)
+# Stands for an open end where whole numbers are needed; beyond any bound that a range can have.
+OPEN_END = 2**32
 
 _OPERATOR = f"^(?:{'|'.join(OPERATORS)})"
 _SIZE_TERM = r"^\(((?:min|max)-(?:width|height)): ([0-9]+)px\)\z"
@@ -35,6 +37,11 @@ def holds(lo: Column, hi: Column, width: Column) -> Column:
     return width.between(F.coalesce(lo, width), F.coalesce(hi, width))
 
 
+def closed_bounds(lo: Column, hi: Column) -> tuple[Column, Column]:
+    """A range's bounds as whole numbers, also where it is open."""
+    return F.coalesce(lo, F.lit(-OPEN_END)), F.coalesce(hi, F.lit(OPEN_END))
+
+
 def _interval(low: Column | float, high: Column | float) -> Column:
     return F.struct(F.lit(low).cast("double").alias("low"), F.lit(high).cast("double").alias("high"))
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siteloom.functions.text import ascii_lower, join_text, non_empty, or_empty, trim_space
+from siteloom.functions.collections import once
+from siteloom.functions.text import ascii_lower, count_text, join_text, non_empty, or_empty, trim_space
 
 HOME_PAGE = "index.html"
 
@@ -13,6 +14,8 @@ VIEWER_EXTENSIONS = ("jpg", "gif", "png", "mp4")
 MEDIA_EXTENSIONS = ("jpg", "jpeg", "gif", "png", "webp", "mp4")
 
 _LEAVES_SITE = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:|//)"
+# A '.' segment, or a '..' segment together with the folder that it leaves, unless it stands at the root.
+_DOT_SEGMENT = r"(?:/\.|(?:/(?!\.\.?/)[^/]*+|^)/\.\.)(?=/)"
 
 
 def is_page(path: Column) -> Column:
@@ -67,32 +70,23 @@ def resolve_in_site(base_path: Column, url: Column) -> Column:
     Query and fragment are dropped, a folder means its home page, and surplus '..' stops at the site root.
     Nothing is percent-decoded or case-folded. Addresses that leave the site give null.
     """
-    address = trim_space(url)
-    path = F.substring_index(F.substring_index(address, "#", 1), "?", 1)
     folder = F.left(base_path, F.length(base_path) - F.length(F.substring_index(base_path, "/", -1)))
-    from_root = F.when(path.startswith("/"), F.substr(path, F.lit(2))).otherwise(F.concat(folder, path))
-    return F.when(~address.rlike(_LEAVES_SITE), F.when(path == "", base_path).otherwise(_file_at(from_root)))
+
+    def follow(path: Column) -> Column:
+        from_root = F.when(path.startswith("/"), path).otherwise(join_text("/", folder, path))
+        return F.when(path == "", base_path).when(~path.rlike(_LEAVES_SITE), once(from_root, _file_at))
+
+    return once(F.substring_index(F.substring_index(trim_space(url), "#", 1), "?", 1), follow)
 
 
 def _file_at(path: Column) -> Column:
-    """Walk the segments of ``path``. After '.', '..' or a final '/' the walk stands in a folder."""
-
-    def walk(place: Column, segment: Column) -> Column:
-        folders = F.when(place["file"].isNull(), place["folders"]).otherwise(
-            F.concat(place["folders"], F.array(place["file"]))
-        )
-        above = F.slice(folders, 1, F.greatest(F.size(folders) - 1, F.lit(0)))
-        return F.struct(
-            F.when(segment == "..", above).otherwise(folders).alias("folders"),
-            F.when(~segment.isin(".", ".."), segment).alias("file"),
-        )
-
-    root = F.struct(F.array().cast("array<string>").alias("folders"), F.lit(None).cast("string").alias("file"))
+    """The file that a path from the root means. Each pass removes dot segments, so most paths need none."""
+    closed = F.when(path.endswith("/.") | path.endswith("/.."), join_text(path, "/")).otherwise(path)
     return F.aggregate(
-        F.split(path, "/"),
-        root,
-        walk,
-        lambda place: F.concat_ws("/", place["folders"], F.coalesce(non_empty(place["file"]), F.lit(HOME_PAGE))),
+        F.array_repeat(F.lit(0), count_text(path, "/.")),
+        closed,
+        lambda so_far, _: F.regexp_replace(so_far, _DOT_SEGMENT, ""),
+        lambda plain: F.concat(F.substr(plain, F.lit(2)), F.when(plain.endswith("/"), HOME_PAGE).otherwise("")),
     )
 
 

@@ -3,15 +3,19 @@
 Each function takes rows with a ``content`` column, keeps their other columns, and shuffles nothing.
 """
 
+import html
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions import dom
 from siteloom.functions.collections import first_where, once
 from siteloom.functions.forms import mirror_name
+from siteloom.functions.markup import decode_all, may_have_class, may_have_tag, title_texts
 from siteloom.functions.text import ascii_lower, collapse_space, join_text, non_empty, tokens
 from siteloom.functions.urls import opens_in_viewer
-from siteloom.operators.markup import HEADINGS, explode_records, page_columns, parse_pages
+from siteloom.operators.markup import explode_records, page_columns, parse_pages, scan_tags
+from siteloom.operators.nesting import HEADINGS
 
 META_NAMES = ("description", "keywords", "viewport")
 
@@ -23,17 +27,19 @@ CARD_CLASS = "book-item"
 
 def page_metadata(pages: DataFrame) -> DataFrame:
     """One row per page: ``title``, ``lang``, ``charset`` and the named meta tags; null where absent."""
-    parsed = parse_pages(pages, {"html", "title", "meta"}, ["lang", "charset", "name", "content"], texts=True)
+    titled = pages.withColumn("_titles", title_texts(F.col("content")))
+    scanned = scan_tags(titled, ["html", "meta"], ["lang", "charset", "name", "content"])
+    roots = dom.select_all(dom.is_tag("html"))
     metas = dom.select_all(dom.is_tag("meta"))
 
     def named(name: str) -> Column:
         return first_where(metas, lambda meta: ascii_lower(meta["name"]) == name)["content"].alias(name)
 
-    return parsed.select(
-        *page_columns(parsed),
-        collapse_space(dom.text_of(dom.select_first(dom.is_tag("title")))).alias("title"),
-        dom.select_first(dom.is_tag("html"))["lang"].alias("lang"),
-        first_where(metas, lambda meta: meta["charset"].isNotNull())["charset"].alias("charset"),
+    return scanned.select(
+        *page_columns(scanned.drop("_titles")),
+        collapse_space(F.get(decode_all(F.col("_titles"), html.unescape), 0)).alias("title"),
+        F.get(F.array_compact(roots["lang"]), 0).alias("lang"),
+        F.get(F.array_compact(metas["charset"]), 0).alias("charset"),
         *map(named, META_NAMES),
     )
 
@@ -93,7 +99,7 @@ def media_links(pages: DataFrame) -> DataFrame:
 
         return dom.map_inside(dom.is_tag("a"), lambda element: F.array_contains(galleries, element["index"]), link)
 
-    parsed = parse_pages(pages, attributes=["class", "href"])
+    parsed = parse_pages(pages.where(may_have_class(F.col("content"), GALLERY_CLASS)), attributes=["class", "href"])
     return (
         explode_records(parsed, once(dom.select_all(dom.has_class(GALLERY_CLASS))["index"], links))
         .where(opens_in_viewer(F.col("href")))
@@ -123,7 +129,8 @@ def image_refs(pages: DataFrame) -> DataFrame:
             F.when(is_tile(container), "center").otherwise(container["data-position"]).alias("position"),
         )
 
-    parsed = parse_pages(pages, attributes=["class", "data-position", "src"])
+    illustrated = pages.where(may_have_tag(F.col("content"), "img"))
+    parsed = parse_pages(illustrated, attributes=["class", "data-position", "src"])
     images = explode_records(parsed, F.transform(dom.select_all(needs_fallback), describe))
     return images.withColumn("background", join_text('url("', F.col("src"), '")'))
 
@@ -140,7 +147,8 @@ def catalog_cards(pages: DataFrame) -> DataFrame:
         )
 
     cards = dom.select_all(lambda element: (element["tag"] == "li") & dom.has_class(CARD_CLASS)(element))
-    parsed = parse_pages(pages, {"li", "a", "h3", "p"}, ["class", "href"], texts=True)
+    lists = pages.where(may_have_class(F.col("content"), CARD_CLASS))
+    parsed = parse_pages(lists, {"li", "a", "h3", "p"}, ["class", "href"], texts=True)
     return explode_records(parsed, F.transform(cards, describe))
 
 
@@ -155,7 +163,8 @@ def form_controls(pages: DataFrame) -> DataFrame:
             control["placeholder"].alias("placeholder"),
         )
 
-    parsed = parse_pages(pages, {"form", "input", "textarea", "select"}, ["type", "name", "placeholder"])
+    with_forms = pages.where(may_have_tag(F.col("content"), "form"))
+    parsed = parse_pages(with_forms, {"form", "input", "textarea", "select"}, ["type", "name", "placeholder"])
     forms = F.transform(
         dom.select_all(dom.is_tag("form")), lambda form: F.struct(dom.descendants(form).alias("elements"))
     )

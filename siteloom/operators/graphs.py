@@ -98,7 +98,7 @@ def _search_by_joins(edges: DataFrame) -> DataFrame:
     for hops in count(2):
         onward = skew_join(frontier.select("site_id", "origin", F.col("node").alias("via")), steps, ["site_id", "via"])
         fresh = onward.groupBy(*key).agg(F.min("via").alias("via")).join(reached, key, "left_anti")
-        frontier, n_fresh = materialize_counting(fresh, F.lit(True))
+        frontier, n_fresh = materialize_counting(fresh)
         if not n_fresh:
             break
         reached = reached.unionByName(frontier.withColumn("hops", F.lit(hops)))

@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from siteloom.functions.events import EVENT_ORDER, LOCK_MS
 from siteloom.functions.times import epoch_micros
 from siteloom.operators.groups import fold_groups, python_values
-from siteloom.operators.sequences import SLICE, Sequences
+from siteloom.operators.sequences import Sequences
+from siteloom.operators.slices import SLICE
 
 # A row that does not compete arrives before even the initial, long expired lock has ended.
 _NOT_COMPETING = -(2**63)
@@ -37,17 +38,11 @@ def accept_under_lock(sequences: Sequences, at: Column, until: Column, closes: C
     accepted row to be one that does not.
     """
     requests = sequences.with_columns(_at=at, _until=until, _closes=F.lit(closes))
-    if requests.sliced:
-        frame = requests.with_slice_facts(_entry_states(requests))
-    else:
-        frame = requests.frame.withColumns(dict.fromkeys(_ENTRY, F.lit(None)))
-    parts = requests.parts
-    ordered = frame.repartition(*parts).sortWithinPartitions(*parts, *requests.order)
-    defaults = {"_at": _NOT_COMPETING, "_until": 0, "_closes": 0, "_entry_until": _UNLOCKED, "_entry_open": 0}
-    numbers = {name: F.coalesce(F.col(name).cast("bigint"), F.lit(default)) for name, default in defaults.items()}
-    decisions = StructType.fromDDL("accepted boolean, locked_until bigint")
-    schema = StructType(ordered.drop(*numbers).schema.fields + decisions.fields)
-    return replace(sequences, frame=ordered.withColumns(numbers).mapInArrow(partial(_walk, parts), schema))
+    whole = _decide(requests.whole.withColumns(dict.fromkeys(_ENTRY, F.lit(None))), requests.keys, requests.order)
+    if requests.hot is None:
+        return replace(sequences, whole=whole)
+    hot = _decide(requests.hot_with(_entry_states(requests)), requests.slice_keys, requests.order)
+    return replace(sequences, whole=whole, hot=hot)
 
 
 def lock_for(sequences: Sequences, ts: Column, lock_ms: int, closes: Column | bool = False) -> Sequences:
@@ -64,6 +59,16 @@ def throttle(events: DataFrame, keys: Sequence[str], lock_ms: int = LOCK_MS) ->
     return lock_for(Sequences.of_log(events, keys, EVENT_ORDER), F.col("ts"), lock_ms).rows
 
 
+def _decide(requests: DataFrame, parts: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Sort the rows of each part and walk them, starting from the part's entry state or else unlocked."""
+    ordered = requests.repartition(*parts).sortWithinPartitions(*parts, *order)
+    defaults = {"_at": _NOT_COMPETING, "_until": 0, "_closes": 0, "_entry_until": _UNLOCKED, "_entry_open": 0}
+    numbers = {name: F.coalesce(F.col(name).cast("bigint"), F.lit(default)) for name, default in defaults.items()}
+    decisions = StructType.fromDDL("accepted boolean, locked_until bigint")
+    schema = StructType(ordered.drop(*numbers).schema.fields + decisions.fields)
+    return ordered.withColumns(numbers).mapInArrow(partial(_walk, parts), schema)
+
+
 def _walk(parts: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decide the sorted rows of a partition batch by batch, remembering nothing but the lock."""
     current_part, locked_until, is_open = None, _UNLOCKED, False
@@ -86,8 +91,8 @@ def _walk(parts: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _entry_states(requests: Sequences) -> DataFrame:
     """The state of the lock at the start of every slice."""
     reports = fold_groups(
-        requests.hot_rows.where(F.col("_at").isNotNull()),
-        requests.parts,
+        requests.hot.where(F.col("_at").isNotNull()),
+        requests.slice_keys,
         _REQUEST,
         _report_exits,
         "if_open boolean, up_to bigint, exit_until bigint, exit_open boolean",

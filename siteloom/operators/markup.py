@@ -1,13 +1,12 @@
-"""Turning page text into an array of elements, the one step of page analysis that needs a stack.
+"""Turning each page's text into an array of ``elements``. A page stays one row, so nothing here shuffles.
 
-The helper here only cuts a page into tags and decides how they nest, as a browser does for well-nested markup
-with omitted end tags. Every question about a page is then asked with Spark expressions (``functions.dom``).
+``scan_tags`` serves every job that only needs tags and attributes, and reads the text with Spark's own functions.
+``parse_pages`` also tells how the elements nest, for which the text has to cross to Python.
 """
 
-import html
 import re
 from collections.abc import Collection, Iterator, Sequence
-from html.entities import html5
+from functools import lru_cache, partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,76 +14,62 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Groups of element names from the HTML standard's parsing rules.
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
-_TEXT_ONLY = frozenset("textarea title".split())
-_OPAQUE = frozenset("iframe noembed noframes script style template xmp".split())
-_BLOCKS = HEADINGS | frozenset(
-    """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer
-    form header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp""".split()
+from siteloom.functions.markup import (
+    ATTRIBUTE_NAME,
+    UNQUOTED_VALUE,
+    attribute,
+    decode_all,
+    decode_attribute,
+    start_tags,
+    tag_name,
 )
-_SCOPES = frozenset("applet body button caption html marquee object select table td th".split())
-_TABLE_PARENTS = {
-    **dict.fromkeys(["td", "th"], ("tr",)),
-    "tr": ("tbody", "thead", "tfoot"),
-    "col": ("colgroup",),
-    **dict.fromkeys(["caption", "colgroup", "tbody", "tfoot", "thead"], ("table",)),
-}
-_ITEM_WALLS = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
-_INLINE_WALLS = (_BLOCKS | _SCOPES) - {"p"}
-# Start tag: the open element that it ends, unless one of the item walls stands in between.
-_ENDS = {
-    **{tag: {tag} for tag in ("a", "button", "li", "option", "optgroup")},
-    **dict.fromkeys(["dd", "dt"], {"dd", "dt"}),
-    **dict.fromkeys(["rp", "rt"], {"rp", "rt"}),
-}
-
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
-_TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))*+)
-    (?: <!--(?:-?>|(.*?)(?:--!?>|\Z))
-      | <({"|".join(sorted(_TEXT_ONLY | _OPAQUE))})(?=[\s/>])({_ATTRIBUTES})>(.*?)(?:</\3(?=[\s/>])[^>]*+>?|\Z)
-      | <(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
-      | </?[a-z].* | <[^>]*+>? | \Z)""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
-)
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&(?:(#[0-9]+;?|#[xX][0-9a-fA-F]+;?)|([A-Za-z0-9]+[;=]?))")
+from siteloom.operators.nesting import ELEMENT_FIELDS, PageTree
+
+_PAGES_PER_BATCH = 256
+# The pages of a site repeat most of their tags, so each task remembers what it made of this many.
+_REMEMBERED_TAGS = 4096
+_ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME}){UNQUOTED_VALUE}")
+
+
+def scan_tags(pages: DataFrame, tags: Collection[str] | None, attributes: Sequence[str]) -> DataFrame:
+    """Replace ``content`` by ``elements``: the ``tag`` and the given attributes of those named, in document order.
+
+    With None for ``tags``, every element that has any attribute is listed.
+    """
+    found = pages.withColumn("_tags", start_tags(F.col("content"), tags)).drop("content")
+    written = {f"_{name}": F.transform("_tags", partial(attribute, name)) for name in attributes}
+    elements = F.arrays_zip(
+        F.transform("_tags", tag_name).alias("tag"),
+        *[decode_all(F.col(f"_{name}"), decode_attribute).alias(name) for name in attributes],
+    )
+    # Passing through a generator keeps later filters from being pushed down, where they would scan the text again.
+    return found.withColumns(written).withColumn("elements", F.explode(F.array(elements))).drop("_tags", *written)
 
 
 def parse_pages(
-    pages: DataFrame,
-    tags: Collection[str] | None = None,
-    attributes: Sequence[str] = (),
-    texts: bool = False,
-    comments: bool = False,
+    pages: DataFrame, tags: Collection[str] | None = None, attributes: Sequence[str] = (), texts: bool = False
 ) -> DataFrame:
-    """Replace the column ``content`` by ``elements`` and, on request, ``texts`` and ``comments``. No shuffle.
+    """Replace ``content`` by ``elements`` that know their place in the page's tree and, on request, its ``texts``.
 
     ``elements`` lists the elements named in ``tags`` (all by default) in document order. Each has its ``tag``, its
     ``index`` in the list, the index of its ``parent`` and of the ``last`` element inside it, its ``depth`` and
     ``sibling_no`` (all among the listed elements), the stretch ``text_from`` to ``text_to`` of ``texts`` that it
     encloses, and one field per requested attribute. Asking for less makes a job cheaper.
     """
-    fields = "".join(f", `{name}`: string" for name in attributes)
-    added = StructType.fromDDL(
-        "elements array<struct<tag: string, index: int, parent: int, last: int, depth: int, sibling_no: int, "
-        f"text_from: int, text_to: int{fields}>>"
-        + ", texts array<string>" * texts
-        + ", comments array<string>" * comments
-    )
+    fields = ", ".join([ELEMENT_FIELDS, *[f"`{name}`: string" for name in attributes]])
+    added = StructType.fromDDL(f"elements array<struct<{fields}>>" + (", texts array<string>" if texts else ""))
     added_fields = to_arrow_schema(added)
     wanted = None if tags is None else frozenset(tags)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read_attributes = lru_cache(_REMEMBERED_TAGS)(partial(_attribute_values, attributes))
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                piece = batch.slice(start, 256)
-                parsed = [_Page(content or "", wanted) for content in piece["content"].to_pylist()]
+            for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
+                piece = batch.slice(start, _PAGES_PER_BATCH)
+                trees = [PageTree(content or "", wanted, read_attributes) for content in piece["content"].to_pylist()]
                 for field in added_fields:
-                    piece = piece.append_column(field, pa.array([getattr(p, field.name) for p in parsed], field.type))
+                    values = pa.array([getattr(tree, field.name) for tree in trees], field.type)
+                    piece = piece.append_column(field, values)
                 yield piece.drop_columns("content")
 
     return pages.mapInArrow(parse, StructType(pages.drop("content").schema.fields + added.fields))
@@ -92,7 +77,7 @@ def parse_pages(
 
 def page_columns(parsed: DataFrame) -> list[str]:
     """The columns that a parsed page had before it was parsed."""
-    return [name for name in parsed.columns if name not in ("elements", "texts", "comments")]
+    return [name for name in parsed.columns if name not in ("elements", "texts")]
 
 
 def explode_records(parsed: DataFrame, records: Column, position: str = "ord") -> DataFrame:
@@ -101,144 +86,7 @@ def explode_records(parsed: DataFrame, records: Column, position: str = "ord") -
     return parsed.select(*kept, F.posexplode(records).alias(position, "_record")).select(*kept, position, "_record.*")
 
 
-class _Page:
-    """The elements, text runs and comments of one page."""
-
-    def __init__(self, content: str, wanted: frozenset[str] | None):
-        self.elements: list[dict] = []
-        self.texts: list[str] = []
-        self.comments: list[str] = []
-        self._wanted = wanted
-        self._open_tags: list[str] = []
-        self._open_elements: list[dict] = [{"index": None, "children": 0}]
-        self._in_body = False
-        self._frame = {"html": self._push("html"), "head": self._push("head")}
-        source = content.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\r", "\n")
-        for token in _TOKEN.findall(source):
-            self._read(*token)
-        self._enter_body()
-        self._pop_to(0)
-
-    def _read(self, text, comment, raw_tag, raw_attributes, raw_text, slash, tag, attributes) -> None:
-        if text and (self._in_body or text.strip(" \t\n\f")):
-            self._enter_body()
-            self.texts.append(html.unescape(text))
-        if slash:
-            self._end(tag.lower())
-        elif tag:
-            self._start(tag.lower(), attributes)
-        elif raw_tag:
-            self._start(raw_tag.lower(), raw_attributes)
-            if raw_tag.lower() in _TEXT_ONLY:
-                self.texts.append(html.unescape(raw_text.removeprefix("\n")))
-            self._end(raw_tag.lower())
-        elif comment:
-            self.comments.append(comment)
-
-    def _start(self, tag: str, attributes: str) -> None:
-        if not self._in_body and tag not in _IN_HEAD and tag not in self._frame:
-            self._enter_body()
-        if tag in self._frame:
-            for name, value in _read_attributes(attributes).items():
-                self._frame[tag].setdefault(name, value)
-            return
-        if tag == "form" and "form" in self._open_tags:
-            return
-        if tag == "optgroup":
-            self._close({"option"}, _ITEM_WALLS)
-        if tag in _ENDS:
-            self._close(_ENDS[tag], _ITEM_WALLS)
-        if tag in _BLOCKS:
-            self._close({"p"}, _INLINE_WALLS)
-            if tag in HEADINGS and self._open_tags[-1] in HEADINGS:
-                self._end(tag)
-        elif tag in _TABLE_PARENTS and not self._reach_table_parent(tag):
-            return
-        self._push(tag, attributes)
-        if tag in _VOID or (attributes.endswith("/") and ("svg" in self._open_tags or "math" in self._open_tags)):
-            self._pop_to(len(self._open_tags) - 1)
-
-    def _end(self, tag: str) -> None:
-        if tag in ("html", "head", "body"):
-            return
-        if tag == self._open_tags[-1]:
-            self._pop_to(len(self._open_tags) - 1)
-        elif tag in ("p", "br"):
-            if self._in_body and not self._close({tag}, _SCOPES):
-                self._push(tag)
-                self._end(tag)
-        elif tag == "table" or tag in _TABLE_PARENTS:
-            self._close({tag}, {"table"})
-        elif tag in _BLOCKS or tag in _SCOPES:
-            self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES | {"ol", "ul"} if tag == "li" else _SCOPES)
-        else:
-            self._close({tag}, _INLINE_WALLS)
-
-    def _enter_body(self) -> None:
-        if not self._in_body:
-            self._in_body = True
-            self._pop_to(1)
-            self._frame["body"] = self._push("body")
-
-    def _reach_table_parent(self, tag: str) -> bool:
-        """End or imply elements until the one that holds this table part is innermost; false outside tables."""
-        parents = _TABLE_PARENTS[tag]
-        level = self._find(parents, {"table"})
-        if level is not None:
-            self._pop_to(level + 1)
-        elif "table" in self._open_tags:
-            self._start(parents[0], "")
-        return self._open_tags[-1] in parents
-
-    def _find(self, tags: Collection[str], walls: Collection[str]) -> int | None:
-        for level in range(len(self._open_tags) - 1, -1, -1):
-            if self._open_tags[level] in tags:
-                return level
-            if self._open_tags[level] in walls:
-                break
-        return None
-
-    def _close(self, tags: Collection[str], walls: Collection[str]) -> bool:
-        level = self._find(tags, walls)
-        if level is not None:
-            self._pop_to(level)
-        return level is not None
-
-    def _push(self, tag: str, attributes: str = "") -> dict:
-        self._open_tags.append(tag)
-        if self._wanted is not None and tag not in self._wanted:
-            return {}
-        parent = self._open_elements[-1]
-        element = _read_attributes(attributes) if attributes else {}
-        element.update(
-            tag=tag,
-            index=len(self.elements),
-            parent=parent["index"],
-            depth=len(self._open_elements) - 1,
-            sibling_no=parent["children"],
-            text_from=len(self.texts),
-            children=0,
-        )
-        parent["children"] += 1
-        self.elements.append(element)
-        self._open_elements.append(element)
-        return element
-
-    def _pop_to(self, level: int) -> None:
-        while len(self._open_tags) > level:
-            tag = self._open_tags.pop()
-            if self._wanted is None or tag in self._wanted:
-                self._open_elements.pop().update(last=len(self.elements) - 1, text_to=len(self.texts))
-
-
-def _read_attributes(source: str) -> dict[str, str]:
-    """Attribute values by lower-case name; of a repeated name the first counts."""
-    return {
-        name.lower(): _ENTITY.sub(_decode_in_attribute, double_quoted or single_quoted or bare)
-        for name, double_quoted, single_quoted, bare in reversed(_ATTRIBUTE.findall(source))
-    }
-
-
-def _decode_in_attribute(entity: re.Match) -> str:
-    """Only whole names count in attributes, so that '?a=1&copy=2' stays an address."""
-    return html.unescape(entity[0]) if entity[1] else html5.get(entity[2], entity[0])
+def _attribute_values(names: Sequence[str], written: str) -> tuple[str | None, ...]:
+    """The decoded values of the named attributes; of a repeated name the first counts."""
+    values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(written))}
+    return tuple(decode_attribute(values[name]) if name in values else None for name in names)

@@ -19,7 +19,6 @@ from siteloom.functions.events import (
 )
 from siteloom.functions.times import millis
 from siteloom.functions.urls import is_navigable, link_disposition, points_at
-from siteloom.operators.gestures import panel_touches, trace_gestures
 from siteloom.operators.joins import skew_join
 from siteloom.operators.sequences import Sequences, latest, total, upcoming
 
@@ -35,22 +34,27 @@ def toggle_state(signals: DataFrame) -> DataFrame:
 
     The panel starts hidden. The action 'toggle' flips it and any other action hides it.
     """
-    return _track(Sequences.of_log(signals, ["view_id"], EVENT_ORDER)).rows.select(*signals.columns, "visible", "changed")
+    states = _track(Sequences.of_log(signals, ["view_id"], EVENT_ORDER))
+    return states.rows.select(*signals.columns, "visible", "changed")
 
 
 def panel_sessions(events: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per opening of a panel, with the event, time and ``cause`` of its closing (null if it stays open)."""
     is_link_click = is_event("click", "panel_link")
-    may_signal = is_panel_toggle() | is_body_tap() | is_escape("keydown") | is_link_click
+    relevant = events.where(is_panel_toggle() | is_body_tap() | is_escape("keydown") | is_link_click | is_panel_touch())
     action = (
         F.when(is_panel_toggle(), "toggle")
         .when(is_body_tap(), "body")
         .when(_hides_on_escape(), "escape")
         .when(is_link_click & (points_at(F.col("href"), F.col("panel.panel_id")) | _follows_link()), "link")
+        .when(is_event("touchstart", "panel"), "touch")
+        .when(is_event("touchmove", "panel") & F.col("panel.hide_on_swipe"), "swipe")
     )
-    direct = _with_panel(events.where(may_signal), sites).select("view_id", *EVENT_ORDER, action.alias("action"))
-    signals = direct.dropna(subset="action").distinct().unionByName(_swipe_signals(events, sites))
-    states = _track(Sequences.of(signals, ["view_id"], EVENT_ORDER, like=events.where(may_signal | is_panel_touch())))
+    actions = _with_panel(relevant, sites).select(
+        "view_id", *EVENT_ORDER, action.alias("action"), "x", "y", "panel.side"
+    )
+    ordered = Sequences.of_log(actions.dropna(subset="action"), ["view_id"], EVENT_ORDER, like=relevant)
+    states = _track(_reduce_touches(ordered))
     # Whatever signal follows an opening closes the panel.
     openings = states.running(closing=upcoming(F.struct(*EVENT_ORDER, "action"))).rows.where("visible")
     return openings.select(
@@ -72,7 +76,8 @@ def link_redirects(events: DataFrame, sites: DataFrame) -> DataFrame:
     return (
         _with_panel(clicks.distinct(), sites)
         .where(_follows_link())
-        .withColumns({"disposition": link_disposition(F.col("link_target")), "redirect_ts": F.col("ts") + millis(delay)})
+        .withColumn("disposition", link_disposition(F.col("link_target")))
+        .withColumn("redirect_ts", F.col("ts") + millis(delay))
         .drop("link_target", "ts", "panel")
     )
 
@@ -96,14 +101,15 @@ def _follows_link() -> Column:
     return F.col("panel.hide_on_click") & is_navigable(F.col("href"), F.col("panel.panel_id"))
 
 
-def _swipe_signals(events: DataFrame, sites: DataFrame) -> DataFrame:
-    """The first swiping move of each gesture; it uses the gesture up even while the panel is hidden."""
+def _reduce_touches(actions: Sequences) -> Sequences:
+    """Of each touch keep only its first move that swipes, which uses the touch up even while the panel is hidden."""
+    is_start, is_move = F.col("action") == "touch", F.col("action") == "swipe"
+    swipes = is_swipe(F.col("side"), F.col("start.x") - F.col("x"), F.col("start.y") - F.col("y"))
     return (
-        _with_panel(trace_gestures(panel_touches(events)), sites)
-        .where(F.col("panel.hide_on_swipe") & is_swipe(F.col("panel.side"), F.col("dx"), F.col("dy")))
-        .groupBy("view_id", F.col("start.event_id").alias("gesture"))
-        .agg(F.min(F.struct(*EVENT_ORDER)).alias("move"))
-        .select("view_id", "move.*", F.lit("swipe").alias("action"))
+        actions.running(start=latest(F.when(is_start, F.struct("x", "y"))))
+        .where(~is_move | swipes)
+        .running(follows_start=latest(F.when(is_start | is_move, is_start), inclusive=False))
+        .where(F.when(is_move, F.col("follows_start")).otherwise(~is_start))
     )
 
 

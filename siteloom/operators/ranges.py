@@ -1,12 +1,16 @@
 """Matching page views against their site's breakpoints.
 
 Every site has its own list, so the breakpoints grow with the data and are joined by site, never broadcast blindly.
+A list normally has a handful of ranges, each of which is tried on each view. That is checked first: if a site has
+many, a view meets only the ranges near its width.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.ranges import (
+    OPEN_END,
+    closed_bounds,
     holds,
     in_intervals,
     media_terms,
@@ -17,29 +21,30 @@ from siteloom.functions.ranges import (
     raw_media,
 )
 from siteloom.operators.joins import skew_join
-from siteloom.operators.sequences import Sequences, highest, latest, remaining, total, upcoming
-from siteloom.sources.scratch import materialize
+from siteloom.operators.variants import fan_out
+from siteloom.session import listed_ranges
 
 NO_RANGE = "(none)"
 
-# Stands for an open end where whole numbers are needed; beyond any bound that a range can have.
-_FAR = 2**40
+_BAND_SIZES = [16**power for power in range(9)]
 
 
-def is_range(breakpoint: Column | DataFrame) -> Column:
+def is_range(entry: Column | DataFrame) -> Column:
     """Whether a breakpoint is given by at least one bound rather than by a raw condition."""
-    return breakpoint["raw_query"].isNull() & (breakpoint["lo"].isNotNull() | breakpoint["hi"].isNotNull())
+    return entry["raw_query"].isNull() & (entry["lo"].isNotNull() | entry["hi"].isNotNull())
 
 
 def site_ranges(breakpoints: DataFrame, origin: str) -> DataFrame:
     """The ranges (site_id, bp_name, lo, hi) of each site's 'style' or 'script' list."""
-    return breakpoints.where((F.col("origin") == origin) & is_range(breakpoints)).select("site_id", "bp_name", "lo", "hi")
+    ranges = breakpoints.where((F.col("origin") == origin) & is_range(breakpoints))
+    return ranges.select("site_id", "bp_name", "lo", "hi")
 
 
 def range_lookup(views: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per view and ``bp_name`` of a range that holds its width: several in an overlap, none in a gap."""
-    joined = skew_join(views, ranges, ["site_id"])
-    return joined.where(holds(F.col("lo"), F.col("hi"), F.col("width"))).drop("lo", "hi")
+    if _has_long_list(ranges):
+        return _lookup_by_band(views, ranges)
+    return _holding(skew_join(views, ranges, ["site_id"]))
 
 
 def range_filter(views: DataFrame, ranges: DataFrame, query: str, step: float = 1.0) -> DataFrame:
@@ -62,16 +67,8 @@ def expression_filter(views: DataFrame, breakpoints: DataFrame) -> DataFrame:
 
 def with_range_names(rows: DataFrame, ranges: DataFrame, **widths: Column) -> DataFrame:
     """For each named width, add the sorted names of the site's ranges that hold it. Every row is kept."""
-    lists = ranges.groupBy("site_id").agg(
-        F.sort_array(F.collect_list(F.struct("bp_name", "lo", "hi"))).alias("_ranges")
-    )
-
-    def names(width: Column) -> Column:
-        holding = F.filter("_ranges", lambda one: holds(one["lo"], one["hi"], width))
-        return F.coalesce(holding["bp_name"], F.array())
-
-    joined = skew_join(rows, lists, ["site_id"], "left")
-    return joined.withColumns({name: names(width) for name, width in widths.items()}).drop("_ranges")
+    add_names = _names_by_band if _has_long_list(ranges) else _names_from_lists
+    return add_names(rows, ranges, widths).withColumns({name: F.coalesce(name, F.array()) for name in widths})
 
 
 def or_no_range(names: Column) -> Column:
@@ -79,87 +76,51 @@ def or_no_range(names: Column) -> Column:
     return F.when(F.size(names) > 0, names).otherwise(F.array(F.lit(NO_RANGE)))
 
 
-def count_widths(asks: DataFrame, views: DataFrame) -> DataFrame:
-    """For each row of ``asks``, sum up the views of its site whose width lies in its ``intervals``.
+def _has_long_list(ranges: DataFrame) -> bool:
+    return not ranges.groupBy("site_id").count().where(F.col("count") > listed_ranges(ranges.sparkSession)).isEmpty()
 
-    Replaces ``intervals`` by n_views, min_width, max_width and site_views (all views with a width). Views never
-    meet asks pair by pair: the ends of the intervals are sorted into the site's histogram of widths, and each
-    count is the difference of two running totals.
-    """
-    ask = F.struct(*[name for name in asks.columns if name not in ("site_id", "intervals")])
-    is_low, is_high = F.col("side") < 0, F.col("side") > 0
-    ends = (
-        asks.select("site_id", ask.alias("ask"), F.inline_outer(F.coalesce("intervals", F.array())))
-        .withColumn("side", F.explode(F.array(F.lit(-1), F.lit(1))))
-        .withColumn("at", F.when(is_low, F.col("low")).otherwise(F.col("high")))
-    )
-    histogram = (
-        views.dropna(subset="width")
-        .groupBy("site_id", "width")
-        .agg(F.count("*").alias("n"))
-        .withColumns({"at": F.col("width"), "side": F.lit(0)})
-    )
-    marks = materialize(ends.unionByName(histogram, allowMissingColumns=True).withColumn("tie", F.xxhash64("ask")))
-    swept = Sequences.of(marks, ["site_id"], ["at", "side", "tie"]).running(
-        passed=total(F.col("n")),
-        to_come=remaining(F.col("n")),
-        below=latest(F.col("width")),
-        above=upcoming(F.col("width")),
-    )
-    counted = (
-        swept.rows.where(is_low | is_high)
-        .groupBy("site_id", "ask")
-        .agg(
-            F.sum(F.col("side") * F.col("passed")).alias("n_views"),
-            F.min(F.when(is_low & (F.col("above") <= F.col("high")), F.col("above"))).alias("min_width"),
-            F.max(F.when(is_high & (F.col("below") >= F.col("low")), F.col("below"))).alias("max_width"),
-            F.max(F.col("passed") + F.col("to_come")).alias("site_views"),
+
+def _holding(pairs: DataFrame) -> DataFrame:
+    return pairs.where(holds(F.col("lo"), F.col("hi"), F.col("width"))).drop("lo", "hi")
+
+
+def _names_from_lists(rows: DataFrame, ranges: DataFrame, widths: dict[str, Column]) -> DataFrame:
+    """Join each row with its site's short list, so that the rows need no regrouping."""
+    lists = ranges.groupBy("site_id").agg(F.sort_array(F.collect_list(F.struct("bp_name", "lo", "hi"))).alias("_list"))
+
+    def names(width: Column) -> Column:
+        return F.filter("_list", lambda one: holds(one["lo"], one["hi"], width))["bp_name"]
+
+    joined = skew_join(rows, lists, ["site_id"], "left")
+    return joined.withColumns({name: names(width) for name, width in widths.items()}).drop("_list")
+
+
+def _names_by_band(rows: DataFrame, ranges: DataFrame, widths: dict[str, Column]) -> DataFrame:
+    """Look each of a site's distinct widths up once, and join the answer back."""
+    named = rows
+    for name, width in widths.items():
+        found = _lookup_by_band(rows.select("site_id", width.alias("width")).distinct(), ranges)
+        names = found.groupBy("site_id", F.col("width").alias("_width")).agg(
+            F.sort_array(F.collect_list("bp_name")).alias(name)
         )
-    )
-    return counted.select("site_id", "ask.*", "n_views", "min_width", "max_width", "site_views")
+        named = skew_join(named.withColumn("_width", width), names, ["site_id", "_width"], "left").drop("_width")
+    return named
 
 
-def audit_ranges(breakpoints: DataFrame) -> DataFrame:
-    """Each bounded breakpoint's ``status``, the ranges of its list ``overlapping`` it, and the ``gap_below`` it."""
-    key = ["site_id", "origin"]
-    lo, hi = F.col("lo"), F.col("hi")
-    status = F.when(lo.isNull() & hi.isNull(), "unbounded").when(lo > hi, "inverted").otherwise("valid")
-    listed = breakpoints.where(F.col("raw_query").isNull()).withColumn("status", status)
-    ranked = materialize(_sweep_ranges(listed.where(F.col("status") == "valid"), key))
+def _lookup_by_band(views: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``range_lookup`` as an equi-join on bands of widths, whose sizes are the powers of 16.
 
-    # A range overlaps exactly those that start while it lasts, so only true overlaps are ever paired.
-    later = ranked.where(F.col("last_rank") > F.col("rank")).select(
-        *key, F.col("bp_name").alias("earlier"), F.explode(F.sequence(F.col("rank") + 1, "last_rank")).alias("rank")
-    )
-    both_ways = F.stack(F.lit(2), "bp_name", "earlier", "earlier", "bp_name").alias("bp_name", "other")
-    overlaps = (
-        skew_join(later, ranked.select(*key, "rank", "bp_name"), [*key, "rank"])
-        .select(*key, both_ways)
-        .groupBy(*key, "bp_name")
-        .agg(F.sort_array(F.collect_list("other")).alias("overlapping"))
-    )
-    valid = ranked.join(overlaps, [*key, "bp_name"], "left").select(
-        *key,
-        "bp_name",
-        F.lit("valid").alias("status"),
-        F.coalesce("overlapping", F.array()).alias("overlapping"),
-        "gap_below",
-    )
-    invalid = listed.where(F.col("status") != "valid").select(*key, "bp_name", "status")
-    return valid.unionByName(invalid, allowMissingColumns=True)
+    A range is filed under the bands that it touches, of the largest size that it exceeds, which makes at most 17.
+    A view asks for its own band of every size.
+    """
 
+    def band(pixel: Column) -> Column:
+        return F.floor(pixel / F.col("_size"))
 
-def _sweep_ranges(ranges: DataFrame, key: list[str]) -> DataFrame:
-    """Each range's ``rank`` by start, the ``last_rank`` that starts before it ends, and its ``gap_below``."""
-    is_before, is_start, is_end = (F.col("phase") == phase for phase in range(3))
-    start, end = F.coalesce("lo", F.lit(-_FAR)), F.coalesce("hi", F.lit(_FAR))
-    marks = ranges.select(*key, "bp_name", "lo", "hi", F.posexplode(F.array(start, start, end)).alias("phase", "at"))
-    swept = Sequences.of(marks, key, ["at", "phase", "bp_name"]).running(
-        started=total(is_start), covered_to=highest(F.when(is_start, end))
-    )
-    gap = F.col("at") - 1 - F.col("covered_to")
-    return swept.rows.groupBy(*key, "bp_name").agg(
-        F.max(F.when(is_start, F.col("started"))).alias("rank"),
-        F.max(F.when(is_end, F.col("started"))).alias("last_rank"),
-        F.max(F.when(is_before, F.when(gap < 0, 0).otherwise(gap))).alias("gap_below"),
-    )
+    lo, hi = closed_bounds(F.col("lo"), F.col("hi"))
+    size = F.pow(16, F.length(F.hex(hi - lo)) - 1).cast("bigint")
+    sized = ranges.where(lo <= hi).withColumn("_size", size)
+    filed = sized.withColumn("_band", F.explode(F.sequence(band(lo), band(hi))))
+    width = F.greatest(F.lit(-OPEN_END), F.least("width", F.lit(OPEN_END)))
+    asks = fan_out(views.dropna(subset="width"), "_size", _BAND_SIZES).withColumn("_band", band(width))
+    return _holding(skew_join(asks, filed, ["site_id", "_size", "_band"])).drop("_size", "_band")

@@ -1,9 +1,8 @@
 """Running values along each key's ordered rows, without ever giving one task a whole hot key.
 
-A window partitioned by ``view_id`` sends a kiosk's weeks of events to one task. ``Sequences`` first takes a
-bounded sample to find such keys and cuts each of them into slices of about equal size. Windows then run per
-slice. What a slice inherits from those before it comes from a table with one row per slice. Without a hot key
-all that remains is the plain window.
+A window partitioned by ``view_id`` sends a kiosk's weeks of events to one task. ``Sequences`` therefore keeps the
+rows of such keys apart, cut into slices. Ordinary keys get a plain window. Hot keys get a window per slice, and what
+a slice inherits from those before it comes from a table with one row per slice.
 """
 
 from __future__ import annotations
@@ -12,19 +11,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from siteloom.session import slice_rows
+from siteloom.operators.slices import SLICE, split_hot_keys
 from siteloom.sources.scratch import materialize
 
-SLICE = "_slice"
-
-# Slices grow once there would be more than this many, which bounds the sample and every broadcast below.
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 32
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -43,6 +35,10 @@ class Measure:
         ordered = Window.partitionBy(*keys).orderBy(*map(direction, order))
         return ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
+    def along(self, keys: Sequence[str], order: Sequence[str], inherited: Column) -> Column:
+        """The value at each row, continued from what the rows of other slices have reached."""
+        return self.resume(self.accumulate(self.value).over(self.window(keys, order, self.inclusive)), inherited)
+
 
 def total(value: Column, inclusive: bool = True) -> Measure:
     """The sum of ``value`` (true counts as 1) up to each row; 0 if there is nothing to add."""
@@ -91,122 +87,88 @@ def _extreme_known(pick: Callable[[Column, Column], Column], value: Column, posi
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows that form one ordered sequence per non-null key. Successive steps share a single shuffle."""
+    """Rows that form one ordered sequence per non-null key. Successive steps share a single shuffle.
+
+    ``whole`` has the rows of the keys that fit one task, and ``hot`` those of the others, if there are any.
+    """
 
-    frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    whole: DataFrame
+    hot: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Sequences:
-        """Look for hot keys and slice them.
-
-        Looking means counting and sampling ``like`` (by default ``rows``). Pass a cheap frame with the same key
-        and order columns, such as the scan that ``rows`` is derived from: it affects balance, never results.
-        """
-        cuts = _find_cuts((rows if like is None else like).select(*keys, *order), keys, order)
-        if cuts is None:
-            return cls(rows, tuple(keys), tuple(order), sliced=False)
-        return cls(materialize(_assign_slices(rows, *cuts, keys, order)), tuple(keys), tuple(order), sliced=True)
+        """The sequences in ``rows``; ``like`` is a cheaper frame in which to look for hot keys."""
+        whole, hot = split_hot_keys(rows, keys, order, like)
+        return cls(tuple(keys), tuple(order), whole, None if hot is None else materialize(hot))
 
     @classmethod
-    def of_log(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-        """The sequences of a log that may hold copies of a row; each row counts once."""
-        return cls.of(rows.distinct(), keys, order, like=rows)
+    def of_log(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
+    ) -> Sequences:
+        """The sequences in a log that may hold copies of a row; each row counts once.
 
-    @property
-    def rows(self) -> DataFrame:
-        """The rows with all the columns added so far."""
-        return self.frame.drop(SLICE)
+        Copies meet in the shuffle by key that the windows need anyway. Very many copies make their key hot, and
+        those are merged before they are shuffled.
+        """
+        whole, hot = split_hot_keys(rows, keys, order, like)
+        merged = None if hot is None else materialize(hot.distinct())
+        return cls(tuple(keys), tuple(order), whole.repartition(*keys).distinct(), merged)
 
     @property
-    def parts(self) -> tuple[str, ...]:
-        """The columns whose values tell apart the runs of rows that one task handles."""
-        return (*self.keys, SLICE) if self.sliced else self.keys
+    def slice_keys(self) -> tuple[str, ...]:
+        """The columns that identify a slice."""
+        return (*self.keys, SLICE)
 
     @property
-    def slice_no(self) -> Column:
-        """The number of a row's slice in ``frame``; it rises along a sequence and is 0 for a key left whole."""
-        return _or_zero(F.col(SLICE)) if self.sliced else F.lit(0)
+    def sliced_rows(self) -> DataFrame:
+        """All rows with their slice number, which rises along a sequence and is 0 for a key left whole."""
+        whole = self.whole.withColumn(SLICE, F.lit(0))
+        return whole if self.hot is None else whole.unionByName(self.hot)
 
     @property
-    def hot_rows(self) -> DataFrame:
-        """The rows of the keys that were sliced."""
-        return self.frame.where(F.col(SLICE).isNotNull())
+    def rows(self) -> DataFrame:
+        """All rows with the columns added so far."""
+        return self.sliced_rows.drop(SLICE)
 
     def where(self, condition: Column) -> Sequences:
         """Keep some rows of each sequence."""
-        return replace(self, frame=self.frame.where(condition))
+        return self._map(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Sequences:
         """Add columns, other than those of the key and the order."""
-        return replace(self, frame=self.frame.withColumns(columns))
+        return self._map(lambda rows: rows.withColumns(columns))
 
     def materialized(self) -> Sequences:
         """The same sequences, computed once for several readers."""
-        return replace(self, frame=materialize(self.frame))
+        return self._map(materialize)
 
-    def with_slice_facts(self, facts: DataFrame) -> DataFrame:
-        """The rows joined with a table that has at most one row per slice, and so a bounded size."""
-        return self.frame.join(F.broadcast(materialize(facts)), list(self.parts), "left")
+    def hot_with(self, slice_facts: DataFrame) -> DataFrame:
+        """The hot rows joined with a table that has at most one row per slice, and so a bounded size."""
+        return self.hot.join(F.broadcast(materialize(slice_facts)), list(self.slice_keys), "left")
 
     def running(self, **measures: Measure) -> Sequences:
         """Add one column per measure, exactly as a window over each whole sequence would."""
-        frame = self.with_slice_facts(self._inherited(measures)) if self.sliced else self.frame
-        columns = {
-            name: measure.resume(
-                measure.accumulate(measure.value).over(measure.window(self.parts, self.order, measure.inclusive)),
-                F.col(_inherited_name(name)) if self.sliced else F.lit(None),
-            )
-            for name, measure in measures.items()
-        }
-        return replace(self, frame=frame.withColumns(columns).drop(*map(_inherited_name, measures)))
+        plain = {name: measure.along(self.keys, self.order, F.lit(None)) for name, measure in measures.items()}
+        hot = None if self.hot is None else self._running_in_slices(measures)
+        return replace(self, whole=self.whole.withColumns(plain), hot=hot)
 
-    def _inherited(self, measures: dict[str, Measure]) -> DataFrame:
-        """For each slice, the value that each measure has reached over the key's other slices."""
+    def _running_in_slices(self, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
-        summaries = self.hot_rows.groupBy(*self.parts).agg(
+        summaries = self.hot.groupBy(*self.slice_keys).agg(
             *[measure.summarize(position).alias(name) for name, measure in measures.items()]
         )
         reached = [
-            measure.accumulate(F.col(name)).over(measure.window(self.keys, [SLICE], False)).alias(_inherited_name(name))
+            measure.accumulate(F.col(name)).over(measure.window(self.keys, [SLICE], inclusive=False)).alias(name)
             for name, measure in measures.items()
         ]
-        return summaries.select(*self.parts, *reached)
-
-
-def _inherited_name(name: str) -> str:
-    return f"_inherited_{name}"
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, int] | None:
-    """Each hot key's sorted cut positions and the length of the longest list; None if no key is hot."""
-    spark = rows.sparkSession
-    n_rows = rows.count()
-    rows_per_slice = max(slice_rows(spark), n_rows // MAX_SLICES)
-    if n_rows <= rows_per_slice:
-        return None
-    samples_per_slice = min(SAMPLES_PER_SLICE, rows_per_slice)
-    cuts = (
-        rows.sample(samples_per_slice / rows_per_slice, seed=0)
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-        .where(F.col("_rank") % samples_per_slice == 0)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
-    )
-    fixed = cuts.toArrow()
-    if fixed.num_rows == 0:
-        return None
-    return spark.createDataFrame(fixed, cuts.schema), pc.max(pc.list_value_length(fixed["_cuts"])).as_py()
-
-
-def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, most_cuts: int, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    """Number each row of a hot key by how many cuts it has passed (a binary search); null for other keys."""
-    sliced = rows.join(F.broadcast(cuts), list(keys), "left").withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-    for power in reversed(range(most_cuts.bit_length())):
-        passed = F.get("_cuts", F.col(SLICE) + (2**power - 1)) <= F.struct(*order)
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(passed, 2**power).otherwise(0))
-    return sliced.select(*rows.columns, SLICE)
+        resumed = {
+            name: measure.along(self.slice_keys, self.order, F.col("_inherited")[name])
+            for name, measure in measures.items()
+        }
+        inherited = summaries.select(*self.slice_keys, F.struct(*reached).alias("_inherited"))
+        return self.hot_with(inherited).withColumns(resumed).drop("_inherited")
+
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
+        return replace(self, whole=step(self.whole), hot=None if self.hot is None else step(self.hot))

@@ -10,6 +10,7 @@ from siteloom.functions.text import join_text
 from siteloom.operators.joins import skew_join
 from siteloom.operators.ranges import is_range
 from siteloom.operators.sequences import Sequences, latest, upcoming
+from siteloom.operators.slices import SLICE
 from siteloom.operators.variants import expand_variants, fan_out, prefixes_if
 
 # The condition written for a breakpoint that has neither bounds nor a raw condition: it matches nothing.
@@ -22,21 +23,25 @@ def with_theme_token(decls: DataFrame, sites: DataFrame) -> DataFrame:
     return themed.withColumn("token", lookup_path(F.col("theme"), F.col("token_path"))).drop("theme")
 
 
-def with_conditions(decls: DataFrame, breakpoints: DataFrame) -> DataFrame:
-    """Add ``conditions``: per query its ``op`` and the site's style ``breakpoint`` that it names (null if none)."""
-    entry = F.struct("bp_name", F.struct("lo", "hi", "raw_query"))
-    by_name = (
-        breakpoints.where(F.col("origin") == "style")
-        .groupBy("site_id")
-        .agg(F.map_from_entries(F.collect_set(entry)).alias("_breakpoints"))
+def query_conditions(decls: DataFrame, breakpoints: DataFrame) -> DataFrame:
+    """One row (decl_id, query_no, condition) per query of a declaration.
+
+    A ``condition`` is the query's ``op`` and the style ``breakpoint`` of the site that it names, null if there is none.
+    """
+    named = breakpoints.where(F.col("origin") == "style").select(
+        "site_id", "bp_name", F.struct("lo", "hi", "raw_query").alias("breakpoint")
     )
+    queries = decls.select("decl_id", "site_id", F.posexplode("queries").alias("query_no", "query"))
+    found = skew_join(queries.withColumn("bp_name", query_name(F.col("query"))), named, ["site_id", "bp_name"], "left")
+    condition = F.struct(query_operator(F.col("query")).alias("op"), "breakpoint")
+    return found.select("decl_id", "query_no", condition.alias("condition"))
 
-    def resolve(query: Column) -> Column:
-        named = F.try_element_at("_breakpoints", query_name(query))
-        return F.struct(query_operator(query).alias("op"), named.alias("breakpoint"))
 
-    conditions = F.transform(F.coalesce("queries", F.array()), resolve)
-    return skew_join(decls, by_name, ["site_id"], "left").withColumn("conditions", conditions).drop("_breakpoints")
+def with_conditions(decls: DataFrame, breakpoints: DataFrame) -> DataFrame:
+    """Add ``conditions``, the list of a declaration's ``query_conditions`` from the outermost to the innermost."""
+    in_order = F.sort_array(F.collect_list(F.struct("query_no", "condition")))["condition"]
+    gathered = query_conditions(decls, breakpoints).groupBy("decl_id").agg(in_order.alias("conditions"))
+    return decls.join(gathered, "decl_id", "left").withColumn("conditions", F.coalesce("conditions", F.array()))
 
 
 def condition_media(condition: Column) -> Column:
@@ -61,7 +66,7 @@ def resolve_declarations(decls: DataFrame, sites: DataFrame, breakpoints: DataFr
     reason = F.when(F.get("value_items", 0).isNull(), "no_value").when(
         F.exists("conditions", lambda condition: condition["breakpoint"].isNull()), "unknown_breakpoint"
     )
-    resolved = with_conditions(with_theme_token(decls, sites), breakpoints)
+    resolved = with_theme_token(with_conditions(decls, breakpoints), sites)
     return resolved.withColumn("value_items", F.array_compact(items)).withColumn("reason", reason).drop("token")
 
 
@@ -103,8 +108,8 @@ def assemble_sheets(lines: DataFrame) -> DataFrame:
         blocks_before=latest(F.col("blocks"), inclusive=False), blocks_after=upcoming(F.col("blocks"))
     )
     texts = F.sort_array(F.collect_list(F.struct(*order, _line_text().alias("text"))))["text"]
-    parts = sheets.frame.groupBy(*sheets.parts).agg(F.array_join(texts, "").alias("text"))
-    return parts.select("site_id", sheets.slice_no.alias("part_no"), "text")
+    parts = sheets.sliced_rows.groupBy("site_id", F.col(SLICE).alias("part_no"))
+    return parts.agg(F.array_join(texts, "").alias("text"))
 
 
 def _line_text() -> Column:

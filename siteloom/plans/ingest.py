@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from siteloom.functions.events import EVENT_KINDS
 from siteloom.functions.text import trim_space
 from siteloom.operators.revisions import FILE_KEY, REVISION_SCHEMA, change_problem, newer_revisions, published_revisions
+from siteloom.session import side_by_side
 from siteloom.sources.json_lines import RAW_LINE, read_json_lines
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.page_folder import read_page_folder
@@ -32,8 +33,11 @@ def site_folder_ingest(spark: SparkSession, input_dir: str, out_dir: str | None
     )
     facts = {"status": status, "n_chars": F.length(text).cast("bigint"), "sha256": F.sha2(text, 256)}
     files = materialize(read_page_folder(spark, input_dir).withColumns(facts))
-    pages = replace_table(files.where(F.col("status") == "ok"), out_dir, "pages")
-    rejected = replace_table(files.where(F.col("status") != "ok"), out_dir, "rejected_pages")
+    pages, rejected = side_by_side(
+        spark,
+        lambda: replace_table(files.where(F.col("status") == "ok"), out_dir, "pages"),
+        lambda: replace_table(files.where(F.col("status") != "ok"), out_dir, "rejected_pages"),
+    )
     return pages.unionByName(rejected).select("file_id", "site_id", *facts)
 
 
@@ -46,14 +50,18 @@ def event_log_ingest(spark: SparkSession, input_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     lines = read_json_lines(spark, input_dir, "ui_events", REQUIRED_EVENT_FIELDS)
     records = materialize(lines.groupBy(*lines.columns).agg(F.count("*").alias("n_lines")))
-    replace_table(records.where(F.isnotnull(RAW_LINE)).select(RAW_LINE, "n_lines"), out_dir, "unreadable_lines")
+    unreadable = records.where(F.isnotnull(RAW_LINE)).select(RAW_LINE, "n_lines")
     events = (
         records.where(F.isnull(RAW_LINE))
         .drop(RAW_LINE)
         .withColumns({"status": _event_status(), "event_date": F.col("ts").cast("date")})
     )
-    valid = replace_table(events.where(F.col("status") == "ok"), out_dir, "events", partition_by=["event_date"])
-    rejected = replace_table(events.where(F.col("status") != "ok"), out_dir, "rejected_events")
+    valid, rejected, _ = side_by_side(
+        spark,
+        lambda: replace_table(events.where(F.col("status") == "ok"), out_dir, "events", partition_by=["event_date"]),
+        lambda: replace_table(events.where(F.col("status") != "ok"), out_dir, "rejected_events"),
+        lambda: replace_table(unreadable, out_dir, "unreadable_lines"),
+    )
     loaded = valid.unionByName(rejected)
     return loaded.select("event_id", "site_id", "event_date", "ts", "href", "x", "n_lines", "status")
 
@@ -72,7 +80,7 @@ def site_publish_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     changes = read_table(spark, data_dir, "file_changes")
     invalid = changes.withColumn("reason", change_problem()).where(F.isnotnull("reason"))
     replace_table(invalid.distinct(), out_dir, "rejected_changes")
-    revisions, n_revisions = materialize_counting(newer_revisions(changes, table.read(only=changes)), F.lit(True))
+    revisions, n_revisions = materialize_counting(newer_revisions(changes, table.read(only=changes)))
     if n_revisions:
         table.upsert(revisions.withColumn("sha256", digest))
     outcome = F.when(F.isnull("change_id"), "kept").when(F.col("published"), "updated").otherwise("inserted")

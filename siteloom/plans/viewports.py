@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteloom.functions.ranges import OPERATORS, passing_intervals, tiered_value
-from siteloom.operators import ranges, statistics, visits
+from siteloom.operators import range_sweeps, ranges, statistics, visits
 from siteloom.operators.clustering import cluster_ranges
 from siteloom.operators.variants import fan_out
 from siteloom.sources.tables import read_table, read_views, replace_table
@@ -34,7 +34,7 @@ def breakpoint_query_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     asks = fan_out(_ranges(spark, data_dir, "style"), "op", OPERATORS).select(
         "site_id", "bp_name", "op", passing_intervals(F.col("op"), F.col("lo"), F.col("hi")).alias("intervals")
     )
-    return ranges.count_widths(asks, read_views(spark, data_dir, "site_id", "width")).drop("site_views")
+    return range_sweeps.count_widths(asks, read_views(spark, data_dir, "site_id", "width")).drop("site_views")
 
 
 def tiered_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def named_condition_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def breakpoint_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of every breakpoint list that are unbounded, inverted, overlapping or above a gap."""
-    return ranges.audit_ranges(read_table(spark, data_dir, "breakpoints"))
+    return range_sweeps.audit_ranges(read_table(spark, data_dir, "breakpoints"))
 
 
 def breakpoint_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:

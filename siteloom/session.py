@@ -1,23 +1,60 @@
-"""Session defaults, and the two settings that tell the library when a group is too big for one task."""
+"""Sessions, the settings that say when a group is too big for one task, and running actions side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.siteloom.sliceRows"
 TASK_ROWS = "spark.siteloom.taskRows"
+LISTED_RANGES = "spark.siteloom.listedRanges"
 
-SESSION_DEFAULTS = {
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat their plans; these two let them reuse the generated code and the Python workers.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# Applied only where the cluster or spark-submit has not chosen a value.
+CLUSTER_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
+    # Without Hadoop's native library every checksum file and every rename on a local disk starts a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def build_session(app_name: str = "siteloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, overridden by ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in CLUSTER_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, for trying jobs out and for tests."""
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -28,3 +65,15 @@ def slice_rows(spark: SparkSession) -> int:
 def task_rows(spark: SparkSession) -> int:
     """Most links of one site, or moves of one sibling list, that a single task holds in memory."""
     return int(spark.conf.get(TASK_ROWS, "1000000"))
+
+
+def listed_ranges(spark: SparkSession) -> int:
+    """Most ranges of one site that each of its views is compared with one by one."""
+    return int(spark.conf.get(LISTED_RANGES, "100"))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

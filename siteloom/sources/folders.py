@@ -19,10 +19,16 @@ def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString()))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = hadoop_location(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = hadoop_location(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, location = hadoop_location(spark, f"{folder}/*")
+    return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:

@@ -1,13 +1,14 @@
 """Upserts on plain Parquet, for jobs that keep a table current."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siteloom.sources.folders import matching_paths
+from siteloom.sources.folders import child_names, exists
 from siteloom.sources.tables import empty_table
 
 CHANGES_PER_SNAPSHOT = 16
@@ -21,7 +22,8 @@ class KeyedTable:
 
     An upsert writes only the rows that change, into a folder of its own. The folder counts once Spark has marked it
     complete, so a stopped run leaves the table as it was. Every few upserts are folded into a new snapshot to keep
-    reads cheap. Older folders are left for the storage's retention rule. One job writes at a time.
+    reads cheap. One job writes at a time. Nothing is ever removed here; folders numbered below the second-newest
+    snapshot are no longer read.
     """
 
     spark: SparkSession
@@ -31,15 +33,15 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._versions("snapshot"))
+        return bool(self._versions())
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version; ``only`` those with that frame's keys."""
-        snapshots = self._versions("snapshot", before)
-        if not snapshots:
+        versions = self._versions(before)
+        if not versions:
             return empty_table(self.spark, self.schema)
-        current = self._scan("snapshot", [max(snapshots)], only).drop(_VERSION)
-        newer = [number for number in self._versions("changes", before) if number > max(snapshots)]
+        *newer, snapshot = versions
+        current = self._scan("snapshot", [snapshot], only).drop(_VERSION)
         if not newer:
             return current
         changes = self._scan("changes", newer, only)
@@ -51,23 +53,31 @@ class KeyedTable:
 
         A version that is already stored is skipped. ``obsolete`` rows may be left out of the next snapshot.
         """
-        snapshots, changes = self._versions("snapshot"), self._versions("changes")
-        if version is None:
-            version = max(snapshots + changes, default=-1) + 1
-        if version in snapshots + changes:
+        stored = self._versions()
+        newest = max(stored, default=-1)
+        version = newest + 1 if version is None else version
+        if version <= newest:
             return
-        self._write(rows, "changes" if snapshots else "snapshot", version)
-        if snapshots and sum(number > max(snapshots) for number in changes) + 1 >= CHANGES_PER_SNAPSHOT:
+        self._write(rows, "changes" if stored else "snapshot", version)
+        if len(stored) >= CHANGES_PER_SNAPSHOT:
             self.replace(self.read().where(~F.lit(obsolete).eqNullSafe(True)), version)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
         self._write(rows, "snapshot", version)
 
-    def _versions(self, kind: str, before: int | None = None) -> list[int]:
-        markers = matching_paths(self.spark, f"{self.path}/{kind}/*/_SUCCESS")
-        numbers = [int(marker.split("/")[-2]) for marker in markers]
-        return [number for number in numbers if before is None or number < before]
+    def _versions(self, before: int | None = None) -> list[int]:
+        """The versions that make up the table, newest first: some upserts and then the snapshot that they follow."""
+        snapshot = next(self._complete("snapshot", before), None)
+        if snapshot is None:
+            return []
+        return [*takewhile(lambda number: number > snapshot, self._complete("changes", before)), snapshot]
+
+    def _complete(self, kind: str, before: int | None) -> Iterator[int]:
+        folder = f"{self.path}/{kind}"
+        for number in sorted((int(name) for name in child_names(self.spark, folder) if name.isdigit()), reverse=True):
+            if (before is None or number < before) and exists(self.spark, f"{folder}/{number}/_SUCCESS"):
+                yield number
 
     def _scan(self, kind: str, versions: Sequence[int], only: DataFrame | None) -> DataFrame:
         folders = [f"{self.path}/{kind}/{number}" for number in versions]

@@ -48,10 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+def materialize_counting(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, count those that meet ``condition``."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(condition).alias("n")))
+    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("n")))
     return stored, observation.get["n"]
 
 

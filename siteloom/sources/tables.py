@@ -9,6 +9,8 @@ from siteloom.functions.urls import is_page
 from siteloom.sources.schemas import SCHEMAS
 from siteloom.sources.scratch import scratch_folder
 
+BYTES_PER_CORE = 32 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet`` (a file or a folder) under its declared schema."""
@@ -26,10 +28,15 @@ def load_pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return use_all_cores(pages.select("file_id", *columns, "content"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows for ``rows``. It comes from file sizes, so asking starts no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; a large scan is never shuffled."""
+    """Spread a scan that is too small to give every core a split of its own; a large scan is never shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * BYTES_PER_CORE else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

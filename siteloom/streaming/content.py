@@ -23,7 +23,7 @@ def clean_submitted_fields(fields: DataFrame, output: StreamOutput) -> DataFrame
         .select("form_id", "pos", "site_id", "field_name", "clean_value", "blanked")
         .dropDuplicates(["form_id", "pos"])
     )
-    output.run(cleaned, lambda rows, batch: output.append("clean_fields", rows, batch))
+    output.run(output.into_table(cleaned, "clean_fields"))
     return output.read("clean_fields", CLEAN_FIELD_SCHEMA)
 
 
@@ -40,7 +40,7 @@ def index_navigation(changes: DataFrame, pages: DataFrame, output: StreamOutput)
     def step(rows: DataFrame, batch: int) -> None:
         index.upsert(_with_links(newer_revisions(rows, index.read(only=rows))), version=batch + 1)
 
-    output.run(changes.where(is_page(F.col("path"))), step)
+    output.run(output.in_steps(changes.where(is_page(F.col("path"))), step))
     return index.read().select(*FILE_KEY, F.posexplode("links").alias("ord", "link")).select(*FILE_KEY, "ord", "link.*")
 
 

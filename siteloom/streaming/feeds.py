@@ -16,9 +16,7 @@ ALLOWED_DELAY_MS = 10 * 60 * 1000
 # The spare second covers rows that use the whole allowed delay and checks that are due just after their event.
 WATERMARK_DELAY_MS = ALLOWED_DELAY_MS + 1000
 END_OF_FEED = "9000-01-01"
-
-ARRIVAL = "arrival"
-ON_TIME, LATE, FUTURE, END = "on_time", "late", "future", "end"
+IS_END = "is_end"
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str, files_per_batch: int) -> DataFrame:
@@ -36,21 +34,14 @@ def end_of_feed(spark: SparkSession, table: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*values)
 
 
-def with_arrival(rows: DataFrame, happened_at: str) -> DataFrame:
-    """Add ``arrival``: 'on_time', 'late', 'future' (by a wrong clock), or 'end' for the end of the feed."""
-    received, happened = F.col("received_at"), F.col(happened_at)
-    arrival = (
-        F.when(received == moment(END_OF_FEED), END)
-        .when(received < happened, FUTURE)
-        .when(received > happened + millis(ALLOWED_DELAY_MS), LATE)
-        .otherwise(ON_TIME)
-    )
-    return rows.withColumn(ARRIVAL, arrival)
+def timely(feed: DataFrame, happened_at: str = "ts") -> DataFrame:
+    """The rows that count: those received within the allowed delay after they happened."""
+    return feed.where((_arrival(happened_at) == "on_time") & ~_ends_feed())
 
 
-def arrived(*arrivals: str) -> Column:
-    """Whether a row's ``arrival`` is one of these."""
-    return F.col(ARRIVAL).isin(*arrivals)
+def untimely(feed: DataFrame, happened_at: str = "ts") -> DataFrame:
+    """The rows that do not count, with their ``arrival``: 'late' or, by a wrong clock, 'future'."""
+    return feed.withColumn("arrival", _arrival(happened_at)).where(F.col("arrival") != "on_time")
 
 
 def with_clock(rows: DataFrame, name: str, ts: Column) -> DataFrame:
@@ -58,16 +49,28 @@ def with_clock(rows: DataFrame, name: str, ts: Column) -> DataFrame:
     return rows.withColumn(name, as_instant(ts)).withWatermark(name, f"{WATERMARK_DELAY_MS} milliseconds")
 
 
-def in_event_order(events: DataFrame, relevant: Column, due: Column | None = None) -> DataFrame:
-    """The relevant events, each once, in batches that follow each other in event time; with their ``arrival``.
+def in_event_order(events: DataFrame, feed: DataFrame, due: Column | None = None) -> DataFrame:
+    """The timely ``events`` taken from ``feed``, each once, in batches that follow each other in event time.
 
     An event waits in Spark's state store until the watermark passes its ``due`` time (by default its ``ts``). It is
-    its own key there, so copies merge and a busy view is spread over all tasks. Untimely rows pass straight through.
+    its own key there, so copies merge and a busy view is spread over all tasks. If the feed ends, the last batch
+    also has a row that ``is_end``.
     """
-    labelled = with_arrival(events, "ts")
     # The end of the feed counts twice: the later copy pushes the watermark past the earlier one.
-    closing_times = F.array(F.col("ts"), F.col("ts") + millis(2 * WATERMARK_DELAY_MS))
-    due_times = F.when(arrived(END), closing_times).otherwise(F.array(F.col("ts") if due is None else due))
-    waiting = labelled.where(arrived(END) | (arrived(ON_TIME) & relevant)).withColumn("due", F.explode(due_times))
-    released = with_clock(waiting, "due", F.col("due")).groupBy(*waiting.columns).count()
-    return released.select(*labelled.columns).unionByName(labelled.where(arrived(LATE, FUTURE)))
+    end = F.col("received_at")
+    closing = feed.where(_ends_feed()).select(
+        F.lit(True).alias(IS_END), F.explode(F.array(end, end + millis(2 * WATERMARK_DELAY_MS))).alias("due")
+    )
+    waiting = events.withColumns({IS_END: F.lit(False), "due": F.col("ts") if due is None else due})
+    clocked = with_clock(waiting.unionByName(closing, allowMissingColumns=True), "due", F.col("due"))
+    return clocked.groupBy(*waiting.columns).count().drop("due", "count")
+
+
+def _arrival(happened_at: str) -> Column:
+    received, happened = F.col("received_at"), F.col(happened_at)
+    deadline = happened + millis(ALLOWED_DELAY_MS)
+    return F.when(received < happened, "future").when(received > deadline, "late").otherwise("on_time")
+
+
+def _ends_feed() -> Column:
+    return F.col("received_at") == moment(END_OF_FEED)

@@ -3,30 +3,25 @@
 Spark's state store puts the events back in order. Each batch then goes through the very operators that the batch
 jobs use, preceded by one or two rows per key that stand for what happened earlier. The rules exist only once, a
 hot view is split here just as it is there, and a key's state can outlast a pause of any length.
+
+Every job appends late and future-dated events to its table ``untimely_rows``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteloom.functions.events import (
-    EVENT_ORDER,
-    LOCK_MS,
-    REVEAL_MS,
-    is_body_tap,
-    is_image_load,
-    is_panel_toggle,
-    is_panel_touch,
-)
+from siteloom.functions.events import EVENT_ORDER, LOCK_MS, REVEAL_MS
 from siteloom.functions.times import millis
 from siteloom.operators import gestures, panel, viewer
 from siteloom.operators.locks import throttle
 from siteloom.operators.viewer import VIEWER
+from siteloom.session import side_by_side
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.scratch import materialize
-from siteloom.streaming.feeds import in_event_order
-from siteloom.streaming.output import StreamOutput
+from siteloom.streaming.feeds import in_event_order, timely, untimely
+from siteloom.streaming.output import Step, StreamOutput
 
 CLICK_SCHEMA = "event_id bigint, view_id bigint, ts timestamp_ntz, area string"
 SESSION_SCHEMA = (
@@ -49,14 +44,17 @@ def throttle_clicks(events: DataFrame, output: StreamOutput) -> DataFrame:
     holders = output.keyed_table("lock_holders", CLICK_SCHEMA, ["view_id"])
 
     def step(clicks: DataFrame, batch: int) -> None:
-        earlier = holders.read(before=batch)
-        decided = throttle(_preceded_by(clicks.select(*earlier.columns), earlier), ["view_id"])
+        decided = throttle(_preceded_by(clicks, holders.read(before=batch)), ["view_id"])
         accepted = materialize(decided.where("accepted"))
-        output.append("accepted_clicks", accepted.where("is_new").select(*earlier.columns), batch)
         newest = accepted.agg(F.max("ts")).scalar()
-        holders.replace(accepted.where(F.col("ts") + millis(LOCK_MS) > newest), batch)
+        side_by_side(
+            output.spark,
+            lambda: output.append("accepted_clicks", accepted.where("is_new").select(*clicks.columns), batch),
+            lambda: holders.replace(accepted.where(F.col("ts") + millis(LOCK_MS) > newest), batch),
+        )
 
-    output.run_timely(in_event_order(events, F.col("kind") == "click"), step)
+    clicks = timely(events).where(F.col("kind") == "click").select("event_id", "view_id", "ts", "area")
+    _run(output, events, in_event_order(clicks, events), step)
     return output.read("accepted_clicks", CLICK_SCHEMA)
 
 
@@ -69,13 +67,16 @@ def track_viewer_sessions(events: DataFrame, output: StreamOutput) -> DataFrame:
         earlier = last_sessions.read(before=batch, only=commands)
         replayed = viewer.accepted_commands(_resumed_actions(commands, earlier))
         sessions = materialize(_continue_sessions(viewer.viewer_sessions(replayed), earlier))
-        output.append("viewer_sessions", sessions.where(is_closed), batch)
-        _remember_sessions(last_sessions, sessions, batch)
+        side_by_side(
+            output.spark,
+            lambda: output.append("viewer_sessions", sessions.where(is_closed), batch),
+            lambda: _remember_sessions(last_sessions, sessions, batch),
+        )
 
     def finish(batch: int) -> None:
         output.append("viewer_sessions", last_sessions.read().where(~is_closed), batch + 1)
 
-    output.run_timely(in_event_order(events, viewer.is_viewer_event(loads=False)), step, finish)
+    _run(output, events, in_event_order(viewer.viewer_actions(timely(events), loads=False), events), step, finish)
     return output.read("viewer_sessions", SESSION_SCHEMA)
 
 
@@ -86,12 +87,17 @@ def decide_reveals(events: DataFrame, output: StreamOutput) -> DataFrame:
     def step(rows: DataFrame, batch: int) -> None:
         actions = _resumed_actions(rows, last_sessions.read(before=batch, only=rows))
         replayed = viewer.replay_with_checks(actions).materialized()
-        output.append("image_reveals", viewer.state_at_delay(replayed).drop("shown_href"), batch)
-        _remember_sessions(last_sessions, viewer.viewer_sessions(replayed.where(F.col("accepted"))), batch)
+        reveals = viewer.state_at_delay(replayed).drop("shown_href")
+        sessions = viewer.viewer_sessions(replayed.where(F.col("accepted")))
+        side_by_side(
+            output.spark,
+            lambda: output.append("image_reveals", reveals, batch),
+            lambda: _remember_sessions(last_sessions, sessions, batch),
+        )
 
     # A load waits until its check is due, by when every command up to that instant has been released.
-    due = F.col("ts") + millis(F.when(is_image_load(), REVEAL_MS).otherwise(0))
-    output.run_timely(in_event_order(events, viewer.is_viewer_event(), due), step)
+    due = F.col("ts") + millis(F.when(viewer.is_action("load"), REVEAL_MS).otherwise(0))
+    _run(output, events, in_event_order(viewer.viewer_actions(timely(events)), events, due), step)
     return output.read("image_reveals", REVEAL_SCHEMA)
 
 
@@ -102,7 +108,7 @@ def track_panels(events: DataFrame, output: StreamOutput) -> DataFrame:
     def step(rows: DataFrame, batch: int) -> None:
         earlier = states.read(before=batch, only=rows).withColumnsRenamed({"last_ts": "ts", "last_event": "event_id"})
         reopened = earlier.where("visible").select("view_id", *EVENT_ORDER, F.lit("toggle").alias("action"))
-        applied = panel.toggle_state(_preceded_by(panel.basic_signals(rows), reopened)).where("is_new")
+        applied = panel.toggle_state(_preceded_by(rows, reopened)).where("is_new")
         last = F.struct(F.col("ts").alias("last_ts"), F.col("event_id").alias("last_event"), "visible")
         updated = (
             earlier.unionByName(applied.withColumn("n_opens", F.col("visible").cast("bigint")).select(*earlier.columns))
@@ -111,7 +117,7 @@ def track_panels(events: DataFrame, output: StreamOutput) -> DataFrame:
         )
         states.upsert(updated.select("view_id", "n_opens", "last.*"), batch)
 
-    output.run_timely(in_event_order(events, is_panel_toggle() | is_body_tap()), step)
+    _run(output, events, in_event_order(panel.basic_signals(timely(events)), events), step)
     return states.read()
 
 
@@ -123,7 +129,7 @@ def detect_swipes(events: DataFrame, sites: DataFrame, output: StreamOutput) ->
     def step(rows: DataFrame, batch: int) -> None:
         unspent = last_touches.read(before=batch, only=rows).where(~F.col("spent"))
         restarted = unspent.withColumn("kind", F.lit("touchstart")).select(*gestures.TOUCH_COLUMNS)
-        classified = materialize(gestures.classify_gestures(gestures.panel_touches(rows).unionByName(restarted), sites))
+        classified = materialize(gestures.classify_gestures(rows.unionByName(restarted), sites))
         swipes = classified.where(swiped & F.col("hide_on_swipe")).select(
             F.col("start.event_id").alias("start_event"),
             "view_id",
@@ -131,14 +137,23 @@ def detect_swipes(events: DataFrame, sites: DataFrame, output: StreamOutput) ->
             F.col("swipe.event_id").alias("swipe_event"),
             F.col("swipe.ts").alias("swipe_ts"),
         )
-        output.append("swipes", swipes, batch)
-        starts = classified.select("view_id", "start.*", swiped.alias("spent"))
-        last_touches.upsert(_last_per_key(starts, ["view_id"], EVENT_ORDER), batch, obsolete=F.col("spent"))
+        starts = _last_per_key(classified.select("view_id", "start.*", swiped.alias("spent")), ["view_id"], EVENT_ORDER)
+        side_by_side(
+            output.spark,
+            lambda: output.append("swipes", swipes, batch),
+            lambda: last_touches.upsert(starts, batch, obsolete=F.col("spent")),
+        )
 
-    output.run_timely(in_event_order(events, is_panel_touch()), step)
+    _run(output, events, in_event_order(gestures.panel_touches(timely(events)), events), step)
     return output.read("swipes", SWIPE_SCHEMA)
 
 
+def _run(
+    output: StreamOutput, events: DataFrame, ordered: DataFrame, step: Step, finish: Callable[[int], None] | None = None
+) -> None:
+    output.run(output.in_steps(ordered, step, finish), output.into_table(untimely(events), "untimely_rows"))
+
+
 def _preceded_by(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     return rows.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
 
@@ -147,7 +162,7 @@ def _last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*rows.columns), F.struct(*order)).alias("row")).select("row.*")
 
 
-def _resumed_actions(events: DataFrame, last_sessions: DataFrame) -> DataFrame:
+def _resumed_actions(actions: DataFrame, last_sessions: DataFrame) -> DataFrame:
     """The batch's viewer actions, after each viewer's last accepted open and close, which restore its lock."""
 
     def command(action: str, stem: str) -> Column:
@@ -155,7 +170,7 @@ def _resumed_actions(events: DataFrame, last_sessions: DataFrame) -> DataFrame:
         return F.struct(F.lit(action).alias("action"), ts, event_id)
 
     earlier = last_sessions.select(*VIEWER, F.inline(F.array(command("open", "last_open"), command("close", "close"))))
-    return viewer.viewer_actions(events).unionByName(earlier.where(F.isnotnull("ts")), allowMissingColumns=True)
+    return actions.unionByName(earlier.where(F.isnotnull("ts")), allowMissingColumns=True)
 
 
 def _continue_sessions(sessions: DataFrame, last_sessions: DataFrame) -> DataFrame:

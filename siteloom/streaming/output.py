@@ -1,17 +1,19 @@
 """Where a streaming job keeps its tables and its checkpoint."""
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from siteloom.sources.folders import matching_paths
+from siteloom.sources.folders import exists
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.scratch import scratch_folder, scratch_scope
 from siteloom.sources.tables import empty_table
-from siteloom.streaming.feeds import ARRIVAL, END, FUTURE, LATE, ON_TIME, arrived
+from siteloom.streaming.feeds import IS_END
 
 Step = Callable[[DataFrame, int], None]
 
@@ -20,45 +22,49 @@ Step = Callable[[DataFrame, int], None]
 class StreamOutput:
     """The output folder of one streaming job.
 
-    Everything is written under the number of the batch that made it. A batch that is repeated after a stop therefore
-    takes the place of its first attempt, and nothing is lost or delivered twice. With ``every`` (such as '1 minute')
-    the job runs until it is stopped; without, it handles what has arrived and returns.
+    A job runs one or two streaming queries, each with its checkpoint in this folder. A batch that is repeated after a
+    stop takes the place of its first attempt, so nothing is lost or delivered twice. With ``every`` (such as
+    '1 minute') the job runs until it is stopped; without, it handles what has arrived and returns.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
 
-    def run(self, stream: DataFrame, step: Step) -> None:
-        """Give ``step`` the rows and the number of each batch, resuming after the last one that was completed."""
+    def run(self, *writers: DataStreamWriter) -> None:
+        """Run the queries of a job, resuming after their last completed batches. If one fails, all stop."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        with ExitStack() as stops:
+            running = []
+            for writer in writers:
+                running.append(writer.trigger(**trigger).start())
+                stops.callback(running[-1].stop)
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+
+    def into_table(self, stream: DataFrame, table: str) -> DataStreamWriter:
+        """A query that appends the stream's rows to a table through Spark's file sink."""
+        return self._writer(stream, table).format("parquet").option("path", f"{self.folder}/{table}")
+
+    def in_steps(self, stream: DataFrame, step: Step, finish: Callable[[int], None] | None = None) -> DataStreamWriter:
+        """A query that gives ``step`` the rows and the number of each batch, and calls ``finish`` if the feed ends.
+
+        Both must write under the batch number, with ``append`` or to a ``keyed_table``.
+        """
+        is_end = F.col(IS_END) if IS_END in stream.columns else F.lit(False)
 
         def store_and_step(rows: DataFrame, batch: int) -> None:
             # Storing the batch runs its stateful part once, and hands it to a session with adaptive execution.
             with scratch_scope(self.spark):
-                path = scratch_folder(self.spark, "batch")
-                rows.write.parquet(path)
-                step(self.spark.read.schema(rows.schema).parquet(path), batch)
+                path, seen = scratch_folder(self.spark, "batch"), Observation()
+                counted = rows.observe(seen, F.count_if(~is_end).alias("rows"), F.count_if(is_end).alias("ends"))
+                counted.write.parquet(path)
+                if seen.get["rows"]:
+                    step(self.spark.read.schema(rows.schema).parquet(path).where(~is_end).drop(IS_END), batch)
+                if seen.get["ends"] and finish:
+                    finish(batch)
 
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(store_and_step).trigger(**trigger)
-        writer.option("checkpointLocation", f"{self.folder}/checkpoint").start().awaitTermination()
-
-    def run_timely(self, labelled: DataFrame, step: Step, finish: Callable[[int], None] | None = None) -> None:
-        """Run ``step`` on the rows whose ``arrival`` is on time and ``finish`` at the end of the feed.
-
-        Late and future-dated rows are appended to the table ``untimely_rows``.
-        """
-
-        def route(rows: DataFrame, batch: int) -> None:
-            arrivals = rows.agg(F.collect_set(ARRIVAL)).first()[0]
-            if LATE in arrivals or FUTURE in arrivals:
-                self.append("untimely_rows", rows.where(arrived(LATE, FUTURE)), batch)
-            if ON_TIME in arrivals:
-                step(rows.where(arrived(ON_TIME)), batch)
-            if END in arrivals and finish:
-                finish(batch)
-
-        self.run(labelled, route)
+        return self._writer(stream, "steps").foreachBatch(store_and_step)
 
     def append(self, table: str, rows: DataFrame, batch: int) -> None:
         """Add one batch's rows to a table."""
@@ -67,10 +73,13 @@ class StreamOutput:
     def read(self, table: str, schema: str) -> DataFrame:
         """All rows appended to a table so far."""
         path = f"{self.folder}/{table}"
-        if not matching_paths(self.spark, path):
+        if not exists(self.spark, path):
             return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
 
     def keyed_table(self, table: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """A table with one row per key, to be upserted under batch numbers."""
         return KeyedTable(self.spark, f"{self.folder}/{table}", schema, keys)
+
+    def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
+        return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")

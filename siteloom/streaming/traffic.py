@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from siteloom.functions.events import ready_at
 from siteloom.functions.times import epoch_micros, hour_start, in_millis, millis
 from siteloom.operators.ranges import or_no_range, with_range_names
-from siteloom.streaming.feeds import FUTURE, LATE, ON_TIME, arrived, with_arrival, with_clock
+from siteloom.streaming.feeds import timely, untimely, with_clock
 from siteloom.streaming.output import StreamOutput
 
 TRAFFIC_SCHEMA = "hour_start timestamp_ntz, bp_name string, n_views bigint, n_mobile bigint"
@@ -25,18 +25,19 @@ def count_breakpoint_traffic(views: DataFrame, ranges: DataFrame, output: Stream
     traffic = output.keyed_table("hourly_traffic", TRAFFIC_SCHEMA, key)
 
     def step(rows: DataFrame, batch: int) -> None:
-        added = with_range_names(rows, ranges, names=F.col("width")).select(
-            hour_start(F.col("started_at")).alias("hour_start"),
+        hourly = rows.withColumn("hour_start", hour_start(F.col("started_at")))
+        added = with_range_names(hourly, ranges, names=F.col("width")).select(
+            "hour_start",
             F.explode(or_no_range(F.col("names"))).alias("bp_name"),
             F.lit(1).alias("n_views"),
             F.col("mobile").eqNullSafe(True).cast("int").alias("n_mobile"),
         )
-        counts = added.unionByName(traffic.read(before=batch, only=added)).groupBy(*key)
+        running = traffic.read(before=batch).where(F.col("hour_start") >= hourly.agg(F.min("hour_start")).scalar())
+        counts = added.unionByName(running).groupBy(*key)
         traffic.upsert(counts.agg(*[F.sum(name).alias(name) for name in ("n_views", "n_mobile")]), batch)
 
-    labelled = with_arrival(views, "started_at")
-    timely = _once_each(labelled, "view_id", "started_at", "clock").drop("clock")
-    output.run_timely(timely.unionByName(labelled.where(arrived(LATE, FUTURE))), step)
+    counted = _once_each(views, "view_id", "started_at", "clock").select("site_id", "started_at", "width", "mobile")
+    output.run(output.in_steps(counted, step), output.into_table(untimely(views, "started_at"), "untimely_rows"))
     return traffic.read()
 
 
@@ -48,12 +49,12 @@ def catch_preload_clicks(views: DataFrame, events: DataFrame, output: StreamOutp
     """
     first_minute = _minute(F.col("started_at"))
     starts = (
-        _once_each(with_arrival(views, "started_at"), "view_id", "started_at", "view_clock")
+        _once_each(views, "view_id", "started_at", "view_clock")
         .select("view_id", "site_id", "path", "started_at", "load_ms", "view_clock")
         .withColumn("minute", F.explode(F.array(first_minute, first_minute + 1)))
     )
     clicks = (
-        _once_each(with_arrival(events.where(F.col("kind") == "click"), "ts"), "event_id", "ts", "click_clock")
+        _once_each(events.where(F.col("kind") == "click"), "event_id", "ts", "click_clock")
         .select("event_id", F.col("view_id").alias("clicked_view"), "ts", "click_clock")
         .withColumn("click_minute", _minute(F.col("ts")))
     )
@@ -66,13 +67,13 @@ def catch_preload_clicks(views: DataFrame, events: DataFrame, output: StreamOutp
     ]
     after_ms = in_millis(F.col("ts") - F.col("started_at")).alias("after_ms")
     early = starts.join(clicks, while_preloading).select("event_id", "view_id", "site_id", "path", after_ms)
-    output.run(early, lambda rows, batch: output.append("preload_clicks", rows, batch))
+    output.run(output.into_table(early, "preload_clicks"))
     return output.read("preload_clicks", EARLY_CLICK_SCHEMA)
 
 
-def _once_each(labelled: DataFrame, id_column: str, happened_at: str, clock: str) -> DataFrame:
+def _once_each(feed: DataFrame, id_column: str, happened_at: str, clock: str) -> DataFrame:
     """The timely rows without repeats; ids are forgotten as the watermark passes."""
-    return with_clock(labelled.where(arrived(ON_TIME)), clock, F.col(happened_at)).dropDuplicates([id_column, clock])
+    return with_clock(timely(feed, happened_at), clock, F.col(happened_at)).dropDuplicates([id_column, clock])
 
 
 def _minute(ts: Column) -> Column:

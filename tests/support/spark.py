@@ -3,22 +3,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteloom.session import build_session
+from siteloom.session import local_session
 
 
-def local_session() -> SparkSession:
+def shared_session() -> SparkSession:
     """The session that all tests share."""
-    session = build_session(
-        "tests",
-        {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
-            # The logs span this zone's change of clocks, which must not show in any result.
-            "spark.sql.session.timeZone": "America/New_York",
-        },
-    )
+    # The logs span this zone's change of clocks, which must not show in any result.
+    session = local_session(8, {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

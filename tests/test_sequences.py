@@ -42,7 +42,7 @@ def test_running_measures_equal_those_over_the_whole_key(spark, slice_size):
             before, so_far, after = ([one[3] for one in part if one[3] is not None] for part in parts)
             neighbours = [None, *so_far][-1], [None, *before][-1], [*after, None][0]
             expected.append((*row, n, sum(so_far), sum(after), max(so_far, default=None), *neighbours))
-    assert sequences.sliced == (slice_size < len(rows))
+    assert (sequences.hot is not None) == (slice_size < len(rows))
     assert_same_rows(result.rows, expected)
 
 
@@ -71,6 +71,6 @@ def test_a_hot_key_is_split_evenly_even_if_its_rows_share_one_time(spark):
     rows = spark.range(90_000).select(key.alias("key"), F.lit(0).alias("at"), "id")
     with settings(spark, {SLICE_ROWS: "2000"}):
         sequences = Sequences.of(rows, ["key"], ["at", "id"])
-    largest = sequences.frame.groupBy(*sequences.parts).count().agg(F.max("count")).first()[0]
+    largest = sequences.sliced_rows.groupBy(*sequences.slice_keys).count().agg(F.max("count")).first()[0]
     assert largest < 4000
-    assert sequences.hot_rows.count() == 30_000
+    assert sequences.hot.count() == 30_000

@@ -20,6 +20,7 @@ from tests.support.tables import START, assert_same_rows, event, ms, write_file
 
 LOGS = ("ui_events", "page_views", "form_fields", "file_changes")
 TEN_MINUTES = 600_000
+FILE_SINK_JOBS = ["stream_form_cleanup", "stream_preload_clicks"]
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,13 @@ class StoppingOutput(StreamOutput):
 
     stop_at: int = 0
 
-    def run(self, stream, step):
+    def in_steps(self, stream, step, finish=None):
         def step_and_stop(rows, batch):
             step(rows, batch)
             if batch == self.stop_at:
                 raise InterruptedError("stopped on purpose")
 
-        super().run(stream, step_and_stop)
+        return super().in_steps(stream, step_and_stop, finish)
 
 
 @pytest.fixture(autouse=True)
@@ -68,7 +69,7 @@ def replay_feed(spark, tables, feed_dir, n_files):
     return StreamInput(spark, tables.folder, str(feed_dir), files_per_batch=1)
 
 
-@pytest.mark.parametrize("name", STREAM_JOBS)
+@pytest.mark.parametrize("name", [name for name in STREAM_JOBS if name not in FILE_SINK_JOBS])
 def test_a_stopped_job_resumes_without_losing_or_repeating_rows(spark, odd, timely, tmp_path, name):
     source, out = replay_feed(spark, odd, tmp_path / "feed", n_files=7), str(tmp_path / "out")
     with pytest.raises(StreamingQueryException, match="stopped on purpose"):
@@ -78,6 +79,21 @@ def test_a_stopped_job_resumes_without_losing_or_repeating_rows(spark, odd, time
     assert_same_rows(STREAM_JOBS[name](source, StreamOutput(spark, out)), expected)
 
 
+@pytest.mark.parametrize("name", FILE_SINK_JOBS)
+def test_a_file_sink_resumes_from_a_batch_that_was_written_but_not_recorded(spark, odd, timely, tmp_path, name):
+    source, output = replay_feed(spark, odd, tmp_path / "feed", n_files=7), StreamOutput(spark, str(tmp_path / "out"))
+    undelivered = {path: path.rename(path.with_name(f".{path.name}")) for path in [*tmp_path.glob("feed/*/[4-9].*")]}
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        n_early = STREAM_JOBS[name](source, output).count()
+    (record,) = tmp_path.glob("out/checkpoints/*/commits/3")
+    record.unlink()
+    for path, hidden in undelivered.items():
+        hidden.rename(path)
+    expected = getattr(streams, name)(timely)
+    assert 0 < n_early < len(expected)
+    assert_same_rows(STREAM_JOBS[name](source, output), expected)
+
+
 @pytest.mark.usefixtures("tiny_tasks")
 def test_a_hot_view_is_split_within_each_batch(spark, odd, timely, tmp_path):
     source = replay_feed(spark, odd, tmp_path / "feed", n_files=2)
