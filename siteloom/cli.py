@@ -7,7 +7,19 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siteloom.plans import forms, ingest, interactions, layout, links, models, pages, styles, traffic, viewports
+from siteloom.plans import (
+    forms,
+    ingest,
+    interactions,
+    layout,
+    links,
+    models,
+    pages,
+    publishing,
+    styles,
+    traffic,
+    viewports,
+)
 from siteloom.session import build_session
 from siteloom.sources.tables import replace_table
 from siteloom.streaming import jobs as stream_jobs
@@ -25,7 +37,7 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-BATCH_JOBS = _jobs_in(ingest, pages, links, viewports, styles, layout, forms, interactions, traffic, models)
+BATCH_JOBS = _jobs_in(ingest, publishing, pages, links, viewports, styles, layout, forms, interactions, traffic, models)
 STREAM_JOBS = _jobs_in(stream_jobs)
 
 

@@ -23,6 +23,16 @@ def first_where(items: Column, condition: Callable[[Column], Column]) -> Column:
     return F.get(F.filter(items, condition), 0)
 
 
+def last_place_where(items: Column, condition: Callable[[Column], Column]) -> Column:
+    """For each place in ``items``, the last place up to it whose item meets ``condition``, or null. Linear in time."""
+
+    def spread(marks: Column) -> Column:
+        starts, ends = F.concat(F.array(F.lit(None)), marks), F.array_append(marks, F.size(items))
+        return F.flatten(F.zip_with(starts, ends, lambda start, end: F.array_repeat(start, end - F.zeroifnull(start))))
+
+    return once(F.array_compact(F.transform(items, lambda item, place: F.when(condition(item), place))), spread)
+
+
 def replace_in_items(items: Column, search: str, replacement: str = "") -> Column:
     """Replace a literal text inside each item on its own; null items stay null."""
     return F.transform(items, lambda item: replace_text(item, search, replacement))

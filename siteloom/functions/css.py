@@ -23,6 +23,10 @@ SVG_ESCAPES = {
     ";": "%3B",
 }
 
+# The least padding left below a box's content, in the padding's own unit.
+LEAST_PADDING = 0.1
+
+_LENGTH = r"^([0-9]*\.?[0-9]+)(r?em)\z"
 _QUOTED = r"""(?:"[^"\n]*+"|'[^'\n]*+')"""
 _IMPORT = rf"""@import\s+(?:url\(\s*)?({_QUOTED}|(?<=\()[^"')]*+(?=\)))"""
 # Comments and strings are matched too, so that an import inside one is passed over.
@@ -50,6 +54,17 @@ def declaration_text(name: Column, items: Column) -> Column:
     return join_text(name, ": ", value_text(items), ";")
 
 
+def length_of(value: Column) -> Column:
+    """A length in em or rem, such as '1.5rem', as a struct (amount, unit); null for any other value."""
+    amount, unit = F.regexp_extract(value, _LENGTH, 1).try_cast("double"), F.regexp_extract(value, _LENGTH, 2)
+    return F.when(value.rlike(_LENGTH), F.struct(amount.alias("amount"), unit.alias("unit")))
+
+
+def bottom_padding(padding: Column, margin: Column) -> Column:
+    """The padding that makes a box look evenly padded although its last element has ``margin`` below it."""
+    return F.greatest(padding - margin, F.lit(LEAST_PADDING))
+
+
 def selected_classes(selector: Column) -> Column:
     """The distinct class names that a selector mentions."""
     return F.array_distinct(F.regexp_extract_all(selector, F.lit(r"\.([A-Za-z_][A-Za-z0-9_-]*)"), 1))

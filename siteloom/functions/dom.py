@@ -1,8 +1,8 @@
 """Expressions that navigate a parsed page.
 
-They read the ``elements`` and ``texts`` columns that ``operators.markup`` adds. A page is one row,
-so none of them shuffles. Use them inside ``transform`` or ``filter`` and explode afterwards: exploding first
-would copy the whole page into every row.
+They read the ``elements`` and ``texts`` columns that ``operators.markup`` adds. A page is one row, so none of them
+shuffles. Use them inside ``transform`` or ``filter`` and explode afterwards: exploding first would copy the whole page
+into every row.
 """
 
 from collections.abc import Callable

@@ -38,6 +38,11 @@ def is_menu_click() -> Column:
     return is_event("click", "nav_link", "panel_link")
 
 
+def is_link_click() -> Column:
+    """A click on a link of a menu or a gallery."""
+    return is_event("click", "nav_link", "panel_link", "gallery_link")
+
+
 def is_image_request() -> Column:
     """A click on a gallery link that the image viewer handles."""
     return is_event("click", "gallery_link") & opens_in_viewer(F.col("href"))

@@ -20,16 +20,17 @@ from siteloom.functions.text import or_empty
 TEXT_ONLY_TAGS = ("textarea", "title")
 OPAQUE_TAGS = ("iframe", "noembed", "noframes", "script", "style", "template", "xmp")
 
-# Parts of the syntax, in a form that both Java and Python understand.
+# Parts of the syntax, in a form that both Java and Python understand. '(?>[x]*)' means the same as '[x]*+', but Java
+# runs it nearly twice as fast.
 SPACE = r" \t\n\f\r"
-TAG_NAME = rf"[a-z][^{SPACE}/>]*+"
+TAG_NAME = rf"[a-z](?>[^{SPACE}/>]*)"
 NAME_END = rf"(?=[{SPACE}/>])"
 RAW_TAG_NAME = f"(?:{'|'.join(TEXT_ONLY_TAGS + OPAQUE_TAGS)}){NAME_END}"
-ATTRIBUTE_NAME = rf"[^{SPACE}/>][^{SPACE}/=>]*+"
-ATTRIBUTE_VALUE = rf"""[{SPACE}]*+(?:"[^"]*+"?+|'[^']*+'?+|[^{SPACE}>]*+)"""
-ATTRIBUTES = rf"(?:[^>=]++|={ATTRIBUTE_VALUE})*+"
-UNQUOTED_VALUE = rf"""(?:[{SPACE}]*+=[{SPACE}]*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^{SPACE}>]*+))?"""
-COMMENT_TEXT = r"(?:(?!-?>)(?:[^-]++|-(?!-!?>))*+)?+"
+ATTRIBUTE_NAME = rf"[^{SPACE}/>](?>[^{SPACE}/=>]*)"
+ATTRIBUTE = rf"""{ATTRIBUTE_NAME}(?:[{SPACE}]*+=[{SPACE}]*+(?:"[^"]*"?|'[^']*'?|[^{SPACE}>]*))?+"""
+ATTRIBUTES = rf"(?:[{SPACE}/]+|{ATTRIBUTE})*+"
+CAPTURED_VALUE = rf"""(?:[{SPACE}]*+=[{SPACE}]*+["']?+((?<=")[^"]*|(?<=')[^']*|[^{SPACE}>]*))?"""
+COMMENT_TEXT = r"(?:(?!-?>)(?:[^-]+|-(?!-!?>))*+)?+"
 COMMENT_END = r"(?:-*+!?>)?+"
 
 _ENTITY = re.compile(r"&(?:(#[0-9]+;?|#[xX][0-9a-fA-F]+;?)|([A-Za-z0-9]+[;=]?))")
@@ -59,7 +60,7 @@ def comments(page: Column) -> Column:
 def title_texts(page: Column) -> Column:
     """The texts of the page's title elements, not yet decoded."""
     start = f"<title{NAME_END}{ATTRIBUTES}>"
-    titles = _find_all(page, f"{start}(?:[^<]++|<(?!/title{NAME_END}))*+")
+    titles = _find_all(page, f"{start}(?:[^<]+|<(?!/title{NAME_END}))*+")
     return F.transform(titles, lambda title: F.regexp_replace(title, f"(?i)^{start}", ""))
 
 
@@ -71,8 +72,7 @@ def tag_name(start_tag: Column) -> Column:
 def attribute(name: str, start_tag: Column) -> Column:
     """The first attribute of this name in one of the ``start_tags``, not yet decoded; null if there is none."""
     wanted = f"{re.escape(name)}(?=[{SPACE}/=>])"
-    other = f"(?!{wanted}){ATTRIBUTE_NAME}(?:[{SPACE}]*+={ATTRIBUTE_VALUE})?+"
-    pattern = f"(?i)^<{TAG_NAME}(?:[{SPACE}/]++|{other})*+{wanted}{UNQUOTED_VALUE}"
+    pattern = f"(?i)^<{TAG_NAME}(?:[{SPACE}/]+|(?!{wanted}){ATTRIBUTE})*+{wanted}{CAPTURED_VALUE}"
     return F.get(F.regexp_extract_all(start_tag, F.lit(pattern), 1), 0)
 
 
@@ -100,11 +100,11 @@ def decode_all(values: Column, decode: Callable[[str], str]) -> Column:
 
 def _find_all(page: Column, wanted: str) -> Column:
     """The matches of ``wanted`` that begin where a piece of markup begins; none for a null page."""
-    pattern = rf"(?i)\G(?:[^<]++|(?!{wanted}){_markup('passed')})*+(?=({wanted})){_markup('found')}"
+    pattern = rf"(?i)\G(?:[^<]+|(?!{wanted}){_markup('passed')})*+(?=({wanted})){_markup('found')}"
     return F.regexp_extract_all(or_empty(page), F.lit(pattern), 2)
 
 
 def _markup(group: str) -> str:
     """A pattern for a '<' and all that it opens in which no other markup can begin. It has one named ``group``."""
-    raw_element = rf"(?<{group}>{RAW_TAG_NAME}){ATTRIBUTES}(?:[^<]++|<(?!/\k<{group}>{NAME_END}))*+"
+    raw_element = rf"(?<{group}>{RAW_TAG_NAME}){ATTRIBUTES}(?:[^<]+|<(?!/\k<{group}>{NAME_END}))*+"
     return rf"<(?:/{TAG_NAME}{ATTRIBUTES}|{raw_element}|{TAG_NAME}{ATTRIBUTES}|!--{COMMENT_TEXT}|[!?/][^>]*+)?+"

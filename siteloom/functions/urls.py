@@ -23,6 +23,11 @@ def is_page(path: Column) -> Column:
     return path.endswith(".html")
 
 
+def is_style_sheet(path: Column) -> Column:
+    """Whether a file is a style sheet."""
+    return path.endswith(".css")
+
+
 def is_media_file(path: Column) -> Column:
     """Whether a file is an image or a video."""
     return path.rlike(rf"(?i)\.(?:{'|'.join(MEDIA_EXTENSIONS)})\z")

@@ -1,12 +1,13 @@
 """The CSS cascade: which declaration wins for a selector, and which for an element of a page."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteloom.functions import dom
-from siteloom.functions.collections import once
+from siteloom.functions.collections import literals, once
 from siteloom.functions.css import value_text
 from siteloom.functions.ranges import TYPICAL_WIDTHS, in_intervals
 from siteloom.functions.selectors import (
@@ -23,7 +24,7 @@ from siteloom.functions.text import ascii_lower, join_text, tokens
 from siteloom.operators.joins import skew_join
 from siteloom.operators.markup import parse_pages
 from siteloom.operators.styles import condition_intervals, with_conditions
-from siteloom.operators.variants import fan_out
+from siteloom.session import side_by_side
 from siteloom.sources.scratch import materialize
 
 # The standard properties that an element takes from its parent unless it declares them itself.
@@ -39,7 +40,7 @@ def cascade_winners(decls: DataFrame, breakpoints: DataFrame, widths: Sequence[i
     """Per site, selector, property and width, the last declaration that applies and how many it overrides."""
     conditional = with_conditions(decls.where(F.col("keyframes").isNull()), breakpoints)
     return (
-        _applying(conditional, widths)
+        conditional.withColumn("width", F.explode(_applying_widths(widths)))
         .groupBy("site_id", "selector", "property", "width")
         .agg(F.max("decl_id").alias("decl_id"), (F.count("*") - 1).alias("n_overridden"))
     )
@@ -52,8 +53,9 @@ def computed_styles(pages: DataFrame, resolved: DataFrame, widths: Sequence[int]
     comes from its nearest ancestor that does, and is flagged ``inherited``. Values stay as written. ``ord`` numbers
     the elements below body as ``content.element_tree`` does; body itself is -1 and html is -2.
     """
-    rules = materialize(_rules(resolved, widths))
-    documents = materialize(_documents(pages))
+    rules, documents = side_by_side(
+        pages.sparkSession, lambda: materialize(_rules(resolved, widths)), lambda: materialize(_documents(pages))
+    )
     # Declarations were settled per selector, so a selector declared a thousand times meets each element once.
     strongest = [F.max(_at(width)).alias(_at(width)) for width in widths]
     declared = (
@@ -85,10 +87,10 @@ def _at(width: int) -> str:
     return f"at_{width}"
 
 
-def _applying(conditional: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Each declaration once per width at which its conditions hold."""
-    bounded = conditional.withColumn("intervals", condition_intervals(F.col("conditions")))
-    return fan_out(bounded, "width", widths).where(in_intervals(F.col("intervals"), F.col("width")))
+def _applying_widths(widths: Sequence[int]) -> Column:
+    """Those of the widths at which a declaration's conditions hold."""
+    intervals = condition_intervals(F.col("conditions"))
+    return once(intervals, lambda passing: F.filter(literals(widths), partial(in_intervals, passing)))
 
 
 def _rules(resolved: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -103,10 +105,10 @@ def _rules(resolved: DataFrame, widths: Sequence[int]) -> DataFrame:
     claims = (
         resolved.where(F.col("keyframes").isNull() & F.col("reason").isNull())
         .withColumn("selector", F.explode(selector_list(F.col("selector"))))
-        .withColumns({"property": ascii_lower(F.col("property")), "claim": claim})
+        .withColumns({"property": ascii_lower(F.col("property")), "claim": claim, "widths": _applying_widths(widths)})
     )
-    strongest = [F.max(F.when(F.col("width") == width, F.col("claim"))).alias(_at(width)) for width in widths]
-    return _applying(claims, widths).groupBy("site_id", "selector", "property").agg(*strongest)
+    strongest = [F.max(F.when(F.array_contains("widths", px), F.col("claim"))).alias(_at(px)) for px in widths]
+    return claims.groupBy("site_id", "selector", "property").agg(*strongest)
 
 
 def _documents(pages: DataFrame) -> DataFrame:

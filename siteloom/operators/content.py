@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions import dom
-from siteloom.functions.collections import first_where, once
+from siteloom.functions.collections import first_where, last_place_where, literals, once
 from siteloom.functions.forms import mirror_name
 from siteloom.functions.markup import decode_all, may_have_class, may_have_tag, title_texts
 from siteloom.functions.text import ascii_lower, collapse_space, join_text, non_empty, tokens
@@ -23,6 +23,7 @@ META_NAMES = ("description", "keywords", "viewport")
 GALLERY_CLASS = "gallery"
 IMAGE_CLASS = "image"
 CARD_CLASS = "book-item"
+SCROLL_CLASS = "scrolly"
 
 
 def page_metadata(pages: DataFrame) -> DataFrame:
@@ -47,26 +48,24 @@ def page_metadata(pages: DataFrame) -> DataFrame:
 def page_outline(pages: DataFrame) -> DataFrame:
     """One row per heading: its ``level``, the ``parent_ord`` it falls under, its text and the ``body`` after it."""
 
-    def sections(headings: Column, levels: Column) -> Column:
+    def last_above(level: Column) -> Column:
+        return last_place_where(F.col("elements.tag"), lambda tag: tag < join_text("h", level))
+
+    def sections(parents_by_level: Column) -> Column:
         def section(heading: Column, place: Column) -> Column:
             level = F.right(heading["tag"], F.lit(1)).cast("int")
-            # Without the trailing headings that are as deep or deeper, the earlier levels end at the parent.
-            up_to_parent = F.rtrim(F.left(levels, place), F.substr(F.lit("123456"), level))
-            body_end = F.coalesce(F.get(headings, place + 1)["text_from"], F.size("texts"))
+            body_end = F.coalesce(dom.element_at(place + 1)["text_from"], F.size("texts"))
             return F.struct(
                 level.alias("level"),
-                (F.length(non_empty(up_to_parent)) - 1).alias("parent_ord"),
+                parents_by_level[level - 1][place].alias("parent_ord"),
                 collapse_space(dom.text_of(heading)).alias("heading"),
                 collapse_space(dom.text_between(heading["text_to"], body_end)).alias("body"),
             )
 
-        return F.transform(headings, section)
-
-    def outline(headings: Column) -> Column:
-        digits = F.translate(F.array_join(headings["tag"], ""), "h", "")
-        return once(digits, lambda levels: sections(headings, levels))
+        return F.transform("elements", section)
 
-    return explode_records(parse_pages(pages, HEADINGS, texts=True), outline(F.col("elements")))
+    outline = once(F.transform(literals(range(1, len(HEADINGS) + 1)), last_above), sections)
+    return explode_records(parse_pages(pages, HEADINGS, texts=True), outline)
 
 
 def element_tree(pages: DataFrame) -> DataFrame:
@@ -135,6 +134,25 @@ def image_refs(pages: DataFrame) -> DataFrame:
     return images.withColumn("background", join_text('url("', F.col("src"), '")'))
 
 
+def scroll_links(pages: DataFrame) -> DataFrame:
+    """The smooth-scrolling links, each with the first element of its page that it names and the way to that."""
+
+    def links(names: Column) -> Column:
+        def describe(anchor: Column) -> Column:
+            target = dom.element_at(F.array_position(names, anchor["href"]).cast("int") - 1)
+            direction = F.when(target["index"] > anchor["index"], "down").when(target.isNotNull(), "up")
+            return F.struct(
+                anchor["href"].alias("href"), target["tag"].alias("target_tag"), direction.alias("direction")
+            )
+
+        anchors = dom.select_all(lambda element: (element["tag"] == "a") & dom.has_class(SCROLL_CLASS)(element))
+        return F.transform(anchors, describe)
+
+    scrolling = pages.where(may_have_class(F.col("content"), SCROLL_CLASS))
+    fragments = F.transform("elements", lambda element: join_text("#", non_empty(element["id"])))
+    return explode_records(parse_pages(scrolling, attributes=["id", "class", "href"]), once(fragments, links))
+
+
 def catalog_cards(pages: DataFrame) -> DataFrame:
     """One row per card of a list page: its first link, ``title`` (h3) and ``summary`` (p)."""
 

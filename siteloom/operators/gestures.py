@@ -60,7 +60,10 @@ def sweep_thresholds(touches: DataFrame, distances: Sequence[int], drifts: Seque
     """
     settings = {f"setting_{n}": setting for n, setting in enumerate(product(PANEL_SIDES, distances, drifts))}
     dx, dy = F.col("dx"), F.col("dy")
-    flags = [F.bool_or(is_swipe(F.lit(side), dx, dy, *limits)).alias(name) for name, (side, *limits) in settings.items()]
+    flags = [
+        F.bool_or(is_swipe(F.lit(side), dx, dy, distance, drift)).alias(name)
+        for name, (side, distance, drift) in settings.items()
+    ]
     totals = (
         trace_gestures(touches)
         .groupBy("view_id", "start.event_id")
@@ -69,4 +72,5 @@ def sweep_thresholds(touches: DataFrame, distances: Sequence[int], drifts: Seque
     )
     cells = [cell for name, setting in settings.items() for cell in (*map(F.lit, setting), F.col(name))]
     table = F.stack(F.lit(len(settings)), *cells).alias("side", "delta", "boundary", "n_swipes")
-    return totals.select(table, "n_gestures").withColumn("share", F.try_divide("n_swipes", "n_gestures")).drop("n_gestures")
+    counts = totals.select(table, "n_gestures")
+    return counts.withColumn("share", F.try_divide("n_swipes", "n_gestures")).drop("n_gestures")

@@ -56,7 +56,8 @@ def strong_components(links: DataFrame) -> DataFrame:
     parts = links.select(F.col("site_id").alias("part"), "src", "dst")
     for attempt in count():
         small, large = _split_by_size(parts, "part", F.count("*"))
-        solved.append(fold_groups(small, ["part"], ["src", "dst"], _components, "node bigint, label bigint").drop("part"))
+        labelled = fold_groups(small, ["part"], ["src", "dst"], _components, "node bigint, label bigint")
+        solved.append(labelled.drop("part"))
         if large is None:
             break
         found, parts = _cut_by_reach(large, attempt)

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteloom.operators.sequences import Sequences, latest
+from siteloom.sources.scratch import materialize
+
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in the shape in which adaptive execution can always split a hot key of ``facts``.
@@ -20,3 +23,23 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     renamed = lookup.dropna(subset=list(keys)).withColumnsRenamed(aliases)
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return facts.join(renamed, same_key, how).drop(*aliases.values())
+
+
+def as_of_join(
+    probes: DataFrame, probe_order: Sequence[str], states: DataFrame, state_order: Sequence[str], keys: Sequence[str]
+) -> DataFrame:
+    """Add to each probe the ``state`` of its key at its time: the last such row of ``states`` as a struct, or null.
+
+    An order is a time column and a number that breaks ties. A state that begins at the probe's very time counts. Both
+    sides are sorted into one sequence per key, so a probe is never paired with all the states of its key.
+    """
+    order = ["_at", "_is_probe", "_tie"]
+
+    def marks(rows: DataFrame, name: str, time: str, tie: str) -> DataFrame:
+        position = dict(zip(order, [F.col(time), F.lit(name == "probe"), F.col(tie)]))
+        return rows.withColumns(position).select(*keys, *order, F.struct(*rows.columns).alias(name))
+
+    asks, changes = marks(probes, "probe", *probe_order), marks(states, "new_state", *state_order)
+    both = materialize(asks.unionByName(changes, allowMissingColumns=True))
+    known = Sequences.of(both, keys, order).running(state=latest(F.col("new_state")))
+    return known.rows.where("_is_probe").select("probe.*", "state")

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from siteloom.functions.markup import (
     ATTRIBUTE_NAME,
-    UNQUOTED_VALUE,
+    CAPTURED_VALUE,
     attribute,
     decode_all,
     decode_attribute,
@@ -28,7 +28,7 @@ from siteloom.operators.nesting import ELEMENT_FIELDS, PageTree
 _PAGES_PER_BATCH = 256
 # The pages of a site repeat most of their tags, so each task remembers what it made of this many.
 _REMEMBERED_TAGS = 4096
-_ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME}){UNQUOTED_VALUE}")
+_ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME}){CAPTURED_VALUE}")
 
 
 def scan_tags(pages: DataFrame, tags: Collection[str] | None, attributes: Sequence[str]) -> DataFrame:

@@ -51,7 +51,7 @@ _ENDS = {
 
 # A run of text and the markup after it: a tag, an element whose content is not markup, or something to pass over.
 _TOKEN = re.compile(
-    rf"""((?:[^<]++|<(?![a-z/!?]))*+)
+    rf"""((?:[^<]++|<(?![a-z/!?])|</\Z)*+)
     (?: </({TAG_NAME}){ATTRIBUTES}>
       | <({RAW_TAG_NAME})({ATTRIBUTES})>((?:[^<]++|<(?!/\3{NAME_END}))*+)
       | <({TAG_NAME})({ATTRIBUTES})>

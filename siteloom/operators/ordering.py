@@ -30,8 +30,9 @@ def prioritize(blocks: DataFrame, condition: Column) -> DataFrame:
     ranked = Sequences.of(siblings, ["parent_id"], SAVED_ORDER).running(
         old_pos=place(), overtaken_by=remaining(F.col("moves"))
     )
-    new_pos = F.col("overtaken_by") + F.when(F.col("moves"), 0).otherwise(F.col("old_pos"))
-    return ranked.rows.select("block_id", "parent_id", F.col("old_pos").cast("int"), new_pos.cast("int").alias("new_pos"))
+    old_pos = F.col("old_pos").cast("int")
+    new_pos = F.col("overtaken_by").cast("int") + F.when(F.col("moves"), 0).otherwise(old_pos)
+    return ranked.rows.select("block_id", "parent_id", old_pos, new_pos.alias("new_pos"))
 
 
 def restore_order(blocks: DataFrame, calls: DataFrame) -> DataFrame:
@@ -53,8 +54,9 @@ def restore_order(blocks: DataFrame, calls: DataFrame) -> DataFrame:
             *SAVED_ORDER,
         )
     )
-    ranked = Sequences.of(siblings, ["parent_id"], ["resting", "age", "call_age", *SAVED_ORDER]).running(new_pos=place())
-    return ranked.rows.select("block_id", "parent_id", (~F.col("resting")).alias("raised"), F.col("new_pos").cast("int"))
+    lists = Sequences.of(materialize(siblings), ["parent_id"], ["resting", "age", "call_age", *SAVED_ORDER])
+    ranked = lists.running(new_pos=place()).rows
+    return ranked.select("block_id", "parent_id", (~F.col("resting")).alias("raised"), F.col("new_pos").cast("int"))
 
 
 def replay_moves(blocks: DataFrame, calls: DataFrame) -> DataFrame:
@@ -66,7 +68,7 @@ def replay_moves(blocks: DataFrame, calls: DataFrame) -> DataFrame:
     applied in successive waves.
     """
     siblings = _children(blocks).select("parent_id", *SAVED_ORDER, F.lit(None).cast("bigint").alias("anchor_id"))
-    distinct_calls = calls.select("block_id", *CALL_ORDER, F.col("to_front").eqNullSafe(True).alias("to_front")).distinct()
+    distinct_calls = calls.select("block_id", *CALL_ORDER, "to_front").fillna({"to_front": False}).distinct()
     moves = materialize(skew_join(distinct_calls, siblings.select("block_id", "parent_id"), ["block_id"]))
     first_wave, *later_waves = _waves(moves)
     state = _apply_wave(siblings, first_wave)

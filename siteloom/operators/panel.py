@@ -20,7 +20,7 @@ from siteloom.functions.events import (
 from siteloom.functions.times import millis
 from siteloom.functions.urls import is_navigable, link_disposition, points_at
 from siteloom.operators.joins import skew_join
-from siteloom.operators.sequences import Sequences, latest, total, upcoming
+from siteloom.operators.sequences import Measure, Sequences, latest, total, upcoming
 
 
 def basic_signals(events: DataFrame) -> DataFrame:
@@ -34,8 +34,9 @@ def toggle_state(signals: DataFrame) -> DataFrame:
 
     The panel starts hidden. The action 'toggle' flips it and any other action hides it.
     """
-    states = _track(Sequences.of_log(signals, ["view_id"], EVENT_ORDER))
-    return states.rows.select(*signals.columns, "visible", "changed")
+    counted = Sequences.of_log(signals, ["view_id"], EVENT_ORDER).running(toggles=_toggles_before())
+    states = counted.running(toggles_at_hide=_toggles_at_last_hide()).rows
+    return states.select(*signals.columns, _opens().alias("visible"), (_is_toggle() | _was_visible()).alias("changed"))
 
 
 def panel_sessions(events: DataFrame, sites: DataFrame) -> DataFrame:
@@ -54,9 +55,10 @@ def panel_sessions(events: DataFrame, sites: DataFrame) -> DataFrame:
         "view_id", *EVENT_ORDER, action.alias("action"), "x", "y", "panel.side"
     )
     ordered = Sequences.of_log(actions.dropna(subset="action"), ["view_id"], EVENT_ORDER, like=relevant)
-    states = _track(_reduce_touches(ordered))
+    signals = _reduce_touches(ordered.running(toggles=_toggles_before(), start=_touch_start()))
     # Whatever signal follows an opening closes the panel.
-    openings = states.running(closing=upcoming(F.struct(*EVENT_ORDER, "action"))).rows.where("visible")
+    closing = upcoming(F.struct(*EVENT_ORDER, "action"))
+    openings = signals.running(toggles_at_hide=_toggles_at_last_hide(), closing=closing).rows.where(_opens())
     return openings.select(
         F.col("event_id").alias("open_event"),
         "view_id",
@@ -101,23 +103,37 @@ def _follows_link() -> Column:
     return F.col("panel.hide_on_click") & is_navigable(F.col("href"), F.col("panel.panel_id"))
 
 
+def _touch_start() -> Measure:
+    return latest(F.when(F.col("action") == "touch", F.struct("x", "y")))
+
+
 def _reduce_touches(actions: Sequences) -> Sequences:
     """Of each touch keep only its first move that swipes, which uses the touch up even while the panel is hidden."""
     is_start, is_move = F.col("action") == "touch", F.col("action") == "swipe"
     swipes = is_swipe(F.col("side"), F.col("start.x") - F.col("x"), F.col("start.y") - F.col("y"))
     return (
-        actions.running(start=latest(F.when(is_start, F.struct("x", "y"))))
-        .where(~is_move | swipes)
+        actions.where(~is_move | swipes)
         .running(follows_start=latest(F.when(is_start | is_move, is_start), inclusive=False))
         .where(F.when(is_move, F.col("follows_start")).otherwise(~is_start))
     )
 
 
-def _track(signals: Sequences) -> Sequences:
+def _is_toggle() -> Column:
+    return F.col("action") == "toggle"
+
+
+def _toggles_before() -> Measure:
+    return total(_is_toggle(), inclusive=False)
+
+
+def _toggles_at_last_hide() -> Measure:
+    return latest(F.when(~_is_toggle(), F.col("toggles")), inclusive=False)
+
+
+def _was_visible() -> Column:
     """The panel is visible while the number of toggles since the last hide is odd."""
-    toggles = F.col("action") == "toggle"
-    counted = signals.running(_toggles=total(toggles, inclusive=False)).running(
-        _toggles_at_hide=latest(F.when(~toggles, F.col("_toggles")), inclusive=False)
-    )
-    was_visible = (F.col("_toggles") - F.zeroifnull("_toggles_at_hide")) % 2 == 1
-    return counted.with_columns(visible=toggles & ~was_visible, changed=toggles | was_visible)
+    return (F.col("toggles") - F.zeroifnull("toggles_at_hide")) % 2 == 1
+
+
+def _opens() -> Column:
+    return _is_toggle() & ~_was_visible()

@@ -97,7 +97,7 @@ def _names_from_lists(rows: DataFrame, ranges: DataFrame, widths: dict[str, Colu
 
 def _names_by_band(rows: DataFrame, ranges: DataFrame, widths: dict[str, Column]) -> DataFrame:
     """Look each of a site's distinct widths up once, and join the answer back."""
-    named = rows
+    named = rows.drop(*widths)
     for name, width in widths.items():
         found = _lookup_by_band(rows.select("site_id", width.alias("width")).distinct(), ranges)
         names = found.groupBy("site_id", F.col("width").alias("_width")).agg(

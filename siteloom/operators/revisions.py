@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.urls import is_safe_path
+from siteloom.operators.joins import skew_join
+from siteloom.operators.sequences import Sequences, place, upcoming
+from siteloom.sources.scratch import materialize
 
 FILE_KEY = ("site_id", "path")
 REVISION_SCHEMA = (
@@ -49,3 +52,23 @@ def newer_revisions(changes: DataFrame, stored: DataFrame) -> DataFrame:
         .fillna({"published": False})
         .drop("stored_recency")
     )
+
+
+def effective_changes(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """The valid changes made after their file was published, if it was: each once, and without its content."""
+    deleted = (F.col("change_kind") == "delete").alias("deleted")
+    valid = changes.where(change_problem().isNull()).select(*FILE_KEY, "changed_at", "change_id", deleted, "size_bytes")
+    dated = skew_join(valid.distinct(), files.select(*FILE_KEY, "modified_at"), FILE_KEY, "left")
+    return dated.where(F.isnull("modified_at") | (F.col("changed_at") > F.col("modified_at"))).drop("modified_at")
+
+
+def version_history(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every revision of every file, with its ``version_no`` from 0 and the time ``valid_from`` to ``valid_to``.
+
+    ``valid_to`` is exclusive, and null for a file's current revision.
+    """
+    published = published_revisions(files).drop("content", "published").withColumnRenamed("modified_at", "valid_from")
+    changed = effective_changes(files, changes).withColumnRenamed("changed_at", "valid_from")
+    history = Sequences.of(materialize(published.unionByName(changed)), FILE_KEY, ["valid_from", "change_id"])
+    numbered = history.running(version_no=place(), valid_to=upcoming(F.col("valid_from"))).rows
+    return numbered.select(*FILE_KEY, "version_no", "valid_from", "valid_to", "change_id", "deleted", "size_bytes")

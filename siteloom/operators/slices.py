@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteloom.session import slice_rows
+from siteloom.session import hot_key_rows, slice_rows
 from siteloom.sources.scratch import materialize, materialize_counting
 from siteloom.sources.tables import estimated_bytes
 
@@ -15,8 +15,8 @@ SLICE = "_slice"
 # Slices grow once there would be more than this many, which bounds every table that has one row per slice.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 32
-# What a key and a position take up. Rows whose keys and positions fit one slice in all are not even sampled.
-BYTES_PER_POSITION = 24
+# About the least that a row's key and position take up in a file. Input too small to hold a hot key is not sampled.
+BYTES_PER_POSITION = 4
 
 
 def split_hot_keys(
@@ -40,19 +40,22 @@ def split_hot_keys(
 
 def _sample_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Per hot key, the sorted positions ``_cuts`` at which its slices begin; None if there are too few rows for any."""
-    rows_per_slice = slice_rows(positions.sparkSession)
-    if estimated_bytes(positions) <= rows_per_slice * BYTES_PER_POSITION:
+    hot_rows, rows_per_slice = hot_key_rows(positions.sparkSession), slice_rows(positions.sparkSession)
+    if estimated_bytes(positions) < hot_rows * BYTES_PER_POSITION:
         return None
     per_slice = min(SAMPLES_PER_SLICE, rows_per_slice)
     sample, n_samples = materialize_counting(positions.sample(per_slice / rows_per_slice, seed=0))
-    if n_samples < per_slice:
+    n_slices = n_samples / per_slice
+    if n_slices * rows_per_slice < hot_rows:
         return None
+    growth = max(1.0, n_slices / MAX_SLICES)
     return (
-        sample.sample(min(1.0, MAX_SLICES * per_slice / n_samples), seed=1)
+        sample.sample(1 / growth, seed=1)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % per_slice == 0)
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .where(F.size("_cuts") * (rows_per_slice * growth) >= hot_rows)
     )
 
 

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.collections import lookup_path
-from siteloom.functions.css import VENDOR_PREFIXES, declaration_text, keyframes_rule
+from siteloom.functions.css import (
+    VENDOR_PREFIXES,
+    bottom_padding,
+    declaration_text,
+    keyframes_rule,
+    length_of,
+    value_text,
+)
 from siteloom.functions.ranges import intersect_all, media_text, passing_intervals, query_name, query_operator
 from siteloom.functions.text import join_text
 from siteloom.operators.joins import skew_join
@@ -23,6 +30,12 @@ def with_theme_token(decls: DataFrame, sites: DataFrame) -> DataFrame:
     return themed.withColumn("token", lookup_path(F.col("theme"), F.col("token_path"))).drop("theme")
 
 
+def with_theme_values(decls: DataFrame, sites: DataFrame) -> DataFrame:
+    """Make ``value_items`` what is written: the theme's value for a ``token_path``, otherwise the non-null items."""
+    items = F.when(F.col("token_path").isNull(), F.col("value_items")).otherwise(F.array("token.value"))
+    return with_theme_token(decls, sites).withColumn("value_items", F.array_compact(items)).drop("token")
+
+
 def query_conditions(decls: DataFrame, breakpoints: DataFrame) -> DataFrame:
     """One row (decl_id, query_no, condition) per query of a declaration.
 
@@ -62,12 +75,21 @@ def condition_intervals(conditions: Column) -> Column:
 
 def resolve_declarations(decls: DataFrame, sites: DataFrame, breakpoints: DataFrame) -> DataFrame:
     """Fill theme values into ``value_items``, add ``conditions``, and add the ``reason`` to reject a declaration."""
-    items = F.when(F.col("token_path").isNull(), F.col("value_items")).otherwise(F.array("token.value"))
     reason = F.when(F.get("value_items", 0).isNull(), "no_value").when(
         F.exists("conditions", lambda condition: condition["breakpoint"].isNull()), "unknown_breakpoint"
     )
-    resolved = with_theme_token(with_conditions(decls, breakpoints), sites)
-    return resolved.withColumn("value_items", F.array_compact(items)).withColumn("reason", reason).drop("token")
+    return with_theme_values(with_conditions(decls, breakpoints), sites).withColumn("reason", reason)
+
+
+def balance_paddings(decls: DataFrame, sites: DataFrame, margin_key: str) -> DataFrame:
+    """For each padding of one length, the ``bottom`` that allows for the theme's element margin in the same unit."""
+    paddings = with_theme_values(decls.where(F.col("property") == "padding"), sites).select(
+        "decl_id", "site_id", length_of(value_text(F.col("value_items"))).alias("padding")
+    )
+    margins = sites.select("site_id", length_of(F.col("theme")["size"][margin_key]).alias("margin"))
+    bottom = bottom_padding(F.col("padding.amount"), F.col("margin.amount"))
+    comparable = skew_join(paddings, margins, ["site_id"]).where(F.col("padding.unit") == F.col("margin.unit"))
+    return comparable.select("decl_id", "site_id", "padding.unit", "padding.amount", bottom.alias("bottom"))
 
 
 def compile_lines(accepted: DataFrame, terms: DataFrame) -> DataFrame:

@@ -1,23 +1,72 @@
 """Roots, depths, subtree sizes and document order of forests stored as parent pointers.
 
-No tree is ever gathered in one task. Every block keeps a pointer whose reach doubles with each join, so a forest
-takes a number of steps that grows with the logarithm of its depth, whatever the size of its trees.
+A site's blocks are normally few and point only to each other, so one shuffle by site lets a task walk them. That is
+checked first. For the other sites no tree is gathered anywhere: every block keeps a pointer whose reach doubles with
+each join, so the number of steps grows with the logarithm of the depth, whatever the size of the trees.
 """
 
+from collections import defaultdict
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siteloom.operators.groups import fold_groups
 from siteloom.operators.joins import skew_join
 from siteloom.operators.ordering import SAVED_ORDER
 from siteloom.operators.sequences import Sequences, total
+from siteloom.session import task_rows
 from siteloom.sources.scratch import materialize, materialize_counting
 
+_ORDER_SCHEMA = "block_id bigint, attached boolean, root_id bigint, depth int, subtree_size bigint, doc_order bigint"
+
 
 def tree_order(blocks: DataFrame) -> DataFrame:
     """Each block's ``root_id``, ``depth``, ``subtree_size`` and ``doc_order`` (its place in a walk of its tree).
 
     A block whose parents lead to a missing block or into a cycle is not ``attached`` and has null for all four.
     """
+    sites, n_sites = materialize_counting(_sites_beyond_one_task(blocks))
+    if not n_sites:
+        return _order_site_by_site(blocks)
+    walked = _order_site_by_site(skew_join(blocks, sites, ["site_id"], "left_anti"))
+    others = skew_join(blocks, sites, ["site_id"], "left_semi").select("parent_id", *SAVED_ORDER)
+    return walked.unionByName(_order_by_doubling(materialize(others)))
+
+
+def _sites_beyond_one_task(blocks: DataFrame) -> DataFrame:
+    """The sites that have too many blocks for a task, or share a tree with another site."""
+    parents = blocks.select(F.col("block_id").alias("parent_id"), F.col("site_id").alias("parent_site"))
+    families = blocks.select("site_id", "parent_id").dropna().distinct()
+    shared = skew_join(families, parents, ["parent_id"]).where(F.col("site_id") != F.col("parent_site"))
+    large = blocks.groupBy("site_id").count().where(F.col("count") > task_rows(blocks.sparkSession))
+    return large.select("site_id").union(shared.select(F.explode(F.array("site_id", "parent_site")))).distinct()
+
+
+def _order_site_by_site(blocks: DataFrame) -> DataFrame:
+    walked = fold_groups(blocks, ["site_id"], ["block_id", "parent_id"], _walk, _ORDER_SCHEMA, order=SAVED_ORDER)
+    return walked.drop("site_id")
+
+
+def _walk(blocks: Iterator[tuple]) -> Iterator[tuple]:
+    """Walk down from each root, reporting a block as its subtree ends. What no walk reaches is detached."""
+    children = defaultdict(list)
+    for block_id, parent_id in blocks:
+        children[parent_id].append(block_id)
+    for root_id in children.pop(None, ()):
+        path, n_seen = [(root_id, 0, iter(children.pop(root_id, ())))], 1
+        while path:
+            block_id, doc_order, unseen = path[-1]
+            if (child_id := next(unseen, None)) is None:
+                path.pop()
+                yield block_id, True, root_id, len(path), n_seen - doc_order, doc_order
+            else:
+                path.append((child_id, n_seen, iter(children.pop(child_id, ()))))
+                n_seen += 1
+    yield from ((block_id, False, None, None, None, None) for family in children.values() for block_id in family)
+
+
+def _order_by_doubling(blocks: DataFrame) -> DataFrame:
     climbed, n_steps = _climb(blocks)
     is_attached = F.col("root_id").isNotNull()
     roots = climbed.where(F.col("parent_id").isNull()).withColumn("doc_order", F.lit(0).cast("bigint"))

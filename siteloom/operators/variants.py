@@ -55,7 +55,8 @@ def _mark_inline(decls: DataFrame, terms: Sequence[tuple[str, str]]) -> DataFram
         for kind in ("property", "value")
     )
     item_hits = F.filter("value_items", lambda item: F.exists(values, lambda term: item.startswith(term)))
-    return decls.withColumns({"_property_hit": F.array_contains(properties, F.col("property")), "_item_hits": item_hits})
+    property_hit = F.array_contains(properties, F.col("property"))
+    return decls.withColumns({"_property_hit": property_hit, "_item_hits": item_hits})
 
 
 def _mark_by_join(decls: DataFrame, terms: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def state_at_delay(replayed: Sequences) -> DataFrame:
     """For each load of ``replay_with_checks``: whether the viewer is visible at its ``check_ts``, and with what."""
     accepted = F.col("accepted")
     states = replayed.running(
-        last_command=latest(F.when(accepted, F.struct("action", "ts"))), last_href=latest(F.when(accepted, F.col("href")))
+        last_command=latest(F.when(accepted, F.struct("action", "ts"))),
+        last_href=latest(F.when(accepted, F.col("href"))),
     )
     fading = F.col("ts") < F.col("last_command.ts") + millis(HIDE_MS)
     revealed = ((F.col("last_command.action") == "open") | fading).eqNullSafe(True)

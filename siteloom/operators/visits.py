@@ -1,6 +1,6 @@
 """Page views: how they start, how their viewport changes, and how they group into visits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.events import EVENT_ORDER, is_menu_click, ready_at
@@ -19,12 +19,29 @@ def page_setup(views: DataFrame, ranges: DataFrame) -> DataFrame:
         "site_id",
         F.col("browser").eqNullSafe("ie").alias("is_ie"),
         F.col("mobile").eqNullSafe(True).alias("is_mobile"),
-        (~F.col("object_fit").eqNullSafe(True)).alias("image_fallback"),
+        _needs_fallback().alias("image_fallback"),
         ready_at(F.col("started_at"), F.col("load_ms")).alias("ready_at"),
         "active",
     )
 
 
+def fallback_traffic(views: DataFrame, images: DataFrame) -> DataFrame:
+    """Per site and browser, the views in which the ``images`` (site_id, path) of their page became backgrounds."""
+    page = ["site_id", "path"]
+    loads = views.groupBy(*page, "browser").agg(F.count("*").alias("n"), F.count_if(_needs_fallback()).alias("n_old"))
+    n_images = images.groupBy(*page).agg(F.count("*").alias("n_images"))
+    return (
+        skew_join(loads, n_images, page, "left")
+        .fillna({"n_images": 0})
+        .groupBy("site_id", "browser")
+        .agg(
+            F.sum("n").alias("n_views"),
+            F.sum(F.when(F.col("n_images") > 0, F.col("n_old")).otherwise(0)).alias("n_fallback_views"),
+            F.sum(F.col("n_old") * F.col("n_images")).alias("n_fallback_images"),
+        )
+    )
+
+
 def range_transitions(views: DataFrame, events: DataFrame, ranges: DataFrame) -> DataFrame:
     """The resizes of known views that change the set of ranges holding the width, with the names before and after."""
     resizes = events.where((F.col("kind") == "resize") & F.col("x").isNotNull()).select("view_id", *EVENT_ORDER, "x")
@@ -72,3 +89,7 @@ def visits(view_log: DataFrame, events: DataFrame, gap_ms: int = VISIT_GAP_MS) -
             F.zeroifnull(F.sum("n_clicks")).alias("n_nav_clicks"),
         )
     )
+
+
+def _needs_fallback() -> Column:
+    return ~F.col("object_fit").eqNullSafe(True)

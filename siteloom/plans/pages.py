@@ -60,6 +60,11 @@ def page_element_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return content.element_tree(load_pages(spark, data_dir))
 
 
+def scroll_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each smooth-scrolling link takes its page: to which kind of element, and whether up or down."""
+    return content.scroll_links(load_pages(spark, data_dir))
+
+
 def catalog_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards of list pages as catalogue records with link, title and summary."""
     return content.catalog_cards(load_pages(spark, data_dir))

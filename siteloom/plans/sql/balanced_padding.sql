@@ -1,0 +1,13 @@
+WITH paddings AS (
+    SELECT decl_id, site_id, theme['size']['gap'] AS margin,
+           if(token_path[1] IS NULL, token_path[2:], token_path) AS keys,
+           CASE WHEN token_path IS NULL THEN array_to_string(value_items, ', ')
+                WHEN len(keys) = 2 THEN theme[keys[1]][keys[2]] END AS padding
+    FROM style_decls JOIN sites USING (site_id)
+    WHERE property = 'padding'
+)
+SELECT decl_id, site_id, ltrim(padding, '0123456789.') AS unit, rtrim(padding, 'rem')::DOUBLE AS amount,
+       greatest(amount - rtrim(margin, 'rem')::DOUBLE, 0.1) AS bottom
+FROM paddings
+WHERE regexp_full_match(padding, '[0-9]*\.?[0-9]+r?em') AND regexp_full_match(margin, '[0-9]*\.?[0-9]+r?em')
+  AND unit = ltrim(margin, '0123456789.')

@@ -7,13 +7,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteloom.functions.events import is_event, is_image_request, is_panel_toggle
+from siteloom.functions.events import is_image_request, is_link_click, is_panel_toggle
 from siteloom.functions.times import moment
 from siteloom.operators import statistics
+from siteloom.operators.content import image_refs
 from siteloom.operators.joins import skew_join
-from siteloom.operators.visits import visits
+from siteloom.operators.visits import fallback_traffic, visits
+from siteloom.sources.folders import partition_values
 from siteloom.sources.keyed_table import KeyedTable
-from siteloom.sources.tables import output_folder, read_table, replace_table
+from siteloom.sources.tables import load_pages, output_folder, read_table, read_views, replace_table
 
 ENGAGEMENT_SCHEMA = """
     site_id bigint, event_date date, n_events bigint, n_views bigint, n_media_clicks bigint, n_toggles bigint,
@@ -27,9 +29,15 @@ def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "ui_events"))
 
 
+def image_fallback_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and browser, the views and images that would break if the background image fallback were dropped."""
+    views = read_views(spark, data_dir, "site_id", "path", "browser", "object_fit")
+    return fallback_traffic(views, image_refs(load_pages(spark, data_dir, "site_id", "path")))
+
+
 def approx_frequent_links(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The link addresses that get at least a share of all clicks, found without a counter per address."""
-    clicks = read_table(spark, data_dir, "ui_events").where(is_event("click", "gallery_link", "nav_link", "panel_link"))
+    clicks = read_table(spark, data_dir, "ui_events").where(is_link_click())
     frequent = statistics.frequent_values(clicks.select("event_id", "href").distinct(), "href", share)
     return frequent.withColumnRenamed("n", "n_clicks")
 
@@ -74,9 +82,9 @@ def daily_engagement_load(
         F.col("ts").cast("date").alias("event_date"),
     )
     period = re.sub(r"[^\w.-]", "-", f"{received_from or 'start'}_to_{received_before or 'end'}")
-    arrived = replace_table(facts, out_dir, f"engagement_events/period={period}", partition_by=["event_date"])
-    touched = arrived.select(*_SITE_DAY).distinct()
-    dates = arrived.agg(F.collect_set("event_date")).first()[0]
+    load = f"engagement_events/period={period}"
+    touched = replace_table(facts, out_dir, load, partition_by=["event_date"]).select(*_SITE_DAY).distinct()
+    dates = partition_values(spark, f"{out_dir}/{load}", "event_date")
     summary = KeyedTable(spark, f"{out_dir}/daily_engagement", ENGAGEMENT_SCHEMA, _SITE_DAY)
     if dates:
         filed = spark.read.schema(facts.schema).parquet(f"{out_dir}/engagement_events").select(*facts.columns)

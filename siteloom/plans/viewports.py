@@ -37,6 +37,12 @@ def breakpoint_query_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_sweeps.count_widths(asks, read_views(spark, data_dir, "site_id", "width")).drop("site_views")
 
 
+def views_matching_query(spark: SparkSession, data_dir: str, query: str = "<=small") -> DataFrame:
+    """The page views to which styles under one breakpoint query apply, each site using its own range of that name."""
+    views = read_table(spark, data_dir, "page_views").select("view_id", "site_id", "path", "width")
+    return ranges.range_filter(views, _ranges(spark, data_dir, "style"), query).distinct()
+
+
 def tiered_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base font size and grid gutter that each page view gets for its width."""
     font = tiered_value(F.col("width"), BASE_FONT_PT, FONT_TIERS)

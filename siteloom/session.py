@@ -1,12 +1,14 @@
 """Sessions, the settings that say when a group is too big for one task, and running actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+HOT_KEY_ROWS = "spark.siteloom.hotKeyRows"
 SLICE_ROWS = "spark.siteloom.sliceRows"
 TASK_ROWS = "spark.siteloom.taskRows"
 LISTED_RANGES = "spark.siteloom.listedRanges"
@@ -29,19 +31,26 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-LOCAL_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
-    # Without Hadoop's native library every checksum file and every rename on a local disk starts a process.
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+# Without Hadoop's native library, every checksum file and every rename on a local disk starts a process.
+LOCAL_CHECKPOINT_SETTINGS = {
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:MetaspaceSize=400m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.HDFSBackedStateStoreProvider",
+    **LOCAL_CHECKPOINT_SETTINGS,
+}
+
 
 def build_session(app_name: str = "siteloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, overridden by ``settings``."""
@@ -57,8 +66,29 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session(settings={**LOCAL_SETTINGS, **sized, **(settings or {})})
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """Rows from which one key's ordered sequence is cut into slices; a task sorts fewer in the time slicing takes."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "500000"))
+
+
 def slice_rows(spark: SparkSession) -> int:
-    """Rows above which one key's ordered sequence is cut into slices that run in parallel."""
+    """Rows in each slice of a hot key."""
     return int(spark.conf.get(SLICE_ROWS, "100000"))
 
 

@@ -31,6 +31,11 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
+def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
+    """The values, as written in its folder names, of the column by which a stored table is divided."""
+    return [name.partition("=")[2] for name in child_names(spark, table) if name.startswith(f"{column}=")]
+
+
 def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a folder that goes away when the application ends, or earlier if the returned function is called.
 

@@ -27,5 +27,5 @@ def read_json_lines(spark: SparkSession, folder: str, table: str, required: Sequ
     is_good = F.isnull("error") & F.isnotnull("closed")
     for name in required:
         is_good &= F.col("record")[name].isNotNull()
-    split = lines.select(F.when(is_good, F.col("record")).alias("good"), F.when(~is_good, F.col("value")).alias(RAW_LINE))
+    split = lines.withColumns({"good": F.when(is_good, F.col("record")), RAW_LINE: F.when(~is_good, F.col("value"))})
     return split.select("good.*", RAW_LINE)

@@ -2,16 +2,18 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siteloom.sources.folders import child_names, exists
-from siteloom.sources.tables import empty_table
+from siteloom.sources.tables import empty_table, estimated_bytes
 
-CHANGES_PER_SNAPSHOT = 16
+UPSERTS_PER_MERGE = 16
+# The snapshot is rewritten only once the changes to it have reached this share of its size.
+SHARE_FOR_SNAPSHOT = 0.25
 
 _VERSION = "_version"
 
@@ -21,9 +23,8 @@ class KeyedTable:
     """A table with one row per key, stored as a snapshot and the numbered upserts made since.
 
     An upsert writes only the rows that change, into a folder of its own. The folder counts once Spark has marked it
-    complete, so a stopped run leaves the table as it was. Every few upserts are folded into a new snapshot to keep
-    reads cheap. One job writes at a time. Nothing is ever removed here; folders numbered below the second-newest
-    snapshot are no longer read.
+    complete, so a stopped run leaves the table as it was. Every few upserts are merged to keep reads cheap. One job
+    writes at a time. Nothing is ever removed here; folders numbered below the second-newest snapshot are unused.
     """
 
     spark: SparkSession
@@ -33,57 +34,70 @@ class KeyedTable:
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._versions())
+        return bool(self._folders())
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they were ``before`` a version; ``only`` those with that frame's keys."""
-        versions = self._versions(before)
-        if not versions:
+        folders = self._folders(before)
+        if not folders:
             return empty_table(self.spark, self.schema)
-        *newer, snapshot = versions
-        current = self._scan("snapshot", [snapshot], only).drop(_VERSION)
+        snapshot, *newer = folders.values()
+        unchanged = self._scan([snapshot], only).drop(_VERSION)
         if not newer:
-            return current
-        changes = self._scan("changes", newer, only)
-        latest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*current.columns), _VERSION).alias("row"))
-        return latest.select("row.*").unionByName(current.join(changes, list(self.keys), "left_anti"))
+            return unchanged
+        changes = self._scan(newer, only)
+        return self._latest(changes).unionByName(unchanged.join(changes, list(self.keys), "left_anti"))
 
     def upsert(self, rows: DataFrame, version: int | None = None, obsolete: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, as the given or the next version.
 
         A version that is already stored is skipped. ``obsolete`` rows may be left out of the next snapshot.
         """
-        stored = self._versions()
+        stored = self._folders()
         newest = max(stored, default=-1)
         version = newest + 1 if version is None else version
         if version <= newest:
             return
         self._write(rows, "changes" if stored else "snapshot", version)
-        if len(stored) >= CHANGES_PER_SNAPSHOT:
-            self.replace(self.read().where(~F.lit(obsolete).eqNullSafe(True)), version)
+        if len(stored) >= UPSERTS_PER_MERGE:
+            self._merge(version, F.lit(obsolete))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
         self._write(rows, "snapshot", version)
 
-    def _versions(self, before: int | None = None) -> list[int]:
-        """The versions that make up the table, newest first: some upserts and then the snapshot that they follow."""
-        snapshot = next(self._complete("snapshot", before), None)
-        if snapshot is None:
-            return []
-        return [*takewhile(lambda number: number > snapshot, self._complete("changes", before)), snapshot]
-
-    def _complete(self, kind: str, before: int | None) -> Iterator[int]:
-        folder = f"{self.path}/{kind}"
-        for number in sorted((int(name) for name in child_names(self.spark, folder) if name.isdigit()), reverse=True):
-            if (before is None or number < before) and exists(self.spark, f"{folder}/{number}/_SUCCESS"):
-                yield number
-
-    def _scan(self, kind: str, versions: Sequence[int], only: DataFrame | None) -> DataFrame:
-        folders = [f"{self.path}/{kind}/{number}" for number in versions]
+    def _merge(self, version: int, obsolete: Column) -> None:
+        snapshot, *newer = self._folders().values()
+        changes = self._scan(newer)
+        if estimated_bytes(changes) < SHARE_FOR_SNAPSHOT * estimated_bytes(self._scan([snapshot])):
+            self._write(self._latest(changes), "merged", version)
+        else:
+            self.replace(self.read().where(~obsolete.eqNullSafe(True)), version)
+
+    def _folders(self, before: int | None = None) -> dict[int, str]:
+        """The folders that make up the table, by rising version: a snapshot, at most one merged set, and upserts."""
+        folders = {}
+        for kind, most in (("snapshot", 1), ("merged", 1), ("changes", None)):
+            folders.update(sorted(islice(self._complete(kind, max(folders, default=-1), before), most)))
+        return folders
+
+    def _complete(self, kind: str, after: int, before: int | None) -> Iterator[tuple[int, str]]:
+        """The completely written folders of one kind between two versions, newest first."""
+        names = child_names(self.spark, f"{self.path}/{kind}")
+        for version in sorted((int(name) for name in names if name.isdigit() and int(name) > after), reverse=True):
+            folder = f"{self.path}/{kind}/{version}"
+            if (before is None or version < before) and exists(self.spark, f"{folder}/_SUCCESS"):
+                yield version, folder
+
+    def _scan(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
         rows = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint").parquet(*folders)
         return rows if only is None else rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        row = F.struct(*changes.drop(_VERSION).columns)
+        return changes.groupBy(*self.keys).agg(F.max_by(row, _VERSION).alias("row")).select("row.*")
+
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         stamped = rows.select(*StructType.fromDDL(self.schema).names, F.lit(version).cast("bigint").alias(_VERSION))
-        stamped.write.mode("overwrite").parquet(f"{self.path}/{kind}/{version}")
+        writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(f"{self.path}/{kind}/{version}")

@@ -1,10 +1,11 @@
 """Reading a tree of page files, ``<root>/<site_id>/<file_id>.html``, each as one whole text.
 
 Spark's file sources list the whole tree before any task starts and pass over empty files without a trace. Here
-tasks do the listing, level by level, and the files are spread evenly before they are read, however they are
+tasks list the sites' folders, and the files are spread evenly before they are read, however they are
 divided among the sites.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import batched
 
@@ -21,17 +22,18 @@ _FILES_PER_BATCH = 64
 
 
 def read_page_folder(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file: (file_path, site_id, file_id, content). An id is null where a name is not a number."""
+    """One row per file: (file_path, site_id, file_id, content). An id is null where a name is not a number.
+
+    ``file_path`` is relative to ``root``. As everywhere in Spark, names that begin with '.' or '_' are not data.
+    """
     file_system, root_path = arrow_location(spark, root)
 
-    def entries(folders: DataFrame, kind: fs.FileType) -> DataFrame:
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for folder in _paths(batches):
-                found = file_system.get_file_info(fs.FileSelector(folder))
-                visible = [one.path for one in found if one.type == kind and not one.base_name.startswith((".", "_"))]
-                yield pa.record_batch({"file_path": pa.array(visible, pa.string())})
+    def entries(paths: DataFrame, recursive: bool) -> DataFrame:
+        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for path in _paths(batches):
+                yield pa.record_batch({"file_path": pa.array(_list(file_system, path, recursive), pa.string())})
 
-        listed = folders.mapInArrow(list_folders, "file_path string")
+        listed = paths.mapInArrow(list_entries, "file_path string")
         # A fixed number of partitions: rows of paths look far smaller than the reading that they stand for.
         return listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
 
@@ -40,11 +42,11 @@ def read_page_folder(spark: SparkSession, root: str) -> DataFrame:
             contents = pa.array([_read_whole(file_system, path) for path in paths], pa.binary())
             yield pa.record_batch({"file_path": pa.array(paths), "bytes": contents})
 
-    site_folders = entries(spark.range(0, 1, 1, 1).select(F.lit(root_path).alias("file_path")), fs.FileType.Directory)
-    files = entries(site_folders, fs.FileType.File).mapInArrow(read_files, PAGE_FILE_SCHEMA)
-    return files.select(
+    site_folders = entries(spark.range(0, 1, 1, 1).select(F.lit(root_path).alias("file_path")), recursive=False)
+    files = entries(site_folders, recursive=True).mapInArrow(read_files, PAGE_FILE_SCHEMA)
+    return files.withColumn("file_path", F.substr("file_path", F.lit(len(root_path) + 2))).select(
         "file_path",
-        F.regexp_extract("file_path", r"/([^/]*)/[^/]*\z", 1).try_cast("bigint").alias("site_id"),
+        F.regexp_extract("file_path", "^([^/]*)/", 1).try_cast("bigint").alias("site_id"),
         F.regexp_extract("file_path", r"/([^/.]*+)[^/]*\z", 1).try_cast("bigint").alias("file_id"),
         F.make_valid_utf8(F.col("bytes").cast("string")).alias("content"),
     )
@@ -54,6 +56,15 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch["file_path"].to_pylist())
 
 
+def _list(file_system: fs.FileSystem, path: str, recursive: bool) -> list[str]:
+    """A folder's entries or, if ``recursive``, all files below it. A file stands for itself."""
+    if file_system.get_file_info(path).is_file:
+        return [path]
+    found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
+    visible = [one for one in found if not re.search("/[._]", one.path.removeprefix(path))]
+    return [one.path for one in visible if one.is_file or not recursive]
+
+
 def _read_whole(file_system: fs.FileSystem, path: str) -> bytes:
     with file_system.open_input_file(path) as source:
         return source.read()

@@ -5,35 +5,47 @@ once: rows with the same id are exact copies, and every job counts them once.
 """
 
 SCHEMAS = {
+    # One row per site: its slide-in panel, its grid gutters in rem, and its theme as group, key and value.
     "sites": """
         site_id bigint, host string,
         panel struct<panel_id: string, side: string, delay_ms: int,
                      hide_on_click: boolean, hide_on_escape: boolean, hide_on_swipe: boolean>,
         gutter_cols double, gutter_rows double, theme map<string, map<string, string>>""",
+    # The files published before the logs begin, one per site and path. Images and videos have no content.
     "site_files": """
         file_id bigint, site_id bigint, path string, modified_at timestamp_ntz, size_bytes bigint,
         content string""",
+    # Uploads ('put', with the whole new file) and deletions ('delete').
     "file_changes": """
         change_id bigint, site_id bigint, path string, change_kind string, changed_at timestamp_ntz,
         received_at timestamp_ntz, size_bytes bigint, content string""",
+    # Pages crawled from other hosts.
     "pages": "page_id bigint, url string, html string",
+    # A site's 'style' and 'script' lists of named widths (inclusive; null is open) or raw media conditions.
     "breakpoints": "site_id bigint, origin string, bp_name string, lo int, hi int, raw_query string",
+    # Declarations in source order. A token path points into the theme; queries name enclosing breakpoints.
     "style_decls": """
         decl_id bigint, site_id bigint, selector string, queries array<string>, keyframes string,
         property string, value_items array<string>, token_path array<string>, vendored boolean""",
+    # The 'property' and 'value' words that need browser prefixes.
     "prefix_terms": "term string, applies_to string",
+    # The page editor's trees of boxes; a root has no parent.
     "layout_blocks": """
         block_id bigint, site_id bigint, parent_id bigint, pos int, class_names string, pinned boolean""",
+    # Requests to move a block to the front of its siblings, or back.
     "reorder_calls": """
         call_id bigint, block_id bigint, ts timestamp_ntz, to_front boolean, received_at timestamp_ntz""",
+    # Page loads, with the viewport in pixels. ``started_at`` is by the browser's clock.
     "page_views": """
         view_id bigint, site_id bigint, visitor_id bigint, path string, referrer_path string,
         started_at timestamp_ntz, received_at timestamp_ntz, load_ms int, width double, height double,
         browser string, mobile boolean, object_fit boolean""",
+    # Browser events: their kind, the area of the page that was hit, and link, key or position.
     "ui_events": """
         event_id bigint, site_id bigint, view_id bigint, ts timestamp_ntz, received_at timestamp_ntz,
         kind string, area string, gallery_no int, href string, link_target string, key_code int,
         x double, y double""",
+    # Snapshots of forms at 'load', 'submit' or 'reset', one row per control, taken before any clean-up.
     "form_fields": """
         form_id bigint, pos int, site_id bigint, view_id bigint, form_event string, ts timestamp_ntz,
         received_at timestamp_ntz, field_name string, field_type string, field_value string,

@@ -55,5 +55,5 @@ def replace_table(rows: DataFrame, out_dir: str | None, name: str, partition_by:
     path = f"{output_folder(spark, out_dir)}/{name}"
     # Rebalancing gives each partition value few files, yet splits a value that holds much of the data.
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    balanced.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.events import ready_at
-from siteloom.functions.times import epoch_micros, hour_start, in_millis, millis
+from siteloom.functions.times import epoch_micros, hour_start, in_millis
 from siteloom.operators.ranges import or_no_range, with_range_names
 from siteloom.streaming.feeds import timely, untimely, with_clock
 from siteloom.streaming.output import StreamOutput

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from siteloom.session import LISTED_RANGES, SLICE_ROWS, TASK_ROWS
+from siteloom.session import changed_settings
 from tests.support.odd_tables import odd_rows
-from tests.support.spark import settings, shared_session
+from tests.support.spark import TINY_TASKS, shared_session
 from tests.support.tables import Tables, write_tables
 
 
@@ -46,5 +46,5 @@ def tables(request: pytest.FixtureRequest) -> Tables:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Limits so low that the odd tables take the paths meant for hot keys."""
-    with settings(spark, {SLICE_ROWS: "7", TASK_ROWS: "40", LISTED_RANGES: "2"}):
+    with changed_settings(spark, TINY_TASKS):
         yield

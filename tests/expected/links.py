@@ -2,6 +2,7 @@ import re
 import string
 from collections import Counter, defaultdict
 
+from siteloom.plans.sql import statements
 from tests.expected.documents import SPACE, Document, hosted_pages, resolve
 from tests.expected.pages import nav_anchors
 from tests.support.tables import grouped
@@ -156,3 +157,38 @@ def stylesheet_import_closure(tables):
     for key in imports:
         for target, hops in hops_from(imports, key).items():
             yield files[key].file_id, target[1], hops, target in files
+
+
+def _versions(tables):
+    """Per file, its (valid_from, change_id, deleted) from the oldest to the newest."""
+    versions = defaultdict(list)
+    _, rows = tables.sql(f"FROM ({statements()['file_version_history']}) ORDER BY version_no")
+    for site_id, path, _, valid_from, _, change_id, deleted, _ in rows:
+        versions[site_id, path].append((valid_from, change_id, deleted))
+    return versions
+
+
+def dead_link_clicks(tables):
+    versions = _versions(tables)
+    views = {view.view_id: view for view in tables.rows("page_views") if view.path is not None}
+    for click in tables.rows("ui_events"):
+        view = views.get(click.view_id)
+        if view and click.href and click.kind == "click" and click.area in ("nav_link", "panel_link", "gallery_link"):
+            target = resolve(view.path, click.href)
+            so_far = [deleted for since, _, deleted in versions[view.site_id, target] if since <= click.ts]
+            if target not in (None, view.path) and (not so_far or so_far[-1]):
+                reason = "deleted" if so_far else "not_published"
+                yield click.event_id, view.view_id, view.site_id, click.ts, target, reason
+
+
+def asset_change_impact(tables):
+    versions, imported = _versions(tables), defaultdict(list)
+    keys = {file.file_id: key for key, file in _files(tables).items()}
+    for file_id, target, hops, _ in stylesheet_import_closure(tables):
+        imported[keys[file_id]].append((hops, target))
+    for page in hosted_pages(tables):
+        direct = _targets(page, "link", "img", "script", skip=(None, ""))
+        loaded = [found for target in direct for found in [(0, target), *imported[page.site_id, target]]]
+        for asset, hops in {asset: hops for hops, asset in sorted(loaded, reverse=True)}.items():
+            if times := [since for since, change_id, _ in versions[page.site_id, asset] if change_id is not None]:
+                yield page.file_id, page.site_id, asset, max(times), hops

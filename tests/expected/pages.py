@@ -1,4 +1,4 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tests.expected.documents import HEADINGS, Document, Node, collapse, hosted_pages
 from tests.support.tables import grouped
@@ -120,3 +120,20 @@ def form_control_inventory(tables):
                 kind = (control["type"] or "text").lower() if control.tag == "input" else control.tag
                 mirror = f"{control['name']}-polyfill-field" if kind == "password" and control["name"] else None
                 yield page.file_id, form_no, pos, kind, control["name"], control["placeholder"], mirror
+
+
+def scroll_link_targets(tables):
+    for page in hosted_pages(tables):
+        nodes = [page.html, *page.html.find()]
+        for place, a in enumerate(node for node in nodes if node.tag == "a" and "scrolly" in node.classes):
+            target = next((node for node in nodes if node["id"] and a["href"] == f"#{node['id']}"), None)
+            way = target and ("down" if nodes.index(target) > nodes.index(a) else "up")
+            yield page.file_id, place, a["href"], target and target.tag, way
+
+
+def image_fallback_traffic(tables):
+    per_file = Counter(image[0] for image in image_refs(tables))
+    n_images = {(page.site_id, page.path): per_file[page.file_id] for page in hosted_pages(tables)}
+    for (site_id, browser), views in grouped(tables.rows("page_views"), "site_id browser").items():
+        replaced = [n_images.get((site_id, view.path), 0) for view in views if not view.object_fit]
+        yield site_id, browser, len(views), sum(n > 0 for n in replaced), sum(replaced)

@@ -20,7 +20,8 @@ def unused_class_selectors(tables):
 def passes(operator, lo, hi, width):
     at_least, at_most = lo is None or width >= lo, hi is None or width <= hi
     above, below = hi is not None and width >= hi + 1, lo is not None and width <= lo - 1
-    return {">=": at_least, "<=": at_most, ">": above, "<": below, "!": above or below, "": at_least and at_most}[operator]
+    truth = {">=": at_least, "<=": at_most, ">": above, "<": below, "!": above or below, "": at_least and at_most}
+    return truth[operator]
 
 
 def _applies(decl, ranges, width):

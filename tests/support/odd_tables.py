@@ -4,6 +4,7 @@ Site 1, view 1, visitor 1 and block 1 are hot: each has a third or more of the r
 """
 
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 from tests.support.tables import ms
@@ -25,6 +26,7 @@ SELECTORS = [
     *["html", "body", "A", "nav li", "h1, h2", ".gallery > a", "#s1 .image", "div.gallery.wide", "li+li", "p ~ div"],
     *["*", "ul > li:first-child a", "div > :last-child", ".a:hover", ":not(.x, a, .y)", "._u.-v.9w", "div div div"],
 ]
+SIZES = {2: {"gap": "2rem"}, 3: {"gap": ".5em"}, 4: {"gap": "wide"}}
 # Moments close to a midnight, to a change of clocks, and to the dates at which loads and training periods end.
 MOMENTS = [datetime(2025, 3, day, hour, 59, 55) for day, hour in [(9, 1), (9, 2), (16, 23), (23, 23), (27, 9)]]
 DELAYS = [*[ms(n) for n in (0, 0.001, 900, 5000, 300_000, 600_000)] * 4, ms(-1), ms(600_000.001), timedelta(days=8)]
@@ -45,7 +47,7 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "site_files": _files(random),
         "pages": [{"page_id": page_id, "html": _page(random, [])} for page_id in range(15)],
         "breakpoints": _breakpoints(random),
-        "style_decls": [_declaration(random, decl_id) for decl_id in range(600)],
+        "style_decls": [_declaration(random, decl_id) for decl_id in range(600)] + _paddings(first_id=600),
         "prefix_terms": [{"term": term, "applies_to": "property"} for term in ("flex", "transition", "flex")]
         + [{"term": term, "applies_to": "value"} for term in ("flex", "grab", "grabbing")],
         "layout_blocks": [_block(random, block_id) for block_id in range(1, 260)],
@@ -62,7 +64,7 @@ def _site(random: Random, site_id: int) -> dict:
     panel = _pick(random, panel_id=["menu", "menu", "", None], delay_ms=[None, 0, 300, 2**31 - 1])
     panel |= _pick(random, hide_on_click=[*flag, site_id == 1], hide_on_escape=flag, hide_on_swipe=flag)
     panel["side"] = [None, "left", "right", "top", "bottom", "Left"][site_id % 6]
-    theme = {"palette": {"ink": "#000", "é": "", "Z": None}, "size": {}, "font": None}
+    theme = {"palette": {"ink": "#000", "é": "", "Z": None}, "size": SIZES.get(site_id, {}), "font": None}
     gutters = _pick(random, gutter_cols=[None, 0.0, -1.0, 2.5], gutter_rows=[None, 0.0, 0.3])
     known = {"panel": panel, "theme": theme} if site_id != 6 else {}
     return {"site_id": site_id, "host": f"site{site_id}.example", **gutters, **known}
@@ -75,7 +77,8 @@ def _files(random: Random) -> list[dict]:
             if random.random() < 0.8:
                 contents[site_id, path] = _content(random, path)
     # A long chain of pages and one of sheets, with a few links back, so that paths and cycles have many steps.
-    contents[1, "index.html"] = "<a href=c0.html>on</a>"
+    scrolling = "".join(f"<a class='x scrolly' href='{href}'>go</a>" for href in ("#a", "#b", "#B", "#", "a"))
+    contents[1, "index.html"] = f"<a href=c0.html id=a>on</a>{scrolling}<p id=b><br id=b><a id='' class=scr&#111;lly>"
     for n in range(18):
         back = [f"c{n - random.randint(1, 3)}.html"] if n % 4 == 3 else []
         contents[1, f"c{n}.html"] = "".join(f"<p><a href={href}>on</a>" for href in [f"c{n + 1}.html", *back])
@@ -90,7 +93,8 @@ def _files(random: Random) -> list[dict]:
 
 def _content(random: Random, path: str) -> str | None:
     if path.endswith(".css"):
-        forms = ['@import "{}";', "@import\n'{}' print;", "@import url( {} );", '@import url("{}");', "/*@import '{}';*/"]
+        forms = ['@import "{}";', "@import\n'{}' print;", "@import url( {} );", '@import url("{}");']
+        forms += ["/*@import '{}';*/"]
         urls = ["m.css", "/n.css?v=2", "../m.css", "/d/o.css", "e/p.css", "/p.jpg", "https://x.example/m.css"]
         return "\n".join(random.choice(forms).format(url) for url in random.choices(urls, k=random.randint(0, 4)))
     if path.endswith(".svg"):
@@ -111,7 +115,8 @@ def _tag(random: Random, name: str, inner: str | None, optional_end: bool = Fals
 
 
 def _text(random: Random) -> str:
-    pieces = ["", "one", " two\n\t", "&amp;lt; &nbsp;", "&#233;&#x2192;🌿", "1 < 2", "<b>bold</b>", "<!-- <i> -->", "<br>"]
+    pieces = ["", "one", " two\n\t", "&amp;lt; &nbsp;", "&#233;&#x2192;🌿", "1 < 2"]
+    pieces += ["<b>bold</b>", "<!-- <i> -->", "<br>"]
     return "".join(random.choices(pieces, k=2))
 
 
@@ -215,6 +220,15 @@ def _declaration(random: Random, decl_id: int) -> dict:
     )
 
 
+def _paddings(first_id: int) -> list[dict]:
+    values = [{"value_items": items} for items in (["3rem"], ["2rem", None], ["1.5em"], ["1rem", "2rem"], ["9px"], [])]
+    values += [{"token_path": [None, "size", "gap"], "value_items": ["7rem"]}]
+    return [
+        {"decl_id": decl_id, "site_id": site_id, "selector": "p", "property": "padding", **value}
+        for decl_id, (site_id, value) in enumerate(product((2, 3, 4, 5, 9), values), first_id)
+    ]
+
+
 def _block(random: Random, block_id: int) -> dict:
     tokens = ["col-1", "col-3", "col-4", "col-6", "col-12", "col-13", "col-04", "col-2-large", "col-5-small", "row"]
     tokens += ["off-1", "off-11-medium", "off-2-xlarge", "imp", "imp-xsmall", "imp-huge", "rows", "xcol-7"]
@@ -279,7 +293,8 @@ def _events(random: Random) -> list[dict]:
             times = {"ts": ts, "received_at": ts + random.choice(DELAYS)}
             events.append({"site_id": site_id, "view_id": view_id, "kind": kind, "area": area, **times, **details})
         clocks[view_id] += random.choice([ms(0), ms(0), ms(56_000), timedelta(minutes=7)])
-    return [{"event_id": event_id, **event} for event_id, event in zip(random.sample(range(10**6), len(events)), events)]
+    ids = random.sample(range(10**6), len(events))
+    return [{"event_id": event_id, **event} for event_id, event in zip(ids, events)]
 
 
 def _field(random: Random, form_id: int, pos: int) -> dict:

@@ -1,33 +1,40 @@
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from siteloom.session import local_session
+from siteloom.session import HOT_KEY_ROWS, LISTED_RANGES, LOCAL_SETTINGS, SLICE_ROWS, TASK_ROWS, local_session
+
+# Limits so low that small tables take the paths meant for hot keys.
+TINY_TASKS = {HOT_KEY_ROWS: "7", SLICE_ROWS: "7", TASK_ROWS: "40", LISTED_RANGES: "2"}
+JAVA_OPTIONS = "spark.driver.extraJavaOptions"
 
 
 def shared_session() -> SparkSession:
     """The session that all tests share."""
-    # The logs span this zone's change of clocks, which must not show in any result.
-    session = local_session(8, {"spark.driver.memory": "6g", "spark.sql.session.timeZone": "America/New_York"})
+    settings = {
+        "spark.driver.memory": "6g",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "4",
+        # No test runs long enough for the optimizing compiler to pay off.
+        JAVA_OPTIONS: f"{LOCAL_SETTINGS[JAVA_OPTIONS]} -XX:TieredStopAtLevel=1",
+        # The logs span this zone's change of clocks, which must not show in any result.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def run_selected(request: pytest.FixtureRequest, work: Callable[[str], object]) -> dict[str, Future]:
+    """Do a fixture's ``work`` for the ``name`` of each selected test that uses it, several at a time.
+
+    Jobs on small tables mostly wait, so this takes a fraction of the time. An error surfaces in its own test.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(work, name) for name in sorted({test.callspec.params["name"] for test in tests})}
 
 
 def physical_plan(rows: DataFrame) -> str:

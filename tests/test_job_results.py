@@ -1,11 +1,15 @@
 """Every exact batch job against its SQL or its brute-force version: on sample, odd and empty tables."""
 
+import re
+
 import pytest
 
 from siteloom.cli import BATCH_JOBS
 from siteloom.plans.sql import statements
+from siteloom.session import changed_settings
 from tests.expected import interactions, layout, links, pages, styles
-from tests.support.tables import assert_same_rows
+from tests.support.spark import TINY_TASKS, physical_plan, run_selected
+from tests.support.tables import assert_same_rows, write_tables
 
 SQL = statements()
 BRUTE_FORCE = {
@@ -16,10 +20,10 @@ BRUTE_FORCE = {
 }
 JOBS_THAT_SPLIT_HOT_KEYS = """
     block_tree_order breakpoint_disagreement breakpoint_lookup breakpoint_query_filter breakpoint_table_audit
-    breakpoint_transitions click_throttle declaration_reach gallery_top_images gallery_viewer_sessions grid_row_layout
-    image_load_latency image_reveal_state page_click_depth page_link_components page_link_rank page_setup
-    panel_sessions panel_toggle_state prioritize_blocks reorder_replay restore_block_order site_event_rate_limit
-    stylesheet_import_closure swipe_gestures swipe_threshold_sweep visitor_journeys""".split()
+    breakpoint_transitions click_throttle dead_link_clicks declaration_reach file_version_history gallery_top_images
+    gallery_viewer_sessions grid_row_layout image_load_latency image_reveal_state page_click_depth page_link_components
+    page_link_rank page_setup panel_sessions panel_toggle_state prioritize_blocks reorder_replay restore_block_order
+    site_event_rate_limit stylesheet_import_closure swipe_gestures swipe_threshold_sweep visitor_journeys""".split()
 
 
 def check_job(spark, name, tables):
@@ -30,15 +34,37 @@ def check_job(spark, name, tables):
     else:
         expected = list(BRUTE_FORCE[name](tables))
     assert_same_rows(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
     return len(expected)
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def checks(request, spark):
+    tables = request.getfixturevalue(request.param)
+    return tables, run_selected(request, lambda name: check_job(spark, name, tables))
+
+
+@pytest.fixture(scope="module")
+def checks_with_tiny_tasks(request, spark, odd):
+    with changed_settings(spark, TINY_TASKS):
+        return run_selected(request, lambda name: check_job(spark, name, odd))
+
+
 @pytest.mark.parametrize("name", [*SQL, *BRUTE_FORCE])
-def test_job_gives_the_expected_rows(spark, name, tables, empty):
-    assert check_job(spark, name, tables) > 0 or tables is empty
+def test_job_gives_the_expected_rows(name, checks, empty):
+    tables, outcomes = checks
+    assert outcomes[name].result() > 0 or tables is empty
 
 
-@pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_HOT_KEYS)
-def test_splitting_hot_keys_changes_no_row(spark, name, odd):
-    check_job(spark, name, odd)
+def test_splitting_hot_keys_changes_no_row(name, checks_with_tiny_tasks):
+    assert checks_with_tiny_tasks[name].result() > 0
+
+
+def test_trees_within_one_site_and_trees_across_sites_are_ordered_alike(spark, odd, tmp_path):
+    across = [vars(block) for block in odd.rows("layout_blocks")]
+    within = [
+        {**block, "site_id": 0, "block_id": -block["block_id"], "parent_id": block["parent_id"] and -block["parent_id"]}
+        for block in across
+    ]
+    check_job(spark, "block_tree_order", write_tables(tmp_path, layout_blocks=across + within))

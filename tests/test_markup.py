@@ -1,10 +1,14 @@
 """How markup is cut into elements. The broken pages here are made up for the test."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
+from siteloom.functions.markup import comments
 from siteloom.operators import content, navigation
-from siteloom.operators.markup import parse_pages
+from siteloom.operators.markup import parse_pages, scan_tags
+from tests.support.tables import assert_same_rows
 
 NESTING = {
     "": "",
@@ -12,9 +16,13 @@ NESTING = {
     "<P>a<p>b<DIV>c</div>": "p p div",
     "<ul><li>a<ul><li>b<li>c</ul><li><p>d<li>e</ul>": "ul(li(ul(li li)) li(p) li)",
     "<dl><dt>a<dd>b<dt>c</dl>": "dl(dt dd dt)",
-    "<select><optgroup><option>a<option>b<optgroup><option>c</select>": "select(optgroup(option option) optgroup(option))",
+    "<select><optgroup><option>a<option>b<optgroup><option>c</select>": (
+        "select(optgroup(option option) optgroup(option))"
+    ),
     "<table><tr><td>a<td><p>b<tr><th>c</table><hr>": "table(tbody(tr(td td(p)) tr(th))) hr",
-    "<table><caption>c<col><thead><td>a<tbody><td>b</table>": "table(caption colgroup(col) thead(tr(td)) tbody(tr(td)))",
+    "<table><caption>c<col><thead><td>a<tbody><td>b</table>": (
+        "table(caption colgroup(col) thead(tr(td)) tbody(tr(td)))"
+    ),
     "<table><td><table><td>a</table><td>b</table>": "table(tbody(tr(td(table(tbody(tr(td)))) td)))",
     "<td>a</td><div></span></div></p></br>": "div p br",
     "<h1>a<h2>b</h3><p>": "h1 h2 p",
@@ -60,8 +68,28 @@ def test_html_head_and_body_are_implied(spark):
         ('href="?a&copy=1&amp;b&lt;&#65;&copy"', "?a&copy=1&b<A©"),
     ],
 )
-def test_attribute_values(spark, written, value):
-    assert parse_pages(pages(spark, f"<a {written}>"), {"a"}, ["href"]).first().elements[0].href == value
+@pytest.mark.parametrize("read", [parse_pages, scan_tags])
+def test_attribute_values(spark, read, written, value):
+    assert read(pages(spark, f"<a {written}>"), {"a"}, ["href"]).first().elements[0].href == value
+
+
+def test_scanning_and_parsing_find_the_same_tags_in_any_soup(spark):
+    pieces = [
+        *["<a ", "<A/", "<a>", "<abbr ", "<img\n", "</a ", "</", "<", ">", ">", "/>"],
+        *["<!--", "-->", "--!>", "-", "<!", "<?", "&amp;", "&copy", "&#65"],
+        *["<script>", "<SCRIPT ", "</script>", "</scripts>", "<title>", "</title ", "<textarea/>", "</textarea>"],
+        *[" href", " href=", "HREF = ", " src=", "=", "'", '"', " ", "\r\n", "\v", "x", "é🌿"],
+    ]
+    soup = pages(spark, None, *["".join(Random(n).choices(pieces, k=30)) for n in range(8000)])
+    fields = ["file_id", "elements.tag", "elements.href", "elements.src"]
+    parsed = parse_pages(soup, {"a", "img", "script"}, ["href", "src"]).select(*fields).collect()
+    assert sum(href is not None for page in parsed for href in page.href) > 500
+    assert_same_rows(scan_tags(soup, ["a", "img", "script"], ["href", "src"]).select(*fields), parsed)
+
+
+def test_comments_are_found_outside_scripts_and_attributes(spark):
+    markup = "<!--a--b--><!--><!---><p title='<!--no-->'><script><!--no--></script><!--<i>--!><!-- cut <b>"
+    assert pages(spark, markup).select(comments(F.col("content"))).first()[0] == ["a--b", "", "", "<i>", " cut <b>"]
 
 
 def test_menu_keeps_anchors_without_href_and_skips_commented_ones(spark):
@@ -84,3 +112,5 @@ def test_a_very_long_page_is_read_to_its_end(spark):
     page = pages(spark, "<nav>" + "".join(f"<h2>part {i}</h2><li><a href={i}>link</a></li>" for i in range(n)))
     assert navigation.nav_links(page).agg(F.count("*"), F.max_by("href", "ord")).first() == (n, str(n - 1))
     assert content.page_outline(page).agg(F.count("*"), F.max_by("heading", "ord")).first() == (n, f"part {n - 1}")
+    assert scan_tags(page, ["a"], ["href"]).select("elements.href").first()[0] == list(map(str, range(n)))
+    assert scan_tags(page, ["img"], ["src"]).first().elements == []

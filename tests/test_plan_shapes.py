@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from siteloom.cli import BATCH_JOBS
-from siteloom.operators import content, navigation
+from siteloom.operators import content, links, navigation
 from siteloom.operators.joins import skew_join
+from siteloom.session import changed_settings
 from siteloom.sources.tables import read_table
-from tests.support.spark import physical_plan, settings
+from tests.support.spark import physical_plan
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -23,7 +24,7 @@ def test_a_hot_key_is_split_in_a_join_between_two_aggregates(spark):
     site = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("site_id")
     events = spark.range(0, 200_000, 1, 8).select(site, F.xxhash64("id").alias("payload"))
     per_site = spark.range(3000).groupBy(site).agg(F.max("id").alias("setting"))
-    with settings(spark, NOTHING_IS_SMALL):
+    with changed_settings(spark, NOTHING_IS_SMALL):
         result = skew_join(events, per_site, ["site_id"], "left").groupBy("site_id").max("payload", "setting")
         result.collect()
     assert "skew=true" in physical_plan(result)
@@ -44,8 +45,19 @@ def test_page_extraction_parses_once_and_shuffles_nothing(spark, sample, operato
     assert "Exchange" not in plan and plan.count("MapInArrow") == 1
 
 
+def test_link_extraction_reads_each_page_once_and_keeps_it_out_of_python(spark, sample):
+    plan = physical_plan(links.page_targets(read_table(spark, sample.folder, "site_files")).where("target != ''"))
+    assert "Exchange" not in plan and "MapInArrow" not in plan
+    assert plan.count("regexp_extract_all(coalesce(content") == 1
+
+
+@pytest.mark.parametrize("job", ["panel_toggle_state", "prioritize_blocks"])
+def test_dropping_copies_and_all_windows_share_one_shuffle(spark, sample, job):
+    assert physical_plan(BATCH_JOBS[job](spark, sample.folder)).count("Exchange") == 1
+
+
 def test_filters_and_columns_reach_the_event_scan(spark, sample):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(BATCH_JOBS["click_throttle"](spark, sample.folder))
     assert "EqualTo(kind,click)" in plan
     assert "ReadSchema: struct<event_id:bigint,view_id:bigint,ts:timestamp_ntz,kind:string>" in plan

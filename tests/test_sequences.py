@@ -6,16 +6,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from siteloom.operators import slices
+from siteloom.operators.joins import as_of_join
 from siteloom.operators.locks import accept_under_lock
 from siteloom.operators.sequences import Sequences, highest, latest, place, remaining, total, upcoming
-from siteloom.session import SLICE_ROWS
-from tests.support.spark import settings
+from siteloom.session import HOT_KEY_ROWS, SLICE_ROWS, changed_settings
 from tests.support.tables import assert_same_rows
 
 
 @pytest.fixture(params=[1, 5, 60, 100_000], ids="slices of {}".format)
 def slice_size(request, spark):
-    with settings(spark, {SLICE_ROWS: str(request.param)}):
+    with changed_settings(spark, dict.fromkeys([HOT_KEY_ROWS, SLICE_ROWS], str(request.param))):
         yield request.param
 
 
@@ -69,8 +70,38 @@ def test_lock_is_exact_on_a_feed_that_never_pauses(spark, slice_size, share_of_c
 def test_a_hot_key_is_split_evenly_even_if_its_rows_share_one_time(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
     rows = spark.range(90_000).select(key.alias("key"), F.lit(0).alias("at"), "id")
-    with settings(spark, {SLICE_ROWS: "2000"}):
+    with changed_settings(spark, {HOT_KEY_ROWS: "10000", SLICE_ROWS: "2000"}):
         sequences = Sequences.of(rows, ["key"], ["at", "id"])
     largest = sequences.sliced_rows.groupBy(*sequences.slice_keys).count().agg(F.max("count")).first()[0]
     assert largest < 4000
     assert sequences.hot.count() == 30_000
+
+
+def test_slices_grow_rather_than_outnumber_their_bound(spark, monkeypatch):
+    monkeypatch.setattr(slices, "MAX_SLICES", 10)
+    rows = spark.range(50_000).select(F.lit(1).alias("key"), "id")
+    with changed_settings(spark, {HOT_KEY_ROWS: "100", SLICE_ROWS: "100"}):
+        numbered = Sequences.of(rows, ["key"], ["id"]).running(place=place())
+    assert 5 <= numbered.hot.select(slices.SLICE).distinct().count() <= 15
+    assert numbered.rows.where("place = id").count() == 50_000
+
+
+def test_a_third_of_a_log_may_be_copies_of_one_row(spark):
+    row_id = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    log = spark.range(9000).select((row_id % 100).alias("key"), row_id.alias("id"))
+    with changed_settings(spark, {HOT_KEY_ROWS: "1000", SLICE_ROWS: "200"}):
+        sequences = Sequences.of_log(log, ["key"], ["id"])
+    assert sequences.hot.count() == 61
+    assert_same_rows(sequences.rows, log.distinct().collect())
+
+
+def test_as_of_join_finds_the_state_at_each_probes_time(spark, slice_size):
+    random = Random(3)
+    probes, states = ([(random.choice(keys), random.randrange(50), n) for n in range(150)] for keys in ("aabc", "aabd"))
+    asks, known = (spark.createDataFrame(rows, "key string, at int, id int") for rows in (probes, states))
+
+    def state_of(key, at, _):
+        return max((state for state in states if state[0] == key and state[1] <= at), default=None)
+
+    joined = as_of_join(asks, ["at", "id"], known, ["at", "id"], ["key"])
+    assert_same_rows(joined, [(*probe, state_of(*probe)) for probe in probes])

@@ -47,6 +47,14 @@ def test_page_files_are_loaded_byte_for_byte(spark, tmp_path):
     assert stored(spark, out, "rejected_pages").count() == 4
 
 
+def test_no_page_file_is_overlooked_wherever_it_lies(spark, tmp_path):
+    for name in ("7/archive/2024/8.html", "9.html", "7/_SUCCESS", "7/.cache/1.html"):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("<p>")
+    report = ingest.site_folder_ingest(spark, f"{tmp_path}/")
+    assert_same_rows(report.select("site_id", "file_id", "status"), [(7, 8, "ok"), (None, None, "misnamed")])
+
+
 def test_event_files_are_validated_and_stored_once(spark, tmp_path):
     events = [
         (event(1, 0.001, "click", "body", href=" é\n", x=0.1), "ok"),
@@ -163,7 +171,7 @@ def test_the_parts_of_a_long_sheet_add_up_to_the_whole(spark, odd, tmp_path, req
 
 
 def test_keyed_table_survives_stops_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 3)
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_MERGE", 3)
     table = KeyedTable(spark, str(tmp_path), "key int, value string", ["key"])
 
     def upsert(*rows, version=None):
@@ -182,6 +190,19 @@ def test_keyed_table_survives_stops_and_compaction(spark, tmp_path, monkeypatch)
     assert_same_rows(table.read(before=2, only=spark.createDataFrame([(2,), (2,)], "key int")), [(2, "b")])
 
 
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "UPSERTS_PER_MERGE", 3)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, value bigint", ["key"])
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "0L AS value"))
+    for version in range(1, 7):
+        table.upsert(spark.range(version, version + 2).selectExpr("id AS key", f"{version}L AS value"))
+    assert [path.name for path in tmp_path.glob("snapshot/*")] == ["0"]
+    assert sorted(path.name for path in tmp_path.glob("merged/*")) == ["3", "5"]
+    assert table.read().count() == 50_000
+    assert_same_rows(table.read().where("value > 0"), [(key, min(key, 6)) for key in range(1, 8)])
+    assert_same_rows(table.read(before=5).where("value > 0"), [(key, min(key, 4)) for key in range(1, 6)])
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_leaves_with_its_scope(spark):
     with scratch_scope(spark):
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
@@ -214,6 +235,11 @@ def test_the_command_line_passes_options_on(spark, odd, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "click_throttle"), expected.collect())
 
 
+def test_the_catalogue_lists_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert [name for name in [*BATCH_JOBS, *STREAM_JOBS] if f"| `{name}` |" not in catalogue] == []
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

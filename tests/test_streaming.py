@@ -1,6 +1,8 @@
 """Streaming jobs against brute force, with feeds cut in the middle of bursts and runs that stop at the worst moment."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import batched
@@ -10,16 +12,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from siteloom.cli import STREAM_JOBS, main
+from siteloom.session import CLUSTER_DEFAULTS, changed_settings
 from siteloom.sources import keyed_table
 from siteloom.streaming.feeds import end_of_feed
 from siteloom.streaming.jobs import StreamInput
 from siteloom.streaming.output import StreamOutput
 from tests.expected import streams
-from tests.support.spark import settings
+from tests.support.spark import run_selected
 from tests.support.tables import START, assert_same_rows, event, ms, write_file
 
 LOGS = ("ui_events", "page_views", "form_fields", "file_changes")
 TEN_MINUTES = 600_000
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 FILE_SINK_JOBS = ["stream_form_cleanup", "stream_preload_clicks"]
 
 
@@ -38,10 +42,12 @@ class StoppingOutput(StreamOutput):
         return super().in_steps(stream, step_and_stop, finish)
 
 
-@pytest.fixture(autouse=True)
-def small_state(spark, monkeypatch):
-    monkeypatch.setattr(keyed_table, "CHANGES_PER_SNAPSHOT", 2)
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+@pytest.fixture(scope="module", autouse=True)
+def small_state(spark):
+    """The state store that clusters use, with few partitions and frequent snapshots."""
+    settings = {name: value for name, value in CLUSTER_DEFAULTS.items() if "stateStore" in name}
+    with pytest.MonkeyPatch.context() as patch, changed_settings(spark, {**settings, SHUFFLE_PARTITIONS: "2"}):
+        patch.setattr(keyed_table, "UPSERTS_PER_MERGE", 2)
         yield
 
 
@@ -69,21 +75,31 @@ def replay_feed(spark, tables, feed_dir, n_files):
     return StreamInput(spark, tables.folder, str(feed_dir), files_per_batch=1)
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, odd, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("resumed")
+    source = replay_feed(spark, odd, folder / "feed", n_files=7)
+
+    def stop_and_resume(name):
+        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            STREAM_JOBS[name](source, StoppingOutput(spark, str(folder / name), stop_at=3))
+        return STREAM_JOBS[name](source, StreamOutput(spark, str(folder / name))).collect()
+
+    return run_selected(request, stop_and_resume)
+
+
 @pytest.mark.parametrize("name", [name for name in STREAM_JOBS if name not in FILE_SINK_JOBS])
-def test_a_stopped_job_resumes_without_losing_or_repeating_rows(spark, odd, timely, tmp_path, name):
-    source, out = replay_feed(spark, odd, tmp_path / "feed", n_files=7), str(tmp_path / "out")
-    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        STREAM_JOBS[name](source, StoppingOutput(spark, out, stop_at=3))
+def test_a_stopped_job_resumes_without_losing_or_repeating_rows(resumed, timely, name):
     expected = getattr(streams, name)(timely)
     assert expected
-    assert_same_rows(STREAM_JOBS[name](source, StreamOutput(spark, out)), expected)
+    assert_same_rows(resumed[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", FILE_SINK_JOBS)
 def test_a_file_sink_resumes_from_a_batch_that_was_written_but_not_recorded(spark, odd, timely, tmp_path, name):
     source, output = replay_feed(spark, odd, tmp_path / "feed", n_files=7), StreamOutput(spark, str(tmp_path / "out"))
     undelivered = {path: path.rename(path.with_name(f".{path.name}")) for path in [*tmp_path.glob("feed/*/[4-9].*")]}
-    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         n_early = STREAM_JOBS[name](source, output).count()
     (record,) = tmp_path.glob("out/checkpoints/*/commits/3")
     record.unlink()
@@ -153,3 +169,23 @@ def test_untimely_rows_are_set_aside_and_the_last_timely_one_is_not_dropped(spar
     assert_same_rows(spark.read.parquet(str(out / "accepted_clicks")).select("event_id"), [(0,), (3,)])
     set_aside = spark.read.parquet(str(out / "untimely_rows")).select("event_id", "arrival")
     assert_same_rows(set_aside, [(1, "future"), (2, "late"), (4, "late")])
+
+
+def test_a_job_with_an_interval_takes_up_new_files_until_it_is_stopped(spark, odd, timely, tmp_path):
+    source = StreamInput(spark, odd.folder, str(tmp_path / "feed"))
+    output = StreamOutput(spark, str(tmp_path / "out"), every="1 second")
+    fields = [vars(field) for field in odd.rows("form_fields")]
+    deliver(tmp_path / "feed", "form_fields", fields[:200])
+    write_file(tmp_path / "next.parquet", "form_fields", fields[100:])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(STREAM_JOBS["stream_form_cleanup"], source, output)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            (tmp_path / "next.parquet").rename(tmp_path / "feed/form_fields/next.parquet")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_same_rows(job.result(), streams.stream_form_cleanup(timely))
