@@ -23,6 +23,7 @@ from siteloom.plans import (
 from siteloom.session import build_session
 from siteloom.sources.tables import replace_table
 from siteloom.streaming import jobs as stream_jobs
+from siteloom.streaming.feeds import close_feed
 from siteloom.streaming.output import StreamOutput
 
 Job = Callable[..., DataFrame]
@@ -62,6 +63,8 @@ def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if arguments.close_feed:
+        close_feed(spark, arguments.feed, arguments.close_feed)
     source = stream_jobs.StreamInput(spark, arguments.input, arguments.feed, arguments.files_per_batch)
     STREAM_JOBS[arguments.job](source, StreamOutput(spark, arguments.output, arguments.every))
 
@@ -93,6 +96,7 @@ def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--feed", required=True, help="folder with one sub-folder of arriving files per log")
     command.add_argument("--files-per-batch", type=int, default=stream_jobs.StreamInput.files_per_batch)
     command.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
+    command.add_argument("--close-feed", metavar="TABLE", help="first end this feed for good, to release its last rows")
 
 
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:

@@ -52,21 +52,19 @@ def submit_payloads(fields: DataFrame) -> DataFrame:
     unticked = has_type(*TICKED_TYPES) & is_empty(F.col("checked"))
     withheld = is_mirror() | is_empty(F.col("field_name")) | has_type(*BUTTON_TYPES) | unticked
     sent = F.struct("pos", "field_name", or_empty(F.col("clean_value")).alias("value"), "blanked")
-    controls = strip_defaults(fields).select(
-        "form_id", "pos", "ts", is_mirror().alias("is_mirror"), F.when(~withheld, sent).alias("sent")
-    )
+    # Gathering sets drops repeated rows on the map side, without a shuffle of their own.
     forms = (
-        controls.distinct()
+        strip_defaults(fields)
         .groupBy("form_id")
         .agg(
             F.min("ts").alias("submitted_at"),
-            F.sort_array(F.collect_list("sent")).alias("payload"),
-            F.count_if("sent.blanked").cast("int").alias("n_blanked"),
-            F.count_if("is_mirror").cast("int").alias("n_mirrors"),
+            F.sort_array(F.collect_set(F.when(~withheld, sent))).alias("payload"),
+            F.size(F.collect_set(F.when(is_mirror(), F.col("pos")))).alias("n_mirrors"),
         )
     )
     names, values = F.col("payload.field_name").alias("field_names"), F.col("payload.value").alias("field_values")
-    return forms.select("form_id", "submitted_at", names, values, "n_blanked", "n_mirrors")
+    n_blanked = F.size(F.array_remove("payload.blanked", False)).alias("n_blanked")
+    return forms.select("form_id", "submitted_at", names, values, n_blanked, "n_mirrors")
 
 
 def field_completion(fields: DataFrame) -> DataFrame:

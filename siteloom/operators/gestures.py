@@ -23,33 +23,34 @@ def is_move() -> Column:
     return F.col("kind") == "touchmove"
 
 
-def trace_gestures(touches: DataFrame) -> DataFrame:
+def trace_gestures(touches: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Give each touch its gesture's ``start`` and, for a move, ``dx`` and ``dy``: the start's position minus its own.
 
     Moves before a view's first start belong to no gesture and are left out.
     """
-    start = F.when(~is_move(), F.struct("event_id", "site_id", "ts", "x", "y"))
-    traced = Sequences.of_log(touches, ["view_id"], EVENT_ORDER).running(start=latest(start))
+    start = F.when(~is_move(), F.struct(*touches.drop("view_id", "kind").columns))
+    traced = Sequences.of_log(touches, ["view_id"], EVENT_ORDER, like).running(start=latest(start))
     offsets = {f"d{axis}": F.when(is_move(), F.col("start")[axis] - F.col(axis)) for axis in "xy"}
     return traced.rows.where(F.col("start").isNotNull()).withColumns(offsets)
 
 
 def classify_gestures(touches: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per gesture: its ``start``, its site's ``panel``, ``n_moves``, and two structs (ts, event_id, dx, dy).
+    """One row per gesture: its ``start``, its site's settings, ``n_moves``, and two structs (ts, event_id, dx, dy).
 
     ``first_move`` is its first move and ``swipe`` the first that pushes the panel shut; each is null without one.
     """
-    panels = sites.select(F.col("site_id").alias("start_site"), "panel")
-    traced = trace_gestures(touches).withColumn("start_site", F.col("start.site_id"))
+    # Joining first lets tracing and grouping share their shuffle by view.
+    configured = skew_join(touches, sites.select("site_id", "panel.side", "panel.hide_on_swipe"), ["site_id"], "left")
     move = F.struct(*EVENT_ORDER, "dx", "dy")
     return (
-        skew_join(traced, panels, ["start_site"], "left")
-        .groupBy("view_id", "start", "panel.side", "panel.hide_on_swipe")
+        trace_gestures(configured, like=touches)
+        .groupBy("view_id", "start")
         .agg(
             F.count_if(is_move()).alias("n_moves"),
             F.min(F.when(is_move(), move)).alias("first_move"),
-            F.min(F.when(is_swipe(F.col("panel.side"), F.col("dx"), F.col("dy")), move)).alias("swipe"),
+            F.min(F.when(is_swipe(F.col("start.side"), F.col("dx"), F.col("dy")), move)).alias("swipe"),
         )
+        .select("*", "start.side", "start.hide_on_swipe")
     )
 
 

@@ -20,7 +20,7 @@ from siteloom.functions.events import (
 from siteloom.functions.times import millis
 from siteloom.functions.urls import is_navigable, link_disposition, points_at
 from siteloom.operators.joins import skew_join
-from siteloom.operators.sequences import Measure, Sequences, latest, total, upcoming
+from siteloom.operators.sequences import Measure, Sequences, following, latest, total
 
 
 def basic_signals(events: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def panel_sessions(events: DataFrame, sites: DataFrame) -> DataFrame:
     ordered = Sequences.of_log(actions.dropna(subset="action"), ["view_id"], EVENT_ORDER, like=relevant)
     signals = _reduce_touches(ordered.running(toggles=_toggles_before(), start=_touch_start()))
     # Whatever signal follows an opening closes the panel.
-    closing = upcoming(F.struct(*EVENT_ORDER, "action"))
+    closing = following(F.struct(*EVENT_ORDER, "action"))
     openings = signals.running(toggles_at_hide=_toggles_at_last_hide(), closing=closing).rows.where(_opens())
     return openings.select(
         F.col("event_id").alias("open_event"),

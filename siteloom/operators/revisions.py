@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from siteloom.functions.urls import is_safe_path
 from siteloom.operators.joins import skew_join
-from siteloom.operators.sequences import Sequences, place, upcoming
+from siteloom.operators.sequences import Sequences, following, place
 from siteloom.sources.scratch import materialize
 
 FILE_KEY = ("site_id", "path")
@@ -70,5 +70,5 @@ def version_history(files: DataFrame, changes: DataFrame) -> DataFrame:
     published = published_revisions(files).drop("content", "published").withColumnRenamed("modified_at", "valid_from")
     changed = effective_changes(files, changes).withColumnRenamed("changed_at", "valid_from")
     history = Sequences.of(materialize(published.unionByName(changed)), FILE_KEY, ["valid_from", "change_id"])
-    numbered = history.running(version_no=place(), valid_to=upcoming(F.col("valid_from"))).rows
+    numbered = history.running(version_no=place(), valid_to=following(F.col("valid_from"))).rows
     return numbered.select(*FILE_KEY, "version_no", "valid_from", "valid_to", "change_id", "deleted", "size_bytes")

@@ -40,6 +40,11 @@ class Measure:
         return self.resume(self.accumulate(self.value).over(self.window(keys, order, self.inclusive)), inherited)
 
 
+class _NextRow(Measure):
+    def along(self, keys: Sequence[str], order: Sequence[str], inherited: Column) -> Column:
+        return F.coalesce(F.lead(self.value).over(Window.partitionBy(*keys).orderBy(*order)), inherited)
+
+
 def total(value: Column, inclusive: bool = True) -> Measure:
     """The sum of ``value`` (true counts as 1) up to each row; 0 if there is nothing to add."""
     amount = value.cast("bigint")
@@ -73,6 +78,11 @@ def upcoming(value: Column) -> Measure:
     return Measure(value, _last_known, partial(_extreme_known, F.min_by, value), F.coalesce, False, backward=True)
 
 
+def following(value: Column) -> Measure:
+    """The next row's ``value``, which must never be null. Unlike ``upcoming`` it needs no sort of its own."""
+    return _NextRow(**vars(upcoming(value)))
+
+
 def _or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0))
 

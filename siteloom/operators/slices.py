@@ -13,7 +13,7 @@ from siteloom.sources.tables import estimated_bytes
 SLICE = "_slice"
 
 # Slices grow once there would be more than this many, which bounds every table that has one row per slice.
-MAX_SLICES = 50_000
+MAX_SLICES = 200_000
 SAMPLES_PER_SLICE = 32
 # About the least that a row's key and position take up in a file. Input too small to hold a hot key is not sampled.
 BYTES_PER_POSITION = 4

@@ -16,9 +16,9 @@ from siteloom.functions.ranges import intersect_all, media_text, passing_interva
 from siteloom.functions.text import join_text
 from siteloom.operators.joins import skew_join
 from siteloom.operators.ranges import is_range
-from siteloom.operators.sequences import Sequences, latest, upcoming
-from siteloom.operators.slices import SLICE
+from siteloom.operators.sequences import Sequences, following, latest, place
 from siteloom.operators.variants import expand_variants, fan_out, prefixes_if
+from siteloom.session import hot_key_rows
 
 # The condition written for a breakpoint that has neither bounds nor a raw condition: it matches nothing.
 NEVER_MEDIA = "not all"
@@ -127,11 +127,11 @@ def assemble_sheets(lines: DataFrame) -> DataFrame:
         .select("site_id", *order, "css", blocks.alias("blocks"))
     )
     sheets = Sequences.of(placed, ["site_id"], order, like=lines.withColumn("written_at", F.col("decl_id"))).running(
-        blocks_before=latest(F.col("blocks"), inclusive=False), blocks_after=upcoming(F.col("blocks"))
+        place=place(), blocks_before=latest(F.col("blocks"), inclusive=False), blocks_after=following(F.col("blocks"))
     )
     texts = F.sort_array(F.collect_list(F.struct(*order, _line_text().alias("text"))))["text"]
-    parts = sheets.sliced_rows.groupBy("site_id", F.col(SLICE).alias("part_no"))
-    return parts.agg(F.array_join(texts, "").alias("text"))
+    part_no = F.floor(F.col("place") / hot_key_rows(lines.sparkSession)).alias("part_no")
+    return sheets.rows.groupBy("site_id", part_no).agg(F.array_join(texts, "").alias("text"))
 
 
 def _line_text() -> Column:

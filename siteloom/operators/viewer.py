@@ -18,7 +18,7 @@ from siteloom.functions.events import (
 )
 from siteloom.functions.times import in_millis, millis
 from siteloom.operators.locks import lock_for
-from siteloom.operators.sequences import Sequences, latest, total, upcoming
+from siteloom.operators.sequences import Sequences, following, latest, total
 
 VIEWER = ("view_id", "gallery_no")
 
@@ -99,7 +99,7 @@ def state_at_delay(replayed: Sequences) -> DataFrame:
 
 def top_images(commands: Sequences, n: int = 5) -> DataFrame:
     """Each site's ``n`` most opened images, with the views that opened them and the time they were shown."""
-    opens = commands.running(next_ts=upcoming(F.col("ts"))).rows.where(is_action("open"))
+    opens = commands.running(next_ts=following(F.col("ts"))).rows.where(is_action("open"))
     images = opens.groupBy("site_id", "href").agg(
         F.count("*").alias("n_opens"),
         F.count_distinct("view_id").alias("n_views"),

@@ -34,6 +34,11 @@ def end_of_feed(spark: SparkSession, table: str) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(*values)
 
 
+def close_feed(spark: SparkSession, feed_dir: str, table: str) -> None:
+    """Deliver the ``end_of_feed``. Events that arrive afterwards no longer count."""
+    end_of_feed(spark, table).write.mode("append").parquet(f"{feed_dir}/{table}")
+
+
 def timely(feed: DataFrame, happened_at: str = "ts") -> DataFrame:
     """The rows that count: those received within the allowed delay after they happened."""
     return feed.where((_arrival(happened_at) == "on_time") & ~_ends_feed())

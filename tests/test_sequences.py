@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from siteloom.operators import slices
 from siteloom.operators.joins import as_of_join
 from siteloom.operators.locks import accept_under_lock
-from siteloom.operators.sequences import Sequences, highest, latest, place, remaining, total, upcoming
+from siteloom.operators.sequences import Sequences, following, highest, latest, place, remaining, total, upcoming
 from siteloom.session import HOT_KEY_ROWS, SLICE_ROWS, changed_settings
 from tests.support.tables import assert_same_rows
 
@@ -34,7 +34,7 @@ def test_running_measures_equal_those_over_the_whole_key(spark, slice_size):
     sequences = Sequences.of(frame, ["key"], ["at", "id"])
     result = sequences.running(
         place=place(), so_far=total(value), to_come=remaining(value), top=highest(value), last=latest(value)
-    ).running(before=latest(value, inclusive=False), after=upcoming(value))
+    ).running(before=latest(value, inclusive=False), after=upcoming(value), next_id=following(F.col("id")))
 
     expected = []
     for group in by_key(rows):
@@ -42,7 +42,8 @@ def test_running_measures_equal_those_over_the_whole_key(spark, slice_size):
             parts = (group[:n], group[: n + 1], group[n + 1 :])
             before, so_far, after = ([one[3] for one in part if one[3] is not None] for part in parts)
             neighbours = [None, *so_far][-1], [None, *before][-1], [*after, None][0]
-            expected.append((*row, n, sum(so_far), sum(after), max(so_far, default=None), *neighbours))
+            next_id = group[n + 1][2] if n + 1 < len(group) else None
+            expected.append((*row, n, sum(so_far), sum(after), max(so_far, default=None), *neighbours, next_id))
     assert (sequences.hot is not None) == (slice_size < len(rows))
     assert_same_rows(result.rows, expected)
 

@@ -162,9 +162,10 @@ def test_untimely_rows_are_set_aside_and_the_last_timely_one_is_not_dropped(spar
     for n, at in enumerate([TEN_MINUTES, TEN_MINUTES + 0.001, -0.001, 0]):
         deliver(feed, "ui_events", [event(n, at, "click", "body", view_id=n, received_at=arrival)])
     deliver(feed, "ui_events", [event(4, 0, "load", None, received_at=arrival + timedelta(days=2))])
-    deliver(feed, "ui_events", [end_row(spark, "ui_events")])
+    folders = [f"--input={tmp_path}", f"--feed={feed}", f"--output={out}"]
 
-    main(["stream_click_throttle", f"--input={tmp_path}", f"--feed={feed}", f"--output={out}", "--files-per-batch=1"])
+    for _ in range(2):
+        main(["stream_click_throttle", *folders, "--files-per-batch=1", "--close-feed=ui_events"])
 
     assert_same_rows(spark.read.parquet(str(out / "accepted_clicks")).select("event_id"), [(0,), (3,)])
     set_aside = spark.read.parquet(str(out / "untimely_rows")).select("event_id", "arrival")
