@@ -19,7 +19,8 @@ TYPICAL_WIDTHS = (400, 700, 1000, 1500, 2000)
 OPEN_END = 2**32
 
 _OPERATOR = f"^(?:{'|'.join(OPERATORS)})"
-_SIZE_TERM = r"^\(((?:min|max)-(?:width|height)): ([0-9]+)px\)\z"
+_PORTRAIT, _LANDSCAPE = "(orientation: portrait)", "(orientation: landscape)"
+_SIZE_TERM = r"^\((?:min|max)-(?:width|height): [0-9]+px\)\z"
 
 
 def query_operator(query: Column) -> Column:
@@ -39,7 +40,12 @@ def holds(lo: Column, hi: Column, width: Column) -> Column:
 
 def closed_bounds(lo: Column, hi: Column) -> tuple[Column, Column]:
     """A range's bounds as whole numbers, also where it is open."""
-    return F.coalesce(lo, F.lit(-OPEN_END)), F.coalesce(hi, F.lit(OPEN_END))
+    return pixel(F.coalesce(lo, F.lit(-OPEN_END))), pixel(hi)
+
+
+def pixel(width: Column) -> Column:
+    """A width as a whole number between the two open ends; the upper end for null."""
+    return F.floor(F.greatest(F.lit(-OPEN_END), F.least(width, F.lit(OPEN_END))))
 
 
 def _interval(low: Column | float, high: Column | float) -> Column:
@@ -123,32 +129,38 @@ def media_text(operator: Column, lo: Column, hi: Column, raw_query: Column) -> C
     return F.coalesce(raw_media(raw_query), F.when(F.coalesce(lo, hi).isNotNull(), of_range))
 
 
-def media_terms(media: Column) -> Column:
-    """A media condition's ' and ' terms as (feature, px): ('min-width', 800) or the whole term and null."""
-
-    def read(term: Column) -> Column:
-        return F.struct(
-            F.regexp_replace(term, _SIZE_TERM, "$1").alias("feature"),
-            F.regexp_extract(term, _SIZE_TERM, 2).try_cast("double").alias("px"),
-        )
+def media_limits(media: Column) -> Column:
+    """What the ' and ' terms of a media condition ask of a screen; null if one is about something that no log records.
 
-    return F.transform(F.split(media, " and "), read)
+    Gives a struct: the widths ``lo`` to ``hi``, ``min_height`` and ``max_height`` (each null if open), and whether the
+    screen must be ``portrait`` or ``landscape``.
+    """
+    terms = F.split(media, " and ")
+
+    def sizes(feature: str) -> Column:
+        return F.regexp_extract_all(media, F.lit(rf"\({feature}: ([0-9]+)px\)"), 1).cast("array<double>")
+
+    limits = F.struct(
+        F.array_max(sizes("min-width")).alias("lo"),
+        F.array_min(sizes("max-width")).alias("hi"),
+        F.array_max(sizes("min-height")).alias("min_height"),
+        F.array_min(sizes("max-height")).alias("max_height"),
+        F.array_contains(terms, _PORTRAIT).alias("portrait"),
+        F.array_contains(terms, _LANDSCAPE).alias("landscape"),
+    )
+    recorded = F.forall(terms, lambda term: term.isin("screen", "all", _PORTRAIT, _LANDSCAPE) | term.rlike(_SIZE_TERM))
+    return F.when(recorded, limits)
 
 
-def meets_terms(terms: Column, width: Column, height: Column) -> Column:
-    """Whether a screen meets all ``media_terms``. Features that the logs do not record fail."""
+def within_limits(limits: Column, width: Column, height: Column) -> Column:
+    """Whether a screen keeps to the ``media_limits``; never true if one of them needs a size that is null."""
 
-    def is_met(term: Column) -> Column:
-        feature, px = term["feature"], term["px"]
-        return (
-            F.when(feature.isin("screen", "all"), True)
-            .when(feature == "min-width", width >= px)
-            .when(feature == "max-width", width <= px)
-            .when(feature == "min-height", height >= px)
-            .when(feature == "max-height", height <= px)
-            .when(feature == "(orientation: portrait)", height >= width)
-            .when(feature == "(orientation: landscape)", width > height)
-            .eqNullSafe(True)
-        )
+    def fits(size: Column, least: Column, most: Column) -> Column:
+        return (least.isNull() & most.isNull()) | holds(least, most, size)
 
-    return F.forall(terms, is_met)
+    return (
+        fits(width, limits["lo"], limits["hi"])
+        & fits(height, limits["min_height"], limits["max_height"])
+        & (~limits["portrait"] | (height >= width))
+        & (~limits["landscape"] | (width > height))
+    )

@@ -9,16 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.ranges import (
-    OPEN_END,
     closed_bounds,
     holds,
     in_intervals,
-    media_terms,
-    meets_terms,
+    media_limits,
     passing_intervals,
+    pixel,
     query_name,
     query_operator,
     raw_media,
+    within_limits,
 )
 from siteloom.operators.joins import skew_join
 from siteloom.operators.variants import fan_out
@@ -42,9 +42,7 @@ def site_ranges(breakpoints: DataFrame, origin: str) -> DataFrame:
 
 def range_lookup(views: DataFrame, ranges: DataFrame) -> DataFrame:
     """One row per view and ``bp_name`` of a range that holds its width: several in an overlap, none in a gap."""
-    if _has_long_list(ranges):
-        return _lookup_by_band(views, ranges)
-    return _holding(skew_join(views, ranges, ["site_id"]))
+    return _holding(_candidates(views, ranges))
 
 
 def range_filter(views: DataFrame, ranges: DataFrame, query: str, step: float = 1.0) -> DataFrame:
@@ -58,11 +56,14 @@ def range_filter(views: DataFrame, ranges: DataFrame, query: str, step: float =
 def expression_filter(views: DataFrame, breakpoints: DataFrame) -> DataFrame:
     """One row per view and raw condition of its site that it meets, with that one's ``bp_name`` and ``media``."""
     media = raw_media(F.col("raw_query"))
-    conditions = breakpoints.dropna(subset="raw_query").select(
-        "site_id", "bp_name", media.alias("media"), media_terms(media).alias("_terms")
+    conditions = (
+        breakpoints.dropna(subset="raw_query")
+        .select("site_id", "bp_name", media.alias("media"), media_limits(media).alias("_limits"))
+        .dropna(subset="_limits")
+        .select("*", "_limits.lo", "_limits.hi")
     )
-    joined = skew_join(views, conditions, ["site_id"])
-    return joined.where(meets_terms(F.col("_terms"), F.col("width"), F.col("height"))).drop("_terms")
+    met = within_limits(F.col("_limits"), F.col("width"), F.col("height"))
+    return _candidates(views, conditions).where(met).drop("_limits", "lo", "hi")
 
 
 def with_range_names(rows: DataFrame, ranges: DataFrame, **widths: Column) -> DataFrame:
@@ -80,6 +81,11 @@ def _has_long_list(ranges: DataFrame) -> bool:
     return not ranges.groupBy("site_id").count().where(F.col("count") > listed_ranges(ranges.sparkSession)).isEmpty()
 
 
+def _candidates(views: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each view with the ranges of its site that may hold its width."""
+    return _join_by_band(views, ranges) if _has_long_list(ranges) else skew_join(views, ranges, ["site_id"])
+
+
 def _holding(pairs: DataFrame) -> DataFrame:
     return pairs.where(holds(F.col("lo"), F.col("hi"), F.col("width"))).drop("lo", "hi")
 
@@ -99,7 +105,7 @@ def _names_by_band(rows: DataFrame, ranges: DataFrame, widths: dict[str, Column]
     """Look each of a site's distinct widths up once, and join the answer back."""
     named = rows.drop(*widths)
     for name, width in widths.items():
-        found = _lookup_by_band(rows.select("site_id", width.alias("width")).distinct(), ranges)
+        found = _holding(_join_by_band(rows.select("site_id", width.alias("width")).distinct(), ranges))
         names = found.groupBy("site_id", F.col("width").alias("_width")).agg(
             F.sort_array(F.collect_list("bp_name")).alias(name)
         )
@@ -107,20 +113,18 @@ def _names_by_band(rows: DataFrame, ranges: DataFrame, widths: dict[str, Column]
     return named
 
 
-def _lookup_by_band(views: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``range_lookup`` as an equi-join on bands of widths, whose sizes are the powers of 16.
+def _join_by_band(views: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Pair views with the ranges near them by an equi-join on bands of widths, whose sizes are the powers of 16.
 
     A range is filed under the bands that it touches, of the largest size that it exceeds, which makes at most 17.
     A view asks for its own band of every size.
     """
 
-    def band(pixel: Column) -> Column:
-        return F.floor(pixel / F.col("_size"))
+    def band(px: Column) -> Column:
+        return F.floor(px / F.col("_size"))
 
     lo, hi = closed_bounds(F.col("lo"), F.col("hi"))
-    size = F.pow(16, F.length(F.hex(hi - lo)) - 1).cast("bigint")
-    sized = ranges.where(lo <= hi).withColumn("_size", size)
-    filed = sized.withColumn("_band", F.explode(F.sequence(band(lo), band(hi))))
-    width = F.greatest(F.lit(-OPEN_END), F.least("width", F.lit(OPEN_END)))
-    asks = fan_out(views.dropna(subset="width"), "_size", _BAND_SIZES).withColumn("_band", band(width))
-    return _holding(skew_join(asks, filed, ["site_id", "_size", "_band"])).drop("_size", "_band")
+    size = F.pow(16, F.length(F.hex(F.abs(hi - lo))) - 1).cast("bigint")
+    filed = ranges.withColumn("_size", size).withColumn("_band", F.explode(F.sequence(band(lo), band(hi))))
+    asks = fan_out(views, "_size", _BAND_SIZES).withColumn("_band", band(pixel(F.col("width"))))
+    return skew_join(asks, filed, ["site_id", "_size", "_band"]).drop("_size", "_band")

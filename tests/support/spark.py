@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from siteloom.session import HOT_KEY_ROWS, LISTED_RANGES, LOCAL_SETTINGS, SLICE_ROWS, TASK_ROWS, local_session
 
 # Limits so low that small tables take the paths meant for hot keys.
-TINY_TASKS = {HOT_KEY_ROWS: "7", SLICE_ROWS: "7", TASK_ROWS: "40", LISTED_RANGES: "2"}
+TINY_TASKS = {HOT_KEY_ROWS: "7", SLICE_ROWS: "7", TASK_ROWS: "40", LISTED_RANGES: "0"}
 JAVA_OPTIONS = "spark.driver.extraJavaOptions"
 
 

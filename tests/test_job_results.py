@@ -21,9 +21,10 @@ BRUTE_FORCE = {
 JOBS_THAT_SPLIT_HOT_KEYS = """
     block_tree_order breakpoint_disagreement breakpoint_lookup breakpoint_query_filter breakpoint_table_audit
     breakpoint_transitions click_throttle dead_link_clicks declaration_reach file_version_history gallery_top_images
-    gallery_viewer_sessions grid_row_layout image_load_latency image_reveal_state page_click_depth page_link_components
-    page_link_rank page_setup panel_sessions panel_toggle_state prioritize_blocks reorder_replay restore_block_order
-    site_event_rate_limit stylesheet_import_closure swipe_gestures swipe_threshold_sweep visitor_journeys""".split()
+    gallery_viewer_sessions grid_row_layout image_load_latency image_reveal_state named_condition_filter
+    page_click_depth page_link_components page_link_rank page_setup panel_sessions panel_toggle_state prioritize_blocks
+    reorder_replay restore_block_order site_event_rate_limit stylesheet_import_closure swipe_gestures
+    swipe_threshold_sweep visitor_journeys""".split()
 
 
 def check_job(spark, name, tables):
