@@ -47,21 +47,21 @@ def may_have_class(page: Column, name: str) -> Column:
 
 
 def start_tags(page: Column, tags: Collection[str] | None = None) -> Column:
-    """The page's start tags with these names, as written and in order; by default all that have attributes."""
-    name = f"(?:{'|'.join(tags)}){NAME_END}" if tags else f"{TAG_NAME}(?!>)"
-    return _find_all(page, f"<{name}{ATTRIBUTES}>")
+    """The page's start tags with these names, as written and in order; by default all that have attributes.
+
+    Where an element's content is not markup, it follows its start tag.
+    """
+    return _find_all(page, f"<(?:{'|'.join(tags)}){NAME_END}" if tags else f"<{TAG_NAME}(?!>)")
 
 
 def comments(page: Column) -> Column:
     """The texts of the page's comments; one that is never closed runs to the end."""
-    return F.transform(_find_all(page, f"<!--{COMMENT_TEXT}"), lambda comment: F.substr(comment, F.lit(5)))
+    return F.transform(_find_all(page, "<!--"), lambda comment: F.substr(comment, F.lit(5)))
 
 
-def title_texts(page: Column) -> Column:
-    """The texts of the page's title elements, not yet decoded."""
-    start = f"<title{NAME_END}{ATTRIBUTES}>"
-    titles = _find_all(page, f"{start}(?:[^<]+|<(?!/title{NAME_END}))*+")
-    return F.transform(titles, lambda title: F.regexp_replace(title, f"(?i)^{start}", ""))
+def plain_text(start_tag: Column) -> Column:
+    """The content, not yet decoded, of a title or textarea among the ``start_tags``; '' for other elements."""
+    return F.regexp_extract(start_tag, f"(?is)^<(?:{'|'.join(TEXT_ONLY_TAGS)}){NAME_END}{ATTRIBUTES}>(.*)", 1)
 
 
 def tag_name(start_tag: Column) -> Column:
@@ -98,13 +98,20 @@ def decode_all(values: Column, decode: Callable[[str], str]) -> Column:
     return F.coalesce(decode_entities(F.when(needs_decoding, values)), values)
 
 
-def _find_all(page: Column, wanted: str) -> Column:
-    """The matches of ``wanted`` that begin where a piece of markup begins; none for a null page."""
-    pattern = rf"(?i)\G(?:[^<]+|(?!{wanted}){_markup('passed')})*+(?=({wanted})){_markup('found')}"
+def _find_all(page: Column, beginning: str) -> Column:
+    """The pieces of markup with this ``beginning``; none for a null page. A tag that is cut off ends the page."""
+    pattern = rf"(?i)\G(?:[^<]+|(?!{beginning}){_piece('passed')})*+({_piece('found')})"
     return F.regexp_extract_all(or_empty(page), F.lit(pattern), 2)
 
 
-def _markup(group: str) -> str:
+def _piece(group: str) -> str:
     """A pattern for a '<' and all that it opens in which no other markup can begin. It has one named ``group``."""
-    raw_element = rf"(?<{group}>{RAW_TAG_NAME}){ATTRIBUTES}(?:[^<]+|<(?!/\k<{group}>{NAME_END}))*+"
-    return rf"<(?:/{TAG_NAME}{ATTRIBUTES}|{raw_element}|{TAG_NAME}{ATTRIBUTES}|!--{COMMENT_TEXT}|[!?/][^>]*+)?+"
+    kinds = {
+        "end tag": f"/{TAG_NAME}{ATTRIBUTES}>",
+        "raw element": rf"(?<{group}>{RAW_TAG_NAME}){ATTRIBUTES}>(?:[^<]+|<(?!/\k<{group}>{NAME_END}))*+",
+        "start tag": f"{TAG_NAME}{ATTRIBUTES}>",
+        "comment": f"!--{COMMENT_TEXT}",
+        "declaration": "(?:[!?]|/(?![a-z]))[^>]*",
+        "plain text": "(?![a-z/])",
+    }
+    return f"<(?>{'|'.join(kinds.values())})"

@@ -3,15 +3,13 @@
 Each function takes rows with a ``content`` column, keeps their other columns, and shuffles nothing.
 """
 
-import html
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions import dom
 from siteloom.functions.collections import first_where, last_place_where, literals, once
 from siteloom.functions.forms import mirror_name
-from siteloom.functions.markup import decode_all, may_have_class, may_have_tag, title_texts
+from siteloom.functions.markup import may_have_class, may_have_tag
 from siteloom.functions.text import ascii_lower, collapse_space, join_text, non_empty, tokens
 from siteloom.functions.urls import opens_in_viewer
 from siteloom.operators.markup import explode_records, page_columns, parse_pages, scan_tags
@@ -28,8 +26,7 @@ SCROLL_CLASS = "scrolly"
 
 def page_metadata(pages: DataFrame) -> DataFrame:
     """One row per page: ``title``, ``lang``, ``charset`` and the named meta tags; null where absent."""
-    titled = pages.withColumn("_titles", title_texts(F.col("content")))
-    scanned = scan_tags(titled, ["html", "meta"], ["lang", "charset", "name", "content"])
+    scanned = scan_tags(pages, ["html", "title", "meta"], ["lang", "charset", "name", "content"], texts=True)
     roots = dom.select_all(dom.is_tag("html"))
     metas = dom.select_all(dom.is_tag("meta"))
 
@@ -37,8 +34,8 @@ def page_metadata(pages: DataFrame) -> DataFrame:
         return first_where(metas, lambda meta: ascii_lower(meta["name"]) == name)["content"].alias(name)
 
     return scanned.select(
-        *page_columns(scanned.drop("_titles")),
-        collapse_space(F.get(decode_all(F.col("_titles"), html.unescape), 0)).alias("title"),
+        *page_columns(scanned),
+        collapse_space(dom.select_first(dom.is_tag("title"))["text"]).alias("title"),
         F.get(F.array_compact(roots["lang"]), 0).alias("lang"),
         F.get(F.array_compact(metas["charset"]), 0).alias("charset"),
         *map(named, META_NAMES),

@@ -4,6 +4,7 @@
 ``parse_pages`` also tells how the elements nest, for which the text has to cross to Python.
 """
 
+import html
 import re
 from collections.abc import Collection, Iterator, Sequence
 from functools import lru_cache, partial
@@ -20,6 +21,7 @@ from siteloom.functions.markup import (
     attribute,
     decode_all,
     decode_attribute,
+    plain_text,
     start_tags,
     tag_name,
 )
@@ -31,19 +33,23 @@ _REMEMBERED_TAGS = 4096
 _ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME}){CAPTURED_VALUE}")
 
 
-def scan_tags(pages: DataFrame, tags: Collection[str] | None, attributes: Sequence[str]) -> DataFrame:
+def scan_tags(
+    pages: DataFrame, tags: Collection[str] | None, attributes: Sequence[str], texts: bool = False
+) -> DataFrame:
     """Replace ``content`` by ``elements``: the ``tag`` and the given attributes of those named, in document order.
 
-    With None for ``tags``, every element that has any attribute is listed.
+    With None for ``tags``, every element that has any attribute is listed. With ``texts``, titles and textareas also
+    have their ``text``.
     """
-    found = pages.withColumn("_tags", start_tags(F.col("content"), tags)).drop("content")
-    written = {f"_{name}": F.transform("_tags", partial(attribute, name)) for name in attributes}
-    elements = F.arrays_zip(
-        F.transform("_tags", tag_name).alias("tag"),
-        *[decode_all(F.col(f"_{name}"), decode_attribute).alias(name) for name in attributes],
-    )
+    readers = {name: (partial(attribute, name), decode_attribute) for name in attributes}
+    if texts:
+        readers["text"] = (plain_text, html.unescape)
+    written = {f"_{name}": F.transform("_tags", read) for name, (read, _) in readers.items()}
+    decoded = [decode_all(F.col(f"_{name}"), decode).alias(name) for name, (_, decode) in readers.items()]
+    elements = F.arrays_zip(F.transform("_tags", tag_name).alias("tag"), *decoded)
+    found = pages.withColumn("_tags", start_tags(F.col("content"), tags)).withColumns(written)
     # Passing through a generator keeps later filters from being pushed down, where they would scan the text again.
-    return found.withColumns(written).withColumn("elements", F.explode(F.array(elements))).drop("_tags", *written)
+    return found.withColumn("elements", F.explode(F.array(elements))).drop("content", "_tags", *written)
 
 
 def parse_pages(

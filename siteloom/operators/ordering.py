@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from siteloom.functions.times import epoch_micros
 from siteloom.operators.groups import fold_groups
 from siteloom.operators.joins import skew_join
-from siteloom.operators.sequences import Sequences, latest, place, remaining
+from siteloom.operators.sequences import Sequences, following, latest, place, remaining
 from siteloom.session import task_rows
 from siteloom.sources.scratch import materialize
 
@@ -65,7 +65,7 @@ def replay_moves(blocks: DataFrame, calls: DataFrame) -> DataFrame:
     A block sent to the front remembers the sibling before it, and when sent back it goes behind that sibling,
     wherever it now stands. Each move depends on those before it, so one list's calls are replayed in order by one
     task. That task sees only the calls, never the list, and at most ``task_rows`` of them: a longer log is
-    applied in successive waves.
+    condensed and then applied in successive waves.
     """
     siblings = _children(blocks).select("parent_id", *SAVED_ORDER, F.lit(None).cast("bigint").alias("anchor_id"))
     distinct_calls = calls.select("block_id", *CALL_ORDER, "to_front").fillna({"to_front": False}).distinct()
@@ -87,11 +87,27 @@ def _children(blocks: DataFrame) -> DataFrame:
 def _waves(moves: DataFrame) -> list[DataFrame]:
     """The moves in successive sets, none of which has more than ``task_rows`` moves of one list."""
     size = task_rows(moves.sparkSession)
-    longest = moves.groupBy("parent_id").count().agg(F.zeroifnull(F.max("count"))).first()[0]
-    if longest <= size:
+    if _longest_log(moves) <= size:
         return [moves]
-    numbered = materialize(Sequences.of(moves, ["parent_id"], CALL_ORDER).running(turn=place()).rows)
-    return [numbered.where(F.col("turn").between(start, start + size - 1)) for start in range(0, longest, size)]
+    numbered = materialize(_condense(Sequences.of(moves, ["parent_id"], CALL_ORDER)).running(turn=place()).rows)
+    starts = range(0, _longest_log(numbered), size)
+    return [numbered.where(F.col("turn").between(start, start + size - 1)).select(*moves.columns) for start in starts]
+
+
+def _longest_log(moves: DataFrame) -> int:
+    return moves.groupBy("parent_id").count().agg(F.zeroifnull(F.max("count"))).first()[0]
+
+
+def _condense(moves: Sequences) -> Sequences:
+    """Of successive calls on one block keep the last move back and the very last call; the others cancel out."""
+    next_call = following(F.struct("block_id", "to_front"))
+    same_block = F.col("next_call.block_id").eqNullSafe(F.col("block_id"))
+    return (
+        moves.running(next_call=next_call)
+        .where(~(same_block & F.col("to_front")))
+        .running(next_call=next_call)
+        .where(~same_block | F.col("next_call.to_front"))
+    )
 
 
 def _apply_wave(siblings: DataFrame, moves: DataFrame) -> DataFrame:
@@ -135,23 +151,23 @@ def _replay(calls: Iterator[tuple]) -> Iterator[tuple]:
         if anchor_at is not None:
             id_at[anchor_at] = anchor_id
     ends = sorted(id_at)
-    following = dict(pairwise([*ends, None]))
-    preceding = {later: earlier for earlier, later in following.items()}
-    first_place = {later: earlier + 1 for earlier, later in following.items()}
+    run_after = dict(pairwise([*ends, None]))
+    run_before = {later: earlier for earlier, later in run_after.items()}
+    first_place = {later: earlier + 1 for earlier, later in run_after.items()}
 
     for to_front, run in moves:
-        if to_front and mark[run] is None and preceding[run] != front:
-            mark[run], behind = preceding[run], front
+        if to_front and mark[run] is None and run_before[run] != front:
+            mark[run], behind = run_before[run], front
         elif not to_front and mark[run] is not None:
             mark[run], behind = None, mark[run]
         else:
             continue
-        following[preceding[run]], preceding[following[run]] = following[run], preceding[run]
-        preceding[run], following[run] = behind, following[behind]
-        preceding[following[run]] = following[behind] = run
+        run_after[run_before[run]], run_before[run_after[run]] = run_after[run], run_before[run]
+        run_before[run], run_after[run] = behind, run_after[behind]
+        run_before[run_after[run]] = run_after[behind] = run
 
-    run, new_place = following[front], 0
+    run, new_place = run_after[front], 0
     while run is not None:
         yield first_place[run], new_place - first_place[run], run in mark, id_at.get(mark.get(run))
-        run, new_place = following[run], new_place + run - first_place[run] + 1
+        run, new_place = run_after[run], new_place + run - first_place[run] + 1
     yield new_place, 0, False, None

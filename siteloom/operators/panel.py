@@ -41,13 +41,13 @@ def toggle_state(signals: DataFrame) -> DataFrame:
 
 def panel_sessions(events: DataFrame, sites: DataFrame) -> DataFrame:
     """One row per opening of a panel, with the event, time and ``cause`` of its closing (null if it stays open)."""
-    is_link_click = is_event("click", "panel_link")
-    relevant = events.where(is_panel_toggle() | is_body_tap() | is_escape("keydown") | is_link_click | is_panel_touch())
+    is_panel_link = is_event("click", "panel_link")
+    relevant = events.where(is_panel_toggle() | is_body_tap() | is_escape("keydown") | is_panel_link | is_panel_touch())
     action = (
         F.when(is_panel_toggle(), "toggle")
         .when(is_body_tap(), "body")
         .when(_hides_on_escape(), "escape")
-        .when(is_link_click & (points_at(F.col("href"), F.col("panel.panel_id")) | _follows_link()), "link")
+        .when(is_panel_link & (points_at(F.col("href"), F.col("panel.panel_id")) | _follows_link()), "link")
         .when(is_event("touchstart", "panel"), "touch")
         .when(is_event("touchmove", "panel") & F.col("panel.hide_on_swipe"), "swipe")
     )

@@ -33,47 +33,47 @@ class StreamInput:
 
 
 def stream_click_throttle(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Throttle each view's clicks in event-time order, although they arrive repeated and out of order."""
+    """Throttle each view's clicks in event-time order, however they arrive; appends to ``accepted_clicks``."""
     return interactions.throttle_clicks(source.feed("ui_events"), output)
 
 
 def stream_gallery_sessions(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Emit the sessions of image viewers as they close."""
+    """Emit the sessions of image viewers as they close; appends to ``viewer_sessions``."""
     return interactions.track_viewer_sessions(source.feed("ui_events"), output)
 
 
 def stream_image_reveal(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Decide for each loaded image whether its viewer is still visible when it is due to be revealed."""
+    """Decide whether each loaded image's viewer is still visible when it is due; appends to ``image_reveals``."""
     return interactions.decide_reveals(source.feed("ui_events"), output)
 
 
 def stream_panel_toggle(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Keep a table of each view's panel state current."""
+    """Keep each view's panel state current in ``panel_states``."""
     return interactions.track_panels(source.feed("ui_events"), output)
 
 
 def stream_swipe_gestures(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Detect the swipes that close a panel, at most one per touch."""
+    """Detect the swipes that close a panel, at most one per touch; appends to ``swipes``."""
     return interactions.detect_swipes(source.feed("ui_events"), source.table("sites"), output)
 
 
 def stream_breakpoint_traffic(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Count page views per hour and active script range, over all sites."""
+    """Count page views per hour and active script range, over all sites; keeps ``hourly_traffic`` current."""
     ranges = site_ranges(source.table("breakpoints"), "script")
     return traffic.count_breakpoint_traffic(source.feed("page_views"), ranges, output)
 
 
 def stream_preload_clicks(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Join views and events to catch the clicks made before a page had left its preload phase."""
+    """Catch the clicks made before a page had left its preload phase; appends to ``preload_clicks``."""
     return traffic.catch_preload_clicks(source.feed("page_views"), source.feed("ui_events"), output)
 
 
 def stream_form_cleanup(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Clean submitted form fields and deliver each exactly once."""
+    """Clean submitted form fields and deliver each exactly once; appends to ``clean_fields``."""
     return content.clean_submitted_fields(source.feed("form_fields"), output)
 
 
 def stream_nav_index(source: StreamInput, output: StreamOutput) -> DataFrame:
-    """Keep an index of every page's navigation links current."""
+    """Keep an index of every page's navigation links current in ``nav_index``."""
     pages = load_pages(source.spark, source.data_dir, "site_id", "path", "modified_at", "size_bytes")
     return content.index_navigation(source.feed("file_changes"), pages, output)

@@ -69,3 +69,11 @@ def test_trees_within_one_site_and_trees_across_sites_are_ordered_alike(spark, o
         for block in across
     ]
     check_job(spark, "block_tree_order", write_tables(tmp_path, layout_blocks=across + within))
+
+
+@pytest.mark.usefixtures("tiny_tasks")
+def test_one_block_may_get_most_calls_of_a_long_log(spark, odd, tmp_path):
+    blocks = [vars(block) for block in odd.rows("layout_blocks") if block.parent_id == 1]
+    called = [block["block_id"] for block in blocks[:3]] + [blocks[3]["block_id"]] * 20
+    calls = [{**vars(call), "block_id": called[call.call_id % len(called)]} for call in odd.rows("reorder_calls")]
+    check_job(spark, "reorder_replay", write_tables(tmp_path, layout_blocks=blocks, reorder_calls=calls))
