@@ -1,5 +1,8 @@
 """Expressions on link addresses and on paths inside a site."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,7 +38,7 @@ def is_media_file(path: Column) -> Column:
 
 def opens_in_viewer(href: Column) -> Column:
     """Whether a gallery shows this link in its image viewer instead of following it."""
-    return F.right(href, F.lit(4)).isin([f".{extension}" for extension in VIEWER_EXTENSIONS])
+    return reduce(or_, [href.endswith(f".{extension}") for extension in VIEWER_EXTENSIONS])
 
 
 def points_at(href: Column, element_id: Column) -> Column:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
 from siteloom.functions.events import EVENT_ORDER, LOCK_MS
@@ -28,6 +29,7 @@ _NOT_COMPETING = -(2**63)
 _UNLOCKED = _NOT_COMPETING + 1
 _REQUEST = ["_at", "_until", "_closes"]
 _ENTRY = ["_entry_until", "_entry_open"]
+_REPORT = pa.struct({"if_open": pa.bool_(), "up_to": pa.int64(), "exit_until": pa.int64(), "exit_open": pa.bool_()})
 
 
 def accept_under_lock(sequences: Sequences, at: Column, until: Column, closes: Column | bool = False) -> Sequences:
@@ -90,31 +92,31 @@ def _walk(parts: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _entry_states(requests: Sequences) -> DataFrame:
     """The state of the lock at the start of every slice."""
-    reports = fold_groups(
-        requests.hot.where(F.col("_at").isNotNull()),
-        requests.slice_keys,
-        _REQUEST,
-        _report_exits,
-        "if_open boolean, up_to bigint, exit_until bigint, exit_open boolean",
-        order=requests.order,
-    )
+    order = requests.order
+
+    def report(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        ordered = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
+        exits = pa.array(_report_exits(*(ordered[name].to_numpy() for name in _REQUEST)), _REPORT)
+        return pa.table([*(pa.repeat(value, len(exits)) for value in key), *exits.flatten()], schema.names)
+
+    competing = requests.hot.where(F.col("_at").isNotNull()).select(*requests.slice_keys, *order, *_REQUEST)
+    schema = StructType(competing.select(*requests.slice_keys).schema.fields + from_arrow_type(_REPORT).fields)
     return fold_groups(
-        reports,
+        competing.groupBy(*requests.slice_keys).applyInArrow(report, schema),
         requests.keys,
-        [SLICE, "if_open", "up_to", "exit_until", "exit_open"],
+        [SLICE, *_REPORT.names],
         _chain_reports,
         f"{SLICE} int, _entry_until bigint, _entry_open boolean",
         order=[SLICE, "up_to"],
     )
 
 
-def _report_exits(rows: Iterator[tuple]) -> Iterator[tuple]:
+def _report_exits(at: np.ndarray, until: np.ndarray, closes: np.ndarray) -> Iterator[tuple]:
     """How a slice ends if it is entered under a lock that lasts ``up_to`` some point.
 
     Only a row within one lock of the start can be the first accepted, and the chains that begin at such rows
     soon run into each other, so the report is far shorter than the slice.
     """
-    at, until, closes = np.fromiter(rows, dtype=(np.int64, 3)).T
     n = len(at)
     index = np.arange(n)
     next_opening = np.minimum.accumulate(np.append(np.where(closes, n, index), n)[::-1])[::-1]

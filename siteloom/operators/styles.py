@@ -18,7 +18,7 @@ from siteloom.operators.joins import skew_join
 from siteloom.operators.ranges import is_range
 from siteloom.operators.sequences import Sequences, following, latest, place
 from siteloom.operators.variants import expand_variants, fan_out, prefixes_if
-from siteloom.session import hot_key_rows
+from siteloom.session import slice_rows
 
 # The condition written for a breakpoint that has neither bounds nor a raw condition: it matches nothing.
 NEVER_MEDIA = "not all"
@@ -130,7 +130,7 @@ def assemble_sheets(lines: DataFrame) -> DataFrame:
         place=place(), blocks_before=latest(F.col("blocks"), inclusive=False), blocks_after=following(F.col("blocks"))
     )
     texts = F.sort_array(F.collect_list(F.struct(*order, _line_text().alias("text"))))["text"]
-    part_no = F.floor(F.col("place") / hot_key_rows(lines.sparkSession)).alias("part_no")
+    part_no = F.floor(F.col("place") / slice_rows(lines.sparkSession)).alias("part_no")
     return sheets.rows.groupBy("site_id", part_no).agg(F.array_join(texts, "").alias("text"))
 
 

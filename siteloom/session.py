@@ -84,7 +84,7 @@ def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
 
 def hot_key_rows(spark: SparkSession) -> int:
     """Rows from which one key's ordered sequence is cut into slices; a task sorts fewer in the time slicing takes."""
-    return int(spark.conf.get(HOT_KEY_ROWS, "500000"))
+    return int(spark.conf.get(HOT_KEY_ROWS, "1000000"))
 
 
 def slice_rows(spark: SparkSession) -> int:

@@ -2,6 +2,7 @@
 
 from itertools import accumulate, batched
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -27,7 +28,7 @@ def test_chained_reports_give_the_lock_that_each_slice_starts_under(steps, lock,
             if at >= locked_until and (is_open or not closes):
                 locked_until, is_open = until, not closes
 
-    reports = [(slice_no, *case) for slice_no, rows in enumerate(slices) for case in locks._report_exits(iter(rows))]
+    reports = [(n, *case) for n, rows in enumerate(slices) for case in locks._report_exits(*map(np.array, zip(*rows)))]
     reports.sort(key=lambda report: (report[0], report[2]))
     assert list(locks._chain_reports(iter(reports))) == expected
 
