@@ -34,6 +34,8 @@ COMMENT_TEXT = r"(?:(?!-?>)(?:[^-]+|-(?!-!?>))*+)?+"
 COMMENT_END = r"(?:-*+!?>)?+"
 
 _ENTITY = re.compile(r"&(?:(#[0-9]+;?|#[xX][0-9a-fA-F]+;?)|([A-Za-z0-9]+[;=]?))")
+# Python refuses numbers of thousands of digits. Eight are already beyond every character, so more change nothing.
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 def may_have_tag(page: Column, tag: str) -> Column:
@@ -76,9 +78,9 @@ def attribute(name: str, start_tag: Column) -> Column:
     return F.get(F.regexp_extract_all(start_tag, F.lit(pattern), 1), 0)
 
 
-def with_line_feeds(text: str) -> str:
-    """``text`` with every line end as a line feed, which is how a browser reads it."""
-    return text.replace("\r\n", "\n").replace("\r", "\n")
+def normalized(text: str) -> str:
+    """``text`` with every line end as a line feed, as a browser reads it, and no entity too long to be decoded."""
+    return _OVERLONG_NUMBER.sub(r"&#\1", text).replace("\r\n", "\n").replace("\r", "\n")
 
 
 def decode_attribute(written: str) -> str:
@@ -91,7 +93,7 @@ def decode_all(values: Column, decode: Callable[[str], str]) -> Column:
 
     @F.arrow_udf(ArrayType(StringType()))
     def decode_entities(lists: pa.Array) -> pa.Array:
-        decoded = [items and [item and decode(with_line_feeds(item)) for item in items] for items in lists.to_pylist()]
+        decoded = [items and [item and decode(normalized(item)) for item in items] for items in lists.to_pylist()]
         return pa.array(decoded, pa.list_(pa.string()))
 
     needs_decoding = F.exists(values, lambda value: value.contains("&") | value.contains("\r"))

@@ -17,7 +17,7 @@ from siteloom.functions.markup import (
     RAW_TAG_NAME,
     TAG_NAME,
     TEXT_ONLY_TAGS,
-    with_line_feeds,
+    normalized,
 )
 from siteloom.functions.text import WHITE_SPACE
 
@@ -82,7 +82,7 @@ class PageTree:
         self._open_tags: list[str] = []
         self._open_elements = [_OpenElement(None, 0, 0, "")]
         self._frame = {"html": self._push("html"), "head": self._push("head")}
-        self._read(with_line_feeds(content.removeprefix("\N{BYTE ORDER MARK}")))
+        self._read(normalized(content.removeprefix("\N{BYTE ORDER MARK}")))
         self._enter_body()
         self._pop_to(0)
 

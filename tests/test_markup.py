@@ -87,6 +87,12 @@ def test_scanning_and_parsing_find_the_same_tags_in_any_soup(spark):
     assert_same_rows(scan_tags(soup, ["a", "img", "script"], ["href", "src"]).select(*fields), parsed)
 
 
+@pytest.mark.parametrize("read", [parse_pages, scan_tags])
+def test_entities_with_thousands_of_digits_are_decoded(spark, read):
+    page = pages(spark, f"<a href=&#{'0' * 5000}65;&#{'9' * 5000};>&#{'0' * 5000};")
+    assert read(page, {"a"}, ["href"]).first().elements[0].href == "A\N{REPLACEMENT CHARACTER}"
+
+
 def test_comments_are_found_outside_scripts_and_attributes(spark):
     markup = "<!--a--b--><!--><!---><p title='<!--no-->'><script><!--no--></script><!--<i>--!><!-- cut <b>"
     assert pages(spark, markup).select(comments(F.col("content"))).first()[0] == ["a--b", "", "", "<i>", " cut <b>"]
