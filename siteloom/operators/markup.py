@@ -6,7 +6,7 @@
 
 import html
 import re
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -68,7 +68,7 @@ def parse_pages(
     wanted = None if tags is None else frozenset(tags)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_attributes = lru_cache(_REMEMBERED_TAGS)(partial(_attribute_values, attributes))
+        read_attributes = attribute_reader(attributes)
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 piece = batch.slice(start, _PAGES_PER_BATCH)
@@ -92,6 +92,11 @@ def explode_records(parsed: DataFrame, records: Column, position: str = "ord") -
     return parsed.select(*kept, F.posexplode(records).alias(position, "_record")).select(*kept, position, "_record.*")
 
 
+def attribute_reader(names: Sequence[str]) -> Callable[[str], tuple[str | None, ...]]:
+    """A function for ``PageTree`` that reads the named attributes. Make one per task, as it remembers its answers."""
+    return lru_cache(_REMEMBERED_TAGS)(partial(_attribute_values, names))
+
+
 def _attribute_values(names: Sequence[str], written: str) -> tuple[str | None, ...]:
     """The decoded values of the named attributes; of a repeated name the first counts."""
     values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(written))}

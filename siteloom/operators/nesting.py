@@ -29,7 +29,7 @@ ELEMENT_FIELDS = (
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _IN_HEAD = frozenset("base link meta noframes noscript script style template title".split())
-_BLOCKS = HEADINGS | frozenset(
+BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer
     form header hgroup hr li listing main menu nav ol p pre search section summary table ul xmp""".split()
 )
@@ -40,8 +40,8 @@ _TABLE_PARENTS = {
     "col": ("colgroup",),
     **dict.fromkeys(["caption", "colgroup", "tbody", "tfoot", "thead"], ("table",)),
 }
-_ITEM_WALLS = (_BLOCKS | _SCOPES) - {"address", "div", "p"}
-_INLINE_WALLS = (_BLOCKS | _SCOPES) - {"p"}
+_ITEM_WALLS = (BLOCKS | _SCOPES) - {"address", "div", "p"}
+_INLINE_WALLS = (BLOCKS | _SCOPES) - {"p"}
 # Start tag: the open element that it ends, unless one of the item walls stands in between.
 _ENDS = {
     **{tag: {tag} for tag in ("a", "button", "li", "option", "optgroup")},
@@ -114,7 +114,7 @@ class PageTree:
             self._close({"option"}, _ITEM_WALLS)
         if tag in _ENDS:
             self._close(_ENDS[tag], _ITEM_WALLS)
-        if tag in _BLOCKS:
+        if tag in BLOCKS:
             self._close(("p",), _INLINE_WALLS)
             if tag in HEADINGS and self._open_tags[-1] in HEADINGS:
                 self._pop()
@@ -135,7 +135,7 @@ class PageTree:
                 self._pop()
         elif tag == "table" or tag in _TABLE_PARENTS:
             self._close({tag}, {"table"})
-        elif tag in _BLOCKS or tag in _SCOPES:
+        elif tag in BLOCKS or tag in _SCOPES:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPES | {"ol", "ul"} if tag == "li" else _SCOPES)
         else:
             self._close({tag}, _INLINE_WALLS)

@@ -33,10 +33,10 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def use_all_cores(scan: DataFrame, bytes_per_core: int = BYTES_PER_CORE) -> DataFrame:
     """Spread a scan that is too small to give every core a split of its own; a large scan is never shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if estimated_bytes(scan) < cores * BYTES_PER_CORE else scan
+    return scan.repartition(cores) if estimated_bytes(scan) < cores * bytes_per_core else scan
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
