@@ -143,6 +143,9 @@ def _from_counts(counts: pa.Table) -> LanguageModel:
     languages = sorted(counts["lang"].unique().to_pylist()) or [UNDETERMINED]
     grams = np.zeros((_BUCKETS, len(languages)), np.float32)
     grams[counts["bucket"].to_numpy(), pc.index_in(counts["lang"], pa.array(languages)).to_numpy()] = counts["n"]
+    # Blanks alone say nothing about a language.
+    blanks, _, _ = next(_gram_buckets(pa.array([""])))
+    grams[np.concatenate(blanks)] = 0
     totals = np.maximum(grams.sum(axis=0, dtype=float), 1)
     code = codewords(len(languages))
     # Half an occurrence on either side, so that an n-gram that was never seen says nothing.

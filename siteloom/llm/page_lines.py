@@ -31,7 +31,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Generated names such as 'css-3ad7f' spell words only by chance.
 _GENERATED_NAME = re.compile(r"(?<![a-z0-9])[a-z]*+[0-9]++[a-z][a-z0-9]*", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
-_MAX_LINK_SHARE = 0.7
+_MENU_LINK_SHARE = 0.7
 
 _Element = namedtuple("_Element", "tag index parent last depth sibling_no start end classes id role itemprop hidden style")
 
@@ -70,8 +70,8 @@ def page_lines(tree: PageTree) -> tuple[list[str], list[int]]:
         runs = [run for run in range(start, end) if around[run].is_shown]
         if line := " ".join("".join(" " * breaks[run] + tree.texts[run] for run in runs).split()):
             first = next(around[run] for run in runs if tree.texts[run].strip())
-            linked = sum(len(tree.texts[run].strip()) for run in runs if around[run].in_link)
-            if first.mark == 2 or first.heading == "h1" or not linked or _is_prose(line, linked):
+            linked = "".join(tree.texts[run] for run in runs if around[run].in_link)
+            if first.mark == 2 or first.heading == "h1" or not (linked and _is_menu(line, linked)):
                 lines.append(line)
                 firsts.append(first)
     mark = max((first.mark for first in firsts), default=0)
@@ -79,8 +79,8 @@ def page_lines(tree: PageTree) -> tuple[list[str], list[int]]:
     return lines, [_place(first, mark, has_headline) for first in firsts]
 
 
-def _is_prose(line: str, linked: int) -> bool:
-    return linked <= _MAX_LINK_SHARE * len(" ".join(re.findall(r"\w+", line)))
+def _is_menu(line: str, linked: str) -> bool:
+    return sum(map(str.isalnum, linked)) >= _MENU_LINK_SHARE * sum(map(str.isalnum, line))
 
 
 def _place(setting: _Setting, mark: int, has_headline: bool) -> int:
