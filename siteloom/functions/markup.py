@@ -6,7 +6,7 @@ none of them backtracks, so that the time to read a page grows only with its len
 
 import html
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
 from html.entities import html5
 
 import pyarrow as pa
@@ -16,16 +16,19 @@ from pyspark.sql.types import ArrayType, StringType
 
 from siteloom.functions.text import or_empty
 
-# Elements whose content is not markup, from the HTML standard: it is either plain text or not shown at all.
+# Elements whose content is not markup, from the HTML standard: text with entities, text as written, or no text at all.
 TEXT_ONLY_TAGS = ("textarea", "title")
-OPAQUE_TAGS = ("iframe", "noembed", "noframes", "script", "style", "template", "xmp")
+VERBATIM_TAGS = ("iframe", "noembed", "noframes", "xmp")
+RAW_TAGS = (*TEXT_ONLY_TAGS, *VERBATIM_TAGS, "script", "style", "template")
+# Inside these, '/>' ends an element, as it does not in HTML.
+FOREIGN_TAGS = ("svg", "math")
 
 # Parts of the syntax, in a form that both Java and Python understand. '(?>[x]*)' means the same as '[x]*+', but Java
 # runs it nearly twice as fast.
 SPACE = r" \t\n\f\r"
 TAG_NAME = rf"[a-z](?>[^{SPACE}/>]*)"
 NAME_END = rf"(?=[{SPACE}/>])"
-RAW_TAG_NAME = f"(?:{'|'.join(TEXT_ONLY_TAGS + OPAQUE_TAGS)}){NAME_END}"
+RAW_TAG_NAME = f"(?:{'|'.join(RAW_TAGS)}){NAME_END}"
 ATTRIBUTE_NAME = rf"[^{SPACE}/>](?>[^{SPACE}/=>]*)"
 ATTRIBUTE = rf"""{ATTRIBUTE_NAME}(?:[{SPACE}]*+=[{SPACE}]*+(?:"[^"]*"?|'[^']*'?|[^{SPACE}>]*))?+"""
 ATTRIBUTES = rf"(?:[{SPACE}/]+|{ATTRIBUTE})*+"
@@ -33,6 +36,14 @@ CAPTURED_VALUE = rf"""(?:[{SPACE}]*+=[{SPACE}]*+["']?+((?<=")[^"]*|(?<=')[^']*|[
 COMMENT_TEXT = r"(?:(?!-?>)(?:[^-]+|-(?!-!?>))*+)?+"
 COMMENT_END = r"(?:-*+!?>)?+"
 
+NAMED_VALUE = re.compile(f"({ATTRIBUTE_NAME}){CAPTURED_VALUE}")
+
+# What a pattern alone cannot read rightly: templates nest, and whether '<title/>' is empty depends on where it stands.
+_NEEDS_CONTEXT = rf"(?i)<(?:template|{RAW_TAG_NAME}{ATTRIBUTES}(?<=/)>)"
+_TAG_OR_SKIPPED = re.compile(
+    rf"<(?P<end>/?)(?P<name>{TAG_NAME})(?P<attributes>{ATTRIBUTES})>|<!--{COMMENT_TEXT}|</?[a-z].*|<[!?/][^>]*",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
 _ENTITY = re.compile(r"&(?:(#[0-9]+;?|#[xX][0-9a-fA-F]+;?)|([A-Za-z0-9]+[;=]?))")
 # Python refuses numbers of thousands of digits. Eight are already beyond every character, so more change nothing.
 _OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -61,9 +72,9 @@ def comments(page: Column) -> Column:
     return F.transform(_find_all(page, "<!--"), lambda comment: F.substr(comment, F.lit(5)))
 
 
-def plain_text(start_tag: Column) -> Column:
-    """The content, not yet decoded, of a title or textarea among the ``start_tags``; '' for other elements."""
-    return F.regexp_extract(start_tag, f"(?is)^<(?:{'|'.join(TEXT_ONLY_TAGS)}){NAME_END}{ATTRIBUTES}>(.*)", 1)
+def raw_content(start_tag: Column) -> Column:
+    """The content, not yet decoded, of one of the ``start_tags`` that holds no markup; '' for other elements."""
+    return F.regexp_extract(start_tag, f"(?is)^<{RAW_TAG_NAME}{ATTRIBUTES}>(.*)", 1)
 
 
 def tag_name(start_tag: Column) -> Column:
@@ -83,6 +94,42 @@ def normalized(text: str) -> str:
     return _OVERLONG_NUMBER.sub(r"&#\1", text).replace("\r\n", "\n").replace("\r", "\n")
 
 
+def live_tags(page: str) -> Iterator[tuple[re.Match, bool]]:
+    """The start and end tags outside comments, raw content and templates, each with whether it closes itself."""
+    position, n_templates, foreign = 0, 0, [""]
+    while tag := _TAG_OR_SKIPPED.search(page, position):
+        position, name = tag.end(), (tag["name"] or "").lower()
+        if tag["end"]:
+            n_templates = max(0, n_templates - (name == "template"))
+            if name in foreign:
+                del foreign[-1 - foreign[::-1].index(name) :]
+        closes_itself = tag[0].endswith("/>") and (name in FOREIGN_TAGS or foreign[-1] in FOREIGN_TAGS)
+        if name and not n_templates:
+            yield tag, closes_itself
+        if tag["end"] or closes_itself:
+            continue
+        if name in (*FOREIGN_TAGS, "foreignobject"):
+            foreign.append(name)
+        elif name == "template":
+            n_templates += 1
+        elif name in RAW_TAGS:
+            position = re.compile(rf"(?ai)</{name}{NAME_END}|\Z").search(page, position).start()
+
+
+def without_context(page: str) -> str:
+    """An equivalent page that patterns can read: templates are emptied, and self-closed raw elements get end tags."""
+    if not re.search(_NEEDS_CONTEXT, page):
+        return page
+    parts, position, in_template = [], 0, False
+    for tag, closes_itself in live_tags(page):
+        name = tag["name"].lower()
+        parts.append(page[tag.start() if in_template else position : tag.end()])
+        if closes_itself and name in RAW_TAGS:
+            parts.append(f"</{name}>")
+        position, in_template = tag.end(), name == "template" and not (tag["end"] or closes_itself)
+    return "".join(parts) + ("" if in_template else page[position:])
+
+
 def decode_attribute(written: str) -> str:
     """Decode an attribute's entities. Unlike in text only whole names count, so '?a=1&copy=2' stays an address."""
     return _ENTITY.sub(lambda found: html.unescape(found[0]) if found[1] else html5.get(found[2], found[0]), written)
@@ -102,8 +149,15 @@ def decode_all(values: Column, decode: Callable[[str], str]) -> Column:
 
 def _find_all(page: Column, beginning: str) -> Column:
     """The pieces of markup with this ``beginning``; none for a null page. A tag that is cut off ends the page."""
+
+    @F.arrow_udf(StringType())
+    def rewrite(pages: pa.Array) -> pa.Array:
+        return pa.array([text and without_context(text) for text in pages.to_pylist()], pa.string())
+
+    # Only the few pages that need it cross to Python.
+    readable = F.coalesce(rewrite(F.when(page.rlike(_NEEDS_CONTEXT), page)), or_empty(page))
     pattern = rf"(?i)\G(?:[^<]+|(?!{beginning}){_piece('passed')})*+({_piece('found')})"
-    return F.regexp_extract_all(or_empty(page), F.lit(pattern), 2)
+    return F.regexp_extract_all(readable, F.lit(pattern), 2)
 
 
 def _piece(group: str) -> str:

@@ -5,7 +5,6 @@
 """
 
 import html
-import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from functools import lru_cache, partial
 
@@ -16,21 +15,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siteloom.functions.markup import (
-    ATTRIBUTE_NAME,
-    CAPTURED_VALUE,
+    NAMED_VALUE,
     attribute,
     decode_all,
     decode_attribute,
-    plain_text,
+    raw_content,
     start_tags,
     tag_name,
 )
 from siteloom.operators.nesting import ELEMENT_FIELDS, PageTree
 
+# Asked for like an attribute, this gives the map of all that an element has.
+ALL_ATTRIBUTES = "all_attributes"
+
 _PAGES_PER_BATCH = 256
 # The pages of a site repeat most of their tags, so each task remembers what it made of this many.
 _REMEMBERED_TAGS = 4096
-_ATTRIBUTE = re.compile(f"({ATTRIBUTE_NAME}){CAPTURED_VALUE}")
 
 
 def scan_tags(
@@ -43,7 +43,7 @@ def scan_tags(
     """
     readers = {name: (partial(attribute, name), decode_attribute) for name in attributes}
     if texts:
-        readers["text"] = (plain_text, html.unescape)
+        readers["text"] = (raw_content, html.unescape)
     written = {f"_{name}": F.transform("_tags", read) for name, (read, _) in readers.items()}
     decoded = [decode_all(F.col(f"_{name}"), decode).alias(name) for name, (_, decode) in readers.items()]
     elements = F.arrays_zip(F.transform("_tags", tag_name).alias("tag"), *decoded)
@@ -62,7 +62,8 @@ def parse_pages(
     ``sibling_no`` (all among the listed elements), the stretch ``text_from`` to ``text_to`` of ``texts`` that it
     encloses, and one field per requested attribute. Asking for less makes a job cheaper.
     """
-    fields = ", ".join([ELEMENT_FIELDS, *[f"`{name}`: string" for name in attributes]])
+    types = {name: "map<string, string>" if name == ALL_ATTRIBUTES else "string" for name in attributes}
+    fields = ", ".join([ELEMENT_FIELDS, *[f"`{name}`: {kind}" for name, kind in types.items()]])
     added = StructType.fromDDL(f"elements array<struct<{fields}>>" + (", texts array<string>" if texts else ""))
     added_fields = to_arrow_schema(added)
     wanted = None if tags is None else frozenset(tags)
@@ -92,12 +93,12 @@ def explode_records(parsed: DataFrame, records: Column, position: str = "ord") -
     return parsed.select(*kept, F.posexplode(records).alias(position, "_record")).select(*kept, position, "_record.*")
 
 
-def attribute_reader(names: Sequence[str]) -> Callable[[str], tuple[str | None, ...]]:
+def attribute_reader(names: Sequence[str]) -> Callable[[str], tuple]:
     """A function for ``PageTree`` that reads the named attributes. Make one per task, as it remembers its answers."""
     return lru_cache(_REMEMBERED_TAGS)(partial(_attribute_values, names))
 
 
-def _attribute_values(names: Sequence[str], written: str) -> tuple[str | None, ...]:
+def _attribute_values(names: Sequence[str], written: str) -> tuple:
     """The decoded values of the named attributes; of a repeated name the first counts."""
-    values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(written))}
-    return tuple(decode_attribute(values[name]) if name in values else None for name in names)
+    values = {name.lower(): decode_attribute(value) for name, value in reversed(NAMED_VALUE.findall(written))}
+    return tuple(values if name == ALL_ATTRIBUTES else values.get(name) for name in names)

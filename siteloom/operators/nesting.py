@@ -13,11 +13,14 @@ from siteloom.functions.markup import (
     ATTRIBUTES,
     COMMENT_END,
     COMMENT_TEXT,
+    FOREIGN_TAGS,
     NAME_END,
     RAW_TAG_NAME,
     TAG_NAME,
     TEXT_ONLY_TAGS,
+    VERBATIM_TAGS,
     normalized,
+    without_context,
 )
 from siteloom.functions.text import WHITE_SPACE
 
@@ -82,7 +85,7 @@ class PageTree:
         self._open_tags: list[str] = []
         self._open_elements = [_OpenElement(None, 0, 0, "")]
         self._frame = {"html": self._push("html"), "head": self._push("head")}
-        self._read(normalized(content.removeprefix("\N{BYTE ORDER MARK}")))
+        self._read(without_context(normalized(content.removeprefix("\N{BYTE ORDER MARK}"))))
         self._enter_body()
         self._pop_to(0)
 
@@ -100,6 +103,8 @@ class PageTree:
                 self._start(raw_tag.lower(), raw_attributes)
                 if raw_tag.lower() in TEXT_ONLY_TAGS:
                     self.texts.append(html.unescape(raw_text.removeprefix("\n")))
+                elif raw_tag.lower() in VERBATIM_TAGS:
+                    self.texts.append(raw_text)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _IN_HEAD and tag not in self._frame:
@@ -121,7 +126,7 @@ class PageTree:
         elif tag in _TABLE_PARENTS and not self._reach_table_parent(tag):
             return
         self._push(tag, attributes)
-        if tag in _VOID or (attributes.endswith("/") and ("svg" in self._open_tags or "math" in self._open_tags)):
+        if tag in _VOID or (attributes.endswith("/") and any(name in self._open_tags for name in FOREIGN_TAGS)):
             self._pop()
 
     def _end(self, tag: str) -> None:

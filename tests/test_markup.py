@@ -78,9 +78,10 @@ def test_scanning_and_parsing_find_the_same_tags_in_any_soup(spark):
         *["<a ", "<A/", "<a>", "<abbr ", "<img\n", "</a ", "</", "<", ">", ">", "/>"],
         *["<!--", "-->", "--!>", "-", "<!", "<?", "&amp;", "&copy", "&#65"],
         *["<script>", "<SCRIPT ", "</script>", "</scripts>", "<title>", "</title ", "<textarea/>", "</textarea>"],
+        *["<svg>", "</svg>", "<script/>", "<template>", "</template>", "</template>"],
         *[" href", " href=", "HREF = ", " src=", "=", "'", '"', " ", "\r\n", "\v", "x", "é🌿"],
     ]
-    soup = pages(spark, None, *["".join(Random(n).choices(pieces, k=30)) for n in range(8000)])
+    soup = pages(spark, None, *["".join(Random(n).choices(pieces, k=30)) for n in range(16000)])
     fields = ["file_id", "elements.tag", "elements.href", "elements.src"]
     parsed = parse_pages(soup, {"a", "img", "script"}, ["href", "src"]).select(*fields).collect()
     assert sum(href is not None for page in parsed for href in page.href) > 500
@@ -93,6 +94,28 @@ def test_entities_with_thousands_of_digits_are_decoded(spark, read):
     assert read(page, {"a"}, ["href"]).first().elements[0].href == "A\N{REPLACEMENT CHARACTER}"
 
 
+@pytest.mark.parametrize(
+    ("markup", "hrefs"),
+    [
+        ("<svg><title/><path/></svg><nav><a href=x>X</a></nav>", ["x"]),
+        ("<svg><svg></svg><STYLE a='>' /><script/><a href=x /></svg><a href=y>", ["x", "y"]),
+        ("<math><title/></math><a href=x><svg/><script/><a href=no></script><a href=y>", ["x", "y"]),
+        ("<svg><foreignObject><style/><a href=no></style></foreignObject><style/><a href=x>", ["x"]),
+        ("<!-- <svg> --><script>'<svg>'</script><title/><a href=no>", []),
+        ("<template><template><a href=no></template><a href=no></template><a href=x>", ["x"]),
+        ("<a href=x><template><!-- </template> --><script>'</template>'</script><a href=no>", ["x"]),
+    ],
+)
+@pytest.mark.parametrize("read", [parse_pages, scan_tags])
+def test_self_closed_foreign_elements_and_nested_templates(spark, read, markup, hrefs):
+    assert read(pages(spark, markup), {"a"}, ["href"]).select("elements.href").first()[0] == hrefs
+
+
+def test_an_outline_keeps_all_text_but_scripts_styles_and_templates(spark):
+    markup = "<h1>T</h1><xmp><b>&amp;</xmp> <iframe>i</iframe><script>s</script><style>s</style><template>t</template>"
+    assert content.page_outline(pages(spark, markup)).first().body == "<b>&amp; i"
+
+
 def test_comments_are_found_outside_scripts_and_attributes(spark):
     markup = "<!--a--b--><!--><!---><p title='<!--no-->'><script><!--no--></script><!--<i>--!><!-- cut <b>"
     assert pages(spark, markup).select(comments(F.col("content"))).first()[0] == ["a--b", "", "", "<i>", " cut <b>"]

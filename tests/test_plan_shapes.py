@@ -48,7 +48,7 @@ def test_page_extraction_parses_once_and_shuffles_nothing(spark, sample, operato
 def test_link_extraction_reads_each_page_once_and_keeps_it_out_of_python(spark, sample):
     plan = physical_plan(links.page_targets(read_table(spark, sample.folder, "site_files")).where("target != ''"))
     assert "Exchange" not in plan and "MapInArrow" not in plan
-    assert plan.count("regexp_extract_all(coalesce(content") == 1
+    assert plan.count("regexp_extract_all(coalesce(") == 1
 
 
 @pytest.mark.parametrize("job", ["panel_toggle_state", "prioritize_blocks"])
