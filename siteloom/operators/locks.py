@@ -9,7 +9,7 @@ true starting state, and then all slices are walked at once.
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,10 @@ _NOT_COMPETING = -(2**63)
 _UNLOCKED = _NOT_COMPETING + 1
 _REQUEST = ["_at", "_until", "_closes"]
 _ENTRY = ["_entry_until", "_entry_open"]
-_REPORT = pa.struct({"if_open": pa.bool_(), "up_to": pa.int64(), "exit_until": pa.int64(), "exit_open": pa.bool_()})
+_REPORT = pa.struct(
+    {"piece_no": pa.int64(), "if_open": pa.bool_(), "up_to": pa.int64()}
+    | {"exit_until": pa.int64(), "exit_open": pa.bool_()}
+)
 
 
 def accept_under_lock(sequences: Sequences, at: Column, until: Column, closes: Column | bool = False) -> Sequences:
@@ -49,6 +52,8 @@ def accept_under_lock(sequences: Sequences, at: Column, until: Column, closes: C
 
 def lock_for(sequences: Sequences, ts: Column, lock_ms: int, closes: Column | bool = False) -> Sequences:
     """``accept_under_lock`` for events, each of which holds the lock for ``lock_ms`` from its ``ts``."""
+    if lock_ms < 1:
+        raise ValueError("A lock must last at least 1 ms")
     at = epoch_micros(ts)
     return accept_under_lock(sequences, at, at + lock_ms * 1000, closes)
 
@@ -92,30 +97,39 @@ def _walk(parts: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _entry_states(requests: Sequences) -> DataFrame:
     """The state of the lock at the start of every slice."""
-    order = requests.order
-
-    def report(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        ordered = rows.sort_by([(name, "ascending") for name in order], null_placement="at_start")
-        exits = pa.array(_report_exits(*(ordered[name].to_numpy() for name in _REQUEST)), _REPORT)
-        return pa.table([*(pa.repeat(value, len(exits)) for value in key), *exits.flatten()], schema.names)
-
-    competing = requests.hot.where(F.col("_at").isNotNull()).select(*requests.slice_keys, *order, *_REQUEST)
-    schema = StructType(competing.select(*requests.slice_keys).schema.fields + from_arrow_type(_REPORT).fields)
+    parts = requests.slice_keys
+    competing = requests.hot.where(F.col("_at").isNotNull()).repartition(*parts)
+    ordered = competing.sortWithinPartitions(*parts, *requests.order).select(*parts, *_REQUEST)
+    schema = StructType(ordered.select(*parts).schema.fields + from_arrow_type(_REPORT).fields)
     return fold_groups(
-        competing.groupBy(*requests.slice_keys).applyInArrow(report, schema),
+        ordered.mapInArrow(partial(_report_pieces, parts), schema),
         requests.keys,
         [SLICE, *_REPORT.names],
         _chain_reports,
         f"{SLICE} int, _entry_until bigint, _entry_open boolean",
-        order=[SLICE, "up_to"],
+        order=[SLICE, "piece_no", "up_to"],
     )
 
 
+def _report_pieces(parts: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Report on each slice piece by piece, as its sorted rows arrive, so that a slice of any size needs one batch."""
+    piece_numbers = count()
+    for batch in batches:
+        start = 0
+        for _, rows in groupby(zip(*(python_values(batch[name]) for name in parts))):
+            piece, piece_no = batch.slice(start, sum(1 for _ in rows)), next(piece_numbers)
+            exits = _report_exits(*(piece[name].to_numpy(zero_copy_only=False) for name in _REQUEST))
+            report = pa.array([(piece_no, *case) for case in exits], _REPORT)
+            keys = [pa.repeat(piece[name][0], len(report)) for name in parts]
+            yield pa.record_batch([*keys, *report.flatten()], [*parts, *_REPORT.names])
+            start += len(piece)
+
+
 def _report_exits(at: np.ndarray, until: np.ndarray, closes: np.ndarray) -> Iterator[tuple]:
-    """How a slice ends if it is entered under a lock that lasts ``up_to`` some point.
+    """How a piece ends if it is entered under a lock that lasts ``up_to`` some point.
 
     Only a row within one lock of the start can be the first accepted, and the chains that begin at such rows
-    soon run into each other, so the report is far shorter than the slice.
+    soon run into each other, so the report is far shorter than the piece.
     """
     n = len(at)
     index = np.arange(n)
@@ -134,11 +148,12 @@ def _report_exits(at: np.ndarray, until: np.ndarray, closes: np.ndarray) -> Iter
 
 
 def _chain_reports(reports: Iterator[tuple]) -> Iterator[tuple]:
-    """Pass one key's lock from slice to slice; a slice that accepts nothing leaves it as it is."""
+    """Pass one key's lock from piece to piece; a piece that accepts nothing leaves it as it is."""
     locked_until, is_open = _UNLOCKED, False
-    for slice_no, cases in groupby(reports, lambda report: report[0]):
+    for slice_no, pieces in groupby(reports, lambda report: report[0]):
         yield slice_no, locked_until, is_open
-        for _, if_open, up_to, exit_until, exit_open in cases:
-            if if_open == is_open and locked_until <= up_to:
-                locked_until, is_open = exit_until, exit_open
-                break
+        for _, cases in groupby(pieces, lambda report: report[1]):
+            for *_, if_open, up_to, exit_until, exit_open in cases:
+                if if_open == is_open and locked_until <= up_to:
+                    locked_until, is_open = exit_until, exit_open
+                    break

@@ -5,6 +5,7 @@ give no rows. Places count from 0.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -65,19 +66,19 @@ def replay_moves(blocks: DataFrame, calls: DataFrame) -> DataFrame:
     A block sent to the front remembers the sibling before it, and when sent back it goes behind that sibling,
     wherever it now stands. Each move depends on those before it, so one list's calls are replayed in order by one
     task. That task sees only the calls, never the list, and at most ``task_rows`` of them: a longer log is
-    condensed and then applied in successive waves.
+    condensed and then applied in successive waves, each of which rewrites only the lists that it has calls for.
     """
     siblings = _children(blocks).select("parent_id", *SAVED_ORDER, F.lit(None).cast("bigint").alias("anchor_id"))
     distinct_calls = calls.select("block_id", *CALL_ORDER, "to_front").fillna({"to_front": False}).distinct()
     moves = materialize(skew_join(distinct_calls, siblings.select("block_id", "parent_id"), ["block_id"]))
     first_wave, *later_waves = _waves(moves)
-    state = _apply_wave(siblings, first_wave)
+    finished, state = [], _apply_wave(siblings, first_wave)
     for wave in later_waves:
-        stored = materialize(state)
-        busy = wave.select("parent_id").distinct()
-        moved = _apply_wave(skew_join(stored, busy, ["parent_id"], "left_semi"), wave)
-        state = skew_join(stored, busy, ["parent_id"], "left_anti").unionByName(moved)
-    return state.select("block_id", "parent_id", F.col("pos").cast("int").alias("final_pos"), "anchor_id")
+        stored, busy = materialize(state), wave.select("parent_id").distinct()
+        finished.append(skew_join(stored, busy, ["parent_id"], "left_anti"))
+        state = _apply_wave(skew_join(stored, busy, ["parent_id"], "left_semi"), wave)
+    final = reduce(DataFrame.unionByName, [*finished, state])
+    return final.select("block_id", "parent_id", F.col("pos").cast("int").alias("final_pos"), "anchor_id")
 
 
 def _children(blocks: DataFrame) -> DataFrame:

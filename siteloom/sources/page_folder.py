@@ -1,11 +1,11 @@
 """Reading a tree of page files, ``<root>/<site_id>/<file_id>.html``, each as one whole text.
 
 Spark's file sources list the whole tree before any task starts and pass over empty files without a trace. Here
-tasks list the sites' folders, and the files are spread evenly before they are read, however they are
-divided among the sites.
+tasks list the tree level by level, and folders and files are spread evenly before they are listed or read, however they
+are divided among the sites.
 """
 
-import re
+import os
 from collections.abc import Iterator
 from itertools import batched
 
@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siteloom.sources.folders import arrow_location
+from siteloom.sources.scratch import materialize_counting
 
 PAGE_FILE_SCHEMA = "file_path string, bytes binary"
 
 _FILES_PER_BATCH = 64
+_NAMES_PER_BATCH = 10_000
 
 
 def read_page_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -28,22 +30,27 @@ def read_page_folder(spark: SparkSession, root: str) -> DataFrame:
     """
     file_system, root_path = arrow_location(spark, root)
 
-    def entries(paths: DataFrame, recursive: bool) -> DataFrame:
-        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for path in _paths(batches):
-                yield pa.record_batch({"file_path": pa.array(_list(file_system, path, recursive), pa.string())})
-
-        listed = paths.mapInArrow(list_entries, "file_path string")
+    def spread(paths: DataFrame) -> DataFrame:
         # A fixed number of partitions: rows of paths look far smaller than the reading that they stand for.
-        return listed.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+        return paths.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file_path")
+
+    def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = (entry for folder in _paths(batches) for entry in _list(file_system, folder))
+        for some in batched(entries, _NAMES_PER_BATCH):
+            yield pa.record_batch([*zip(*some)], ["file_path", "is_file"])
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for paths in batched(_paths(batches), _FILES_PER_BATCH):
             contents = pa.array([_read_whole(file_system, path) for path in paths], pa.binary())
             yield pa.record_batch({"file_path": pa.array(paths), "bytes": contents})
 
-    site_folders = entries(spark.range(0, 1, 1, 1).select(F.lit(root_path).alias("file_path")), recursive=False)
-    files = entries(site_folders, recursive=True).mapInArrow(read_files, PAGE_FILE_SCHEMA)
+    level = tree = spark.range(0, 1, 1, 1).select(F.lit(root_path).alias("file_path"), F.lit(False).alias("is_file"))
+    n_folders, is_folder = 1, ~F.col("is_file")
+    while n_folders:
+        listed = spread(level.where(is_folder)).mapInArrow(list_entries, "file_path string, is_file boolean")
+        level, n_folders = materialize_counting(listed.where(~F.col("file_path").rlike(r"/[._][^/]*\z")), is_folder)
+        tree = tree.union(level)
+    files = spread(tree.where(~is_folder)).mapInArrow(read_files, PAGE_FILE_SCHEMA)
     return files.withColumn("file_path", F.substr("file_path", F.lit(len(root_path) + 2))).select(
         "file_path",
         F.regexp_extract("file_path", "^([^/]*)/", 1).try_cast("bigint").alias("site_id"),
@@ -56,13 +63,13 @@ def _paths(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
     return (path for batch in batches for path in batch["file_path"].to_pylist())
 
 
-def _list(file_system: fs.FileSystem, path: str, recursive: bool) -> list[str]:
-    """A folder's entries or, if ``recursive``, all files below it. A file stands for itself."""
-    if file_system.get_file_info(path).is_file:
-        return [path]
-    found = file_system.get_file_info(fs.FileSelector(path, recursive=recursive))
-    visible = [one for one in found if not re.search("/[._]", one.path.removeprefix(path))]
-    return [one.path for one in visible if one.is_file or not recursive]
+def _list(file_system: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool]]:
+    """A folder's own entries, each with whether it is a file. Arrow can only give a store's folder all at once."""
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from ((entry.path, not entry.is_dir()) for entry in entries)
+    else:
+        yield from ((entry.path, entry.is_file) for entry in file_system.get_file_info(fs.FileSelector(folder)))
 
 
 def _read_whole(file_system: fs.FileSystem, path: str) -> bytes:

@@ -2,7 +2,7 @@
 
 from itertools import accumulate, batched
 
-import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -17,8 +17,9 @@ thoroughly = settings(max_examples=400, deadline=None, derandomize=True, databas
     steps=st.lists(st.tuples(st.integers(0, 4), st.booleans()), min_size=8, max_size=60),
     lock=st.integers(1, 9),
     slice_size=st.integers(1, 12),
+    batch_size=st.integers(1, 20),
 )
-def test_chained_reports_give_the_lock_that_each_slice_starts_under(steps, lock, slice_size):
+def test_chained_reports_give_the_lock_that_each_slice_starts_under(steps, lock, slice_size, batch_size):
     times = accumulate(gap for gap, _ in steps)
     slices = list(batched([(at, at + lock, closes) for at, (_, closes) in zip(times, steps)], slice_size))
     expected, locked_until, is_open = [], locks._UNLOCKED, False
@@ -28,8 +29,10 @@ def test_chained_reports_give_the_lock_that_each_slice_starts_under(steps, lock,
             if at >= locked_until and (is_open or not closes):
                 locked_until, is_open = until, not closes
 
-    reports = [(n, *case) for n, rows in enumerate(slices) for case in locks._report_exits(*map(np.array, zip(*rows)))]
-    reports.sort(key=lambda report: (report[0], report[2]))
+    requests = [(slice_no, *row) for slice_no, rows in enumerate(slices) for row in rows]
+    batches = [pa.record_batch([*zip(*some)], ["slice", *locks._REQUEST]) for some in batched(requests, batch_size)]
+    reports = [tuple(row.values()) for report in locks._report_pieces(["slice"], batches) for row in report.to_pylist()]
+    reports.sort(key=lambda report: (report[1], report[3]))
     assert list(locks._chain_reports(iter(reports))) == expected
 
 
