@@ -24,16 +24,19 @@ def interaction_timeline(views: DataFrame, events: DataFrame, fields: DataFrame,
 
     A row says ``at`` what time which ``component`` went through which ``change``, with a ``detail``, the id of the
     view, event or form that is its cause, and whether a timer ``delayed`` it. ``preloading``, ``viewers_visible`` and
-    ``panel_visible`` are the state of the page after it. At equal times, timers come before new input.
+    ``panel_visible`` are the state of the page after it, and ``gallery_no`` tells a page's viewers apart. At equal
+    times, timers come before new input, except that an image is revealed last, by the state that all else has left.
     """
     parts = [_page_changes(views), *_viewer_changes(events), *_panel_changes(events, sites), _form_changes(fields)]
-    changes = materialize(reduce(DataFrame.unionByName, parts))
+    is_reveal = F.col("change") == "image_revealed"
+    changes = materialize(reduce(DataFrame.unionByName, parts).withColumn("is_reveal", is_reveal))
 
     def balance(component: str, begins: str, ends: str) -> Column:
         own = F.col("component") == component
         return F.when(own & (F.col("change") == begins), 1).when(own & (F.col("change") == ends), -1)
 
-    timeline = Sequences.of(changes, ["view_id"], ["at", "immediate", "cause_id", "component", "change"]).running(
+    order = ["at", "is_reveal", "immediate", "cause_id", "component", "change"]
+    timeline = Sequences.of(changes, ["view_id"], order).running(
         step_no=place(),
         loading=total(balance("page", "started", "ready")),
         viewers=total(balance("viewer", "opened", "hidden")),
@@ -51,6 +54,7 @@ def interaction_timeline(views: DataFrame, events: DataFrame, fields: DataFrame,
         (F.col("loading") > 0).alias("preloading"),
         F.col("viewers").cast("int").alias("viewers_visible"),
         (F.col("panels") > 0).alias("panel_visible"),
+        "gallery_no",
     )
 
 
@@ -66,7 +70,8 @@ def _change(name: Column | str, at: Column, cause: str, detail: Column | None =
 
 def _changes(rows: DataFrame, component: str, *changes: Column) -> DataFrame:
     """The changes that each row stands for; one without a time does not happen."""
-    listed = rows.select("view_id", F.lit(component).alias("component"), F.inline(F.array(*changes)))
+    gallery_no = F.col("gallery_no") if component == "viewer" else F.lit(None).cast("int").alias("gallery_no")
+    listed = rows.select("view_id", F.lit(component).alias("component"), gallery_no, F.inline(F.array(*changes)))
     return listed.where(F.col("at").isNotNull())
 
 

@@ -20,7 +20,7 @@ def test_one_view_from_start_to_redirect(spark, tmp_path):
         ],
     )
     rows = page_interaction_timeline(spark, tables.folder).orderBy("step_no").collect()
-    assert [((row.at - START) / ms(1), *row[3:]) for row in rows] == [
+    assert [((row.at - START) / ms(1), *row[3:-1]) for row in rows] == [
         (0, "page", "started", "index.html", 1, False, True, 0, False),
         (150, "viewer", "opened", "a.jpg", 1, False, True, 1, False),
         (200, "page", "ready", None, 1, True, False, 1, False),
@@ -35,6 +35,21 @@ def test_one_view_from_start_to_redirect(spark, tmp_path):
     ]
 
 
+def test_an_image_is_revealed_after_an_open_at_the_same_time_and_in_its_own_gallery(spark, tmp_path):
+    events = [
+        event(1, 0, "load", "modal", gallery_no=1),
+        event(2, 0, "load", "modal"),
+        event(3, 275, "click", "gallery_link", href="a.jpg", gallery_no=1),
+        event(4, 275, "click", "toggle"),
+    ]
+    steps = page_interaction_timeline(spark, write_tables(tmp_path, ui_events=events).folder).orderBy("step_no")
+    assert steps.select("component", "change", "gallery_no", "viewers_visible").collect() == [
+        ("viewer", "opened", 1, 1),
+        ("panel", "opened", None, 1),
+        ("viewer", "image_revealed", 1, 1),
+    ]
+
+
 def test_the_timeline_agrees_with_each_component_replayed_alone(spark, tables):
     rows = page_interaction_timeline(spark, tables.folder).collect()
     changes = grouped(rows, "component change")
@@ -49,6 +64,7 @@ def test_the_timeline_agrees_with_each_component_replayed_alone(spark, tables):
     assert_same_rows(times("panel", "closed"), [(one[1], one[3]) for one in openings if one[3]])
     reveals = interactions.image_reveal_state(tables)
     assert_same_rows(times("viewer", "image_revealed"), [(one[1], one[3]) for one in reveals if one[4]])
+    assert all(row.viewers_visible for row in changes["viewer", "image_revealed"])
     for steps in grouped(rows, "view_id", "at step_no").values():
         assert [step.step_no for step in steps] == list(range(len(steps)))
 
