@@ -12,6 +12,7 @@ HOT_KEY_ROWS = "spark.siteloom.hotKeyRows"
 SLICE_ROWS = "spark.siteloom.sliceRows"
 TASK_ROWS = "spark.siteloom.taskRows"
 LISTED_RANGES = "spark.siteloom.listedRanges"
+SCANNED_BYTES = "spark.siteloom.scannedBytes"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -102,8 +103,13 @@ def listed_ranges(spark: SparkSession) -> int:
     return int(spark.conf.get(LISTED_RANGES, "100"))
 
 
+def scanned_bytes(spark: SparkSession) -> int:
+    """Size up to which a stream scans a table of its own for a batch's keys; that is quicker than looking them up."""
+    return int(spark.conf.get(SCANNED_BYTES, str(256 * 2**20)))
+
+
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at the same time, so that a small one does not leave the cluster idle."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

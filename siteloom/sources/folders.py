@@ -31,13 +31,8 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or [])
 
 
-def partition_values(spark: SparkSession, table: str, column: str) -> list[str]:
-    """The values, as written in its folder names, of the column by which a stored table is divided."""
-    return [name.partition("=")[2] for name in child_names(spark, table) if name.startswith(f"{column}=")]
-
-
-def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a folder that goes away when the application ends, or earlier if the returned function is called.
+def make_folder(spark: SparkSession, path: str, transient: bool = False) -> Callable[[], None]:
+    """Create a folder and return a function that removes it. A ``transient`` one also goes when the application ends.
 
     An existing path is refused, so nothing can be removed this way that was not made here.
     """
@@ -45,7 +40,8 @@ def make_transient_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if transient:
+        file_system.deleteOnExit(location)
 
     def remove() -> None:
         file_system.cancelDeleteOnExit(location)

@@ -1,103 +1,114 @@
 """Upserts on plain Parquet, for jobs that keep a table current."""
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from itertools import islice
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siteloom.sources.folders import child_names, exists
+from siteloom.sources.folders import child_names, exists, make_folder
 from siteloom.sources.tables import empty_table, estimated_bytes
 
 UPSERTS_PER_MERGE = 16
-# The snapshot is rewritten only once the changes to it have reached this share of its size.
-SHARE_FOR_SNAPSHOT = 0.25
+VERSION = "_version"
 
-_VERSION = "_version"
+# The first and last version that a folder holds.
+Part = tuple[int, int]
 
 
-@dataclass(frozen=True)
+@dataclass
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the numbered upserts made since.
+    """A table with one row per key, stored as folders that each hold a range of numbered upserts.
 
     An upsert writes only the rows that change, into a folder of its own. The folder counts once Spark has marked it
-    complete, so a stopped run leaves the table as it was. Every few upserts are merged to keep reads cheap. One job
-    writes at a time. Nothing is ever removed here; folders numbered below the second-newest snapshot are unused.
+    complete, so a stopped run leaves the table as it was. Every few upserts the newest folders are merged with those of
+    about their size, so a row is rewritten only a few times in its life. One job writes at a time. It removes its own
+    superseded folders an upsert later; those that an earlier run left are unused.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    _removers: dict[Part, Callable[[], None]] = field(default_factory=dict, init=False, repr=False)
 
     def exists(self) -> bool:
         """Whether anything has been stored yet."""
-        return bool(self._folders())
+        return bool(self._parts())
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they were ``before`` a version; ``only`` those with that frame's keys."""
-        folders = self._folders(before)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        snapshot, *newer = folders.values()
-        unchanged = self._scan([snapshot], only).drop(_VERSION)
-        if not newer:
-            return unchanged
-        changes = self._scan(newer, only)
-        return self._latest(changes).unionByName(unchanged.join(changes, list(self.keys), "left_anti"))
+        """The current rows, or those as they were ``before`` the newest version; ``only`` for that frame's keys."""
+        return self._current(self._parts(before), only)
+
+    def history(self, since: int = 0, before: int | None = None) -> DataFrame:
+        """The stored rows, each with its ``VERSION``, among which are all that changed from version ``since`` on."""
+        return self._scan([part for part in self._parts(before) if part[1] >= since])
+
+    def latest(self, history: DataFrame) -> DataFrame:
+        """Each key's newest row in some ``history``."""
+        row = F.struct(*history.drop(VERSION).columns)
+        return history.groupBy(*self.keys).agg(F.max_by(row, VERSION).alias("row")).select("row.*")
 
     def upsert(self, rows: DataFrame, version: int | None = None, obsolete: Column | bool = False) -> None:
         """Insert or replace ``rows``, one per key, as the given or the next version.
 
-        A version that is already stored is skipped. ``obsolete`` rows may be left out of the next snapshot.
+        A version that is already stored is skipped. ``obsolete`` rows may be left out when all folders are merged.
         """
-        stored = self._folders()
-        newest = max(stored, default=-1)
+        stored = self._parts()
+        newest = stored[-1][1] if stored else -1
         version = newest + 1 if version is None else version
         if version <= newest:
             return
-        self._write(rows, "changes" if stored else "snapshot", version)
+        self._write(rows, (version, version))
+        self._remove_all_but([*stored, (version, version)])
         if len(stored) >= UPSERTS_PER_MERGE:
-            self._merge(version, F.lit(obsolete))
+            self._merge([*stored, (version, version)], F.lit(obsolete))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
-        self._write(rows, "snapshot", version)
-
-    def _merge(self, version: int, obsolete: Column) -> None:
-        snapshot, *newer = self._folders().values()
-        changes = self._scan(newer)
-        if estimated_bytes(changes) < SHARE_FOR_SNAPSHOT * estimated_bytes(self._scan([snapshot])):
-            self._write(self._latest(changes), "merged", version)
-        else:
-            self.replace(self.read().where(~obsolete.eqNullSafe(True)), version)
-
-    def _folders(self, before: int | None = None) -> dict[int, str]:
-        """The folders that make up the table, by rising version: a snapshot, at most one merged set, and upserts."""
-        folders = {}
-        for kind, most in (("snapshot", 1), ("merged", 1), ("changes", None)):
-            folders.update(sorted(islice(self._complete(kind, max(folders, default=-1), before), most)))
-        return folders
-
-    def _complete(self, kind: str, after: int, before: int | None) -> Iterator[tuple[int, str]]:
-        """The completely written folders of one kind between two versions, newest first."""
-        names = child_names(self.spark, f"{self.path}/{kind}")
-        for version in sorted((int(name) for name in names if name.isdigit() and int(name) > after), reverse=True):
-            folder = f"{self.path}/{kind}/{version}"
-            if (before is None or version < before) and exists(self.spark, f"{folder}/_SUCCESS"):
-                yield version, folder
-
-    def _scan(self, folders: Sequence[str], only: DataFrame | None = None) -> DataFrame:
-        rows = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint").parquet(*folders)
+        self._write(rows, (0, version))
+        self._remove_all_but([*self._parts(before=version), (0, version)])
+
+    def _merge(self, parts: list[Part], obsolete: Column) -> None:
+        sizes = [estimated_bytes(self._scan([part])) for part in parts]
+        start = next((n for n, size in enumerate(sizes[:-1]) if size <= sum(sizes[n + 1 :])), len(parts) - 2)
+        merged = self._current(parts[start:])
+        self._write(merged if start else merged.where(~obsolete.eqNullSafe(True)), (parts[start][0], parts[-1][1]))
+
+    def _parts(self, before: int | None = None) -> list[Part]:
+        """The complete folders that make up the table, oldest first; of those that overlap, the widest."""
+        found = [tuple(map(int, name.split("-"))) for name in child_names(self.spark, self.path) if name[0].isdigit()]
+        parts = []
+        for first, last in sorted(found, key=lambda part: (-part[1], part[0])):
+            if (before is None or last < before) and exists(self.spark, f"{self._folder((first, last))}/_SUCCESS"):
+                parts, before = [(first, last), *parts], first
+        return parts
+
+    def _folder(self, part: Part) -> str:
+        return f"{self.path}/{part[0]}-{part[1]}"
+
+    def _scan(self, parts: Sequence[Part], only: DataFrame | None = None) -> DataFrame:
+        schema = f"{self.schema}, {VERSION} bigint"
+        if not parts:
+            return empty_table(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*map(self._folder, parts))
         return rows if only is None else rows.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
 
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        row = F.struct(*changes.drop(_VERSION).columns)
-        return changes.groupBy(*self.keys).agg(F.max_by(row, _VERSION).alias("row")).select("row.*")
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        stamped = rows.select(*StructType.fromDDL(self.schema).names, F.lit(version).cast("bigint").alias(_VERSION))
+    def _current(self, parts: Sequence[Part], only: DataFrame | None = None) -> DataFrame:
+        oldest = self._scan(parts[:1], only).drop(VERSION)
+        if len(parts) < 2:
+            return oldest
+        changes = self._scan(parts[1:], only)
+        return self.latest(changes).unionByName(oldest.join(changes, list(self.keys), "left_anti"))
+
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        if not exists(self.spark, self._folder(part)):
+            self._removers[part] = make_folder(self.spark, self._folder(part))
+        stamped = rows.select(*StructType.fromDDL(self.schema).names, F.lit(part[1]).cast("bigint").alias(VERSION))
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{kind}/{version}")
+        writer.mode("overwrite").parquet(self._folder(part))
+
+    def _remove_all_but(self, needed: Sequence[Part]) -> None:
+        for part in self._removers.keys() - needed:
+            self._removers.pop(part)()

@@ -50,4 +50,8 @@ SCHEMAS = {
         form_id bigint, pos int, site_id bigint, view_id bigint, form_event string, ts timestamp_ntz,
         received_at timestamp_ntz, field_name string, field_type string, field_value string,
         placeholder string, default_value string, checked string, choices array<string>""",
+    # What a site's panel resets after it hides: the forms inside it, and its scroll position.
+    "panel_options": "site_id bigint, reset_forms boolean, reset_scroll boolean",
+    # Whether the form of a snapshot stood inside the slide-in panel.
+    "form_places": "form_id bigint, in_panel boolean",
 }

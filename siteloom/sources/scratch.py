@@ -10,7 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from siteloom.sources.folders import make_transient_folder
+from siteloom.sources.folders import make_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -27,7 +27,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data made inside the block at its end, so that a long-running job does not pile it up."""
     folder = scratch_folder(spark, "scope")
-    remove = make_transient_folder(spark, folder)
+    remove = make_folder(spark, folder, transient=True)
     token = _scope_folder.set(folder)
     try:
         yield
@@ -59,7 +59,7 @@ def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         folder = f"{_shared_folder(spark)}/siteloom-{uuid.uuid4().hex}"
-        make_transient_folder(spark, folder)
+        make_folder(spark, folder, transient=True)
         _application_folders[application] = folder
     return _application_folders[application]
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siteloom.functions.urls import is_page
+from siteloom.sources.folders import exists
 from siteloom.sources.schemas import SCHEMAS
 from siteloom.sources.scratch import scratch_folder
 
@@ -39,7 +41,7 @@ def use_all_cores(scan: DataFrame, bytes_per_core: int = BYTES_PER_CORE) -> Data
     return scan.repartition(cores) if estimated_bytes(scan) < cores * bytes_per_core else scan
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the planner knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
 
@@ -49,11 +51,29 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark, "output")
 
 
-def replace_table(rows: DataFrame, out_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The table at ``path``, with the columns of ``schema``; no rows if nothing has been written there yet."""
+    nothing = empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path).select(*nothing.columns) if exists(spark, path) else nothing
+
+
+def replace_table(
+    rows: DataFrame, out_dir: str | None, name: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
+) -> DataFrame:
     """Write ``rows`` as the table ``<out_dir>/<name>`` in place of an earlier run's, and read it back."""
     spark = rows.sparkSession
     path = f"{output_folder(spark, out_dir)}/{name}"
+    _writer(rows, partition_by, sort_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def append_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add ``rows`` to the table at ``path``."""
+    _writer(rows, partition_by).mode("append").parquet(path)
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
     # Rebalancing gives each partition value few files, yet splits a value that holds much of the data.
     balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    balanced.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    ordered = balanced.sortWithinPartitions(*partition_by, *sort_by) if sort_by else balanced
+    return ordered.write.partitionBy(*partition_by)

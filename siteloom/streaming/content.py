@@ -7,6 +7,7 @@ from siteloom.functions.urls import is_page
 from siteloom.operators.forms import drop_mirror_fields, strip_defaults
 from siteloom.operators.navigation import with_menu
 from siteloom.operators.revisions import FILE_KEY, REVISION_SCHEMA, newer_revisions, published_revisions
+from siteloom.streaming.lookups import looking_up
 from siteloom.streaming.output import StreamOutput
 
 CLEAN_FIELD_SCHEMA = "form_id bigint, pos int, site_id bigint, field_name string, clean_value string, blanked boolean"
@@ -38,9 +39,10 @@ def index_navigation(changes: DataFrame, pages: DataFrame, output: StreamOutput)
         index.upsert(_with_links(published_revisions(pages)), version=0)
 
     def step(rows: DataFrame, batch: int) -> None:
-        index.upsert(_with_links(newer_revisions(rows, index.read(only=rows))), version=batch + 1)
+        index.upsert(_with_links(newer_revisions(rows, lookup.rows(rows, before=batch + 1))), version=batch + 1)
 
-    output.run(output.in_steps(changes.where(is_page(F.col("path"))), step))
+    with looking_up(index) as lookup:
+        output.run(output.in_steps(changes.where(is_page(F.col("path"))), step))
     return index.read().select(*FILE_KEY, F.posexplode("links").alias("ord", "link")).select(*FILE_KEY, "ord", "link.*")
 
 

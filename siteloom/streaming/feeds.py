@@ -2,14 +2,15 @@
 
 A feed delivers its rows in the order in which they were received. A row counts if it was received at most ten
 minutes after it happened. That is a fact about the row alone, so results never depend on how the stream happens
-to be cut into batches, and no timely row can ever fall behind the watermark.
+to be cut into batches. A timely row can fall behind the watermark only if the feed breaks its order; such rows are set
+aside like late ones.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from siteloom.functions.times import as_instant, millis, moment
+from siteloom.functions.times import as_instant, epoch_micros, millis, moment
 from siteloom.sources.schemas import SCHEMAS
 
 ALLOWED_DELAY_MS = 10 * 60 * 1000
@@ -17,6 +18,7 @@ ALLOWED_DELAY_MS = 10 * 60 * 1000
 WATERMARK_DELAY_MS = ALLOWED_DELAY_MS + 1000
 END_OF_FEED = "9000-01-01"
 IS_END = "is_end"
+ARRIVED = "arrived"
 
 
 def read_feed(spark: SparkSession, feed_dir: str, table: str, files_per_batch: int) -> DataFrame:
@@ -35,7 +37,7 @@ def end_of_feed(spark: SparkSession, table: str) -> DataFrame:
 
 
 def close_feed(spark: SparkSession, feed_dir: str, table: str) -> None:
-    """Deliver the ``end_of_feed``. Events that arrive afterwards no longer count."""
+    """Deliver the ``end_of_feed``. Events that arrive afterwards are set aside."""
     end_of_feed(spark, table).write.mode("append").parquet(f"{feed_dir}/{table}")
 
 
@@ -44,9 +46,21 @@ def timely(feed: DataFrame, happened_at: str = "ts") -> DataFrame:
     return feed.where((_arrival(happened_at) == "on_time") & ~_ends_feed())
 
 
-def untimely(feed: DataFrame, happened_at: str = "ts") -> DataFrame:
-    """The rows that do not count, with their ``arrival``: 'late' or, by a wrong clock, 'future'."""
-    return feed.withColumn("arrival", _arrival(happened_at)).where(F.col("arrival") != "on_time")
+def with_arrivals(rows: DataFrame, feed: DataFrame, happened_at: str = "ts", due: Column | None = None) -> DataFrame:
+    """``rows`` taken from ``feed`` under a watermark on ``due``, and each row of the feed as it ``arrived``."""
+    clock = F.col(happened_at) if due is None else due
+    arrived = F.struct(*feed.columns, _arrival(happened_at).alias("arrival"), epoch_micros(clock).alias("due_micros"))
+    return rows.unionByName(feed.where(~_ends_feed()).select(arrived.alias(ARRIVED)), allowMissingColumns=True)
+
+
+def is_untimely(watermark_ms: int) -> Column:
+    """Whether a row that ``arrived`` under this watermark does not count."""
+    return (F.col(ARRIVED)["arrival"] != "on_time") | (F.col(ARRIVED)["due_micros"] <= watermark_ms * 1000)
+
+
+def untimely_rows(rows: DataFrame) -> DataFrame:
+    """Rows that are ``is_untimely``, with their ``arrival``: 'late', 'future' by a wrong clock, or 'out_of_order'."""
+    return rows.select(f"{ARRIVED}.*").drop("due_micros").replace("on_time", "out_of_order", "arrival")
 
 
 def with_clock(rows: DataFrame, name: str, ts: Column) -> DataFrame:

@@ -4,15 +4,15 @@ Spark's state store puts the events back in order. Each batch then goes through
 jobs use, preceded by one or two rows per key that stand for what happened earlier. The rules exist only once, a
 hot view is split here just as it is there, and a key's state can outlast a pause of any length.
 
-Every job appends late and future-dated events to its table ``untimely_rows``.
+Every job appends late, future-dated and out-of-order events to its table ``untimely_rows``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siteloom.functions.events import EVENT_ORDER, LOCK_MS, REVEAL_MS
+from siteloom.functions.events import EVENT_ORDER, LOCK_MS, PANEL_SIDES, REVEAL_MS, is_image_load
 from siteloom.functions.times import millis
 from siteloom.operators import gestures, panel, viewer
 from siteloom.operators.locks import throttle
@@ -20,8 +20,9 @@ from siteloom.operators.viewer import VIEWER
 from siteloom.session import side_by_side
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.scratch import materialize
-from siteloom.streaming.feeds import in_event_order, timely, untimely
-from siteloom.streaming.output import Step, StreamOutput
+from siteloom.streaming.feeds import in_event_order, timely, with_arrivals
+from siteloom.streaming.lookups import looking_up
+from siteloom.streaming.output import StreamOutput
 
 CLICK_SCHEMA = "event_id bigint, view_id bigint, ts timestamp_ntz, area string"
 SESSION_SCHEMA = (
@@ -54,7 +55,7 @@ def throttle_clicks(events: DataFrame, output: StreamOutput) -> DataFrame:
         )
 
     clicks = timely(events).where(F.col("kind") == "click").select("event_id", "view_id", "ts", "area")
-    _run(output, events, in_event_order(clicks, events), step)
+    output.run(output.in_steps(_ordered(clicks, events), step))
     return output.read("accepted_clicks", CLICK_SCHEMA)
 
 
@@ -64,7 +65,7 @@ def track_viewer_sessions(events: DataFrame, output: StreamOutput) -> DataFrame:
     is_closed = F.col("close_ts").isNotNull()
 
     def step(commands: DataFrame, batch: int) -> None:
-        earlier = last_sessions.read(before=batch, only=commands)
+        earlier = lookup.rows(commands, before=batch)
         replayed = viewer.accepted_commands(_resumed_actions(commands, earlier))
         sessions = materialize(_continue_sessions(viewer.viewer_sessions(replayed), earlier))
         side_by_side(
@@ -76,7 +77,8 @@ def track_viewer_sessions(events: DataFrame, output: StreamOutput) -> DataFrame:
     def finish(batch: int) -> None:
         output.append("viewer_sessions", last_sessions.read().where(~is_closed), batch + 1)
 
-    _run(output, events, in_event_order(viewer.viewer_actions(timely(events), loads=False), events), step, finish)
+    with looking_up(last_sessions) as lookup:
+        output.run(output.in_steps(_ordered(viewer.viewer_actions(timely(events), loads=False), events), step, finish))
     return output.read("viewer_sessions", SESSION_SCHEMA)
 
 
@@ -85,7 +87,7 @@ def decide_reveals(events: DataFrame, output: StreamOutput) -> DataFrame:
     last_sessions = output.keyed_table("last_sessions", _LAST_SESSION_SCHEMA, VIEWER)
 
     def step(rows: DataFrame, batch: int) -> None:
-        actions = _resumed_actions(rows, last_sessions.read(before=batch, only=rows))
+        actions = _resumed_actions(rows, lookup.rows(rows, before=batch))
         replayed = viewer.replay_with_checks(actions).materialized()
         reveals = viewer.state_at_delay(replayed).drop("shown_href")
         sessions = viewer.viewer_sessions(replayed.where(F.col("accepted")))
@@ -95,9 +97,13 @@ def decide_reveals(events: DataFrame, output: StreamOutput) -> DataFrame:
             lambda: _remember_sessions(last_sessions, sessions, batch),
         )
 
-    # A load waits until its check is due, by when every command up to that instant has been released.
-    due = F.col("ts") + millis(F.when(viewer.is_action("load"), REVEAL_MS).otherwise(0))
-    _run(output, events, in_event_order(viewer.viewer_actions(timely(events)), events, due), step)
+    def due(is_load: Column) -> Column:
+        """A load waits until its check is due, by when every command up to that instant has been released."""
+        return F.col("ts") + millis(F.when(is_load, REVEAL_MS).otherwise(0))
+
+    ordered = in_event_order(viewer.viewer_actions(timely(events)), events, due(viewer.is_action("load")))
+    with looking_up(last_sessions) as lookup:
+        output.run(output.in_steps(with_arrivals(ordered, events, due=due(is_image_load())), step))
     return output.read("image_reveals", REVEAL_SCHEMA)
 
 
@@ -106,7 +112,7 @@ def track_panels(events: DataFrame, output: StreamOutput) -> DataFrame:
     states = output.keyed_table("panel_states", PANEL_SCHEMA, ["view_id"])
 
     def step(rows: DataFrame, batch: int) -> None:
-        earlier = states.read(before=batch, only=rows).withColumnsRenamed({"last_ts": "ts", "last_event": "event_id"})
+        earlier = lookup.rows(rows, before=batch).withColumnsRenamed({"last_ts": "ts", "last_event": "event_id"})
         reopened = earlier.where("visible").select("view_id", *EVENT_ORDER, F.lit("toggle").alias("action"))
         applied = panel.toggle_state(_preceded_by(rows, reopened)).where("is_new")
         last = F.struct(F.col("ts").alias("last_ts"), F.col("event_id").alias("last_event"), "visible")
@@ -117,7 +123,8 @@ def track_panels(events: DataFrame, output: StreamOutput) -> DataFrame:
         )
         states.upsert(updated.select("view_id", "n_opens", "last.*"), batch)
 
-    _run(output, events, in_event_order(panel.basic_signals(timely(events)), events), step)
+    with looking_up(states) as lookup:
+        output.run(output.in_steps(_ordered(panel.basic_signals(timely(events)), events), step))
     return states.read()
 
 
@@ -125,9 +132,10 @@ def detect_swipes(events: DataFrame, sites: DataFrame, output: StreamOutput) ->
     """Append the first panel-closing move of each gesture to ``swipes``, on sites that allow it; return that table."""
     last_touches = output.keyed_table("last_touches", _LAST_TOUCH_SCHEMA, ["view_id"])
     swiped = F.col("swipe").isNotNull()
+    can_swipe = (F.col("hide_on_swipe") & F.col("side").isin(*PANEL_SIDES)).eqNullSafe(True)
 
     def step(rows: DataFrame, batch: int) -> None:
-        unspent = last_touches.read(before=batch, only=rows).where(~F.col("spent"))
+        unspent = lookup.rows(rows, before=batch).where(~F.col("spent"))
         restarted = unspent.withColumn("kind", F.lit("touchstart")).select(*gestures.TOUCH_COLUMNS)
         classified = materialize(gestures.classify_gestures(rows.unionByName(restarted), sites))
         swipes = classified.where(swiped & F.col("hide_on_swipe")).select(
@@ -137,21 +145,23 @@ def detect_swipes(events: DataFrame, sites: DataFrame, output: StreamOutput) ->
             F.col("swipe.event_id").alias("swipe_event"),
             F.col("swipe.ts").alias("swipe_ts"),
         )
-        starts = _last_per_key(classified.select("view_id", "start.*", swiped.alias("spent")), ["view_id"], EVENT_ORDER)
+        touches = classified.select("view_id", "start.*", (swiped | ~can_swipe).alias("spent"))
+        # A view none of whose touches could swipe has nothing to remember, and nothing remembered to replace.
+        swiping_views = classified.where(can_swipe).select("view_id").distinct()
+        starts = _last_per_key(touches, ["view_id"], EVENT_ORDER).join(swiping_views, "view_id")
         side_by_side(
             output.spark,
             lambda: output.append("swipes", swipes, batch),
             lambda: last_touches.upsert(starts, batch, obsolete=F.col("spent")),
         )
 
-    _run(output, events, in_event_order(gestures.panel_touches(timely(events)), events), step)
+    with looking_up(last_touches) as lookup:
+        output.run(output.in_steps(_ordered(gestures.panel_touches(timely(events)), events), step))
     return output.read("swipes", SWIPE_SCHEMA)
 
 
-def _run(
-    output: StreamOutput, events: DataFrame, ordered: DataFrame, step: Step, finish: Callable[[int], None] | None = None
-) -> None:
-    output.run(output.in_steps(ordered, step, finish), output.into_table(untimely(events), "untimely_rows"))
+def _ordered(rows: DataFrame, events: DataFrame) -> DataFrame:
+    return with_arrivals(in_event_order(rows, events), events)
 
 
 def _preceded_by(rows: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -1,19 +1,18 @@
 """Where a streaming job keeps its tables and its checkpoint."""
 
+import json
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from siteloom.sources.folders import exists
+from siteloom.session import side_by_side
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.scratch import scratch_folder, scratch_scope
-from siteloom.sources.tables import empty_table
-from siteloom.streaming.feeds import IS_END
+from siteloom.sources.tables import stored_table
+from siteloom.streaming.feeds import ARRIVED, IS_END, is_untimely, untimely_rows
 
 Step = Callable[[DataFrame, int], None]
 
@@ -22,25 +21,22 @@ Step = Callable[[DataFrame, int], None]
 class StreamOutput:
     """The output folder of one streaming job.
 
-    A job runs one or two streaming queries, each with its checkpoint in this folder. A batch that is repeated after a
-    stop takes the place of its first attempt, so nothing is lost or delivered twice. With ``every`` (such as
-    '1 minute') the job runs until it is stopped; without, it handles what has arrived and returns.
+    The job's query has its checkpoint in this folder. A batch that is repeated after a stop takes the place of its
+    first attempt, so nothing is lost or delivered twice. With ``every`` (such as '1 minute') the job runs until it is
+    stopped; without, it handles what has arrived and returns.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Run the queries of a job, resuming after their last completed batches. If one fails, all stop."""
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with ExitStack() as stops:
-            running = []
-            for writer in writers:
-                running.append(writer.trigger(**trigger).start())
-                stops.callback(running[-1].stop)
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run the job's query, resuming after its last completed batch."""
+        query = writer.trigger(**{"processingTime": self.every} if self.every else {"availableNow": True}).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def into_table(self, stream: DataFrame, table: str) -> DataStreamWriter:
         """A query that appends the stream's rows to a table through Spark's file sink."""
@@ -49,19 +45,27 @@ class StreamOutput:
     def in_steps(self, stream: DataFrame, step: Step, finish: Callable[[int], None] | None = None) -> DataStreamWriter:
         """A query that gives ``step`` the rows and the number of each batch, and calls ``finish`` if the feed ends.
 
-        Both must write under the batch number, with ``append`` or to a ``keyed_table``.
+        Both must write under the batch number, with ``append`` or to a ``keyed_table``. If the stream comes
+        ``with_arrivals``, those that do not count are appended to ``untimely_rows``.
         """
         is_end = F.col(IS_END) if IS_END in stream.columns else F.lit(False)
+        is_aside = F.isnotnull(ARRIVED) if ARRIVED in stream.columns else F.lit(False)
+        kinds = {"rows": ~is_aside & ~is_end, "asides": is_aside, "ends": is_end}
 
         def store_and_step(rows: DataFrame, batch: int) -> None:
+            if ARRIVED in rows.columns:
+                rows = rows.where(~is_aside | is_untimely(self._watermark_ms(batch)))
             # Storing the batch runs its stateful part once, and hands it to a session with adaptive execution.
             with scratch_scope(self.spark):
                 path, seen = scratch_folder(self.spark, "batch"), Observation()
-                counted = rows.observe(seen, F.count_if(~is_end).alias("rows"), F.count_if(is_end).alias("ends"))
-                counted.write.parquet(path)
-                if seen.get["rows"]:
-                    step(self.spark.read.schema(rows.schema).parquet(path).where(~is_end).drop(IS_END), batch)
-                if seen.get["ends"] and finish:
+                rows.observe(seen, *[F.count_if(test).alias(kind) for kind, test in kinds.items()]).write.parquet(path)
+                stored, counts = self.spark.read.schema(rows.schema).parquet(path), seen.get
+                actions = {
+                    "rows": lambda: step(stored.where(kinds["rows"]).drop(IS_END, ARRIVED), batch),
+                    "asides": lambda: self.append("untimely_rows", untimely_rows(stored.where(is_aside)), batch),
+                }
+                side_by_side(self.spark, *[action for kind, action in actions.items() if counts[kind]])
+                if counts["ends"] and finish:
                     finish(batch)
 
         return self._writer(stream, "steps").foreachBatch(store_and_step)
@@ -72,10 +76,7 @@ class StreamOutput:
 
     def read(self, table: str, schema: str) -> DataFrame:
         """All rows appended to a table so far."""
-        path = f"{self.folder}/{table}"
-        if not exists(self.spark, path):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
+        return stored_table(self.spark, f"{self.folder}/{table}", schema)
 
     def keyed_table(self, table: str, schema: str, keys: Sequence[str]) -> KeyedTable:
         """A table with one row per key, to be upserted under batch numbers."""
@@ -83,3 +84,10 @@ class StreamOutput:
 
     def _writer(self, stream: DataFrame, name: str) -> DataStreamWriter:
         return stream.writeStream.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+
+    def _watermark_ms(self, batch: int) -> int:
+        """The time up to which Spark ignores a batch's rows: the watermark that it logged for the batch before."""
+        if not batch:
+            return 0
+        entry = self.spark.read.text(f"{self.folder}/checkpoints/steps/offsets/{batch - 1}", wholetext=True).first()
+        return json.loads(entry.value.splitlines()[1])["batchWatermarkMs"]

@@ -1,12 +1,14 @@
 """Page views, live: hourly counts per breakpoint, and clicks made before a page was ready."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.events import ready_at
 from siteloom.functions.times import epoch_micros, hour_start, in_millis
 from siteloom.operators.ranges import or_no_range, with_range_names
-from siteloom.streaming.feeds import timely, untimely, with_clock
+from siteloom.streaming.feeds import timely, with_arrivals, with_clock
 from siteloom.streaming.output import StreamOutput
 
 TRAFFIC_SCHEMA = "hour_start timestamp_ntz, bp_name string, n_views bigint, n_mobile bigint"
@@ -37,7 +39,7 @@ def count_breakpoint_traffic(views: DataFrame, ranges: DataFrame, output: Stream
         traffic.upsert(counts.agg(*[F.sum(name).alias(name) for name in ("n_views", "n_mobile")]), batch)
 
     counted = _once_each(views, "view_id", "started_at", "clock").select("site_id", "started_at", "width", "mobile")
-    output.run(output.in_steps(counted, step), output.into_table(untimely(views, "started_at"), "untimely_rows"))
+    output.run(output.in_steps(with_arrivals(counted, views, "started_at"), step))
     return traffic.read()
 
 
@@ -45,7 +47,8 @@ def catch_preload_clicks(views: DataFrame, events: DataFrame, output: StreamOutp
     """Append to ``preload_clicks`` the clicks made while their page was still preloading; return that table.
 
     The two streams meet on view and minute, so a view that is clicked for weeks does not pile up under one key, and
-    the time bounds let Spark forget both sides as the watermark passes.
+    the time bounds let Spark forget both sides as the watermark passes. The ids and times of views and clicks that do
+    not count are appended to ``untimely_rows``.
     """
     first_minute = _minute(F.col("started_at"))
     starts = (
@@ -53,8 +56,9 @@ def catch_preload_clicks(views: DataFrame, events: DataFrame, output: StreamOutp
         .select("view_id", "site_id", "path", "started_at", "load_ms", "view_clock")
         .withColumn("minute", F.explode(F.array(first_minute, first_minute + 1)))
     )
+    all_clicks = events.where(F.col("kind") == "click")
     clicks = (
-        _once_each(events.where(F.col("kind") == "click"), "event_id", "ts", "click_clock")
+        _once_each(all_clicks, "event_id", "ts", "click_clock")
         .select("event_id", F.col("view_id").alias("clicked_view"), "ts", "click_clock")
         .withColumn("click_minute", _minute(F.col("ts")))
     )
@@ -67,7 +71,9 @@ def catch_preload_clicks(views: DataFrame, events: DataFrame, output: StreamOutp
     ]
     after_ms = in_millis(F.col("ts") - F.col("started_at")).alias("after_ms")
     early = starts.join(clicks, while_preloading).select("event_id", "view_id", "site_id", "path", after_ms)
-    output.run(output.into_table(early, "preload_clicks"))
+    both = views.withColumnRenamed("started_at", "ts").unionByName(all_clicks, allowMissingColumns=True)
+    watched = with_arrivals(early, both.select("view_id", "event_id", "ts", "received_at"))
+    output.run(output.in_steps(watched, partial(output.append, "preload_clicks")))
     return output.read("preload_clicks", EARLY_CLICK_SCHEMA)
 
 

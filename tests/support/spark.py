@@ -1,13 +1,22 @@
+import uuid
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from siteloom.session import HOT_KEY_ROWS, LISTED_RANGES, LOCAL_SETTINGS, SLICE_ROWS, TASK_ROWS, local_session
+from siteloom.session import (
+    HOT_KEY_ROWS,
+    LISTED_RANGES,
+    LOCAL_SETTINGS,
+    SCANNED_BYTES,
+    SLICE_ROWS,
+    TASK_ROWS,
+    local_session,
+)
 
 # Limits so low that small tables take the paths meant for hot keys.
-TINY_TASKS = {HOT_KEY_ROWS: "7", SLICE_ROWS: "7", TASK_ROWS: "40", LISTED_RANGES: "0"}
+TINY_TASKS = {HOT_KEY_ROWS: "7", SLICE_ROWS: "7", TASK_ROWS: "40", LISTED_RANGES: "0", SCANNED_BYTES: "0"}
 JAVA_OPTIONS = "spark.driver.extraJavaOptions"
 
 
@@ -40,3 +49,18 @@ def run_selected(request: pytest.FixtureRequest, work: Callable[[str], object])
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text; after ``collect`` it is the one that adaptive execution ended with."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs that ``action`` starts read from files."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    known = [stage for stage in stages if tracker.getStageInfo(stage).isDefined()]
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in known)

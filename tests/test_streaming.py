@@ -12,19 +12,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from siteloom.cli import STREAM_JOBS, main
-from siteloom.session import CLUSTER_DEFAULTS, changed_settings
+from siteloom.session import CLUSTER_DEFAULTS, SCANNED_BYTES, changed_settings
 from siteloom.sources import keyed_table
 from siteloom.streaming.feeds import end_of_feed
 from siteloom.streaming.jobs import StreamInput
+from siteloom.streaming.lookups import looking_up
 from siteloom.streaming.output import StreamOutput
 from tests.expected import streams
-from tests.support.spark import run_selected
+from tests.support.spark import rows_read, run_selected
 from tests.support.tables import START, assert_same_rows, event, ms, write_file
 
 LOGS = ("ui_events", "page_views", "form_fields", "file_changes")
 TEN_MINUTES = 600_000
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-FILE_SINK_JOBS = ["stream_form_cleanup", "stream_preload_clicks"]
+FILE_SINK_JOBS = ["stream_form_cleanup"]
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class StoppingOutput(StreamOutput):
     def in_steps(self, stream, step, finish=None):
         def step_and_stop(rows, batch):
             step(rows, batch)
-            if batch == self.stop_at:
+            if batch >= self.stop_at:
                 raise InterruptedError("stopped on purpose")
 
         return super().in_steps(stream, step_and_stop, finish)
@@ -44,8 +45,8 @@ class StoppingOutput(StreamOutput):
 
 @pytest.fixture(scope="module", autouse=True)
 def small_state(spark):
-    """The state store that clusters use, with few partitions and frequent snapshots."""
-    settings = {name: value for name, value in CLUSTER_DEFAULTS.items() if "stateStore" in name}
+    """The state store that clusters use, with few partitions, frequent merges, and lookups in place of scans."""
+    settings = {name: value for name, value in CLUSTER_DEFAULTS.items() if "stateStore" in name} | {SCANNED_BYTES: "0"}
     with pytest.MonkeyPatch.context() as patch, changed_settings(spark, {**settings, SHUFFLE_PARTITIONS: "2"}):
         patch.setattr(keyed_table, "UPSERTS_PER_MERGE", 2)
         yield
@@ -172,6 +173,39 @@ def test_untimely_rows_are_set_aside_and_the_last_timely_one_is_not_dropped(spar
     assert_same_rows(set_aside, [(1, "future"), (2, "late"), (4, "late")])
 
 
+def test_rows_that_come_out_of_order_or_after_the_end_are_set_aside(spark, tmp_path):
+    hour, watermark = 3_600_000, 3_600_000 - TEN_MINUTES - 1000
+    times = [hour, hour, 0, watermark, watermark + 0.001, 2 * hour]
+    clicks = [event(n, at, "click", "body", view_id=n) for n, at in enumerate(times, 1)]
+    folders = [f"--input={tmp_path}", f"--feed={tmp_path / 'feed'}", f"--output={tmp_path}", "--files-per-batch=1"]
+    for delivery in (clicks[:1], clicks[1:2], clicks[2:5]):
+        deliver(tmp_path / "feed", "ui_events", delivery)
+    main(["stream_click_throttle", *folders, "--close-feed=ui_events"])
+    write_file(tmp_path / "feed/ui_events/after the end.parquet", "ui_events", clicks[5:])
+    main(["stream_click_throttle", *folders])
+
+    assert_same_rows(spark.read.parquet(str(tmp_path / "accepted_clicks")).select("event_id"), [(1,), (2,), (5,)])
+    set_aside = spark.read.parquet(str(tmp_path / "untimely_rows")).select("event_id", "arrival")
+    assert_same_rows(set_aside, [(n, "out_of_order") for n in (3, 4, 6)])
+
+
+def test_the_rows_that_a_lookup_reads_do_not_grow_with_idle_keys(spark, tmp_path):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), "id bigint, n bigint", ["id"])
+    table.upsert(spark.range(50_000).selectExpr("id", "0L AS n"))
+    with looking_up(table) as lookup:
+
+        def count_up(version):
+            table.upsert(lookup.rows(spark.range(-1, 10), before=version).selectExpr("id", "n + 1 AS n"), version)
+
+        count_up(1)
+        count_up(2)
+        copied = lookup.query.lastProgress.batchId
+        n_read = rows_read(spark, lambda: count_up(3))
+        n_requests = sum(batch.numInputRows for batch in lookup.query.recentProgress if batch.batchId > copied)
+    assert 0 < n_read < 100 and 0 < n_requests < 100
+    assert_same_rows(table.read().where("n > 0"), [(key, 3) for key in range(10)])
+
+
 def test_a_job_with_an_interval_takes_up_new_files_until_it_is_stopped(spark, odd, timely, tmp_path):
     source = StreamInput(spark, odd.folder, str(tmp_path / "feed"))
     output = StreamOutput(spark, str(tmp_path / "out"), every="1 second")
