@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siteloom.functions.text import join_text, replace_text
+from siteloom.functions.text import join_text, non_empty, replace_text
 
 # Browser prefixes in the order in which their variants are written; the standard form comes last, so it wins.
 VENDOR_PREFIXES = ("-moz-", "-webkit-", "-ms-", "")
@@ -26,7 +26,8 @@ SVG_ESCAPES = {
 # The least padding left below a box's content, in the padding's own unit.
 LEAST_PADDING = 0.1
 
-_LENGTH = r"^([0-9]*\.?[0-9]+)(r?em)\z"
+_LENGTH = r"(?i)^([0-9]{1,12}|[0-9]{0,12}\.[0-9]+)([a-z]*|%)\z"
+_IMPORTANT = r"(?i)\s*!\s*important\s*\z"
 _QUOTED = r"""(?:"[^"\n]*+"|'[^'\n]*+')"""
 _IMPORT = rf"""@import\s+(?:url\(\s*)?({_QUOTED}|(?<=\()[^"')]*+(?=\)))"""
 # Comments and strings are matched too, so that an import inside one is passed over.
@@ -54,15 +55,26 @@ def declaration_text(name: Column, items: Column) -> Column:
     return join_text(name, ": ", value_text(items), ";")
 
 
+def is_important(value: Column) -> Column:
+    """Whether a value ends in '!important'."""
+    return value.rlike(_IMPORTANT)
+
+
+def without_important(value: Column) -> Column:
+    """A value without its final '!important'."""
+    return F.regexp_replace(value, _IMPORTANT, "")
+
+
 def length_of(value: Column) -> Column:
-    """A length in em or rem, such as '1.5rem', as a struct (amount, unit); null for any other value."""
-    amount, unit = F.regexp_extract(value, _LENGTH, 1).try_cast("double"), F.regexp_extract(value, _LENGTH, 2)
-    return F.when(value.rlike(_LENGTH), F.struct(amount.alias("amount"), unit.alias("unit")))
+    """A length such as '1.5rem' as a struct (amount, unit); null for any other value. Only 0 may lack a unit."""
+    amount = F.regexp_extract(value, _LENGTH, 1).try_cast("double")
+    unit = non_empty(F.lower(F.regexp_extract(value, _LENGTH, 2)))
+    return F.when(unit.isNotNull() | (amount == 0), F.struct(amount.alias("amount"), unit.alias("unit")))
 
 
-def bottom_padding(padding: Column, margin: Column) -> Column:
-    """The padding that makes a box look evenly padded although its last element has ``margin`` below it."""
-    return F.greatest(padding - margin, F.lit(LEAST_PADDING))
+def length_text(amount: Column, unit: Column) -> Column:
+    """A length as it is written, to five decimal places."""
+    return F.concat_ws("", F.regexp_replace(amount.try_cast("decimal(25, 5)").cast("string"), r"\.?0+\z", ""), unit)
 
 
 def selected_classes(selector: Column) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from siteloom.functions.collections import once
 from siteloom.functions.text import join_text
 
 # Query operators, longest first; '' asks for the range itself.
@@ -152,6 +153,17 @@ def media_limits(media: Column) -> Column:
     return F.when(recorded, limits)
 
 
+def media_intervals(media: Column) -> Column:
+    """The widths at which a media condition holds on a screen; null if it depends on anything else."""
+
+    def intervals(limits: Column) -> Column:
+        any_height = F.coalesce(limits["min_height"], limits["max_height"]).isNull()
+        any_shape = any_height & ~limits["portrait"] & ~limits["landscape"]
+        return F.when(any_shape, passing_intervals(F.lit(""), limits["lo"], limits["hi"]))
+
+    return once(media_limits(media), intervals)
+
+
 def within_limits(limits: Column, width: Column, height: Column) -> Column:
     """Whether a screen keeps to the ``media_limits``; never true if one of them needs a size that is null."""
 

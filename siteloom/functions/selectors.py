@@ -1,51 +1,151 @@
 """CSS selectors as lists of steps that can be matched with equi-joins.
 
-An element is described by features: '*', its tag, '#id', '.class', ':root', ':first-child' and ':last-child'. A step
-needs some features and relates to the step before it by a combinator. Selectors that depend on the visitor (':hover'),
-name generated content ('::before') or use attributes or functions are not matched.
+An element is described by features: '*', its tag, '#id', '.class', '[attribute', ':root', ':first-child', ':last-child'
+and ':only-child'. A step finds elements by one feature, tests them further, and relates to the step before it by a
+combinator. The tests cover attribute values, ':nth-child()' and ':not()'. For all else there is ``selector_problem``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from siteloom.functions.text import ascii_lower, collapse_space
+from siteloom.functions.text import ascii_lower, join_text, non_empty, tokens, trim_space
 
-DESCENDANT, CHILD, NEXT_SIBLING, LATER_SIBLING = " ", ">", "+", "~"
+DESCENDANT, CHILD, NEXT_SIBLING, LATER_SIBLING = "", ">", "+", "~"
 
 _NAME = r"[A-Za-z_\x{A0}-\x{10FFFF}-][\w\x{A0}-\x{10FFFF}-]*+"
-_FEATURE = rf"(?:\*|[.#]?{_NAME}|:(?:root|first-child|last-child)(?![\w-]))"
-_SUPPORTED = rf"^{_FEATURE}++(?:[ >+~]{_FEATURE}++)*+\z"
+_STRING = r""""[^"\\]*+"|'[^'\\]*+'"""
+_FEATURE = rf"\*|[.#]?{_NAME}|:(?:root|first-child|last-child|only-child)(?![\w-])"
+_ATTRIBUTE = rf"\[\s*({_NAME})\s*(?:([~|^$*]?=)\s*({_NAME}|{_STRING})\s*)?\]"
+_NTH_CHILD = r":nth-child\(\s*(?:odd|even|[+-]?\d{0,9}n(?:\s*[+-]\s*\d{1,9})?|[+-]?\d{1,9})\s*\)"
+_SIMPLE = f"(?i:{_FEATURE}|{_ATTRIBUTE}|{_NTH_CHILD})"
+_NEGATION = rf"(?i::not)\(\s*{_SIMPLE}++(?:\s*,\s*{_SIMPLE}++)*+\s*\)"
+_PART = f"(?:{_NEGATION}|{_SIMPLE})"
+_STEP = rf"[>+~]?\s*+{_PART}++"
+_LIST_ITEM = rf"(?:{_STRING}|\((?:{_STRING}|\([^()]*\)|[^)])*+\)|[^,])++"
+# Pseudo-elements and the pseudo-classes of states, from the CSS standards.
+_GENERATED = r"(?i)::|:(?:before|after|first-line|first-letter)\b"
+_VISITOR_STATE = r"(?i):(?:hover|active|focus|link|visited|target|checked|valid|invalid|placeholder-shown)\b"
 
 
 def selector_list(text: Column) -> Column:
-    """The supported selectors of a comma-separated list, each without optional white space."""
-    without_arguments = F.regexp_replace(text, r"\([^)]*\)|\[[^\]]*\]", "()")
-    compact = F.regexp_replace(collapse_space(without_arguments), " ?([,>+~]) ?", "$1")
-    return F.array_distinct(F.filter(F.split(compact, ","), lambda selector: selector.rlike(_SUPPORTED)))
+    """The distinct selectors of a comma-separated list, trimmed; a list without any counts as the selector ''."""
+    items = F.regexp_extract_all(join_text(text, " "), F.lit(_LIST_ITEM), 0)
+    return F.array_distinct(F.transform(items, trim_space))
+
+
+def selector_problem(selector: Column) -> Column:
+    """Why a selector cannot be matched against a page's markup; null if it can."""
+    return (
+        F.when(selector.rlike(rf"^{_PART}++(?:\s*+{_STEP})*+\z"), None)
+        .when(selector.rlike(_GENERATED), "generated_content")
+        .when(selector.rlike(_VISITOR_STATE), "depends_on_visitor")
+        .otherwise("unsupported_selector")
+    )
 
 
 def needed_features(selector: Column) -> Column:
-    """Every feature that a selector, or one step of it, asks for. Tag names ignore case."""
-    written = F.regexp_extract_all(selector, F.lit(_FEATURE), 0)
-    return F.transform(written, lambda name: F.when(name.rlike("^[.#]"), name).otherwise(ascii_lower(name)))
+    """The features that a selector, or one step of it, asks for."""
+    return F.transform(_parts(selector), _feature)
 
 
 def selector_steps(selector: Column) -> Column:
-    """A selector's steps from left to right: (combinator, needs, key), ``key`` being the most telling need."""
+    """A selector's steps from left to right: (combinator, key, tests, excluded).
+
+    ``key`` is the step's most telling feature. ``excluded`` has one list of tests for each argument of a ':not()'.
+    """
 
     def step(text: Column) -> Column:
-        combinator, needs = F.regexp_extract(text, "^[ >+~]", 0), needed_features(text)
-        key = F.array_max(F.transform(needs, lambda need: F.struct(_weight(need), need.alias("need"))))["need"]
-        return F.struct(combinator.alias("combinator"), needs.alias("needs"), key.alias("key"))
+        ranked = F.transform(needed_features(text), lambda need: F.struct(_weight(need), need.alias("need")))
+        tests = F.transform(F.filter(_parts(text), lambda part: ~_is_negation(part)), _test)
+        negated = F.flatten(F.transform(F.filter(_parts(text), _is_negation), _arguments))
+        return F.struct(
+            F.regexp_extract(text, "^[>+~]", 0).alias("combinator"),
+            F.array_max(ranked)["need"].alias("key"),
+            tests.alias("tests"),
+            F.transform(negated, lambda parts: F.transform(parts, _test)).alias("excluded"),
+        )
+
+    return F.transform(F.regexp_extract_all(selector, F.lit(_STEP), 0), step)
+
+
+def passes_step(step: Column, features: Column, attributes: Column, sibling_no: Column) -> Column:
+    """Whether an element passes all of a step's tests, and none of the lists of tests that it excludes."""
 
-    return F.transform(F.regexp_extract_all(selector, F.lit("[ >+~]?[^ >+~]+"), 0), step)
+    def passes(test: Column) -> Column:
+        steps_on = sibling_no + 1 - test["first"]
+        is_nth = (steps_on == 0) | ((steps_on * test["every"] > 0) & (F.try_mod(steps_on, test["every"]) == 0))
+        value_fits = _value_fits(attributes[F.substr(test["feature"], F.lit(2))], test["operator"], test["value"])
+        further = F.when(test["operator"].isNotNull(), value_fits).when(test["first"].isNotNull(), is_nth)
+        return F.array_contains(features, test["feature"]) & further.otherwise(True)
+
+    return F.forall(step["tests"], passes) & ~F.exists(step["excluded"], lambda tests: F.forall(tests, passes))
 
 
 def specificity(selector: Column) -> Column:
-    """A number that orders selectors by their ids, then classes and pseudo-classes, then tag names."""
-    return F.aggregate(needed_features(selector), F.lit(0).cast("bigint"), lambda so_far, need: so_far + _weight(need))
+    """A number that orders selectors by their ids, then classes, attributes and pseudo-classes, then tag names."""
+
+    def summed(weights: Column) -> Column:
+        return F.aggregate(weights, F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
+
+    def weight(part: Column) -> Column:
+        strongest = F.array_max(F.transform(_arguments(part), lambda parts: summed(F.transform(parts, _weight))))
+        return F.when(_is_negation(part), strongest).otherwise(_weight(part))
+
+    return summed(F.transform(_parts(selector), weight))
+
+
+def _parts(selector: Column) -> Column:
+    return F.regexp_extract_all(selector, F.lit(_PART), 0)
+
+
+def _is_negation(part: Column) -> Column:
+    return part.rlike("(?i)^:not")
+
+
+def _arguments(negation: Column) -> Column:
+    """The parts of each argument of a ':not()'."""
+    return F.transform(F.regexp_extract_all(F.substr(negation, F.lit(len(":not("))), F.lit(f"{_SIMPLE}++"), 0), _parts)
+
+
+def _feature(part: Column) -> Column:
+    return (
+        F.when(part.rlike("^[.#]"), part)
+        .when(part.startswith("["), join_text("[", ascii_lower(F.regexp_extract(part, _ATTRIBUTE, 1))))
+        .when(part.contains("("), "*")
+        .otherwise(ascii_lower(part))
+    )
+
+
+def _test(part: Column) -> Column:
+    """A feature, and what is asked of an attribute's value or, as ``every`` n + ``first``, of the place as a child."""
+    operator = non_empty(F.regexp_extract(part, _ATTRIBUTE, 2))
+    value = F.regexp_replace(F.regexp_extract(part, _ATTRIBUTE, 3), r"""^["']|["']\z""", "")
+    written = non_empty(F.regexp_extract(F.regexp_replace(ascii_lower(part), r"\s", ""), r"^:nth-child\((.*)\)", 1))
+    formula = (
+        F.when(written == "odd", "2n+1")
+        .when(written == "even", "2n")
+        .otherwise(F.regexp_replace(written, r"(?<!\d)n", "1n"))
+    )
+    every, first = (
+        F.when(written.isNotNull(), F.zeroifnull(F.regexp_extract(formula, term, 1).try_cast("bigint")))
+        for term in (r"(-?\d+)n", r"(-?\d+)\z")
+    )
+    fields = {"feature": _feature(part), "operator": operator, "value": value, "every": every, "first": first}
+    return F.struct(*[column.alias(name) for name, column in fields.items()])
+
+
+def _value_fits(actual: Column, operator: Column, wanted: Column) -> Column:
+    return (
+        F.when(operator == "=", actual == wanted)
+        .when(operator == "|=", join_text(actual, "-").startswith(join_text(wanted, "-")))
+        .when(wanted == "", False)
+        .when(operator == "~=", F.array_contains(tokens(actual), wanted))
+        .when(operator == "^=", actual.startswith(wanted))
+        .when(operator == "$=", actual.endswith(wanted))
+        .otherwise(actual.contains(wanted))
+    )
 
 
-def _weight(feature: Column) -> Column:
-    kind = F.left(feature, F.lit(1))
-    return F.when(kind == "#", 2**40).when(kind.isin(".", ":"), 2**20).when(kind == "*", 0).otherwise(1)
+def _weight(part: Column) -> Column:
+    kind = F.left(part, F.lit(1))
+    return F.when(kind == "#", 2**40).when(kind.isin(".", ":", "["), 2**20).when(kind == "*", 0).otherwise(1)

@@ -1,14 +1,15 @@
 """The CSS cascade: which declaration wins for a selector, and which for an element of a page."""
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from siteloom.functions import dom
 from siteloom.functions.collections import literals, once
-from siteloom.functions.css import value_text
+from siteloom.functions.css import is_important, value_text, without_important
 from siteloom.functions.ranges import TYPICAL_WIDTHS, in_intervals
 from siteloom.functions.selectors import (
     CHILD,
@@ -16,16 +17,18 @@ from siteloom.functions.selectors import (
     LATER_SIBLING,
     NEXT_SIBLING,
     needed_features,
+    passes_step,
     selector_list,
+    selector_problem,
     selector_steps,
     specificity,
 )
-from siteloom.functions.text import ascii_lower, join_text, tokens
+from siteloom.functions.text import ascii_lower, join_text, tokens, trim_space
 from siteloom.operators.joins import skew_join
-from siteloom.operators.markup import parse_pages
+from siteloom.operators.markup import ALL_ATTRIBUTES, parse_pages
 from siteloom.operators.styles import condition_intervals, with_conditions
 from siteloom.session import side_by_side
-from siteloom.sources.scratch import materialize
+from siteloom.sources.scratch import materialize, materialize_counting
 
 # The standard properties that an element takes from its parent unless it declares them itself.
 INHERITED_PROPERTIES = (
@@ -33,53 +36,58 @@ INHERITED_PROPERTIES = (
     "line-height list-style list-style-type text-align text-indent text-transform visibility white-space word-spacing"
 ).split()
 
-_IMPORTANT = r"(?i)\s*!\s*important\s*\z"
-
 
 def cascade_winners(decls: DataFrame, breakpoints: DataFrame, widths: Sequence[int] = TYPICAL_WIDTHS) -> DataFrame:
     """Per site, selector, property and width, the last declaration that applies and how many it overrides."""
     conditional = with_conditions(decls.where(F.col("keyframes").isNull()), breakpoints)
     return (
-        conditional.withColumn("width", F.explode(_applying_widths(widths)))
+        conditional.withColumn("width", F.explode(_applying_widths(widths, raw=False)))
         .groupBy("site_id", "selector", "property", "width")
         .agg(F.max("decl_id").alias("decl_id"), (F.count("*") - 1).alias("n_overridden"))
     )
 
 
-def computed_styles(pages: DataFrame, resolved: DataFrame, widths: Sequence[int] = TYPICAL_WIDTHS) -> DataFrame:
-    """The ``value`` in effect per page element, width and property, given ``styles.resolve_declarations``.
+def style_claims(resolved: DataFrame) -> DataFrame:
+    """One row per selector of each of ``styles.resolve_declarations`` outside animations.
 
-    '!important' beats specificity, which beats source order. An inherited property that an element does not declare
-    comes from its nearest ancestor that does, and is flagged ``inherited``. Values stay as written. ``ord`` numbers
-    the elements below body as ``content.element_tree`` does; body itself is -1 and html is -2.
+    Its ``reason`` is null if it can be matched. Otherwise it is the declaration's own, 'condition_beyond_width' for
+    media conditions that a width does not decide, or the ``selector_problem``.
+    """
+    undecided = F.when(condition_intervals(F.col("conditions"), raw=True).isNull(), "condition_beyond_width")
+    single = resolved.where(F.isnull("keyframes")).withColumn("selector", F.explode(selector_list(F.col("selector"))))
+    return single.withColumn("reason", F.coalesce("reason", undecided, selector_problem(F.col("selector"))))
+
+
+def computed_styles(pages: DataFrame, claims: DataFrame, widths: Sequence[int] = TYPICAL_WIDTHS) -> DataFrame:
+    """The ``value`` in effect per page element, width and property, given the ``style_claims``.
+
+    '!important' beats specificity, which beats source order. An element takes its parent's value, flagged
+    ``inherited``, if it says 'inherit', or for an inherited property also 'unset' or nothing. Where a property is left
+    at its initial value there is no row. Other values stay as written. ``ord`` numbers the elements below body as
+    ``content.element_tree`` does; body itself is -1 and html is -2.
     """
     rules, documents = side_by_side(
-        pages.sparkSession, lambda: materialize(_rules(resolved, widths)), lambda: materialize(_documents(pages))
-    )
-    # Declarations were settled per selector, so a selector declared a thousand times meets each element once.
-    strongest = [F.max(_at(width)).alias(_at(width)) for width in widths]
-    declared = (
-        skew_join(_matches(documents, rules.select("site_id", "selector").distinct()), rules, ["site_id", "selector"])
-        .repartition("file_id")
-        .groupBy("file_id", F.col("ord").alias("source_ord"), "last_ord", "property")
-        .agg(*strongest)
-    )
-    reach = F.when(F.col("property").isin(INHERITED_PROPERTIES), F.col("last_ord")).otherwise(F.col("source_ord"))
-    nearest = [
-        F.max(F.when(F.col(_at(width)).isNotNull(), F.struct("source_ord", f"{_at(width)}.*"))).alias(_at(width))
-        for width in widths
-    ]
-    effective = (
-        declared.withColumn("ord", F.explode(F.sequence("source_ord", reach)))
-        .groupBy("file_id", "ord", "property")
-        .agg(*nearest)
+        pages.sparkSession, lambda: materialize(_rules(claims, widths)), lambda: materialize(_documents(pages))
     )
+    matches = _matches(documents, rules.select("site_id", "selector").distinct())
+    inheritable = rules.where(_is_inherited() | F.col("says_inherit")).select("site_id", "property").distinct()
+
+    def declared(how: str) -> DataFrame:
+        # Declarations were settled per selector, so a selector declared a thousand times meets each element once.
+        return (
+            skew_join(matches, skew_join(rules, inheritable, ["site_id", "property"], how), ["site_id", "selector"])
+            .repartition("file_id")
+            .groupBy("file_id", "ord", "last_ord", "depth", "property")
+            .agg(*[F.max(_at(width)).alias(_at(width)) for width in widths])
+        )
+
+    own = declared("left_anti").withColumns({_at(px): _outcome(F.col(_at(px)), F.lit(False)) for px in widths})
+    effective = own.drop("last_ord", "depth").unionByName(_pass_down(declared("left_semi"), widths))
     by_width = F.stack(F.lit(len(widths)), *[cell for width in widths for cell in (F.lit(width), F.col(_at(width)))])
-    inherited = F.col("winner.source_ord") != F.col("ord")
     return (
         effective.select("file_id", "ord", "property", by_width.alias("width", "winner"))
-        .where(F.col("winner").isNotNull())
-        .select("file_id", "ord", "width", "property", "winner.value", "winner.decl_id", inherited.alias("inherited"))
+        .select("file_id", "ord", "width", "property", "winner.*")
+        .where(F.col("value").isNotNull())
     )
 
 
@@ -87,45 +95,83 @@ def _at(width: int) -> str:
     return f"at_{width}"
 
 
-def _applying_widths(widths: Sequence[int]) -> Column:
+def _is_inherited() -> Column:
+    return F.col("property").isin(INHERITED_PROPERTIES) | F.col("property").startswith("--")
+
+
+def _outcome(claim: Column, inherited: Column) -> Column:
+    return F.struct(claim["value"].alias("value"), claim["decl_id"].alias("decl_id"), inherited.alias("inherited"))
+
+
+def _pass_down(declared: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Offer each element's claims to all below it. The nearest counts, if every element on the way takes it over."""
+    nearest = [
+        F.max(F.when(~F.col(_at(width))["inherits"], F.struct("depth", f"{_at(width)}.*"))).alias(_at(width))
+        for width in widths
+    ]
+    says_inherit = F.array(*[F.col(_at(width))["inherits"] for width in widths])
+    heir = F.when(F.array_contains(says_inherit, True), F.struct("depth", says_inherit.alias("at")))
+    own_depth = F.when(F.col("heir_ord") == F.col("ord"), F.col("depth"))
+
+    def outcome(source: Column, place: int) -> Column:
+        levels = F.col("own_depth") - source["depth"]
+        n_heirs = F.size(F.filter("heirs", lambda heir: heir["at"][place] & (heir["depth"] > source["depth"])))
+        return F.when(_is_inherited() | (n_heirs == levels), _outcome(source, ~levels.eqNullSafe(0)))
+
+    return (
+        declared.withColumn("heir_ord", F.explode(F.sequence("ord", "last_ord")))
+        .groupBy("file_id", F.col("heir_ord").alias("ord"), "property")
+        .agg(*nearest, F.collect_list(heir).alias("heirs"), F.max(own_depth).alias("own_depth"))
+        .withColumns({_at(width): outcome(F.col(_at(width)), place) for place, width in enumerate(widths)})
+        .drop("heirs", "own_depth")
+    )
+
+
+def _applying_widths(widths: Sequence[int], raw: bool) -> Column:
     """Those of the widths at which a declaration's conditions hold."""
-    intervals = condition_intervals(F.col("conditions"))
+    intervals = condition_intervals(F.col("conditions"), raw)
     return once(intervals, lambda passing: F.filter(literals(widths), partial(in_intervals, passing)))
 
 
-def _rules(resolved: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Per site, single selector and property, the strongest declaration at each width."""
-    written = value_text(F.col("value_items"))
+def _rules(claims: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Per site, single selector and property, the strongest claim at each width. A keyword's ``value`` is null."""
+    written, keyword, name = value_text(F.col("value_items")), F.col("keyword"), F.col("property")
     claim = F.struct(
-        written.rlike(_IMPORTANT).alias("important"),
+        is_important(written).alias("important"),
         specificity(F.col("selector")).alias("specificity"),
         "decl_id",
-        F.regexp_replace(written, _IMPORTANT, "").alias("value"),
+        ((keyword == "inherit") | (keyword.isin("unset", "revert") & _is_inherited())).alias("inherits"),
+        F.when(~keyword.isin("inherit", "initial", "unset", "revert"), without_important(written)).alias("value"),
     )
-    claims = (
-        resolved.where(F.col("keyframes").isNull() & F.col("reason").isNull())
-        .withColumn("selector", F.explode(selector_list(F.col("selector"))))
-        .withColumns({"property": ascii_lower(F.col("property")), "claim": claim, "widths": _applying_widths(widths)})
+    usable = (
+        claims.where(F.col("reason").isNull())
+        .withColumn("property", F.when(name.startswith("--"), name).otherwise(ascii_lower(name)))
+        .withColumn("keyword", ascii_lower(trim_space(without_important(written))))
+        .withColumns({"claim": claim, "widths": _applying_widths(widths, raw=True)})
     )
     strongest = [F.max(F.when(F.array_contains("widths", px), F.col("claim"))).alias(_at(px)) for px in widths]
-    return claims.groupBy("site_id", "selector", "property").agg(*strongest)
+    says_inherit = F.bool_or("claim.inherits").alias("says_inherit")
+    return usable.groupBy("site_id", "selector", "property").agg(*strongest, says_inherit)
 
 
 def _documents(pages: DataFrame) -> DataFrame:
-    """Each page's ``nodes``: html, body and what lies below it, as (ord, parent_ord, last_ord, features)."""
+    """Each page's ``nodes``: html, body and what lies below it, with their places, features and attributes."""
 
     def features(element: Column) -> Column:
-        parent = dom.parent(element)
+        parent, attributes = dom.parent(element), element[ALL_ATTRIBUTES]
+        is_first, is_last = element["sibling_no"] == 0, parent.isNull() | (parent["last"] == element["last"])
         marks = F.array(
             F.lit("*"),
             element["tag"],
-            join_text("#", element["id"]),
+            join_text("#", attributes["id"]),
             F.when(parent.isNull(), ":root"),
-            F.when(element["sibling_no"] == 0, ":first-child"),
-            F.when(parent.isNull() | (parent["last"] == element["last"]), ":last-child"),
+            F.when(is_first, ":first-child"),
+            F.when(is_last, ":last-child"),
+            F.when(is_first & is_last, ":only-child"),
         )
-        classes = F.transform(tokens(element["class"]), lambda name: join_text(".", name))
-        return F.array_union(F.array_compact(marks), classes)
+        classes = F.transform(F.array_distinct(tokens(attributes["class"])), lambda name: join_text(".", name))
+        present = F.transform(F.map_keys(attributes), lambda name: join_text("[", name))
+        return F.concat(F.array_compact(marks), classes, present)
 
     def nodes(body: Column) -> Column:
         def ord_of(index: Column) -> Column:
@@ -137,12 +183,15 @@ def _documents(pages: DataFrame) -> DataFrame:
                 ord_of(element["index"]).alias("ord"),
                 ord_of(element["parent"]).alias("parent_ord"),
                 ord_of(element["last"]).alias("last_ord"),
+                element["depth"].alias("depth"),
+                element["sibling_no"].alias("sibling_no"),
                 features(element).alias("features"),
+                element[ALL_ATTRIBUTES].alias("attributes"),
             ),
         )
 
     listed = once(dom.select_first(dom.is_tag("body"))["index"], nodes)
-    return parse_pages(pages, attributes=["id", "class"]).select("file_id", "site_id", listed.alias("nodes"))
+    return parse_pages(pages, attributes=[ALL_ATTRIBUTES]).select("file_id", "site_id", listed.alias("nodes"))
 
 
 def _matches(documents: DataFrame, selectors: DataFrame) -> DataFrame:
@@ -157,17 +206,23 @@ def _matches(documents: DataFrame, selectors: DataFrame) -> DataFrame:
         F.posexplode("steps").alias("step_no", "step"),
     )
     elements = documents.select("file_id", F.inline("nodes")).withColumn("key", F.explode("features"))
+    found = ["file_id", "site_id", "selector", "ord", "last_ord", "depth"]
     # The planner cannot see how much exploding has grown either side, and must not take one for small.
     hits = (
         steps.withColumn("key", F.col("step.key"))
         .join(elements.hint("merge"), ["file_id", "key"])
-        .where(F.size(F.array_except("step.needs", "features")) == 0)
-        .repartition("file_id")
+        .where(passes_step(*map(F.col, ["step", "features", "attributes", "sibling_no"])))
+        .select(*found, "parent_ord", "combinators", "step_no")
     )
-    most_steps = keyed.agg(F.zeroifnull(F.max(F.size("steps")))).first()[0]
-    for step_no in range(1, most_steps):
-        hits = _follow_combinator(hits, step_no)
-    return hits.where(F.col("step_no") == F.size("combinators") - 1)
+    # Selectors leave as they finish, so a step sorts only the hits of those that have it.
+    finished, n_steps = [], F.size("combinators")
+    for step_no in count(1):
+        hits, n_unfinished = materialize_counting(hits, n_steps > step_no)
+        finished.append(hits.where(n_steps == step_no).select(*found))
+        if not n_unfinished:
+            break
+        hits = _follow_combinator(hits.where(n_steps > step_no), step_no).where(F.col("step_no") >= step_no)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _by_rarest_feature(selectors: DataFrame) -> DataFrame:

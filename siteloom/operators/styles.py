@@ -1,27 +1,40 @@
 """Compiling style declarations: theme values, breakpoint queries, browser prefixes and the finished sheets."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siteloom.functions.collections import lookup_path
 from siteloom.functions.css import (
+    LEAST_PADDING,
     VENDOR_PREFIXES,
-    bottom_padding,
     declaration_text,
+    is_important,
     keyframes_rule,
     length_of,
+    length_text,
     value_text,
+    without_important,
+)
+from siteloom.functions.ranges import (
+    intersect_all,
+    media_intervals,
+    media_text,
+    passing_intervals,
+    query_name,
+    query_operator,
 )
-from siteloom.functions.ranges import intersect_all, media_text, passing_intervals, query_name, query_operator
-from siteloom.functions.text import join_text
+from siteloom.functions.text import ascii_lower, join_text, tokens
 from siteloom.operators.joins import skew_join
 from siteloom.operators.ranges import is_range
-from siteloom.operators.sequences import Sequences, following, latest, place
+from siteloom.operators.sequences import Sequences, following, latest
 from siteloom.operators.variants import expand_variants, fan_out, prefixes_if
-from siteloom.session import slice_rows
 
 # The condition written for a breakpoint that has neither bounds nor a raw condition: it matches nothing.
 NEVER_MEDIA = "not all"
+# The sides of a box, each with the places in a shorthand of one to four lengths from which it takes its own.
+_SIDES = {"top": [0], "right": [1, 0], "bottom": [2, 0], "left": [3, 1, 0]}
 
 
 def with_theme_token(decls: DataFrame, sites: DataFrame) -> DataFrame:
@@ -63,12 +76,13 @@ def condition_media(condition: Column) -> Column:
     return media_text(condition["op"], named["lo"], named["hi"], named["raw_query"])
 
 
-def condition_intervals(conditions: Column) -> Column:
-    """The widths at which all ``conditions`` hold; null if one of them names no range."""
+def condition_intervals(conditions: Column, raw: bool = False) -> Column:
+    """The widths at which all ``conditions`` hold; null if one names no range, nor a ``raw`` condition on width."""
 
     def intervals(condition: Column) -> Column:
         named = condition["breakpoint"]
-        return F.when(is_range(named), passing_intervals(condition["op"], named["lo"], named["hi"]))
+        of_range = F.when(is_range(named), passing_intervals(condition["op"], named["lo"], named["hi"]))
+        return of_range.otherwise(media_intervals(named["raw_query"])) if raw else of_range
 
     return intersect_all(F.transform(conditions, intervals))
 
@@ -81,15 +95,40 @@ def resolve_declarations(decls: DataFrame, sites: DataFrame, breakpoints: DataFr
     return with_theme_values(with_conditions(decls, breakpoints), sites).withColumn("reason", reason)
 
 
-def balance_paddings(decls: DataFrame, sites: DataFrame, margin_key: str) -> DataFrame:
-    """For each padding of one length, the ``bottom`` that allows for the theme's element margin in the same unit."""
-    paddings = with_theme_values(decls.where(F.col("property") == "padding"), sites).select(
-        "decl_id", "site_id", length_of(value_text(F.col("value_items"))).alias("padding")
+def balance_paddings(decls: DataFrame, sites: DataFrame, margin_key: str, extra: Sequence[float]) -> DataFrame:
+    """Every padding declaration's four sides, the bottom less the theme's margin below elements; or else a ``reason``.
+
+    ``extra`` is added at the top, right, bottom and left, in the margin's unit. A side that changes must be 0 or have
+    that unit too. The reasons are 'no_value', 'not_lengths', 'no_margin' and 'other_unit'.
+    """
+    written = value_text(F.col("value_items"))
+    paddings = with_theme_values(decls.where(ascii_lower(F.col("property")) == "padding"), sites).select(
+        "decl_id",
+        "site_id",
+        F.transform(tokens(without_important(written)), length_of).alias("lengths"),
+        is_important(written).alias("important"),
     )
     margins = sites.select("site_id", length_of(F.col("theme")["size"][margin_key]).alias("margin"))
-    bottom = bottom_padding(F.col("padding.amount"), F.col("margin.amount"))
-    comparable = skew_join(paddings, margins, ["site_id"]).where(F.col("padding.unit") == F.col("margin.unit"))
-    return comparable.select("decl_id", "site_id", "padding.unit", "padding.amount", bottom.alias("bottom"))
+
+    def balanced(side: str, added: float) -> Column:
+        own = F.coalesce(*[F.get("lengths", place) for place in _SIDES[side]])
+        if side != "bottom" and not added:
+            return length_text(own["amount"], own["unit"])
+        amount, unit = own["amount"] + added, F.coalesce("margin.unit", own["unit"], F.lit("em"))
+        if side == "bottom":
+            amount = F.greatest(amount - F.col("margin.amount"), F.lit(LEAST_PADDING))
+        return F.when(F.coalesce(own["unit"], unit) == unit, length_text(amount, unit))
+
+    sides = F.array(*[balanced(side, added) for side, added in zip(_SIDES, extra, strict=True)])
+    reason = (
+        F.when(F.size("lengths") == 0, "no_value")
+        .when((F.size("lengths") > len(_SIDES)) | F.exists("lengths", F.isnull), "not_lengths")
+        .when(F.isnull("margin"), "no_margin")
+        .when(F.exists("sides", F.isnull), "other_unit")
+    )
+    judged = skew_join(paddings, margins, ["site_id"], "left").withColumn("sides", sides).withColumn("reason", reason)
+    answers = [F.when(F.isnull("reason"), F.col("sides")[place]).alias(side) for place, side in enumerate(_SIDES)]
+    return judged.select("decl_id", "site_id", *answers, "important", "reason")
 
 
 def compile_lines(accepted: DataFrame, terms: DataFrame) -> DataFrame:
@@ -104,18 +143,19 @@ def compile_lines(accepted: DataFrame, terms: DataFrame) -> DataFrame:
         keyframes_rule(F.col("rule_prefix"), F.col("keyframes")).alias("at_rule"),
         declaration_text(F.col("property"), F.col("value_items")).alias("css"),
         "selector",
+        F.coalesce("queries", F.array()).alias("queries"),
         "media",
         "rule_no",
     )
 
 
 def assemble_sheets(lines: DataFrame) -> DataFrame:
-    """Each site's compiled lines as one style sheet text in source order: (site_id, part_no, text).
+    """Each site's style sheet as rows (site_id, text) that lie in order in one partition, ready to be streamed out.
 
-    An animation is written whole where it first appears, since a second block of the same name would replace the
-    first. A sheet too long for one task comes in several parts, to be concatenated by ``part_no``.
+    Lines follow the source. An animation is written whole where it first appears, since a second block of the same
+    name would replace the first.
     """
-    animation = ["site_id", "at_rule", "media"]
+    animation = ["site_id", "at_rule", "queries"]
     starts = lines.dropna(subset="at_rule").groupBy(*animation).agg(F.min("decl_id").alias("written_at"))
     blocks = F.concat(
         F.transform("media", lambda media: join_text("@media ", media)), F.array_compact(F.array("at_rule", "selector"))
@@ -127,25 +167,24 @@ def assemble_sheets(lines: DataFrame) -> DataFrame:
         .select("site_id", *order, "css", blocks.alias("blocks"))
     )
     sheets = Sequences.of(placed, ["site_id"], order, like=lines.withColumn("written_at", F.col("decl_id"))).running(
-        place=place(), blocks_before=latest(F.col("blocks"), inclusive=False), blocks_after=following(F.col("blocks"))
+        blocks_before=latest(F.col("blocks"), inclusive=False), blocks_after=following(F.col("blocks"))
     )
-    texts = F.sort_array(F.collect_list(F.struct(*order, _line_text().alias("text"))))["text"]
-    part_no = F.floor(F.col("place") / slice_rows(lines.sparkSession)).alias("part_no")
-    return sheets.rows.groupBy("site_id", part_no).agg(F.array_join(texts, "").alias("text"))
+    rendered = sheets.rows.select("site_id", *order, _line_text().alias("text"))
+    return rendered.repartition("site_id").sortWithinPartitions("site_id", *order).drop(*order)
 
 
 def _line_text() -> Column:
     """A line, after the blocks that the line before it has not opened and before those the next does not share."""
 
     def indented(level: Column, *parts: Column | str) -> Column:
-        return join_text(F.repeat(F.lit("  "), level), *parts, "\n")
+        return join_text(F.repeat(F.lit("  "), level), *parts)
 
     def differs(neighbour: str, level: Column) -> Column:
         return ~F.slice("blocks", 1, level + 1).eqNullSafe(F.slice(neighbour, 1, level + 1))
 
     opening = F.transform("blocks", lambda head, i: F.when(differs("blocks_before", i), indented(i, head, " {")))
     closing = F.transform("blocks", lambda _, i: F.when(differs("blocks_after", i), indented(i, "}")))
-    return F.concat_ws("", opening, indented(F.size("blocks"), F.col("css")), F.reverse(closing))
+    return F.concat_ws("\n", opening, indented(F.size("blocks"), F.col("css")), F.reverse(closing))
 
 
 def animations(decls: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import re
 from collections import defaultdict
+from decimal import Decimal
 
 from tests.expected.documents import hosted_pages
 from tests.support.tables import grouped
@@ -28,11 +29,18 @@ def _applies(decl, ranges, width):
     for query in decl.queries or []:
         operator, name = re.fullmatch("(>=|<=|>|<|!|)(.*)", query or "").groups()
         found = ranges.get((decl.site_id, name))
-        if query is None or not found or not passes(operator, found.lo, found.hi, width):
+        if query is None or not found or not _holds(operator, found, width):
             return False
     return True
 
 
+def _holds(operator, named, width):
+    if named.raw_query is None:
+        return (named.lo, named.hi) != (None, None) and passes(operator, named.lo, named.hi, width)
+    least = re.fullmatch(r"\(min-width: (\d+)px\)", named.raw_query)
+    return width >= int(least[1]) if least else named.raw_query == "screen"
+
+
 def _items(decl, themes):
     if decl.token_path is None:
         return [item for item in decl.value_items or [] if item is not None]
@@ -41,13 +49,46 @@ def _items(decl, themes):
     return [] if value is None else [value]
 
 
+def balanced_padding(tables):
+    themes = {site.site_id: site.theme for site in tables.rows("sites")}
+    for decl in (decl for decl in tables.rows("style_decls") if decl.property == "padding"):
+        value, important, _ = ", ".join(_items(decl, themes)).partition(" !important")
+        gap = dict(dict(themes.get(decl.site_id) or []).get("size") or []).get("gap") or ""
+        margin, *lengths = (re.fullmatch(r"([\d.]+)(r?em|px|%|(?<=^0))", text) for text in [gap, *value.split()])
+        checks = {"no_value": lengths, "not_lengths": all(lengths), "no_margin": margin}
+        sides, reason = [None] * 4, next((reason for reason, passed in checks.items() if not passed), None)
+        if not reason:
+            top, right, bottom, left = (lengths[int(n)] for n in ["0000", "0101", "0121", "0123"][len(lengths) - 1])
+            if bottom[2] in ("", margin[2]):
+                amount = max(Decimal(bottom[1]) - Decimal(margin[1]), Decimal("0.1"))
+                four = top.groups(), right.groups(), (amount, margin[2]), left.groups()
+                sides = [f"{Decimal(number).normalize():f}{unit}" for number, unit in four]
+            else:
+                reason = "other_unit"
+        yield decl.decl_id, decl.site_id, *sides, bool(important), reason
+
+
+def _fits(node, siblings, compound):
+    def holds(need):
+        if need.startswith(":not("):
+            return not any(_fits(node, siblings, argument) for argument in need[5:-1].split(","))
+        if need.startswith("["):
+            name, operator, wanted = re.fullmatch(r"\[(\w+)(\^?=?)(.*)\]", need).groups()
+            value, wanted = node[name], wanted.strip("'\"")
+            return value is not None and (value == wanted if operator == "=" else value.startswith(wanted))
+        return (need if need[0] in ".#" else need.lower()) in true_of_node
+
+    place = siblings.index(node) + 1
+    true_of_node = {"*", node.tag, f"#{node['id']}", *[f".{name}" for name in node.classes]}
+    true_of_node |= {name for name, end in ((":first-child", 0), (":last-child", -1)) if siblings[end] is node}
+    true_of_node |= {f":nth-child({place})", f":nth-child({'odd' if place % 2 else 'even'})"}
+    return all(map(holds, re.findall(r"\[.*?\]|[.#:]?[\w*-]+(?:\(.*?\))?", compound)))
+
+
 def _matches(node, parts):
     """Whether a node matches a selector given as alternating compounds and combinators."""
     siblings = node.parent.children if node.parent else [node]
-    true_of_node = {"*", node.tag, f"#{node['id']}", *[f".{name}" for name in node.classes]}
-    true_of_node |= {name for name, end in ((":first-child", 0), (":last-child", -1)) if siblings[end] is node}
-    needs = re.findall(r"[.#:]?[\w*-]+", parts[-1])
-    if not all((need if need[0] in ".#" else need.lower()) in true_of_node for need in needs):
+    if not _fits(node, siblings, parts[-1]):
         return False
     if len(parts) == 1:
         return True
@@ -61,11 +102,13 @@ def _claims(decls, themes, ranges):
     claims = defaultdict(list)
     for decl in decls:
         items = _items(decl, themes)
-        if decl.keyframes is not None or not items or "(" in decl.selector:
+        if decl.keyframes is not None or not items:
             continue
         value = ", ".join(items)
-        for selector in map(str.strip, decl.selector.split(",")):
-            counts = [len(re.findall(kind, selector)) for kind in ("#", "[.:]", r"(?:^|[ >+~])[A-Za-z]")]
+        for selector in re.split(r",(?![^(]*\))", decl.selector.replace(", ", ",")):
+            # Each ':not()' in the tables weighs as much as one class.
+            outer = re.sub(r"\(.*?\)", "", selector)
+            counts = [len(re.findall(kind, outer)) for kind in ("#", r"[.:\[]", r"(?:^|[ >+~])[A-Za-z]")]
             claim = (value.endswith("!important"), counts, decl.decl_id), value.removesuffix(" !important")
             claims[selector] += [(w, decl.property.lower(), *claim) for w in WIDTHS if _applies(decl, ranges, w)]
     return claims
@@ -73,11 +116,7 @@ def _claims(decls, themes, ranges):
 
 def element_computed_styles(tables):
     themes = {site.site_id: site.theme for site in tables.rows("sites")}
-    ranges = {
-        (one.site_id, one.bp_name): one
-        for one in tables.rows("breakpoints")
-        if one.origin == "style" and one.raw_query is None and (one.lo, one.hi) != (None, None)
-    }
+    ranges = {(one.site_id, one.bp_name): one for one in tables.rows("breakpoints") if one.origin == "style"}
     decls = grouped(tables.rows("style_decls"), "site_id")
     for site_id, pages in grouped(hosted_pages(tables), "site_id").items():
         claims = _claims(decls[site_id], themes, ranges)
@@ -87,5 +126,10 @@ def element_computed_styles(tables):
                 matched = [one for one in claims if _matches(node, re.split(r"(\s*[>+~]\s*|\s+)", one))]
                 ranked = sorted(claim for selector in matched for claim in claims[selector])
                 own = {(width, name): (value, strength[-1]) for width, name, strength, value in ranked}
-                styles[node] = {key: style for key, style in styles[node.parent].items() if key[1] in INHERITED} | own
-                yield from ((page.file_id, place, *key, *style, key not in own) for key, style in styles[node].items())
+                from_parent = {key: (*style[:2], True) for key, style in styles[node.parent].items()}
+                computed = {key: style for key, style in from_parent.items() if key[1] in INHERITED}
+                for key, (value, decl_id) in own.items():
+                    keywords = {"inherit": from_parent.get(key), "unset": computed.get(key), "initial": None}
+                    computed[key] = keywords.get(value.lower(), (value, decl_id, False))
+                styles[node] = {key: style for key, style in computed.items() if style}
+                yield from ((page.file_id, place, *key, *style) for key, style in styles[node].items())

@@ -25,6 +25,7 @@ CLASSES = ["gallery", "gallery  wide", "Gallery", "image", "image\tgallery", "bo
 SELECTORS = [
     *["html", "body", "A", "nav li", "h1, h2", ".gallery > a", "#s1 .image", "div.gallery.wide", "li+li", "p ~ div"],
     *["*", "ul > li:first-child a", "div > :last-child", ".a:hover", ":not(.x, a, .y)", "._u.-v.9w", "div div div"],
+    *['input[type="tel"]', "a[href^='/'], [name]", "li:nth-child(2)", "div > :nth-child(odd)", "div:not(.image) a"],
 ]
 SIZES = {2: {"gap": "2rem"}, 3: {"gap": ".5em"}, 4: {"gap": "wide"}}
 # Moments close to a midnight, to a change of clocks, and to the dates at which loads and training periods end.
@@ -51,6 +52,11 @@ def odd_rows(seed: int) -> dict[str, list[dict]]:
         "prefix_terms": [{"term": term, "applies_to": "property"} for term in ("flex", "transition", "flex")]
         + [{"term": term, "applies_to": "value"} for term in ("flex", "grab", "grabbing")],
         "layout_blocks": [_block(random, block_id) for block_id in range(1, 260)],
+        "panel_options": [
+            {"site_id": site_id, "reset_forms": forms, "reset_scroll": scroll}
+            for site_id, (forms, scroll) in enumerate(product([True, False, None], repeat=2), 1)
+        ],
+        "form_places": [{"form_id": n, "in_panel": random.choice([True, True, False, None])} for n in range(100)],
         **{name: rows + random.choices(rows, k=len(rows) // 8) for name, rows in logs.items()},
     }
 
@@ -192,6 +198,7 @@ def _breakpoints(random: Random) -> list[dict]:
     lows, highs = [None, -(2**31), 0, 361, 481, 482, 700, 1153], [None, 360, 480, 700, 1152, 1920, 2**31 - 1]
     raw = ["print", "screen", "", "(orientation: portrait)", "all and (min-width: 481px) and (max-height: 700px)"]
     raw += ["(orientation: landscape) and (max-width: 1152px)", "(min-width:1px)", "(min-height: 700px)", "min-width"]
+    raw += ["(min-width: 900px)"] * 2
     return [
         {"site_id": site_id, "origin": origin, "bp_name": name}
         | _pick(random, lo=lows, hi=highs, raw_query=raw if name in RANGE_NAMES[-2:] else [None])
@@ -205,6 +212,7 @@ def _breakpoints(random: Random) -> list[dict]:
 def _declaration(random: Random, decl_id: int) -> dict:
     queries = [random.choice([">=", "<=", ">", "<", "!", "!", ""]) + random.choice(RANGE_NAMES) for _ in range(3)]
     items = ["flex-start", "grabbing", "Flex", "ease easease", "", None, "red", "blue !important", f"{decl_id}px"]
+    items += ["inherit", "inherit", "INITIAL", "unset"]
     paths = [[], [None], [None, None], ["palette"], ["size"], ["font"], ["palette", "ink"], [None, "palette", "é"]]
     paths += [["palette", "Z"], ["palette", None], ["palette", "ink", "more"], ["nope", "ink"]]
     return {"decl_id": decl_id} | _pick(
@@ -222,6 +230,7 @@ def _declaration(random: Random, decl_id: int) -> dict:
 
 def _paddings(first_id: int) -> list[dict]:
     values = [{"value_items": items} for items in (["3rem"], ["2rem", None], ["1.5em"], ["1rem", "2rem"], ["9px"], [])]
+    values += [{"value_items": [value]} for value in ("0", "3rem 5%", "1px 2px 3em 4px !important", "auto")]
     values += [{"token_path": [None, "size", "gap"], "value_items": ["7rem"]}]
     return [
         {"decl_id": decl_id, "site_id": site_id, "selector": "p", "property": "padding", **value}
@@ -232,6 +241,7 @@ def _paddings(first_id: int) -> list[dict]:
 def _block(random: Random, block_id: int) -> dict:
     tokens = ["col-1", "col-3", "col-4", "col-6", "col-12", "col-13", "col-04", "col-2-large", "col-5-small", "row"]
     tokens += ["off-1", "off-11-medium", "off-2-xlarge", "imp", "imp-xsmall", "imp-huge", "rows", "xcol-7"]
+    tokens += ["row gtr-0", "gtr-25", "gtr-100", "gtr-200", "row gtr-uniform"]
     if block_id >= 250:
         parent_id = {250: 250, 251: 252, 252: 253, 253: 251, 254: 999}.get(block_id, block_id - 3)
     elif block_id > 210:
