@@ -78,13 +78,44 @@ def resolve_in_site(base_path: Column, url: Column) -> Column:
     Query and fragment are dropped, a folder means its home page, and surplus '..' stops at the site root.
     Nothing is percent-decoded or case-folded. Addresses that leave the site give null.
     """
-    folder = F.left(base_path, F.length(base_path) - F.length(F.substring_index(base_path, "/", -1)))
 
     def follow(path: Column) -> Column:
-        from_root = F.when(path.startswith("/"), path).otherwise(join_text("/", folder, path))
-        return F.when(path == "", base_path).when(~path.rlike(_LEAVES_SITE), once(from_root, _file_at))
+        in_site = once(_from_root(base_path, path), _file_at)
+        return F.when(path == "", base_path).when(~path.rlike(_LEAVES_SITE), in_site)
+
+    return once(path_part(url), follow)
+
+
+def path_part(url: Column) -> Column:
+    """The trimmed address without its query and fragment."""
+    return F.substring_index(F.substring_index(trim_space(url), "#", 1), "?", 1)
+
+
+def climbs_above_root(base_path: Column, url: Column) -> Column:
+    """Whether one of the '..' in a ``url`` within the site would pass the root, when it stands in ``base_path``."""
 
-    return once(F.substring_index(F.substring_index(trim_space(url), "#", 1), "?", 1), follow)
+    def walk(depth: Column, segment: Column) -> Column:
+        return F.when((depth < 0) | (segment == "."), depth).when(segment == "..", depth - 1).otherwise(depth + 1)
+
+    segments = F.split(F.substr(_from_root(base_path, path_part(url)), F.lit(2)), "/")
+    return url.contains("..") & (F.aggregate(segments, F.lit(0), walk) < 0)
+
+
+def relative_url(base_path: Column, target: Column) -> Column:
+    """The shortest relative address by which the file ``base_path`` can name the file ``target``."""
+    own, wanted = F.split(base_path, "/"), F.split(target, "/")
+    folders = [F.slice(segments, 1, F.size(segments) - 1) for segments in (own, wanted)]
+    agreeing = F.array_append(F.zip_with(*folders, lambda one, other: one.eqNullSafe(other)), False)
+    fork = F.array_position(agreeing, False).cast("int")
+    down = F.array_join(F.slice(wanted, fork, F.size(wanted)), "/")
+    path = F.concat(F.repeat(F.lit("../"), F.size(own) - fork), down)
+    # Without './', such a beginning would be trimmed, or be read as the root or as a scheme.
+    return F.regexp_replace(path, rf"^(?=[/\s]|{_LEAVES_SITE})", "./")
+
+
+def _from_root(base_path: Column, path: Column) -> Column:
+    folder = F.left(base_path, F.length(base_path) - F.length(F.substring_index(base_path, "/", -1)))
+    return F.when(path.startswith("/"), path).otherwise(join_text("/", folder, path))
 
 
 def _file_at(path: Column) -> Column:

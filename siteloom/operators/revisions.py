@@ -54,6 +54,13 @@ def newer_revisions(changes: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def current_files(files: DataFrame, changes: DataFrame) -> DataFrame:
+    """The files that exist once all changes have been applied: (site_id, path, content)."""
+    newer = materialize(newer_revisions(changes, published_revisions(files)))
+    untouched = files.select(*FILE_KEY, "content").join(newer.select(*FILE_KEY), list(FILE_KEY), "left_anti")
+    return untouched.unionByName(newer.where(~F.col("deleted")).select(*untouched.columns))
+
+
 def effective_changes(files: DataFrame, changes: DataFrame) -> DataFrame:
     """The valid changes made after their file was published, if it was: each once, and without its content."""
     deleted = (F.col("change_kind") == "delete").alias("deleted")

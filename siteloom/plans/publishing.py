@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siteloom.functions.urls import is_style_sheet
+from siteloom.functions.urls import is_page, is_style_sheet
 from siteloom.operators import links, revisions
-from siteloom.sources.tables import load_pages, read_table, read_views
+from siteloom.session import side_by_side
+from siteloom.sources.scratch import materialize
+from siteloom.sources.tables import read_table, read_views, use_all_cores
 
 
 def file_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +24,16 @@ def dead_link_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asset_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published pages to check again because a file that they load, directly or through imports, has changed."""
-    files = read_table(spark, data_dir, "site_files")
+    """The current pages to check again because a file that they load, directly or through imports, has changed.
+
+    Pages and style sheets count as they are after all uploads and deletions. A deleted asset has changed too.
+    """
+    files, changes = read_table(spark, data_dir, "site_files"), read_table(spark, data_dir, "file_changes")
     changed = (
-        revisions.effective_changes(files, read_table(spark, data_dir, "file_changes"))
+        revisions.effective_changes(files, changes)
         .groupBy("site_id", F.col("path").alias("asset"))
         .agg(F.max("changed_at").alias("last_changed_at"))
     )
-    pages = load_pages(spark, data_dir, "site_id", "path")
-    return links.dependent_pages(pages, files.where(is_style_sheet(F.col("path"))), changed)
+    assets, current = side_by_side(spark, lambda: materialize(changed), lambda: revisions.current_files(files, changes))
+    pages = use_all_cores(current.where(is_page(F.col("path"))))
+    return links.dependent_pages(pages, current.where(is_style_sheet(F.col("path"))), assets)

@@ -1,6 +1,7 @@
 import re
 import string
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 from siteloom.plans.sql import statements
 from tests.expected.documents import SPACE, Document, hosted_pages, resolve
@@ -14,8 +15,12 @@ def _files(tables):
     return {(file.site_id, file.path): file for file in tables.rows("site_files")}
 
 
+def _urls(page, *tags):
+    return [node["href" if node.tag in ("a", "link") else "src"] for node in page.html.find(*tags)]
+
+
 def _targets(page, *tags, skip=(None,)):
-    urls = [node["href" if node.tag in ("a", "link") else "src"] for node in page.html.find(*tags)]
+    urls = _urls(page, *tags)
     return [target for url in urls if url not in skip and (target := resolve(page.path, url)) is not None]
 
 
@@ -146,14 +151,20 @@ def page_link_components(tables):
             yield page, site_id, min(members), len(members), home in members
 
 
-def stylesheet_import_closure(tables):
-    files, imports = _files(tables), {}
-    for key, sheet in files.items():
-        if sheet.path.endswith(".css"):
-            text = re.sub(r"/\*.*?(\*/|$)", " ", sheet.content or "", flags=re.DOTALL)
+def _imports(contents):
+    imports = {}
+    for (site_id, path), content in contents.items():
+        if path.endswith(".css"):
+            text = re.sub(r"/\*.*?(\*/|$)", " ", content or "", flags=re.DOTALL)
             written = re.findall(r"""@import\s+(?:url\((.*?)\)|(".*?"|'.*?'))""", text)
-            targets = {resolve(sheet.path, "".join(forms).strip().strip("'\"")) for forms in written} - {None}
-            imports[key] = {(sheet.site_id, target) for target in targets}
+            targets = {resolve(path, "".join(forms).strip().strip("'\"")) for forms in written} - {None}
+            imports[site_id, path] = {(site_id, target) for target in targets}
+    return imports
+
+
+def stylesheet_import_closure(tables):
+    files = _files(tables)
+    imports = _imports({key: file.content for key, file in files.items()})
     for key in imports:
         for target, hops in hops_from(imports, key).items():
             yield files[key].file_id, target[1], hops, target in files
@@ -182,13 +193,36 @@ def dead_link_clicks(tables):
 
 
 def asset_change_impact(tables):
-    versions, imported = _versions(tables), defaultdict(list)
-    keys = {file.file_id: key for key, file in _files(tables).items()}
-    for file_id, target, hops, _ in stylesheet_import_closure(tables):
-        imported[keys[file_id]].append((hops, target))
+    versions, files = _versions(tables), _files(tables)
+    uploads = {change.change_id: change.content for change in tables.rows("file_changes")}
+    current = {
+        key: files[key].content if change_id is None else uploads[change_id]
+        for key, (*_, (_, change_id, deleted)) in versions.items()
+        if not deleted
+    }
+    imports = _imports(current)
+    for (site_id, path), content in current.items():
+        page = SimpleNamespace(path=path, html=Document(content if path.endswith(".html") else "").html)
+        direct = [(site_id, target) for target in _targets(page, "link", "img", "script", skip=(None, ""))]
+        for asset, steps in hops_from({**imports, "page": direct}, "page").items():
+            if times := [since for since, change_id, _ in versions.get(asset, []) if change_id is not None]:
+                yield site_id, path, asset[1], max(times), steps - 1
+
+
+def site_link_repair(tables):
+    spellings = defaultdict(list)
+    for site_id, path in _files(tables):
+        spellings[site_id, path.translate(ASCII_LOWER)].append(path)
     for page in hosted_pages(tables):
-        direct = _targets(page, "link", "img", "script", skip=(None, ""))
-        loaded = [found for target in direct for found in [(0, target), *imported[page.site_id, target]]]
-        for asset, hops in {asset: hops for hops, asset in sorted(loaded, reverse=True)}.items():
-            if times := [since for since, change_id, _ in versions[page.site_id, asset] if change_id is not None]:
-                yield page.file_id, page.site_id, asset, max(times), hops
+        urls = _urls(page, "a", "link", "img", "script")
+        for place, url in enumerate(url.strip(SPACE) for url in urls if url is not None):
+            target, (path, rest) = resolve(page.path, url), re.match("(?s)([^?#]*)(.*)", url).groups()
+            alike = spellings[page.site_id, target.translate(ASCII_LOWER)] if path and target is not None else []
+            # Moved into a folder, a site shows what climbed above its root.
+            moved = resolve(f"top/{page.path}", f"/top{path}" if path.startswith("/") else path)
+            if not moved.startswith("top/") if target in alike else len(alike) == 1:
+                fault, wanted = ("above_root", target) if target in alike else ("wrong_case", alike[0])
+                endings = [wanted[n:] for n in range(len(wanted)) if f"/{wanted}"[n] == "/"]
+                tries = [start + ending for start in ["./", *["../" * n for n in range(9)]] for ending in endings]
+                working = [new for new in tries if resolve(f"top/{page.path}", new) == f"top/{wanted}"]
+                yield page.file_id, place, fault, url, min(working, key=len) + rest
