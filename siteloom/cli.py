@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +29,8 @@ from siteloom.streaming.output import StreamOutput
 Job = Callable[..., DataFrame]
 
 
-def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of the modules, by name."""
     return {
         name: job
         for module in modules
@@ -38,19 +39,19 @@ def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
     }
 
 
-BATCH_JOBS = _jobs_in(ingest, publishing, pages, links, viewports, styles, layout, forms, interactions, traffic, models)
-STREAM_JOBS = _jobs_in(stream_jobs)
+BATCH_JOBS = jobs_in(ingest, publishing, pages, links, viewports, styles, layout, forms, interactions, traffic, models)
+STREAM_JOBS = jobs_in(stream_jobs)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job. Without ``--output`` a batch job only prints its first rows."""
-    arguments = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default those on sites. Without ``--output`` a batch job only prints its first rows."""
+    jobs = jobs or {**BATCH_JOBS, **STREAM_JOBS}
+    arguments = _parser(jobs).parse_args(argv)
     run = _run_stream if arguments.job in STREAM_JOBS else _run_batch
-    run(SparkSession.getActiveSession() or build_session(f"siteloom {arguments.job}"), arguments)
+    run(SparkSession.getActiveSession() or build_session(f"siteloom {arguments.job}"), jobs[arguments.job], arguments)
 
 
-def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = BATCH_JOBS[arguments.job]
+def _run_batch(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> None:
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     stores_itself = "out_dir" in inspect.signature(job).parameters
     if stores_itself:
@@ -62,11 +63,11 @@ def _run_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
         replace_table(rows, arguments.output, arguments.job)
 
 
-def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+def _run_stream(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> None:
     if arguments.close_feed:
         close_feed(spark, arguments.feed, arguments.close_feed)
     source = stream_jobs.StreamInput(spark, arguments.input, arguments.feed, arguments.files_per_batch)
-    STREAM_JOBS[arguments.job](source, StreamOutput(spark, arguments.output, arguments.every))
+    job(source, StreamOutput(spark, arguments.output, arguments.every))
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -75,10 +76,10 @@ def _options(job: Job) -> list[inspect.Parameter]:
     return [parameter for parameter in parameters if parameter.name != "out_dir"]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="siteloom", description="Run one of the jobs on a fleet of static web sites.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="siteloom", description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in {**BATCH_JOBS, **STREAM_JOBS}.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--input", required=True, help="folder of the input tables or raw files")

@@ -11,6 +11,7 @@ from siteloom.functions.forms import (
     has_type,
     holds_placeholder,
     is_mirror,
+    mirror_name,
 )
 from siteloom.functions.text import is_empty, or_empty
 
@@ -47,6 +48,22 @@ def reset_by_type(fields: DataFrame) -> DataFrame:
     return fields.withColumns({"new_value": new_value, "new_checked": new_checked, "shows_placeholder": shows})
 
 
+def mirror_states(fields: DataFrame) -> DataFrame:
+    """The password controls of loaded and reset forms, with what is ``showing``: the 'password' or its 'mirror'.
+
+    The mirror, named ``mirror_name``, stands in while the control is empty and displays the ``mirror_text``.
+    """
+    event = F.col("form_event")
+    mirrored = is_empty(F.when(event == "load", F.col("field_value")).otherwise(F.col("default_value")))
+    return fields.where(event.isin("load", "reset") & (F.col("field_type") == "password")).withColumns(
+        {
+            "showing": F.when(mirrored, "mirror").otherwise("password"),
+            "mirror_name": mirror_name(),
+            "mirror_text": F.when(mirrored, or_empty(F.col("placeholder"))),
+        }
+    )
+
+
 def submit_payloads(fields: DataFrame) -> DataFrame:
     """One row per submitted form: the names and cleaned values that it sends, in the order of its controls."""
     unticked = has_type(*TICKED_TYPES) & is_empty(F.col("checked"))

@@ -36,22 +36,35 @@ def expand_grid(suffixes: DataFrame, columns: int = COLUMNS) -> DataFrame:
 def gutter_rules(sites: DataFrame) -> DataFrame:
     """Per site and gutter multiplier, the paddings of a row's cells and the margins that offset them, in rem."""
     multiplier = F.col("multiplier")
-    across = F.coalesce("gutter_cols", F.lit(DEFAULT_GUTTER_REM)) * multiplier
-    down = F.zeroifnull("gutter_rows") * multiplier
+    across, down = _gutters(multiplier)
     selector = F.when(multiplier == 1, ".row").otherwise(join_text(".row.gtr-", (multiplier * 100).cast("int")))
-    spacing = {
-        "padding_left": across,
-        "padding_top": down,
-        "margin_left": -across,
-        "margin_top": -down,
-        "uniform_margin_top": -across,
-    }
-    # Adding zero turns a negative zero into a plain one.
-    amounts = [(amount + 0.0).alias(name) for name, amount in spacing.items()]
+    amounts = _amounts(
+        padding_left=across, padding_top=down, margin_left=-across, margin_top=-down, uniform_margin_top=-across
+    )
     rules = fan_out(sites, "multiplier", GUTTER_MULTIPLIERS)
     return rules.select("site_id", selector.alias("selector"), "multiplier", *amounts)
 
 
+def cell_gutters(blocks: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per cell of a grid row, the paddings that it gets and the row's margins that offset them, in rem.
+
+    Of the row's gutter classes the widest counts, and 'gtr-uniform' makes lines as far apart as columns.
+    """
+    names = F.col("class_names")
+    by_class = [F.when(has_token(names, f"gtr-{100 * scale:.0f}"), scale) for scale in GUTTER_MULTIPLIERS if scale != 1]
+    grid_rows = blocks.where(has_token(names, "row")).select(
+        F.col("block_id").alias("parent_id"),
+        "site_id",
+        F.coalesce(F.greatest(*by_class), F.lit(1.0)).alias("multiplier"),
+        has_token(names, "gtr-uniform").alias("is_uniform"),
+    )
+    across, own_down = _gutters(F.col("multiplier"))
+    down = F.when(F.col("is_uniform"), across).otherwise(own_down)
+    amounts = _amounts(padding_left=across, padding_top=down, row_margin_left=-across, row_margin_top=-down)
+    spaced = skew_join(grid_rows, sites, ["site_id"], "left").select("parent_id", "multiplier", "is_uniform", *amounts)
+    return skew_join(blocks.select("block_id", "parent_id"), spaced, ["parent_id"])
+
+
 def lay_out_rows(blocks: DataFrame, widths: Sequence[int] = TYPICAL_WIDTHS) -> DataFrame:
     """Per cell of a grid row and viewport width: its ``span``, ``indent``, ``line_no`` and ``start_col``.
 
@@ -75,6 +88,16 @@ def lay_out_rows(blocks: DataFrame, widths: Sequence[int] = TYPICAL_WIDTHS) -> D
     )
 
 
+def _gutters(multiplier: Column) -> tuple[Column, Column]:
+    """A site's gutters between columns and between lines, scaled."""
+    return F.coalesce("gutter_cols", F.lit(DEFAULT_GUTTER_REM)) * multiplier, F.zeroifnull("gutter_rows") * multiplier
+
+
+def _amounts(**spacing: Column) -> list[Column]:
+    # Adding zero turns a negative zero into a plain one.
+    return [(amount + 0.0).alias(name) for name, amount in spacing.items()]
+
+
 def _sized_cells(blocks: DataFrame, widths: Sequence[int]) -> DataFrame:
     suffixes = ["", *SUFFIX_LIMITS]
     grid_rows = blocks.where(has_token(F.col("class_names"), "row")).select(F.col("block_id").alias("parent_id"))

@@ -19,8 +19,9 @@ from siteloom.functions.events import (
 )
 from siteloom.functions.times import millis
 from siteloom.functions.urls import is_navigable, link_disposition, points_at
-from siteloom.operators.joins import skew_join
+from siteloom.operators.joins import as_of_join, skew_join
 from siteloom.operators.sequences import Measure, Sequences, following, latest, total
+from siteloom.sources.scratch import materialize
 
 
 def basic_signals(events: DataFrame) -> DataFrame:
@@ -40,24 +41,29 @@ def toggle_state(signals: DataFrame) -> DataFrame:
 
 
 def panel_sessions(events: DataFrame, sites: DataFrame) -> DataFrame:
-    """One row per opening of a panel, with the event, time and ``cause`` of its closing (null if it stays open)."""
+    """One row per opening of a panel, with the event, time and ``cause`` of its closing (null if it stays open).
+
+    ``hiding_site`` is the closing event's site, unless that is a toggle or a link to the panel, which merely flip it.
+    """
     is_panel_link = is_event("click", "panel_link")
+    names_panel = is_panel_link & points_at(F.col("href"), F.col("panel.panel_id"))
     relevant = events.where(is_panel_toggle() | is_body_tap() | is_escape("keydown") | is_panel_link | is_panel_touch())
     action = (
         F.when(is_panel_toggle(), "toggle")
         .when(is_body_tap(), "body")
         .when(_hides_on_escape(), "escape")
-        .when(is_panel_link & (points_at(F.col("href"), F.col("panel.panel_id")) | _follows_link()), "link")
+        .when(names_panel | (is_panel_link & _follows_link()), "link")
         .when(is_event("touchstart", "panel"), "touch")
         .when(is_event("touchmove", "panel") & F.col("panel.hide_on_swipe"), "swipe")
     )
+    hiding_site = F.when(is_panel_toggle() | names_panel, None).otherwise(F.col("site_id")).alias("hiding_site")
     actions = _with_panel(relevant, sites).select(
-        "view_id", *EVENT_ORDER, action.alias("action"), "x", "y", "panel.side"
+        "view_id", *EVENT_ORDER, action.alias("action"), "x", "y", "panel.side", hiding_site
     )
     ordered = Sequences.of_log(actions.dropna(subset="action"), ["view_id"], EVENT_ORDER, like=relevant)
     signals = _reduce_touches(ordered.running(toggles=_toggles_before(), start=_touch_start()))
     # Whatever signal follows an opening closes the panel.
-    closing = following(F.struct(*EVENT_ORDER, "action"))
+    closing = following(F.struct(*EVENT_ORDER, "action", "hiding_site"))
     openings = signals.running(toggles_at_hide=_toggles_at_last_hide(), closing=closing).rows.where(_opens())
     return openings.select(
         F.col("event_id").alias("open_event"),
@@ -66,6 +72,33 @@ def panel_sessions(events: DataFrame, sites: DataFrame) -> DataFrame:
         F.col("closing.event_id").alias("close_event"),
         F.col("closing.ts").alias("close_ts"),
         F.col("closing.action").alias("cause"),
+        "closing.hiding_site",
+    )
+
+
+def hide_resets(sessions: DataFrame, sites: DataFrame, options: DataFrame, panel_forms: DataFrame) -> DataFrame:
+    """The resets that follow the hiding of each of the ``panel_sessions``, on sites whose ``options`` ask for one.
+
+    A reset strikes at ``reset_ts``, once the panel has slid away, even if the visitor has ``reopened`` it by then.
+    ``form_id`` is the newest of the view's ``panel_forms`` (view_id, ts, form_id), if forms are reset.
+    """
+    sessions = materialize(sessions)
+    hides = sessions.withColumnRenamed("hiding_site", "site_id")
+    resetting = skew_join(hides, options.where("reset_scroll OR reset_forms"), ["site_id"])
+    resets = _with_panel(resetting, sites).select(
+        F.col("close_event").alias("hide_event"),
+        "view_id",
+        "cause",
+        (F.col("close_ts") + millis(F.greatest("panel.delay_ms", F.lit(0)))).alias("reset_ts"),
+        F.col("reset_scroll").eqNullSafe(True).alias("scroll_reset"),
+        "reset_forms",
+    )
+    due = ["reset_ts", "hide_event"]
+    visible = F.isnotnull("state") & (F.isnull("state.close_ts") | (F.col("state.close_ts") > F.col("reset_ts")))
+    judged = as_of_join(resets, due, sessions, ["open_ts", "open_event"], ["view_id"]).withColumn("reopened", visible)
+    wiped = F.when(F.col("reset_forms"), F.col("state.form_id")).alias("form_id")
+    return as_of_join(judged.drop("state"), due, panel_forms, ["ts", "form_id"], ["view_id"]).select(
+        "hide_event", "view_id", "cause", "reset_ts", "reopened", "scroll_reset", wiped
     )
 
 

@@ -7,7 +7,8 @@ from siteloom.functions.events import EVENT_ORDER, is_menu_click, ready_at
 from siteloom.functions.times import millis
 from siteloom.operators.joins import skew_join
 from siteloom.operators.ranges import with_range_names
-from siteloom.operators.sequences import Sequences, latest
+from siteloom.operators.sequences import Sequences, latest, place, upcoming
+from siteloom.sources.scratch import materialize
 
 VISIT_GAP_MS = 30 * 60 * 1000
 
@@ -91,5 +92,33 @@ def visits(view_log: DataFrame, events: DataFrame, gap_ms: int = VISIT_GAP_MS) -
     )
 
 
+def submit_attribution(view_log: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per site and path, the views that led up to a submitted form, and their part in those conversions.
+
+    A view with a submit is a conversion. Its touches are that view and the visitor's earlier ones on the site since
+    their last conversion there; each earns an equal share of ``credit``. A view without a visitor stands alone.
+    """
+    visitor, order = ["site_id", "visitor_id"], ["started_at", "view_id"]
+    is_known, converts = F.col("visitor_id").isNotNull(), F.col("converts")
+    submits = fields.where(F.col("form_event") == "submit").select("view_id", F.lit(True).alias("converts")).distinct()
+    views = materialize(skew_join(view_log.select(*visitor, *order, "path"), submits, ["view_id"], "left"))
+    conversion = F.when(converts, F.col("place"))
+    journeys = (
+        Sequences.of_log(views.where(is_known), visitor, order)
+        .running(place=place())
+        .running(start=latest(conversion + 1, inclusive=False), next_conversion=upcoming(conversion))
+    )
+    start = F.zeroifnull("start")
+    journey = {"n": F.coalesce(conversion, "next_conversion") - start + 1, "is_first": F.col("place") == start}
+    anonymous = views.where(~is_known & converts).distinct().withColumns({"n": F.lit(1), "is_first": F.lit(True)})
+    touches = journeys.rows.withColumns(journey).dropna(subset="n").select(*anonymous.columns).union(anonymous)
+    return touches.groupBy("site_id", "path").agg(
+        F.count("*").alias("n_touches"),
+        F.count_if("is_first").alias("n_first"),
+        F.count_if(converts).alias("n_last"),
+        F.sum(1 / F.col("n")).alias("credit"),
+    )
+
+
 def _needs_fallback() -> Column:
     return ~F.col("object_fit").eqNullSafe(True)

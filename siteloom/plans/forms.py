@@ -24,6 +24,12 @@ def form_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     return reset.select("form_id", "pos", "field_type", "new_value", "new_checked", "shows_placeholder").distinct()
 
 
+def password_mirror_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each password control or its placeholder mirror is showing after its form is loaded or reset."""
+    states = forms.mirror_states(read_table(spark, data_dir, "form_fields"))
+    return states.select("form_id", "pos", "form_event", "showing", "mirror_name", "mirror_text").distinct()
+
+
 def form_field_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and field, how often it was submitted filled in, empty or still showing its placeholder."""
     return forms.field_completion(_snapshots(spark, data_dir, "submit"))

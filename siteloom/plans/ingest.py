@@ -1,17 +1,18 @@
 """Jobs that load raw files and change logs into tables, setting aside what cannot be used."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from siteloom.functions.events import EVENT_KINDS
 from siteloom.functions.text import trim_space
+from siteloom.operators.joins import skew_join
 from siteloom.operators.revisions import FILE_KEY, REVISION_SCHEMA, change_problem, newer_revisions, published_revisions
 from siteloom.session import side_by_side
 from siteloom.sources.json_lines import RAW_LINE, read_json_lines
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.page_folder import read_page_folder
 from siteloom.sources.scratch import materialize, materialize_counting
-from siteloom.sources.tables import output_folder, read_table, replace_table
+from siteloom.sources.tables import append_table, output_folder, read_table, replace_table, stored_table
 
 PUBLISHED_FILE_SCHEMA = f"{REVISION_SCHEMA}, size_bytes bigint, sha256 string, content string"
 REQUIRED_EVENT_FIELDS = ("event_id", "site_id", "view_id", "ts", "received_at", "kind")
@@ -42,28 +43,45 @@ def site_folder_ingest(spark: SparkSession, input_dir: str, out_dir: str | None
 
 
 def event_log_ingest(spark: SparkSession, input_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the JSON-lines event files in ``input_dir`` and report each event's status and number of lines.
+    """Add the JSON-lines event files in ``input_dir`` to those loaded before; report each event's status and lines.
 
     Valid events are stored once each as ``events``, divided by date. Events that break a rule go to
-    ``rejected_events`` with their status, and lines that cannot be read to ``unreadable_lines`` as they are.
+    ``rejected_events`` with their status, and lines that cannot be read to ``unreadable_lines`` as they are. Only rows
+    that these tables lack are added, so a load can be repeated or resumed, and only the dates that it touches are read.
+    Of differing valid events with one id on those dates, the stored or else the first received one counts, and the
+    others are rejected as 'conflicting_id'.
     """
     out_dir = output_folder(spark, out_dir)
     lines = read_json_lines(spark, input_dir, "ui_events", REQUIRED_EVENT_FIELDS)
-    records = materialize(lines.groupBy(*lines.columns).agg(F.count("*").alias("n_lines")))
-    unreadable = records.where(F.isnotnull(RAW_LINE)).select(RAW_LINE, "n_lines")
-    events = (
-        records.where(F.isnull(RAW_LINE))
-        .drop(RAW_LINE)
-        .withColumns({"status": _event_status(), "event_date": F.col("ts").cast("date")})
-    )
-    valid, rejected, _ = side_by_side(
+    fields = lines.drop(RAW_LINE).columns
+    facts = {"event_date": F.col("ts").cast("date"), "digest": F.xxhash64(*fields, *map(F.isnull, fields))}
+    counted, seen = lines.groupBy(*lines.columns).agg(F.count("*").alias("n_lines")), Observation()
+    records = materialize(counted.withColumns(facts).observe(seen, F.collect_set("event_date").alias("dates")))
+    events = records.where(F.isnull(RAW_LINE)).drop(RAW_LINE).withColumn("status", _event_status())
+    is_ok = F.col("status") == "ok"
+
+    def earlier(table: str) -> DataFrame:
+        stored = stored_table(spark, f"{out_dir}/{table}", events.schema)
+        return stored.where(F.col("event_date").isin(list(seen.get["dates"])))
+
+    def add_events(rows: DataFrame, table: str) -> None:
+        unseen = rows.join(earlier(table), ["event_id", "digest"], "left_anti")
+        append_table(unseen.select(*rows.columns), f"{out_dir}/{table}", ["event_date"])
+
+    def add_unreadable() -> None:
+        rows, path = records.where(F.isnotnull(RAW_LINE)).select(RAW_LINE, "n_lines"), f"{out_dir}/unreadable_lines"
+        append_table(rows.join(stored_table(spark, path, rows.schema), RAW_LINE, "left_anti"), path)
+
+    winners = materialize(_winning_digests(events.where(is_ok), earlier("events")))
+    status = F.when(is_ok & (F.col("digest") != F.col("winner")), "conflicting_id").otherwise(F.col("status"))
+    judged = skew_join(events, winners, ["event_id"], "left").withColumn("status", status).drop("winner")
+    side_by_side(
         spark,
-        lambda: replace_table(events.where(F.col("status") == "ok"), out_dir, "events", partition_by=["event_date"]),
-        lambda: replace_table(events.where(F.col("status") != "ok"), out_dir, "rejected_events"),
-        lambda: replace_table(unreadable, out_dir, "unreadable_lines"),
+        lambda: add_events(judged.where(is_ok), "events"),
+        lambda: add_events(judged.where(~is_ok), "rejected_events"),
+        add_unreadable,
     )
-    loaded = valid.unionByName(rejected)
-    return loaded.select("event_id", "site_id", "event_date", "ts", "href", "x", "n_lines", "status")
+    return judged.select("event_id", "site_id", "event_date", "ts", "href", "x", "n_lines", "status")
 
 
 def site_publish_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,6 +106,13 @@ def site_publish_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     return existing.select(*FILE_KEY, "modified_at", "size_bytes", "sha256", outcome.alias("outcome"))
 
 
+def _winning_digests(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``event_id`` that differing events claim, with the digest of the ``winner``."""
+    claims = stored.withColumn("is_new", F.lit(False)).unionByName(events.withColumn("is_new", F.lit(True)))
+    first = F.min(F.struct("is_new", "received_at", "digest"))["digest"]
+    return claims.groupBy("event_id").agg(F.when(F.min("digest") != F.max("digest"), first).alias("winner")).dropna()
+
+
 def _event_status() -> Column:
     kind = F.col("kind")
     return (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from siteloom.functions.events import EVENT_ORDER, LOCK_MS
 from siteloom.operators import gestures, panel, viewer
+from siteloom.operators.joins import skew_join
 from siteloom.operators.locks import throttle
 from siteloom.operators.statistics import exact_percentiles
 from siteloom.operators.timeline import interaction_timeline
@@ -78,7 +79,17 @@ def panel_toggle_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """When each panel was open and what closed it, under its site's settings; stored as ``panel_sessions``."""
     sessions = panel.panel_sessions(_events(spark, data_dir), _sites(spark, data_dir))
-    return replace_table(sessions.drop("close_event"), out_dir, "panel_sessions")
+    return replace_table(sessions.drop("close_event", "hiding_site"), out_dir, "panel_sessions")
+
+
+def panel_hide_resets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delayed scroll and form resets after a panel hides, and whether they strike once it has been reopened."""
+    snapshots = read_table(spark, data_dir, "form_fields").select("view_id", "ts", "form_id").distinct()
+    places = read_table(spark, data_dir, "form_places")
+    in_panel = skew_join(snapshots, places.where("in_panel"), ["form_id"], "left_semi")
+    sites = _sites(spark, data_dir)
+    sessions = panel.panel_sessions(_events(spark, data_dir), sites)
+    return panel.hide_resets(sessions, sites, read_table(spark, data_dir, "panel_options"), in_panel)
 
 
 def panel_redirects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,11 @@ def grid_gutter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.gutter_rules(read_table(spark, data_dir, "sites"))
 
 
+def grid_cell_gutters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spacing that every grid cell really gets from its row's gutter classes and its site's gutters."""
+    return grid.cell_gutters(read_table(spark, data_dir, "layout_blocks"), read_table(spark, data_dir, "sites"))
+
+
 def grid_row_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the cells of every grid row land at typical viewport widths."""
     return grid.lay_out_rows(read_table(spark, data_dir, "layout_blocks"))

@@ -4,7 +4,7 @@ import re
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from siteloom.functions.events import is_image_request, is_link_click, is_panel_toggle
@@ -12,8 +12,7 @@ from siteloom.functions.times import moment
 from siteloom.operators import statistics
 from siteloom.operators.content import image_refs
 from siteloom.operators.joins import skew_join
-from siteloom.operators.visits import fallback_traffic, visits
-from siteloom.sources.folders import partition_values
+from siteloom.operators.visits import fallback_traffic, submit_attribution, visits
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.tables import load_pages, output_folder, read_table, read_views, replace_table
 
@@ -22,6 +21,8 @@ ENGAGEMENT_SCHEMA = """
     last_ts timestamp_ntz"""
 
 _SITE_DAY = ("site_id", "event_date")
+# A date on which a load touches more sites than this is read whole.
+MOST_NAMED_SITES = 100
 
 
 def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +30,11 @@ def visitor_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "ui_events"))
 
 
+def form_submit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's form submissions, credited to the pages seen on the way there by first, last and equal share."""
+    return submit_attribution(read_table(spark, data_dir, "page_views"), read_table(spark, data_dir, "form_fields"))
+
+
 def image_fallback_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and browser, the views and images that would break if the background image fallback were dropped."""
     views = read_views(spark, data_dir, "site_id", "path", "browser", "object_fit")
@@ -63,7 +69,7 @@ def daily_engagement_load(
 ) -> DataFrame:
     """Bring the table ``daily_engagement`` up to date with the events that arrived in one period, and return it.
 
-    Distinct views do not add up across loads, so each load files a few columns of its events under their dates in
+    Distinct views do not add up across loads, so each load files a few columns of its events by date and site in
     ``engagement_events``. The site days that it touches, however old, are then recounted from there and upserted.
     A load can be repeated, resumed, overlapped with another or run out of order without counting anything twice.
     """
@@ -83,12 +89,10 @@ def daily_engagement_load(
     )
     period = re.sub(r"[^\w.-]", "-", f"{received_from or 'start'}_to_{received_before or 'end'}")
     load = f"engagement_events/period={period}"
-    touched = replace_table(facts, out_dir, load, partition_by=["event_date"]).select(*_SITE_DAY).distinct()
-    dates = partition_values(spark, f"{out_dir}/{load}", "event_date")
+    touched = replace_table(facts, out_dir, load, ["event_date"], sort_by=["site_id"]).select(*_SITE_DAY).distinct()
+    filed = spark.read.schema(facts.schema).parquet(f"{out_dir}/engagement_events").select(*facts.columns)
     summary = KeyedTable(spark, f"{out_dir}/daily_engagement", ENGAGEMENT_SCHEMA, _SITE_DAY)
-    if dates:
-        filed = spark.read.schema(facts.schema).parquet(f"{out_dir}/engagement_events").select(*facts.columns)
-        summary.upsert(_engagement(skew_join(filed.where(F.col("event_date").isin(dates)), touched, _SITE_DAY)))
+    summary.upsert(_engagement(_site_days(filed, touched)))
     return summary.read()
 
 
@@ -105,6 +109,17 @@ def daily_engagement_upsert(
     return summary
 
 
+def _site_days(filed: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``filed`` events of the ``touched`` site days. Dates and sites become filters for the scan."""
+    numbered = touched.withColumn("n", F.row_number().over(Window.partitionBy("event_date").orderBy("site_id")))
+    by_date = numbered.where(F.col("n") <= MOST_NAMED_SITES + 1).groupBy("event_date").agg(F.collect_list("site_id"))
+    sites_on = dict(by_date.collect())
+    quiet = {date: sites for date, sites in sites_on.items() if len(sites) <= MOST_NAMED_SITES}
+    whole = filed.where(F.col("event_date").isin([date for date in sites_on if date not in quiet]))
+    named = F.col("site_id").isin(set().union(*quiet.values()))
+    return skew_join(whole.union(filed.where(F.col("event_date").isin([*quiet]) & named)), touched, _SITE_DAY)
+
+
 def _engagement(facts: DataFrame) -> DataFrame:
     return (
         facts.distinct()

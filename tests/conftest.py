@@ -22,6 +22,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample(request: pytest.FixtureRequest) -> Tables:
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables, such as sf0.01", pytrace=False)
     return Tables(f"{os.environ['TEST_DATA_DIR']}/{request.config.getoption('--scale')}")
 
 

@@ -133,3 +133,24 @@ def panel_sessions(tables):
             opening = event if cause == "toggle" and not opening else None
         if opening:
             yield opening.event_id, view_id, opening.ts, None, None
+
+
+def panel_hide_resets(tables):
+    panels = {site.site_id: site.panel for site in tables.rows("sites")}
+    options = {row.site_id: row for row in tables.rows("panel_options") if row.reset_forms or row.reset_scroll}
+    in_panel = {place.form_id for place in tables.rows("form_places") if place.in_panel}
+    forms = grouped((row for row in tables.rows("form_fields") if row.form_id in in_panel), "view_id", "ts form_id")
+    for view_id, events in grouped(tables.rows("ui_events"), "view_id", ORDER).items():
+        states, hides, visible = [], [], False
+        for event, cause in _panel_signals(events, panels):
+            panel = panels.get(event.site_id) or {}
+            names_panel = cause == "link" and panel["panel_id"] is not None and event.href == f"#{panel['panel_id']}"
+            if visible and cause != "toggle" and not names_panel and event.site_id in options:
+                hides.append((event, cause, event.ts + ms(max(panel.get("delay_ms") or 0, 0))))
+            visible = cause == "toggle" and not visible
+            states.append((event.ts, visible))
+        for event, cause, due in hides:
+            wanted = options[event.site_id]
+            wiped = [None, *[field.form_id for field in forms[view_id] if field.ts <= due and wanted.reset_forms]][-1]
+            reopened = [visible for ts, visible in states if ts <= due][-1]
+            yield event.event_id, view_id, cause, due, reopened, bool(wanted.reset_scroll), wiped

@@ -24,7 +24,7 @@ JOBS_THAT_SPLIT_HOT_KEYS = """
     gallery_viewer_sessions grid_row_layout image_load_latency image_reveal_state named_condition_filter
     page_click_depth page_link_components page_link_rank page_setup panel_sessions panel_toggle_state prioritize_blocks
     reorder_replay restore_block_order site_event_rate_limit stylesheet_import_closure swipe_gestures
-    swipe_threshold_sweep visitor_journeys""".split()
+    swipe_threshold_sweep visitor_journeys asset_change_impact form_submit_attribution panel_hide_resets""".split()
 
 
 def check_job(spark, name, tables):

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -11,16 +12,23 @@ from pyspark.sql import functions as F
 from siteloom.cli import BATCH_JOBS, STREAM_JOBS, main
 from siteloom.plans import ingest, styles, traffic
 from siteloom.plans.sql import statements
+from siteloom.session import changed_settings
 from siteloom.sources import keyed_table
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
-from tests.support.tables import assert_same_rows, event, grouped, write_tables
+from tests.support.spark import rows_read
+from tests.support.tables import assert_same_rows, event, write_tables
 
 
 def stored(spark, folder, table):
     return spark.read.parquet(str(folder / table))
 
 
+def sheet_texts(out):
+    """Each written style sheet file as its site and text."""
+    return [(file.parent.name, file.read_text("utf-8")) for file in out.glob("style_sheets/*/part-*")]
+
+
 def test_page_files_are_loaded_byte_for_byte(spark, tmp_path):
     files = {
         (1, 1): (" \r\n<p>é🌿\r\n", "ok"),
@@ -85,6 +93,41 @@ def test_event_files_are_validated_and_stored_once(spark, tmp_path):
     assert_same_rows(stored(spark, out, "unreadable_lines"), [(line, 1) for line in unreadable])
 
 
+def test_a_second_folder_adds_to_the_first_and_conflicting_ids_are_set_aside(spark, tmp_path):
+    day, out = 86_400_000, tmp_path / "out"
+    deliveries = [
+        [event(1, 0, "click", "body"), event(2, day + 5, "click", "body", href="stored")],
+        [
+            event(2, day + 5, "click", "body", href="stored"),
+            event(2, day, "click", "body", href="rival"),
+            event(3, day + 1, "click", "body", href="later"),
+            event(3, day, "click", "body", href="first"),
+        ],
+    ]
+    for n in (0, 1, 1):
+        (folder := tmp_path / str(n)).mkdir(exist_ok=True)
+        (folder / "a.jsonl").write_text("\n".join(json.dumps(row, default=datetime.isoformat) for row in deliveries[n]))
+        ingest.event_log_ingest(spark, str(folder), str(out))
+
+    assert_same_rows(stored(spark, out, "events").select("event_id", "href"), [(1, None), (2, "stored"), (3, "first")])
+    rejected = stored(spark, out, "rejected_events").select("href", "status")
+    assert_same_rows(rejected, [("rival", "conflicting_id"), ("later", "conflicting_id")])
+
+
+def test_a_late_event_rereads_little_more_than_its_own_site_day(spark, tmp_path):
+    times = ["TIMESTAMP_NTZ '2025-03-10' AS ts", "ts AS received_at"]
+    history = spark.range(600_000).selectExpr("id AS event_id", "id % 300 AS site_id", "id AS view_id", *times)
+    history.write.parquet(str(tmp_path / "history/ui_events.parquet"))
+    late = write_tables(tmp_path / "late", ui_events=[event(-1, 0, "click", "toggle", site_id=7)])
+    traffic.daily_engagement_load(spark, str(tmp_path / "history"), str(tmp_path))
+
+    def load_late():
+        return traffic.daily_engagement_load(spark, late.folder, str(tmp_path), "2025-03-10 06:00:00")
+
+    assert 2000 < rows_read(spark, load_late) < 100_000
+    assert load_late().where("site_id = 7").select("n_events", "n_toggles").collect() == [(2001, 1)]
+
+
 def test_file_changes_may_arrive_in_any_order_and_again(spark, odd, tmp_path):
     files, changes = ([vars(row) for row in odd.rows(name)] for name in ("site_files", "file_changes"))
     changes.sort(key=lambda change: (change["changed_at"], change["change_id"]))
@@ -153,21 +196,32 @@ def test_a_sheet_nests_lines_under_media_animation_and_selector(spark, tmp_path)
         f"{''.join(f'@{prefix}keyframes drop {{\n{stops}}}\n' for prefix in prefixes)}"
         "u {\n  top: 2;\n}\n"
     )
-    assert stored(spark, tmp_path, "style_sheets").collect() == [(1, 0, text)]
+    assert sheet_texts(tmp_path) == [("site_id=1", text)]
     rejected = stored(spark, tmp_path, "rejected_declarations").select("decl_id", "reason")
     assert_same_rows(rejected, [(5, "no_value"), (6, "unknown_breakpoint")])
 
 
-def test_the_parts_of_a_long_sheet_add_up_to_the_whole(spark, odd, tmp_path, request):
-    def build():
+def test_a_site_gets_one_sheet_whatever_the_sizes_of_tasks_and_files(spark, sample, odd, tmp_path, request):
+    for source in (sample, odd):
+        styles.stylesheet_build(spark, source.folder, str(tmp_path))
+    whole = sheet_texts(tmp_path)
+    assert sorted(site for site, _ in whole) == [f"site_id={n}" for n in (1, 2, 3, 4, 5, 6, 9)]
+    request.getfixturevalue("tiny_tasks")
+    with changed_settings(spark, {"spark.sql.files.maxRecordsPerFile": "50"}):
         styles.stylesheet_build(spark, odd.folder, str(tmp_path))
-        return stored(spark, tmp_path, "style_sheets").collect()
+    assert_same_rows(sheet_texts(tmp_path), whole)
 
-    whole = build()
-    request.getfixturevalue("tiny_tasks")
-    parts = grouped(build(), "site_id", "part_no")
-    assert len(parts[1]) > 1
-    assert_same_rows(whole, [(site_id, 0, "".join(part.text for part in rows)) for site_id, rows in parts.items()])
+
+def test_animations_are_told_apart_by_their_queries_and_not_by_their_media(spark, tmp_path):
+    stop = {"site_id": 1, "selector": "to", "keyframes": "go", "property": "top"}
+    queries = [None, ["<=small"], ["small"], [], ["<=small"]]
+    tables = write_tables(
+        tmp_path / "in",
+        style_decls=[{**stop, "decl_id": n, "value_items": [str(n)], "queries": own} for n, own in enumerate(queries)],
+        breakpoints=[{"site_id": 1, "origin": "style", "bp_name": "small", "hi": 736}],
+    )
+    styles.stylesheet_build(spark, tables.folder, str(tmp_path))
+    assert "".join(re.findall(r"top: (\d)", sheet_texts(tmp_path)[0][1])) == "03" * 4 + "14" * 4 + "2" * 4
 
 
 def test_keyed_table_survives_stops_and_compaction(spark, tmp_path, monkeypatch):
@@ -180,7 +234,7 @@ def test_keyed_table_survives_stops_and_compaction(spark, tmp_path, monkeypatch)
     assert table.read().collect() == []
     upsert((1, "a"), (2, "a"), (3, "stale"))
     upsert((2, "half written"))
-    (tmp_path / "changes/1/_SUCCESS").unlink()
+    (tmp_path / "1-1/_SUCCESS").unlink()
     assert_same_rows(table.read(), [(1, "a"), (2, "a"), (3, "stale")])
     upsert((2, "b"))
     upsert((2, "repeated"), version=1)
@@ -196,11 +250,19 @@ def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_pat
     table.upsert(spark.range(50_000).selectExpr("id AS key", "0L AS value"))
     for version in range(1, 7):
         table.upsert(spark.range(version, version + 2).selectExpr("id AS key", f"{version}L AS value"))
-    assert [path.name for path in tmp_path.glob("snapshot/*")] == ["0"]
-    assert sorted(path.name for path in tmp_path.glob("merged/*")) == ["3", "5"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["0-0", "1-5", "6-6"]
     assert table.read().count() == 50_000
     assert_same_rows(table.read().where("value > 0"), [(key, min(key, 6)) for key in range(1, 8)])
-    assert_same_rows(table.read(before=5).where("value > 0"), [(key, min(key, 4)) for key in range(1, 6)])
+    assert_same_rows(table.read(before=6).where("value > 0"), [(key, min(key, 5)) for key in range(1, 7)])
+
+
+def test_a_run_removes_only_the_superseded_versions_that_it_wrote(spark, tmp_path):
+    for versions in (range(3), range(3, 8)):
+        table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+        for version in versions:
+            table.replace(spark.range(version), version)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["0-1", "0-2", "0-6", "0-7"]
+    assert (table.read().count(), table.read(before=7).count()) == (7, 6)
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_leaves_with_its_scope(spark):
@@ -235,6 +297,11 @@ def test_the_command_line_passes_options_on(spark, odd, tmp_path):
     assert_same_rows(stored(spark, tmp_path, "click_throttle"), expected.collect())
 
 
+def test_a_lock_without_length_is_refused(spark, odd):
+    with pytest.raises(ValueError, match="at least 1 ms"):
+        BATCH_JOBS["click_throttle"](spark, odd.folder, lock_ms=0)
+
+
 def test_the_catalogue_lists_every_job():
     catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
     assert [name for name in [*BATCH_JOBS, *STREAM_JOBS] if f"| `{name}` |" not in catalogue] == []
