@@ -72,7 +72,7 @@ def codewords(n_languages: int) -> np.ndarray:
 
 
 def fit_language_model(labelled: DataFrame, texts_per_language: int = 5000) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of a sample of about ``texts_per_language`` whole texts per language, at most.
+    """Learn from the ``text`` and ``lang`` of at most about ``texts_per_language`` whole texts per language.
 
     The sample is drawn by a hash of the text, and copies count once. Rows without a label or a letter are passed over;
     if none is left, the model answers 'und'. Spark counts the n-grams, from which each bit gets a naive Bayes
@@ -112,7 +112,7 @@ def _predict(model: LanguageModel, texts: pa.Array, min_lead: float) -> pa.Array
 
 
 def _gram_buckets(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], slice, np.ndarray]]:
-    """For each stretch of bytes: the buckets of the n-grams that end at each, its texts, and where those begin in it."""
+    """Per stretch of bytes: the buckets of the n-grams that end at each, its texts, and where those begin in it."""
     # The spaces between texts keep any n-gram from seeing two of them.
     spaced = [(text.lower() + _GAP).encode() for text in texts.to_pylist()]
     offsets = np.cumulative_sum([len(text) for text in spaced], include_initial=True)
@@ -160,9 +160,10 @@ def _bit_weights(model: LanguageModel, sample: DataFrame) -> np.ndarray:
     shared = broadcast(sample.sparkSession, model)
     as_lists = partial(pa.array, type=pa.list_(pa.float64()))
     margins = over_texts(lambda texts: as_lists(shared.value.margins(texts).tolist()), "array<double>", F.col("text"))
-    answers = sample.select("lang", margins.alias("margins")).select("lang", F.posexplode("margins"))
+    answers = sample.withColumn("margins", margins).select("lang", F.posexplode("margins").alias("bit", "margin"))
     accuracy = np.empty(model.codewords.shape)
-    for language, bit, n_plus, n in answers.groupBy("lang", "pos").agg(F.count_if(F.col("col") > 0), F.count("*")).collect():
+    tallies = answers.groupBy("lang", "bit").agg(F.count_if(F.col("margin") > 0), F.count("*"))
+    for language, bit, n_plus, n in tallies.collect():
         row = model.languages.index(language)
         accuracy[row, bit] = ((n_plus if model.codewords[row, bit] > 0 else n - n_plus) + 1) / (n + 2)
     return accuracy / accuracy.mean(axis=1, keepdims=True)

@@ -101,7 +101,7 @@ def _parse(batches: Iterator[pa.RecordBatch], cuts: Broadcast, added: pa.Schema)
 
 
 def _difference_slices(batches: Iterator[pa.RecordBatch], row_type: pa.StructType) -> Iterator[pa.RecordBatch]:
-    few = (batch.slice(start, _PAGES_PER_BATCH) for batch in batches for start in range(0, len(batch), _PAGES_PER_BATCH))
+    few = (batch.slice(at, _PAGES_PER_BATCH) for batch in batches for at in range(0, len(batch), _PAGES_PER_BATCH))
     pages = (_Page(*row) for some in few for row in zip(*map(python_values, some.columns)))
     texts = (
         (page.page_id, page.url, "\n\n".join(_own_lines(page, neighbours if page.host else [])))

@@ -74,7 +74,7 @@ def fit_budget(histogram: dict[int, int], budget: int, seed: int = 0) -> dict[in
     """How many documents of each size to take, out of those in ``histogram``, for their sizes to add up to ``budget``.
 
     All but ``KNAPSACK_TOKENS`` of the budget takes the same share of every size, which keeps the distribution of
-    lengths. A bounded knapsack fills the rest exactly if the remaining documents allow it, and else as nearly as they do.
+    lengths. A bounded knapsack fills the rest exactly, or as nearly as the remaining documents allow.
     """
     total = sum(size * count for size, count in histogram.items())
     spread, owed = max(0, budget - KNAPSACK_TOKENS), 0

@@ -33,7 +33,9 @@ _GENERATED_NAME = re.compile(r"(?<![a-z0-9])[a-z]*+[0-9]++[a-z][a-z0-9]*", re.IG
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.7
 
-_Element = namedtuple("_Element", "tag index parent last depth sibling_no start end classes id role itemprop hidden style")
+_Element = namedtuple(
+    "_Element", "tag index parent last depth sibling_no start end classes id role itemprop hidden style"
+)
 
 
 class _Setting(NamedTuple):

@@ -125,8 +125,8 @@ def _combined(matched: list[Span], modelled: list[Span], length: int) -> list[tu
         kinds_at[start:end] = [kind] * (end - start)
     under = ((span, set(kinds_at[span[1] : span[2]])) for span in modelled)
     added = [(*span, False) for span, kinds in under if None in kinds and span[0] not in kinds]
-    ranks = {kind: rank for rank, kind in enumerate(PATTERN_KINDS)}
-    return sorted([(*span, True) for span in matched] + added, key=lambda span: (span[1], ranks.get(span[0], len(ranks))))
+    spans = [(*span, True) for span in matched] + added
+    return sorted(spans, key=lambda span: (span[1], (*PATTERN_KINDS, span[0]).index(span[0])))
 
 
 def _masked(text: str, spans: list[tuple]) -> str:

@@ -90,7 +90,8 @@ def close_links(
     tiles = materialize(dealt.groupBy(*cell, "tile").agg(F.collect_list(value).alias("prints")))
 
     in_reach = F.explode(F.sequence("bits", F.col("bits") + radius)).alias("bits")
-    guests = tiles.select("mask", "group", F.struct("bits", "tile").alias("home"), F.col("prints").alias("guests"), in_reach)
+    home = F.struct("bits", "tile").alias("home")
+    guests = tiles.select("mask", "group", home, F.col("prints").alias("guests"), in_reach)
     visits = skew_join(guests, cells, cell).withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
     pairs = visits.where(F.col("home") <= F.struct("bits", "tile")).join(tiles.hint("merge"), [*cell, "tile"])
     return pairs.select("guests", "prints").mapInArrow(partial(_compare_tiles, radius=radius), "a bigint, b bigint")
@@ -110,7 +111,7 @@ def _simhash(text: bytes, shingle_words: int) -> bytes:
 
 
 def _first_members(prints: DataFrame, member: Column, radius: int) -> DataFrame:
-    """Each ``fingerprint`` whose component has several rows, with the ``first``, or smallest, ``member`` among those."""
+    """Each ``fingerprint`` whose component has several rows, with the ``first``, or smallest, ``member`` of it."""
     counted = prints.groupBy("fingerprint").agg(F.min(member).alias("first"), F.count("*").alias("n_rows"))
     distinct, n_prints = materialize_counting(counted)
     labels = connected_components(close_links(distinct, n_prints, radius)).toDF("fingerprint", "label")
@@ -123,7 +124,7 @@ def _first_members(prints: DataFrame, member: Column, radius: int) -> DataFrame:
 def _group_masks(n_prints: int, radius: int, group_rows: int) -> np.ndarray:
     """Sets of bits such that two fingerprints within ``radius`` agree on all bits of at least one set.
 
-    Cut into ``radius + j`` blocks, they agree on some ``j`` of them. The cheapest ``j`` is taken; 0 gives one empty set.
+    Cut into ``radius + j`` blocks, they agree on some ``j`` of them. The cheapest ``j`` is taken; 0 means no groups.
     """
     if not 0 <= radius < 32:
         raise ValueError("The radius must be from 0 to 31 bits")

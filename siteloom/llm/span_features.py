@@ -34,7 +34,7 @@ _WORD_CLASSES = {
     **{word.lower(): "street" for word in STREET_WORDS},
     **{word: word for word in ("at", "dot")},
 }
-_CLASSES = ["digits", "mixed", "lower", "capital", "upper", "title", "street", "at", "dot", *"@.,-:()[]+/_=\"'\n", "other"]
+_CLASSES = [*"digits mixed lower capital upper title street at dot".split(), *"@.,-:()[]+/_=\"'\n", "other"]
 _CLASS_BITS = {name: 1 << bit for bit, name in enumerate(_CLASSES)}
 _CUE_BITS = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words}
 _ODD_NUMBERS = np.random.default_rng(0).integers(0, 2**63, MAX_TOKENS + 2, np.uint64) * 2 + 1

@@ -29,7 +29,7 @@ EMBEDDING_NEIGHBOURS = """
 PAGE_ARCHIVE = """
     WITH payloads AS (
         SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
-               CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY html), page_id) END AS refers_to
+               if(payload_bytes < 100, NULL, nullif(min(page_id) OVER (PARTITION BY html), page_id)) AS refers_to
         FROM pages
     )
     SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type,

@@ -208,7 +208,7 @@ def _read_chunks(file: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]:
         headers = _fields(_read_head(file, _MAX_HEAD_BYTES)) if version.startswith(b"WARC/") else {}
         if not headers.get("Content-Length", "").isdecimal():
             raise ValueError(f"no record with a length begins at {version!r}")
-        unread = int(headers["Content-Length"])
+        record_id, unread = headers.get("WARC-Record-ID"), int(headers["Content-Length"])
         is_http = headers.get("Content-Type", "").lower().startswith("application/http")
         http_head = _read_head(file, min(unread, _MAX_HEAD_BYTES)) if is_http else b""
         size, digest = unread - len(http_head), hashlib.sha256()
@@ -217,7 +217,7 @@ def _read_chunks(file: io.BufferedReader, chunk_bytes: int) -> Iterator[tuple]:
             if len(data := file.read(end - start)) < end - start:
                 raise ValueError("the last record is cut off")
             digest.update(data)
-            yield headers.get("WARC-Record-ID"), chunk_no, end == size, headers, http_head, data, end, digest.hexdigest()
+            yield record_id, chunk_no, end == size, headers, http_head, data, end, digest.hexdigest()
 
 
 def _read_head(file: io.BufferedReader, limit: int) -> bytes:

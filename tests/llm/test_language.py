@@ -40,7 +40,8 @@ def test_held_out_labels_are_never_learned(spark, corpus):
 
 @pytest.mark.parametrize("docs", [[], [(1, "no label")]], ids=["empty", "unlabelled"])
 def test_without_labels_nothing_is_determined(spark, corpus, docs):
-    assert [row.lang_pred for row in jobs.document_languages(spark, corpus(documents=docs)).collect()] == ["und"] * len(docs)
+    rows = jobs.document_languages(spark, corpus(documents=docs)).collect()
+    assert [row.lang_pred for row in rows] == ["und"] * len(docs)
 
 
 def test_odd_texts(spark, model):
@@ -50,7 +51,8 @@ def test_odd_texts(spark, model):
     judged = identify_language(with_clashing_columns(docs, "score"), model)
     for row in judged.collect():
         assert row.lang_pred == expected.get(row.text, row.lang_pred)
-        assert row.ambiguous == (expected.get(row.text, "und") == "und") and (row.score == 0) == (row.lang_pred == "und")
+        assert row.ambiguous == (expected.get(row.text, "und") == "und")
+        assert (row.score == 0) == (row.lang_pred == "und")
     assert_own_columns_survive(judged)
     plan = physical_plan(judged.where("NOT ambiguous"))
     assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
@@ -90,6 +92,8 @@ def test_many_languages_share_a_random_code(spark):
         syllables = ["".join(Random(f"{lang} {n}").choices("abcdefghijklmnop", k=2)) for n in range(12)]
         return " ".join("".join(Random(seed + n).choices(syllables, k=3)) for n in range(25))
 
-    train, test = ([(text(lang, seed), f"l{lang}") for lang in range(20) for seed in seeds] for seeds in ([0, 30, 60], [99]))
-    judged = identify_language(spark.createDataFrame(test, LABELLED), fit_language_model(spark.createDataFrame(train, LABELLED)))
+    def labelled(*seeds):
+        return spark.createDataFrame([(text(lang, seed), f"l{lang}") for lang in range(20) for seed in seeds], LABELLED)
+
+    judged = identify_language(labelled(99), fit_language_model(labelled(0, 30, 60)))
     assert all(row.lang == row.lang_pred for row in judged.collect())

@@ -22,13 +22,13 @@ LONE_PAGES = {
     "": "",
     "plain &amp;lt; text": "plain &lt; text",
     "<title>t</title><style>p{}</style><script>'<p>x'</script><p> a \n<b>b</b>c<!-- d --><P>&#233;🌿": "a bc\n\né🌿",
-    "<div>a<br>b<br> <br>c<p>d</p>e</div><ul><li>f<li>g</ul><table><td>h<td>i</table>": "\n\n".join(["a b", *"cdefghi"]),
+    "<div>a<br>b<br> <br>c<p>d</p>e</div><ul><li>f<li>g</ul><table><td>h<td>i": "\n\n".join(["a b", *"cdefghi"]),
     "<header>x</header><nav>x</nav><aside>x</aside><form>x</form><p>a<p hidden>x<footer>x</footer>": "a",
     "<div id=cookieBar>x</div><div class='top ad-slot'>x</div><p class='shadow css-3ad7f'>a<div role=dialog>x": "a",
     "<div><a href=1>x</a> | <a href=2>x</a></div><p>see <a href=3>this</a> page": "see this page",
     "<p>x<article><header><h1>a</h1>x</header><p><a href=1>b</a><div class=share>x</div></article><p>x": "a\n\nb",
     "<h1>a</h1><main><article>b</article>x<section class=comments><article>x</article></section></main>": "a\n\nb",
-    "<form><div class=with-sidebar><h1>title</h1><pre><i class=comment># code</i></pre></div></form>": "title\n\n# code",
+    "<form><div class=with-sidebar><h1>title</h1><pre><i class=comment># code</i></pre></div>": "title\n\n# code",
 }
 
 
@@ -106,7 +106,9 @@ def test_an_alignment_is_a_longest_common_subsequence(alphabet, data):
 
     @cache
     def longest(i, j):
-        return i and j and max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (own[i - 1] == other[j - 1]))
+        if not i or not j:
+            return 0
+        return max(longest(i - 1, j), longest(i, j - 1), longest(i - 1, j - 1) + (own[i - 1] == other[j - 1]))
 
     positions, rest = aligned_positions(own, other), iter(other)
     assert positions == sorted(set(positions)) and all(own[position] in rest for position in positions)

@@ -125,7 +125,8 @@ def test_dynamic_programming_equals_trying_every_segmentation():
         totals = {}
         for chosen in (chosen for size in range(n_tokens + 1) for chosen in combinations(segments, size)):
             if all(one[1] <= other[0] for one, other in pairwise(chosen)):
-                plain = [(at, at + 1, 0) for at in range(-1, n_tokens + 1) if not any(s <= at < e for s, e, *_ in chosen)]
+                covered = {at for start, end, *_ in chosen for at in range(start, end)}
+                plain = [(at, at + 1, 0) for at in range(-1, n_tokens + 1) if at not in covered]
                 steps = pairwise(segment[2] for segment in sorted([*chosen, *plain]))
                 totals[chosen] = sum(one[3] for one in chosen) + sum(transitions[step] for step in steps)
         assert best_segments(iter(segments), transitions.tolist()) == [one[:3] for one in max(totals, key=totals.get)]

@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     texts = [(row.doc_id, row.text.replace("jo@mail.example.org", "[EMAIL]")) for row in unique]
     assert_same_rows([(row.doc_id, row.text, row.n_chars) for row in masked], [(*one, len(one[1])) for one in texts])
     before, after = (Counter(row.source for row in rows for _ in row.text.split()) for rows in (masked, mixed))
-    assert abs(after.total() - 1.5 * before.total()) <= 2000 and after["s0"] > before["s0"] and set(mixed) <= set(masked)
+    assert abs(after.total() - 1.5 * before.total()) <= 2000 and after["s0"] > before["s0"]
+    assert set(mixed) <= set(masked)
     assert Counter(piece.doc_id for piece in packed if piece.start == 0) == Counter(row.doc_id for row in mixed)
 
 

@@ -56,7 +56,8 @@ def test_no_documents(spark, corpus):
 def test_exactly_one_row_of_each_group_stays(spark):
     a, b, c, d = (prose(seed, 3000) for seed in range(4))
     docs = [(5, a), (2, f"{a} more"), (None, a), (7, b), (7, b), (7, c), (None, d), (None, d), (8, None), (9, "")]
-    kept = simhash.drop_near_duplicates(with_clashing_columns(spark.createDataFrame(docs, "doc_id bigint, text string")))
+    rows = spark.createDataFrame(docs, "doc_id bigint, text string")
+    kept = simhash.drop_near_duplicates(with_clashing_columns(rows))
     assert_same_rows(kept.select("doc_id", "text"), [(2, f"{a} more"), (7, b), (7, c), (None, d), (8, None)])
     assert_own_columns_survive(kept)
 

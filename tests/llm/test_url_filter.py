@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 
+from siteloom.cli import jobs_in, main
 from siteloom.llm import jobs, sql
 from siteloom.llm.url_filter import index_rules, judge_urls, probe
 from tests.llm.corpus import assert_equals_sql, assert_own_columns_survive, with_clashing_columns
@@ -16,6 +17,14 @@ def test_the_sample(spark, sample):
     assert_equals_sql(jobs.url_verdicts(spark, sample.folder), sql.URL_VERDICTS, sample.folder)
 
 
+def test_a_list_of_your_own_from_the_command_line(spark, corpus):
+    folder = corpus(pages=[(1, "http://a.example/x"), (2, "http://b.example/x")])
+    spark.createDataFrame([("B.example", None, "block")], RULES).write.parquet(f"{folder}/rules")
+    main(["url_verdicts", f"--input={folder}", f"--output={folder}", f"--rules={folder}/rules"], jobs_in(jobs))
+    verdicts = spark.read.parquet(f"{folder}/url_verdicts").select("page_id", "verdict")
+    assert_same_rows(verdicts, [(1, "allow"), (2, "block")])
+
+
 def test_odd_addresses(spark, corpus):
     many_labels = "a." * 100_000 + "com"
     expected = {

@@ -43,12 +43,13 @@ def test_null_ids_repeated_rows_and_line_breaks_in_addresses(spark, corpus):
 def test_each_record_is_one_gzip_member_in_the_standard_form(spark, tmp_path):
     pages = spark.createDataFrame([(7, "http://a.example/", "héllo"), (8, "http://b.example/", "")], SCHEMAS["pages"])
     chunks = warc.page_chunks(pages, datetime(2025, 3, 1, tzinfo=UTC), chunk_bytes=2)
-    (file,) = warc.write_archives(chunks.coalesce(1).sortWithinPartitions("record_id", "chunk_no"), str(tmp_path)).collect()
+    in_one_file = chunks.coalesce(1).sortWithinPartitions("record_id", "chunk_no")
+    (file,) = warc.write_archives(in_one_file, str(tmp_path)).collect()
     block = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: 6\r\n\r\nhéllo"
     assert file.n_records == 2
     assert zlib.decompressobj(wbits=31).decompress((tmp_path / file.name).read_bytes()).decode() == (
-        "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:siteloom:page:7>\r\nWARC-Date: 2025-03-01T00:00:00Z\r\n"
-        "WARC-Target-URI: http://a.example/\r\n"
+        "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:siteloom:page:7>\r\n"
+        "WARC-Date: 2025-03-01T00:00:00Z\r\nWARC-Target-URI: http://a.example/\r\n"
         f"WARC-Payload-Digest: sha256:{hashlib.sha256('héllo'.encode()).hexdigest()}\r\n"
         f"Content-Type: application/http; msgtype=response\r\nContent-Length: {len(block) + 1}\r\n\r\n{block}\r\n\r\n"
     )
