@@ -59,12 +59,12 @@ def readable(text: Column) -> Column:
     return F.make_valid_utf8(or_empty(text))
 
 
-def pieces(texts: pa.Array) -> Iterator[slice]:
-    """Successive runs of ``texts`` with at most ``PIECE_BYTES``, or with a single longer text."""
+def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[slice]:
+    """Successive runs of ``texts`` with at most ``max_bytes``, or with a single longer text."""
     offsets = np.cumulative_sum(pc.binary_length(texts).to_numpy(), dtype=np.int64, include_initial=True)
     start = 0
     while start < len(texts):
-        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + PIECE_BYTES, side="right")) - 1)
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, side="right")) - 1)
         yield slice(start, stop)
         start = stop
 

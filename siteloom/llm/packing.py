@@ -26,6 +26,8 @@ TOKEN = np.dtype("<u4")
 # The lengths in a sequence, longest first, each with the number of pieces that have it.
 Pattern = tuple[tuple[int, int], ...]
 
+# The more text is encoded at once, the more of its words are repeats.
+_BYTES_PER_STEP = 2**23
 _SLOT_COLUMNS = ("cell", "first_rank", "end_rank", "first_sequence", "repeats", "first_offset")
 
 
@@ -46,14 +48,14 @@ def cut_documents(
     ending = np.array([end_id], TOKEN)
 
     def cut(some_texts: list[str]) -> Iterator[tuple]:
-        for row, text in enumerate(some_texts):
-            ids = np.concatenate([encode(text), ending], dtype=TOKEN)
+        for row, encoded in enumerate(encode(some_texts)):
+            ids = np.concatenate([encoded, ending], dtype=TOKEN)
             for start in range(0, len(ids), sequence_length):
                 piece = ids[start : start + sequence_length]
                 yield row, start, len(piece), len(ids), piece.tobytes()
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[piece] for batch in batches for piece in pieces(batch["text"])):
+        for some in (batch[piece] for batch in batches for piece in pieces(batch["text"], _BYTES_PER_STEP)):
             rows, *columns = map(list, zip(*cut(some["text"].to_pylist())))
             yield pa.record_batch([some["doc_id"].take(rows), *columns], schema=arrow_schema)
 

@@ -3,17 +3,26 @@
 import json
 import os
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from siteloom.operators.groups import python_values
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # How byte-level BPE cuts text into words. The outer group lets the regex engine skip backtracking for most of them.
 _WORD_PATTERN = r"(?:'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+# A space before a byte with which no white space begins in UTF-8.
+_WORD_START = re.compile(rb" [^\x00-\x20\xc2\xe1-\xe3]")
+_STARTS_WORD = np.array([bool(_WORD_START.match(b" %c" % byte)) for byte in range(256)])
 # tiktoken's regex engine runs out of stack on far longer runs of white space than this.
 _LONG_SPACE = 50_000
 _LONG_SPACE_RUN = re.compile(rf"(?<!\s)\s{{{_LONG_SPACE}}}")
@@ -24,24 +33,30 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def text_encoder(spark: SparkSession, path: str) -> Callable[[str], np.ndarray]:
-    """A function for tasks that gives the ids of ``Tokenizer.from_file(path).encode(text, add_special_tokens=False)``.
+def text_encoder(spark: SparkSession, path: str) -> Callable[[list[str]], Iterator[np.ndarray]]:
+    """A function for tasks that gives each text's ids, as the file's tokenizer does without adding special tokens.
 
     The file is read here and its vocabulary broadcast, so executors do not need it. A plain byte-level BPE vocabulary
-    is run by ``tiktoken``, which gives the same ids about eight times as fast.
+    is run by ``tiktoken``, which gives the same ids many times as fast.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    general = spark.sparkContext.broadcast(tokenizer)
-    fast = spark.sparkContext.broadcast(byte_level_encoding(json.loads(tokenizer.to_str())))
+    encoding = byte_level_encoding(json.loads(tokenizer.to_str()))
+    # Such a vocabulary spells each byte as one character.
+    token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(tokenizer.get_vocab_size())])
+    general, fast = map(spark.sparkContext.broadcast, [tokenizer, encoding and (encoding, token_bytes)])
+
+    def is_usual(text: str) -> bool:
+        has_long_space = len(text) >= _LONG_SPACE and _LONG_SPACE_RUN.search(text)
+        return bool(fast.value) and not has_long_space and not any(token in text for token in added)
 
-    def encode(text: str) -> np.ndarray:
-        unusual = any(token in text for token in added) or (len(text) >= _LONG_SPACE and _LONG_SPACE_RUN.search(text))
-        if unusual or fast.value is None:
-            return np.array(general.value.encode(text, add_special_tokens=False).ids, np.uint32)
-        return fast.value.encode_to_numpy(text, disallowed_special=())
+    def encode(texts: list[str]) -> Iterator[np.ndarray]:
+        usual = list(map(is_usual, texts))
+        encoded = _encode_words_once(list(compress(texts, usual)), *fast.value) if any(usual) else None
+        for text, is_encoded in zip(texts, usual):
+            yield next(encoded) if is_encoded else np.uint32(general.value.encode(text, add_special_tokens=False).ids)
 
     return encode
 
@@ -62,3 +77,25 @@ def byte_level_encoding(definition: dict) -> tiktoken.Encoding | None:
         return None
     ranks = {token.translate(hidden).encode("latin-1"): model["vocab"][token] for token in letters + merged}
     return tiktoken.Encoding("byte level", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+def _encode_words_once(texts: list[str], encoding: tiktoken.Encoding, token_bytes: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut the texts where words start, which no token crosses; encode each different word once and put them back."""
+    encode = partial(encoding.encode_to_numpy, disallowed_special=())
+    utf8 = [text.encode() for text in texts]
+    firsts = [found.start() if (found := _WORD_START.search(text)) else len(text) for text in utf8]
+    joined = np.frombuffer(b"".join(text[first:] for text, first in zip(utf8, firsts)), np.uint8)
+    spaces = np.flatnonzero(joined[:-1] == ord(" "))
+    starts = np.append(spaces[_STARTS_WORD[joined[spaces + 1]]], len(joined))
+    buffers = [None, pa.py_buffer(starts), pa.py_buffer(joined)]
+    words = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers).dictionary_encode()
+    ids = encode("".join(python_values(words.dictionary)))
+    word_bounds = np.searchsorted(_offsets(token_bytes[ids]), _offsets(pc.binary_length(words.dictionary)))
+    in_order = pa.LargeListArray.from_arrays(word_bounds, ids).take(words.indices)
+    text_starts = np.searchsorted(starts, _offsets([len(text) - first for text, first in zip(utf8, firsts)]))
+    rests = np.split(in_order.values.to_numpy(), in_order.offsets.to_numpy()[text_starts[1:]])
+    return (np.concatenate([encode(text[:first].decode()), rest]) for text, first, rest in zip(utf8, firsts, rests))
+
+
+def _offsets(lengths: Sequence[int]) -> np.ndarray:
+    return np.cumulative_sum(lengths, include_initial=True)
