@@ -62,7 +62,7 @@ def page_outline(pages: DataFrame) -> DataFrame:
         return F.transform("elements", section)
 
     outline = once(F.transform(literals(range(1, len(HEADINGS) + 1)), last_above), sections)
-    return explode_records(parse_pages(pages, HEADINGS, texts=True), outline)
+    return explode_records(parse_pages(pages, HEADINGS, text_within="html"), outline)
 
 
 def element_tree(pages: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def catalog_cards(pages: DataFrame) -> DataFrame:
 
     cards = dom.select_all(lambda element: (element["tag"] == "li") & dom.has_class(CARD_CLASS)(element))
     lists = pages.where(may_have_class(F.col("content"), CARD_CLASS))
-    parsed = parse_pages(lists, {"li", "a", "h3", "p"}, ["class", "href"], texts=True)
+    parsed = parse_pages(lists, {"li", "a", "h3", "p"}, ["class", "href"], text_within="li")
     return explode_records(parsed, F.transform(cards, describe))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from siteloom.operators.groups import fold_groups
 from siteloom.operators.joins import skew_join
 from siteloom.session import task_rows
-from siteloom.sources.scratch import materialize, materialize_counting
+from siteloom.sources.scratch import LoopTable, materialize, materialize_counting
 
 # A task that searches from many origins may walk as many links as this many searches of the largest graph.
 _SEARCHES_PER_TASK = 100
@@ -128,8 +128,9 @@ def _rank_by_joins(links: DataFrame, iterations: int, damping: float) -> DataFra
     passes_on = F.col("dst").isNotNull() | (F.col("n_links") == 0)
     edges = materialize(skew_join(links, nodes.drop("n"), ["site_id", "src"]).where(passes_on))
     scores = nodes.select("site_id", "src", (1 / F.col("n")).alias("score"))
+    table = LoopTable()
     for _ in range(iterations):
-        sums = materialize(
+        sums = table.store(
             skew_join(edges, scores, ["site_id", "src"])
             .groupBy("site_id", "dst")
             .agg(F.sum(F.col("score") / F.greatest("n_links", F.lit(1))).alias("received"))
@@ -179,9 +180,9 @@ def _cut_by_reach(links: DataFrame, attempt: int) -> tuple[DataFrame, DataFrame]
     labels = links.where(F.col("dst").isNull()).select(
         F.col("src").alias("node"), ranked.alias("ahead"), ranked.alias("behind")
     )
-    n_changed = 1
+    table, n_changed = LoopTable(), 1
     while n_changed:
-        labels, n_changed = materialize_counting(_spread_lowest(labels, edges), F.col("changed"))
+        labels, n_changed = table.store_counting(_spread_lowest(labels, edges), F.col("changed"))
     is_solved = F.col("ahead.id") == F.col("behind.id")
     # Parts that share a hash are merely solved together: no link is kept that was not there before.
     rest = labels.where(~is_solved).select(F.xxhash64("ahead", "behind").alias("part"), F.col("node").alias("src"))

@@ -53,27 +53,31 @@ def scan_tags(
 
 
 def parse_pages(
-    pages: DataFrame, tags: Collection[str] | None = None, attributes: Sequence[str] = (), texts: bool = False
+    pages: DataFrame,
+    tags: Collection[str] | None = None,
+    attributes: Sequence[str] = (),
+    text_within: str | None = None,
 ) -> DataFrame:
-    """Replace ``content`` by ``elements`` that know their place in the page's tree and, on request, its ``texts``.
+    """Replace ``content`` by ``elements`` that know their place in the page's tree, and the ``texts`` asked for.
 
     ``elements`` lists the elements named in ``tags`` (all by default) in document order. Each has its ``tag``, its
     ``index`` in the list, the index of its ``parent`` and of the ``last`` element inside it, its ``depth`` and
     ``sibling_no`` (all among the listed elements), the stretch ``text_from`` to ``text_to`` of ``texts`` that it
-    encloses, and one field per requested attribute. Asking for less makes a job cheaper.
+    encloses, and one field per requested attribute. ``texts`` has the runs of text inside ``text_within`` elements.
+    Asking for less makes a job cheaper.
     """
     types = {name: "map<string, string>" if name == ALL_ATTRIBUTES else "string" for name in attributes}
     fields = ", ".join([ELEMENT_FIELDS, *[f"`{name}`: {kind}" for name, kind in types.items()]])
-    added = StructType.fromDDL(f"elements array<struct<{fields}>>" + (", texts array<string>" if texts else ""))
+    added = StructType.fromDDL(f"elements array<struct<{fields}>>" + (", texts array<string>" if text_within else ""))
     added_fields = to_arrow_schema(added)
     wanted = None if tags is None else frozenset(tags)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read_attributes = attribute_reader(attributes)
+        asked = wanted, attribute_reader(attributes), text_within
         for batch in batches:
             for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                 piece = batch.slice(start, _PAGES_PER_BATCH)
-                trees = [PageTree(content or "", wanted, read_attributes) for content in piece["content"].to_pylist()]
+                trees = [PageTree(content or "", *asked) for content in piece["content"].to_pylist()]
                 for field in added_fields:
                     values = pa.array([getattr(tree, field.name) for tree in trees], field.type)
                     piece = piece.append_column(field, values)

@@ -64,7 +64,7 @@ def menu_drift(pages: DataFrame) -> DataFrame:
 
 
 def _parse_menus(pages: DataFrame) -> DataFrame:
-    return parse_pages(pages, {"nav", "li", "a"}, ["href", "target", "id"], texts=True)
+    return parse_pages(pages, {"nav", "li", "a"}, ["href", "target", "id"], text_within="a")
 
 
 def _list_depth(anchor: Column) -> Column:

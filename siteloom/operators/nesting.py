@@ -76,12 +76,19 @@ class PageTree:
     """One page's runs of ``texts`` and its ``wanted`` (None for all) ``elements``.
 
     An element is a tuple of the ``ELEMENT_FIELDS`` followed by whatever ``read_attributes`` makes of its attributes.
+    Only text inside a ``text_within`` element is kept.
     """
 
-    def __init__(self, content: str, wanted: frozenset[str] | None, read_attributes: Callable[[str], tuple]):
+    def __init__(
+        self,
+        content: str,
+        wanted: frozenset[str] | None,
+        read_attributes: Callable[[str], tuple],
+        text_within: str | None = "html",
+    ):
         self.elements: list[tuple | None] = []
         self.texts: list[str] = []
-        self._wanted, self._read_attributes = wanted, read_attributes
+        self._wanted, self._read_attributes, self._text_within = wanted, read_attributes, text_within
         self._open_tags: list[str] = []
         self._open_elements = [_OpenElement(None, 0, 0, "")]
         self._frame = {"html": self._push("html"), "head": self._push("head")}
@@ -94,7 +101,7 @@ class PageTree:
             if text:
                 if "body" not in self._frame and text.strip(WHITE_SPACE):
                     self._enter_body()
-                self.texts.append(html.unescape(text))
+                self._keep(text, html.unescape)
             if end_tag:
                 self._end(end_tag.lower())
             elif tag:
@@ -102,9 +109,13 @@ class PageTree:
             elif raw_tag:
                 self._start(raw_tag.lower(), raw_attributes)
                 if raw_tag.lower() in TEXT_ONLY_TAGS:
-                    self.texts.append(html.unescape(raw_text.removeprefix("\n")))
+                    self._keep(raw_text.removeprefix("\n"), html.unescape)
                 elif raw_tag.lower() in VERBATIM_TAGS:
-                    self.texts.append(raw_text)
+                    self._keep(raw_text, str)
+
+    def _keep(self, written: str, decode: Callable[[str], str]) -> None:
+        if self._text_within in self._open_tags:
+            self.texts.append(decode(written))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _IN_HEAD and tag not in self._frame:

@@ -16,7 +16,7 @@ from siteloom.operators.joins import skew_join
 from siteloom.operators.ordering import SAVED_ORDER
 from siteloom.operators.sequences import Sequences, total
 from siteloom.session import task_rows
-from siteloom.sources.scratch import materialize, materialize_counting
+from siteloom.sources.scratch import LoopTable, materialize, materialize_counting
 
 _ORDER_SCHEMA = "block_id bigint, attached boolean, root_id bigint, depth int, subtree_size bigint, doc_order bigint"
 
@@ -93,12 +93,12 @@ def _climb(blocks: DataFrame) -> tuple[DataFrame, int]:
         (~is_root).cast("bigint").alias("depth"),
         F.lit(1).cast("bigint").alias("subtree_size"),
     )
-    n_steps, may_go_deeper = 0, True
+    table, n_steps, may_go_deeper = LoopTable(), 0, True
     while may_go_deeper:
         n_steps += 1
         below = state.groupBy(F.col("jump").alias("block_id")).agg(F.sum("subtree_size").alias("further_down"))
         doubled = _with_block_above(state, "root_id", "depth").join(below, "block_id", "left")
-        state, may_go_deeper = materialize_counting(
+        state, may_go_deeper = table.store_counting(
             doubled.select(
                 "parent_id",
                 *SAVED_ORDER,
@@ -120,9 +120,10 @@ def _order_below_roots(children: DataFrame, n_steps: int) -> DataFrame:
     facts = ["block_id", "root_id", "depth", "subtree_size"]
     jump = F.when(F.col("depth") > 1, F.col("parent_id"))
     state = ranked.rows.select(*facts, jump.alias("jump"), (F.col("skipped") + 1).alias("doc_order"))
+    table = LoopTable()
     for _ in range(n_steps):
         doc_order = (F.col("doc_order") + F.zeroifnull("above.doc_order")).alias("doc_order")
-        state = _with_block_above(materialize(state), "doc_order").select(*facts, "above.jump", doc_order)
+        state = _with_block_above(table.store(state), "doc_order").select(*facts, "above.jump", doc_order)
     return state
 
 

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,16 +42,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in loops and saves repeating costly work that feeds several branches. Unlike a cache it
     survives lost executors, and it tells the planner the true size of the rows.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession, "step"))
 
 
 def materialize_counting(rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and, in the same pass, count those that meet ``condition``."""
+    return _counting(materialize, rows, condition)
+
+
+class LoopTable:
+    """A table that a loop computes again and again from its last state. Storing a state removes the one before."""
+
+    def __init__(self) -> None:
+        self._remove_last: Callable[[], None] = lambda: None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``."""
+        folder = scratch_folder(rows.sparkSession, "state")
+        remove = make_folder(rows.sparkSession, folder)
+        stored = _store(rows, f"{folder}/rows")
+        self._remove_last()
+        self._remove_last = remove
+        return stored
+
+    def store_counting(self, rows: DataFrame, condition: Column | bool = True) -> tuple[DataFrame, int]:
+        """Like ``materialize_counting``."""
+        return _counting(self.store, rows, condition)
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _counting(store: Callable, rows: DataFrame, condition: Column | bool) -> tuple[DataFrame, int]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.count_if(F.lit(condition)).alias("n")))
+    stored = store(rows.observe(observation, F.count_if(F.lit(condition)).alias("n")))
     return stored, observation.get["n"]
 
 

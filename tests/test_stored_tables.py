@@ -15,7 +15,7 @@ from siteloom.plans.sql import statements
 from siteloom.session import changed_settings
 from siteloom.sources import keyed_table
 from siteloom.sources.keyed_table import KeyedTable
-from siteloom.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
+from siteloom.sources.scratch import CHECKPOINT_DIR, LoopTable, materialize, scratch_scope
 from tests.support.spark import rows_read
 from tests.support.tables import assert_same_rows, event, write_tables
 
@@ -272,6 +272,14 @@ def test_scratch_data_lies_in_the_shared_folder_and_leaves_with_its_scope(spark)
     assert not file.exists()
 
 
+def test_a_loop_keeps_only_its_last_state(spark):
+    table = LoopTable()
+    first = table.store(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert_same_rows(table.store(first.where("id > 1")), [(2,)])
+    assert not file.exists()
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
