@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from siteloom.llm.frames import broadcast, over_texts
+from siteloom.llm.frames import broadcast, over_texts, readable
 from siteloom.llm.pii_examples import made_up_examples
 from siteloom.llm.span_features import TRIGGER
 from siteloom.llm.span_model import Span, SpanModel
@@ -32,6 +32,16 @@ def default_span_model(n_examples: int = 6000) -> SpanModel:
     return SpanModel.fit(made_up_examples(n_examples))
 
 
+def fit_span_model(labelled: DataFrame, max_lines: int = 10_000) -> SpanModel:
+    """A model for your own kinds and formats, from at most ``max_lines`` different rows of ``labelled``, drawn by hash.
+
+    Each row is one line of ``text`` with its ``spans`` (kind, start, end). Rows that lack either are passed over.
+    """
+    lines = labelled.dropna(subset=["text", "spans"]).select(readable(F.col("text")).alias("text"), "spans")
+    drawn = lines.distinct().orderBy(F.xxhash64("text", "spans")).limit(max_lines).collect()
+    return SpanModel.fit([(text, [(span.kind, span.start, span.end) for span in spans]) for text, spans in drawn])
+
+
 def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """Add the ``spans`` (kind, start, end, by_pattern) of personal data in each whole ``text``, ordered by start.
 

@@ -125,24 +125,36 @@ class Lattice:
         np.add.at(self.true_transitions, (ending, beginning), 1)
 
     def expectations(self, scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By forward-backward: each line's partition sum, each entity's probability, and the expected transitions."""
+        """By forward-backward: each line's log partition sum, each entity's probability, and expected transitions."""
         n_tokens, _, n_lines, n_labels = self._shape
         starts, extents, lines = self._places
         steps, odds = np.exp(transitions), np.zeros(self._shape)
         odds[:, 0, :, 0] = 1
-        odds[starts, extents, lines, 1:] = entity_odds = np.exp(scores, dtype=float)
-        # Sums over all paths up to a position by their last label or by the next one, and the same from there on.
-        ended, beginning, after, onward = np.zeros((4, n_tokens + MAX_TOKENS + 1, n_lines, n_labels))
+        odds[starts, extents, lines, 1:] = np.exp(scores, dtype=float)
+        # Sums over all paths up to a position by their last label or by the next one, and over those from there on.
+        ended, beginning, after = np.zeros((3, n_tokens + MAX_TOKENS + 1, n_lines, n_labels))
         ended[0, :, 0] = after[n_tokens] = 1
+        scale_before, scale_after = np.zeros((2, n_tokens + 1, n_lines, 1))
         for at in range(n_tokens):
             beginning[at] = ended[at] @ steps
             ended[at + 1 : at + 1 + MAX_TOKENS] += beginning[at] * odds[at]
+            scale_before[at + 1] = scale_before[at] + _rescale(ended[at + 1 : at + 1 + MAX_TOKENS])
         for at in reversed(range(n_tokens)):
-            onward[at] = (odds[at] * after[at + 1 : at + 1 + MAX_TOKENS]).sum(axis=0)
-            after[at] = onward[at] @ steps.T
-        totals = after[0, :, :1]
-        spans = beginning[starts, lines, 1:] * entity_odds * after[starts + extents + 1, lines, 1:] / totals[lines]
-        return totals.ravel(), spans, steps * np.tensordot(ended / totals, onward, axes=([0, 1], [0, 1]))
+            odds[at] *= after[at + 1 : at + 1 + MAX_TOKENS]
+            after[at] = odds[at].sum(axis=0) @ steps.T
+            scale_after[at] = scale_after[at + 1] + _rescale(after[at : at + MAX_TOKENS])
+        log_totals = scale_after[0] + np.log(after[0, :, :1])
+        shares = np.exp(scale_before[:-1] + scale_after[1:] - log_totals)
+        spans = beginning[starts, lines, 1:] * odds[starts, extents, lines, 1:] * shares[starts, lines]
+        pairs = np.tensordot(ended[:n_tokens] * shares, odds.sum(axis=1), axes=([0, 1], [0, 1]))
+        return log_totals.ravel(), spans, steps * pairs
+
+
+def _rescale(sums: np.ndarray) -> np.ndarray:
+    """Divide each line's ``sums`` by their largest, so that a long line cannot overflow, and give its logarithm."""
+    largest = sums.max(axis=0).max(axis=1, keepdims=True)
+    sums /= largest
+    return np.log(largest)
 
 
 def _per_bucket(features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

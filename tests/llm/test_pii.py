@@ -11,7 +11,7 @@ import pytest
 
 from siteloom.llm import jobs, pii
 from siteloom.llm.pii_examples import made_up_examples
-from siteloom.llm.span_model import Lattice, SpanModel, best_segments
+from siteloom.llm.span_model import Lattice, best_segments
 from tests.llm.corpus import assert_own_columns_survive, prose, with_clashing_columns
 from tests.support.spark import physical_plan
 from tests.support.tables import assert_same_rows
@@ -108,9 +108,18 @@ def test_the_model_is_right_on_held_out_lines():
     assert len(found & true) > 0.95 * max(len(found), len(true))
 
 
-def test_a_model_learns_a_kind_of_your_own():
-    examples = [(f"ticket QX-{n} for {n}", [("ticket", 7, 13)]) for n in range(100, 400)]
-    assert SpanModel.fit(examples).decode(["ticket QX-777 for 555", "none"]) == [[("ticket", 7, 13)], []]
+def test_a_model_learns_a_kind_of_your_own(spark):
+    examples = [(f"ticket QX-{n} for {n}", [("ticket", 7, 13)]) for n in range(100, 900)] + [(None, []), ("a", None)]
+    labelled = spark.createDataFrame(examples, "text string, spans array<struct<kind: string, start: int, end: int>>")
+    docs = spark.createDataFrame([(1, "ticket QX-977 for 555")], TEXTS)
+    assert pii.mask_personal_data(docs, pii.fit_span_model(labelled, 300)).first().text == "ticket [TICKET] for 555"
+    assert pii.mask_personal_data(docs, pii.fit_span_model(labelled.limit(0))).collect() == docs.collect()
+
+
+def test_a_line_with_hundreds_of_entities_does_not_overflow():
+    lattice = Lattice([("1 " * 300, [])], ("x",))
+    (log_partition,), probabilities, _ = lattice.expectations(np.full(lattice.true_spans.shape, 30), np.zeros((2, 2)))
+    assert (log_partition, probabilities.sum()) == pytest.approx((9000, 300))
 
 
 def test_dynamic_programming_equals_trying_every_segmentation():
@@ -130,7 +139,8 @@ def test_dynamic_programming_equals_trying_every_segmentation():
                 steps = pairwise(segment[2] for segment in sorted([*chosen, *plain]))
                 totals[chosen] = sum(one[3] for one in chosen) + sum(transitions[step] for step in steps)
         assert best_segments(iter(segments), transitions.tolist()) == [one[:3] for one in max(totals, key=totals.get)]
-        (partition,), probabilities, _ = lattice.expectations(scores, transitions)
+        (log_partition,), probabilities, _ = lattice.expectations(scores, transitions)
+        partition = np.exp(log_partition)
         assert partition == pytest.approx(np.exp(list(totals.values())).sum())
         odds = [sum(np.exp(total) for chosen, total in totals.items() if one in chosen) for one in segments]
         assert probabilities.ravel() * partition == pytest.approx(odds)
