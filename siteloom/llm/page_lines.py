@@ -1,6 +1,7 @@
 """Cutting one page into lines of text, one per block, without the parts that its own markup calls page furniture."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter, namedtuple
 from itertools import accumulate, pairwise
 from typing import NamedTuple
@@ -99,17 +100,21 @@ def _line_bounds(elements: list[_Element], texts: list[str], breaks: Counter) ->
 
 def _settings(elements: list[_Element], texts: list[str]) -> list[_Setting]:
     offsets = [0, *accumulate(map(len, texts))]
-    landmarks = [0, *accumulate(element.tag in ("h1", "main") for element in elements)]
+    landmarks = {tag: [one.index for one in elements if one.tag == tag] for tag in ("article", "h1", "main")}
+
+    def wraps_page(element: _Element) -> bool:
+        """Such an element is no furniture, even if it is a form or has a class like 'with-sidebar'."""
+        held = {tag for tag, at in landmarks.items() if bisect_left(at, element.index) < bisect_right(at, element.last)}
+        has_most_text = 2 * (offsets[element.end] - offsets[element.start]) > offsets[-1]
+        has_article = "main" in held or ("h1" in held and (has_most_text or "article" in held))
+        return has_article or element.tag in ("html", "body")
+
     settings = []
     for element in elements:
         outer = _Setting() if element.parent is None else settings[element.parent]
-        if outer.is_furniture:
-            settings.append(outer)
-            continue
-        # A wrapper of the whole page is no furniture, even if it is a form or has a class such as 'with-sidebar'.
-        has_most_text = 2 * (offsets[element.end] - offsets[element.start]) > offsets[-1]
-        wraps_page = has_most_text and landmarks[element.last + 1] > landmarks[element.index]
-        settings.append(_setting(element, outer, wraps_page or element.tag in ("html", "body", "main")))
+        own = outer if outer.is_furniture else _setting(element, outer, wraps_page=False)
+        is_spared = outer.is_shown and not own.is_shown and wraps_page(element)
+        settings.append(_setting(element, outer, wraps_page=True) if is_spared else own)
     return settings
 
 
