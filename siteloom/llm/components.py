@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siteloom.operators.joins import skew_join
 from siteloom.session import task_rows
-from siteloom.sources.scratch import materialize, materialize_counting
+from siteloom.sources.scratch import LoopTable, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     A label is one of its component's nodes. In each step every node merges into the neighbour with the lowest hash,
     which shrinks even a long chain by a constant factor. What is left once it fits a task is solved there at once.
     """
-    edges, n_edges = materialize_counting(_simple(links))
-    merges = []
+    table, merges = LoopTable(), []
+    edges, n_edges = table.store_counting(_simple(links))
     while n_edges > task_rows(links.sparkSession):
         merges.append(materialize(_lowest_neighbours(edges, salt=len(merges))))
         for end in ("a", "b"):
             edges = skew_join(edges, merges[-1].toDF(end, "label"), [end]).drop(end).withColumnRenamed("label", end)
-        edges, n_edges = materialize_counting(_simple(edges))
+        edges, n_edges = table.store_counting(_simple(edges))
     labels = materialize(edges.coalesce(1).mapInArrow(_solve, "node bigint, label bigint"))
     for merged in reversed(merges):
         followed = skew_join(merged, labels.toDF("label", "later"), ["label"], "left")

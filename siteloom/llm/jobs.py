@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +74,8 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str, rules: str | None = None) -> DataFrame:
     """Whether each crawled address is allowed; ``rules`` is a Parquet table (host, path, verdict) of your own."""
-    listed = spark.read.parquet(rules) if rules else spark.createDataFrame(URL_RULES, ["host", "path", "verdict"])
+    defaults = pa.table([*zip(*URL_RULES)], ["host", "path", "verdict"])
+    listed = spark.read.parquet(rules) if rules else spark.createDataFrame(defaults)
     judged = judge_urls(_read(spark, data_dir, "pages").select("page_id", "url"), index_rules(listed))
     return judged.drop("url")
 

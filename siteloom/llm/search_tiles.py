@@ -8,17 +8,19 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siteloom.operators.groups import fold_groups
 from siteloom.session import side_by_side
-from siteloom.sources.scratch import materialize_counting
+from siteloom.sources.scratch import materialize
 
 # Queries and candidates in one tile. Larger tiles shuffle each vector fewer times but need more memory per task.
 TILE_SHAPE = (4096, 16384)
+# A vector with more entries than this counts as several, so that long vectors make no tile larger.
+_ENTRIES_PER_VECTOR = 128
 
 Hits = tuple[np.ndarray, np.ndarray]
 TileSearch = Callable[[pa.Table, pa.Table, int], Iterable[Hits]]
@@ -69,9 +71,12 @@ def search_in_tiles(
     return fold_groups(hits, ["query_id"], ["ids", "scores"], partial(_merge_hits, k=k), outputs)
 
 
-def _stored_once(vectors: DataFrame) -> tuple[DataFrame, int]:
-    identified = vectors.select(F.col("vec_id").cast("bigint"), "vector").dropna()
-    return materialize_counting(identified.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+def _stored_once(vectors: DataFrame) -> tuple[DataFrame, float]:
+    """One vector per id, and how many they count as."""
+    identified, seen = vectors.select(F.col("vec_id").cast("bigint"), "vector").dropna(), Observation()
+    unique = identified.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    n_vectors = F.zeroifnull(F.sum(F.greatest(F.size("vector") / _ENTRIES_PER_VECTOR, F.lit(1))))
+    return materialize(unique.observe(seen, n_vectors.alias("n"))), seen.get["n"]
 
 
 def _dealt(vectors: DataFrame, own_side: str, n_own: int, other_side: str, n_other: int) -> DataFrame:

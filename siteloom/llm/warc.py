@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from siteloom.functions.collections import once
 from siteloom.functions.text import join_text, non_empty, or_empty
 from siteloom.llm.files import whole_file
 from siteloom.llm.frames import readable
@@ -86,14 +87,18 @@ def page_chunks(
         "Content-Length": (F.length(http_head) + stored_bytes).cast("string"),
     }
     last = F.floor(F.greatest(stored_bytes - 1, F.lit(0)) / chunk_bytes).cast("int")
-    data = F.substring("payload", F.col("chunk_no") * chunk_bytes + 1, F.when(is_revisit, 0).otherwise(chunk_bytes))
-    return records.withColumn("chunk_no", F.explode(F.sequence(F.lit(0), last))).select(
+
+    def parts(stored: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), last), lambda n: F.substring(stored, n * chunk_bytes + 1, chunk_bytes))
+
+    chunks = F.posexplode(once(F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")), parts))
+    return records.select("*", chunks.alias("chunk_no", "data")).select(
         fields["WARC-Record-ID"].alias("record_id"),
         "chunk_no",
         (F.col("chunk_no") == last).alias("is_last"),
         F.create_map(*chain(*[(F.lit(name), value) for name, value in fields.items()])).alias("headers"),
         http_head.cast("binary").alias("http_head"),
-        data.alias("data"),
+        "data",
     )
 
 
