@@ -54,6 +54,14 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return unboxed(both.select("row", "added.*"), *both.schema["added"].dataType.names)
 
 
+def typed_like(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``key`` in the very type that it has in ``stored``, where all fields of a struct may be null.
+
+    A join would otherwise cast the key, and so could not share its shuffle with a window or an aggregate on it.
+    """
+    return rows.withColumn(key, F.col(key).cast(stored.schema[key].dataType))
+
+
 def readable(text: Column) -> Column:
     """``text`` as Python can take it: '' for null, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_empty(text))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteloom.llm.frames import boxed, shuffle_partitions
+from siteloom.llm.frames import boxed, shuffle_partitions, typed_like
 from siteloom.sources.scratch import materialize
 
 
@@ -27,7 +27,8 @@ class SeededOrder:
         """Count the rows of each ``cell``, which must not be null. ``rows`` is read now, and again by ``ranked``."""
         bits = shuffle_partitions(rows.sparkSession).bit_length()
         drawn = boxed(rows, cell=cell, draw=draw).withColumn("bucket", F.shiftright("draw", 64 - bits))
-        return cls(drawn, materialize(drawn.groupBy("cell", "bucket").agg(F.count("*").alias("n_rows"))))
+        buckets = materialize(drawn.groupBy("cell", "bucket").agg(F.count("*").alias("n_rows")))
+        return cls(typed_like(drawn, buckets, "cell"), buckets)
 
     def histogram(self) -> DataFrame:
         """Each ``cell`` with its ``n_rows``."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from siteloom.llm.components import connected_components, spanning_stars
-from siteloom.llm.frames import boxed, over_texts, unboxed
+from siteloom.llm.frames import boxed, over_texts, typed_like, unboxed
 from siteloom.operators.joins import skew_join
 from siteloom.sources.scratch import materialize, materialize_counting
 
@@ -69,7 +69,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     prints = materialize(prints)
     grouped = skew_join(prints, _first_members(prints, F.col("member"), radius), ["fingerprint"])
     surplus = grouped.where("member != first").select("member").distinct()
-    return unboxed(boxed(docs, member=identity).dropDuplicates(["member"]).join(surplus, "member", "left_anti"))
+    members = typed_like(boxed(docs, member=identity), prints, "member").dropDuplicates(["member"])
+    return unboxed(members.join(surplus, "member", "left_anti"))
 
 
 def close_links(

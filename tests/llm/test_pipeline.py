@@ -1,8 +1,12 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
+from siteloom.session import changed_settings
 from siteloom.sources.scratch import materialize
 from tests.llm.corpus import SCHEMAS, assert_own_columns_survive, prose, with_clashing_columns
+from tests.support.spark import physical_plan
 from tests.support.tables import assert_same_rows
 
 
@@ -34,6 +38,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(piece.doc_id for piece in packed if piece.start == 0) == Counter(row.doc_id for row in mixed)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_duplicates, corpus_pipeline.mix_sources])
+def test_a_stage_shuffles_the_texts_only_once(spark, corpus, stage):
+    docs = spark.read.parquet(f"{corpus(documents=[(1, 'a'), (2, 'a')])}/documents.parquet")
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_the_texts, scan, _ = physical_plan(stage(spark, docs, "")).partition("FileScan parquet [doc_id")
+    assert scan and above_the_texts.count("Exchange") == 1
+
+
 def test_the_sample_becomes_full_sequences(spark, sample, sample_documents):
     pieces = corpus_pipeline.run(spark, sample.folder).collect()
     kept = {piece.doc_id for piece in pieces}
