@@ -55,7 +55,10 @@ def training_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None
 
 
 def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the crawled pages as WARC files in ``archives``, repeated payloads once, and list what reads back."""
+    """Store the crawled pages as WARC files in ``archives``, repeated payloads once, and list what reads back.
+
+    Archives are never overwritten, so each run needs a folder of its own.
+    """
     folder = f"{output_folder(spark, out_dir)}/archives"
     warc.write_archives(warc.page_chunks(_read(spark, data_dir, "pages")), folder)
     return warc.archived_pages(warc.read_archives(spark, folder))

@@ -66,8 +66,8 @@ def mix(docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: in
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row as often as its ``copies`` say, numbered from 0 in ``epoch``."""
-    rounds = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    return unboxed(boxed(mixed.where("copies > 0"), epoch=rounds), "epoch")
+    epochs = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    return unboxed(boxed(mixed.where("copies > 0"), epoch=epochs), "epoch")
 
 
 def fit_budget(histogram: dict[int, int], budget: int, seed: int = 0) -> dict[int, int]:

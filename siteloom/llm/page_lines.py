@@ -4,6 +4,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, namedtuple
 from itertools import accumulate, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _GENERATED_NAME = re.compile(r"(?<![a-z0-9])[a-z]*+[0-9]++[a-z][a-z0-9]*", re.IGNORECASE)
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _MENU_LINK_SHARE = 0.7
+_LIKENESS = attrgetter("parent", "tag", "classes", "id")
 
 _Element = namedtuple(
     "_Element", "tag index parent last depth sibling_no start end classes id role itemprop hidden style"
@@ -59,7 +61,8 @@ def page_lines(tree: PageTree) -> tuple[list[str], list[int]]:
     """The lines of a page that was parsed with ``ATTRIBUTES``, and where each stands.
 
     White space within a line is one space, and so is a single ``<br>``; two in a row end the line. Outside a marked
-    article, lines that consist mostly of links are menus and are left out.
+    article, lines that consist mostly of links are menus and are left out. If nothing is marked but one box holds the
+    headline and most of the text, lines beyond that box and its like count as outside.
     """
     elements = [_Element(*element) for element in tree.elements]
     settings = _settings(elements, tree.texts)
@@ -68,7 +71,7 @@ def page_lines(tree: PageTree) -> tuple[list[str], list[int]]:
         innermost[element.start : element.end] = element.index
     around = [settings[index] for index in innermost.tolist()]
     breaks = Counter(element.start for element in elements if element.tag == "br")
-    lines, firsts = [], []
+    lines, firsts, starts = [], [], []
     for start, end in pairwise(_line_bounds(elements, tree.texts, breaks)):
         runs = [run for run in range(start, end) if around[run].is_shown]
         if line := " ".join("".join(" " * breaks[run] + tree.texts[run] for run in runs).split()):
@@ -77,7 +80,10 @@ def page_lines(tree: PageTree) -> tuple[list[str], list[int]]:
             if first.mark == 2 or first.heading == "h1" or not (linked and _is_menu(line, linked)):
                 lines.append(line)
                 firsts.append(first)
+                starts.append(start)
     mark = max((first.mark for first in firsts), default=0)
+    if not mark:
+        return lines, _places_by_headline(elements, lines, starts)
     has_headline = any(first.mark == mark and first.heading == "h1" for first in firsts)
     return lines, [_place(first, mark, has_headline) for first in firsts]
 
@@ -87,9 +93,21 @@ def _is_menu(line: str, linked: str) -> bool:
 
 
 def _place(setting: _Setting, mark: int, has_headline: bool) -> int:
-    if mark and setting.mark == mark:
+    if setting.mark == mark:
         return INSIDE
-    return UNMARKED if not mark or (setting.heading == "h1" and not has_headline) else OUTSIDE
+    return UNMARKED if setting.heading == "h1" and not has_headline else OUTSIDE
+
+
+def _places_by_headline(elements: list[_Element], lines: list[str], starts: list[int]) -> list[int]:
+    offsets = [0, *accumulate(map(len, lines))]
+    for box in (elements[element.parent] for element in elements if element.tag == "h1"):
+        first, end = bisect_left(starts, box.start), bisect_left(starts, box.end)
+        if end - first > 1 and 2 * (offsets[end] - offsets[first]) > offsets[-1]:
+            places = np.full(len(lines), OUTSIDE)
+            for part in (element for element in elements if _LIKENESS(element) == _LIKENESS(box)):
+                places[bisect_left(starts, part.start) : bisect_left(starts, part.end)] = UNMARKED
+            return places.tolist()
+    return [UNMARKED] * len(lines)
 
 
 def _line_bounds(elements: list[_Element], texts: list[str], breaks: Counter) -> list[int]:

@@ -30,6 +30,8 @@ _LONG_SPACE_RUN = re.compile(rf"(?<!\s)\s{{{_LONG_SPACE}}}")
 
 def default_tokenizer() -> str:
     """The path of the default tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_TOKENIZER}")
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 

@@ -29,6 +29,7 @@ LONE_PAGES = {
     "<p>x<article><header><h1>a</h1>x</header><p><a href=1>b</a><div class=share>x</div></article><p>x": "a\n\nb",
     "<h1>a</h1><main><article>b</article>x<section class=comments><article>x</article></section></main>": "a\n\nb",
     "<article class='post comments-open'><h1>a</h1>b</article><div id=comments>far more text</div>": "a\n\nb",
+    "<p>x<div class=c1><h1>a</h1><p>long text</div><div class=c2>x</div><div class=c1>b": "a\n\nlong text\n\nb",
     "<form><div class=with-sidebar><h1>title</h1><pre><i class=comment># code</i></pre></div>": "title\n\n# code",
 }
 
