@@ -1,7 +1,7 @@
 """CSS selectors as lists of steps that can be matched with equi-joins.
 
-An element is described by features: '*', its tag, '#id', '.class', '[attribute', ':root', ':first-child', ':last-child'
-and ':only-child'. A step finds elements by one feature, tests them further, and relates to the step before it by a
+An element is described by features: '*', its tag, '#id', '.class', ':root', ':first-child', ':last-child' and
+':only-child'. A step finds elements by one feature, tests them further, and relates to the step before it by a
 combinator. The tests cover attribute values, ':nth-child()' and ':not()'. For all else there is ``selector_problem``.
 """
 
@@ -74,9 +74,11 @@ def passes_step(step: Column, features: Column, attributes: Column, sibling_no:
     def passes(test: Column) -> Column:
         steps_on = sibling_no + 1 - test["first"]
         is_nth = (steps_on == 0) | ((steps_on * test["every"] > 0) & (F.try_mod(steps_on, test["every"]) == 0))
-        value_fits = _value_fits(attributes[F.substr(test["feature"], F.lit(2))], test["operator"], test["value"])
-        further = F.when(test["operator"].isNotNull(), value_fits).when(test["first"].isNotNull(), is_nth)
-        return F.array_contains(features, test["feature"]) & further.otherwise(True)
+        return (
+            F.when(test["attribute"].isNotNull(), _value_fits(attributes[test["attribute"]], test))
+            .when(test["first"].isNotNull(), is_nth)
+            .otherwise(F.array_contains(features, test["feature"]))
+        )
 
     return F.forall(step["tests"], passes) & ~F.exists(step["excluded"], lambda tests: F.forall(tests, passes))
 
@@ -108,18 +110,12 @@ def _arguments(negation: Column) -> Column:
 
 
 def _feature(part: Column) -> Column:
-    return (
-        F.when(part.rlike("^[.#]"), part)
-        .when(part.startswith("["), join_text("[", ascii_lower(F.regexp_extract(part, _ATTRIBUTE, 1))))
-        .when(part.contains("("), "*")
-        .otherwise(ascii_lower(part))
-    )
+    return F.when(part.rlike("^[.#]"), part).when(part.rlike(r"[\[(]"), "*").otherwise(ascii_lower(part))
 
 
 def _test(part: Column) -> Column:
-    """A feature, and what is asked of an attribute's value or, as ``every`` n + ``first``, of the place as a child."""
-    operator = non_empty(F.regexp_extract(part, _ATTRIBUTE, 2))
-    value = F.regexp_replace(F.regexp_extract(part, _ATTRIBUTE, 3), r"""^["']|["']\z""", "")
+    """A feature, or what is asked of an attribute's value or, as ``every`` n + ``first``, of the place as a child."""
+    name, operator, value = (F.regexp_extract(part, _ATTRIBUTE, group) for group in (1, 2, 3))
     written = non_empty(F.regexp_extract(F.regexp_replace(ascii_lower(part), r"\s", ""), r"^:nth-child\((.*)\)", 1))
     formula = (
         F.when(written == "odd", "2n+1")
@@ -130,13 +126,21 @@ def _test(part: Column) -> Column:
         F.when(written.isNotNull(), F.zeroifnull(F.regexp_extract(formula, term, 1).try_cast("bigint")))
         for term in (r"(-?\d+)n", r"(-?\d+)\z")
     )
-    fields = {"feature": _feature(part), "operator": operator, "value": value, "every": every, "first": first}
-    return F.struct(*[column.alias(name) for name, column in fields.items()])
+    return F.struct(
+        _feature(part).alias("feature"),
+        non_empty(ascii_lower(name)).alias("attribute"),
+        operator.alias("operator"),
+        F.regexp_replace(value, r"""^["']|["']\z""", "").alias("value"),
+        every.alias("every"),
+        first.alias("first"),
+    )
 
 
-def _value_fits(actual: Column, operator: Column, wanted: Column) -> Column:
-    return (
-        F.when(operator == "=", actual == wanted)
+def _value_fits(actual: Column, test: Column) -> Column:
+    operator, wanted = test["operator"], test["value"]
+    return actual.isNotNull() & (
+        F.when(operator == "", True)
+        .when(operator == "=", actual == wanted)
         .when(operator == "|=", join_text(actual, "-").startswith(join_text(wanted, "-")))
         .when(wanted == "", False)
         .when(operator == "~=", F.array_contains(tokens(actual), wanted))

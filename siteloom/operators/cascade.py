@@ -170,8 +170,7 @@ def _documents(pages: DataFrame) -> DataFrame:
             F.when(is_first & is_last, ":only-child"),
         )
         classes = F.transform(F.array_distinct(tokens(attributes["class"])), lambda name: join_text(".", name))
-        present = F.transform(F.map_keys(attributes), lambda name: join_text("[", name))
-        return F.concat(F.array_compact(marks), classes, present)
+        return F.concat(F.array_compact(marks), classes)
 
     def nodes(body: Column) -> Column:
         def ord_of(index: Column) -> Column:
@@ -196,7 +195,7 @@ def _documents(pages: DataFrame) -> DataFrame:
 
 def _matches(documents: DataFrame, selectors: DataFrame) -> DataFrame:
     """The elements that each selector of their site matches."""
-    keyed = materialize(_by_rarest_feature(selectors))
+    keyed, n_on_attributes = materialize_counting(_by_rarest_feature(selectors), F.col("selector").contains("["))
     page_features = F.explode(F.array_distinct(F.flatten("nodes.features"))).alias("feature")
     steps = skew_join(documents.select("file_id", "site_id", page_features), keyed, ["site_id", "feature"]).select(
         "file_id",
@@ -206,12 +205,14 @@ def _matches(documents: DataFrame, selectors: DataFrame) -> DataFrame:
         F.posexplode("steps").alias("step_no", "step"),
     )
     elements = documents.select("file_id", F.inline("nodes")).withColumn("key", F.explode("features"))
+    # Attributes are neither read nor shuffled unless a selector asks for one.
+    attributes = F.when(F.lit(n_on_attributes > 0), F.col("attributes"))
     found = ["file_id", "site_id", "selector", "ord", "last_ord", "depth"]
     # The planner cannot see how much exploding has grown either side, and must not take one for small.
     hits = (
         steps.withColumn("key", F.col("step.key"))
         .join(elements.hint("merge"), ["file_id", "key"])
-        .where(passes_step(*map(F.col, ["step", "features", "attributes", "sibling_no"])))
+        .where(passes_step(F.col("step"), F.col("features"), attributes, F.col("sibling_no")))
         .select(*found, "parent_ord", "combinators", "step_no")
     )
     # Selectors leave as they finish, so a step sorts only the hits of those that have it.

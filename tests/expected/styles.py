@@ -1,8 +1,8 @@
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from decimal import Decimal
 
-from tests.expected.documents import hosted_pages
+from tests.expected.documents import collapse, hosted_pages
 from tests.support.tables import grouped
 
 WIDTHS = (400, 700, 1000, 1500, 2000)
@@ -18,6 +18,24 @@ def unused_class_selectors(tables):
     return [(*key, len(ids), min(ids)) for key, ids in mentions.items() if key not in used]
 
 
+def css_rule_ingest(tables):
+    """Only for plain rules, whose strings hold no brace or semicolon."""
+    rows = []
+    for file in tables.rows("site_files"):
+        text = file.content or ""
+        embedded = re.findall("(?is)<style>(.*?)(?:</style>|$)", text) if file.path.endswith(".html") else []
+        for block_no, css in enumerate([text] if file.path.endswith(".css") else embedded):
+            plain = collapse(re.sub(r"(?s)/\*.*?\*/|@import.*?;", "", css))
+            found = [
+                (selector.strip(), name, value.strip())
+                for selector, body in re.findall("([^{}]*){([^}]*)", plain)
+                for name, value in re.findall(r"([\w-]+):([^;]*)", body)
+            ]
+            rows += [(file.file_id, block_no, place, file.site_id, rule) for place, rule in enumerate(found)]
+    n_files = Counter(key[1:] for key in {(file_id, site_id, rule) for file_id, _, _, site_id, rule in rows})
+    return [(*key, [], *rule, False, n_files[site_id, rule]) for *key, site_id, rule in rows]
+
+
 def passes(operator, lo, hi, width):
     at_least, at_most = lo is None or width >= lo, hi is None or width <= hi
     above, below = hi is not None and width >= hi + 1, lo is not None and width <= lo - 1
