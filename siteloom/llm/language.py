@@ -122,8 +122,8 @@ def _gram_buckets(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], slice, np
         stretch = last_four[start : start + _BYTES_PER_STEP].copy()
         rows = slice(np.searchsorted(offsets, start, side="right") - 1, np.searchsorted(offsets, start + len(stretch)))
         grams = [stretch >> 8 * (4 - length) for length in _GRAM_LENGTHS]
-        # Multiplicative hashing by the golden ratio.
-        buckets = [gram * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS for gram in grams]
+        # Multiplicative hashing by the golden ratio. N-grams that begin inside a character all go to bucket 0.
+        buckets = [(gram * (gram & 0xC0 != 0x80) * np.uint32(0x9E3779B1)) >> (32 - _BUCKET_BITS) for gram in grams]
         yield buckets, rows, np.maximum(offsets[rows] - start, 0)
 
 
@@ -143,9 +143,9 @@ def _from_counts(counts: pa.Table) -> LanguageModel:
     languages = sorted(counts["lang"].unique().to_pylist()) or [UNDETERMINED]
     grams = np.zeros((_BUCKETS, len(languages)), np.float32)
     grams[counts["bucket"].to_numpy(), pc.index_in(counts["lang"], pa.array(languages)).to_numpy()] = counts["n"]
-    # Blanks alone say nothing about a language.
+    # Blanks alone say nothing about a language, and nor do the ends of characters, which all scripts share.
     blanks, _, _ = next(_gram_buckets(pa.array([""])))
-    grams[np.concatenate(blanks)] = 0
+    grams[np.append(blanks, 0)] = 0
     totals = np.maximum(grams.sum(axis=0, dtype=float), 1)
     code = codewords(len(languages))
     # Half an occurrence on either side, so that an n-gram that was never seen says nothing.
