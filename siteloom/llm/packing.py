@@ -26,8 +26,8 @@ TOKEN = np.dtype("<u4")
 # The lengths in a sequence, longest first, each with the number of pieces that have it.
 Pattern = tuple[tuple[int, int], ...]
 
-# The more text is encoded at once, the more of its words are repeats.
-_BYTES_PER_STEP = 2**23
+# The more text is encoded at once, the more of its words are repeats, but the more memory a worker keeps.
+_BYTES_PER_STEP = 2**21
 _SLOT_COLUMNS = ("cell", "first_rank", "end_rank", "first_sequence", "repeats", "first_offset")
 
 
