@@ -96,6 +96,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     An answer is ambiguous if its score is less than ``min_lead`` above the runner-up's. A text that is null or has no
     letter is ambiguous too, with 'und' and score 0. Of equally near codewords the first language by name wins. Rows
     are judged one by one, so repeated rows get the same answer and nothing is shuffled.
+    Columns with the three added names are replaced, all others stay, and no rows give no rows.
     """
     shared = broadcast(docs.sparkSession, model)
     result = "struct<lang_pred: string, score: double, ambiguous: boolean>"

@@ -49,6 +49,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text is '' if the html is null or nothing remains. A page without a host or without neighbours is judged by its
     markup alone. Pages with the same path are ordered by id, and every row gives one row, repeated ones alike.
+    Other columns are ignored, and no rows give no rows.
 
     Each page is parsed once and its lines are shuffled once, into even slices of the sorted addresses, however large a
     host is. Pages near a border also visit the next slice, so the result does not depend on where the borders fall.

@@ -39,6 +39,7 @@ def cut_documents(
     A document that fits a sequence stays whole; a longer one gives full pieces and a remainder. ``ids`` holds
     little-endian unsigned 32-bit numbers. A null or empty text gives one piece with ``end_id`` alone. Every row is a
     document, also one whose id is null or repeated. ``tokenizer`` is the path of a ``tokenizers`` file.
+    Other columns are ignored, and no rows give no rows.
     """
     encode = text_encoder(docs.sparkSession, tokenizer or default_tokenizer())
     texts = docs.select("doc_id", readable(F.col("text")).alias("text"))
@@ -73,6 +74,7 @@ def pack(cut: DataFrame, sequence_length: int = SEQUENCE_LENGTH, seed: int = 0)
     ``cut`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``sequence_length``. Its other columns are stored and
     shuffled once, so drop ``ids`` first if only the layout is wanted. Pieces of one length are dealt to that length's
     places in a seeded order, the same in every run. Repeated rows are packed as often as they occur.
+    Columns with the two added names are replaced, and no rows give no rows.
     """
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
     order = SeededOrder.of(materialize(cut), length, F.xxhash64(F.lit(seed), "doc_id", "start"))

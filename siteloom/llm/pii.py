@@ -51,6 +51,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
     names with a title and street addresses. Spans of different kinds may overlap.
 
     A null or empty text has no spans. Rows are read one by one, repeated ones alike, and nothing is shuffled.
+    A column ``spans`` is replaced, all others stay, and no rows give no rows.
     """
     shared = broadcast(docs.sparkSession, model or default_span_model())
 

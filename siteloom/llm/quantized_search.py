@@ -43,6 +43,7 @@ def nearest_neighbours(
     Ranks count from 1 and ties go to the smaller id. A query never finds its own id, and gets fewer rows if there are
     fewer candidates. Rows without id, and vectors that are null, empty, zero or have a null or non-finite component,
     take no part. Of the rows that share an id the smallest vector counts. Shorter vectors are filled up with zeros.
+    Other columns are ignored, and an empty input gives no rows.
     """
     values = F.col(vector)
     usable = is_finite_vector(values) & F.exists(values, lambda value: value != 0)

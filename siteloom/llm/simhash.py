@@ -52,6 +52,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius:
     Documents are linked if their fingerprints differ in at most ``radius`` bits. Copies are compared once, however
     many there are. Texts without words all have fingerprint 0 and so form one component. Every input row gives one
     row, also if its id is repeated or null; a null id names a component only if it has no other.
+    Other columns are ignored, and no rows give no rows.
     """
     prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
     shared = _first_members(prints, F.col("doc_id"), radius)
@@ -63,6 +64,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ra
     """One row of ``docs`` for each component of ``near_duplicates``: that with the smallest ``doc_id``, null last.
 
     Exactly one stays even if rows or ids are repeated. ``docs`` is read twice and its texts are shuffled once.
+    All columns stay as they are, whatever their names, and no rows give no rows.
     """
     identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("content"))
     prints = docs.select(identity.alias("member"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))

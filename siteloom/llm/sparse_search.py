@@ -38,6 +38,7 @@ def exact_top_k(
     Ranks count from 1 and ties go to the smaller id. A query never finds its own id, and gets fewer rows if there are
     fewer candidates. Rows without id or vector take no part, a null weight counts as 0, and of the rows that share an
     id the one with the smallest entries counts. Scores beyond the 64-bit range stop at its ends.
+    Other columns are ignored, and an empty input gives no rows.
     """
     entries = F.filter(F.map_entries(F.col(vector).cast("map<bigint, bigint>")), lambda entry: entry["value"] != 0)
     sides = [side.select("vec_id", entries.alias("vector")) for side in (queries, candidates)]

@@ -124,6 +124,7 @@ def judge_urls(rows: DataFrame, index: RuleIndex, default: str = ALLOW) -> DataF
     A rule fits its host and all subdomains if the path begins with the rule's. The longest rule wins, and of equally
     long ones that with the longer host. Where none fits, ``rule`` is null and the verdict is ``default``; so it is for
     a url that is null or lacks '://', whose host and path are ''. Rows are judged one by one, repeated ones alike.
+    Columns with the four added names are replaced, all others stay, and no rows give no rows.
     """
     located = rows.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     best = over_texts(index.best_rules, "struct<rule: string, verdict: string>", F.concat("host", "path"))

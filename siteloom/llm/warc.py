@@ -60,7 +60,7 @@ def page_chunks(
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response and the
     others are revisits, which refer to it and store no payload. A null html is an empty payload. A missing url becomes
     'about:blank', and control characters in one become spaces. Repeated rows give repeated records, with the same
-    record id. A page without id is never referred to.
+    record id. A page without id is never referred to. Other columns are ignored, and no pages give no chunks.
     """
     payload = or_empty(F.col("html")).cast("binary")
     facts = [F.length(payload).cast("bigint").alias("size"), F.sha2(payload, 256).alias("digest")]
