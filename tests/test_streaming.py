@@ -197,11 +197,14 @@ def test_the_rows_that_a_lookup_reads_do_not_grow_with_idle_keys(spark, tmp_path
         def count_up(version):
             table.upsert(lookup.rows(spark.range(-1, 10), before=version).selectExpr("id", "n + 1 AS n"), version)
 
+        def requests_so_far():
+            return sum(batch.numInputRows for batch in lookup.query.recentProgress)
+
         count_up(1)
         count_up(2)
-        copied = lookup.query.lastProgress.batchId
+        n_copied = requests_so_far()
         n_read = rows_read(spark, lambda: count_up(3))
-        n_requests = sum(batch.numInputRows for batch in lookup.query.recentProgress if batch.batchId > copied)
+        n_requests = requests_so_far() - n_copied
     assert 0 < n_read < 100 and 0 < n_requests < 100
     assert_same_rows(table.read().where("n > 0"), [(key, 3) for key in range(10)])
 
