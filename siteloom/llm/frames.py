@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import BinaryType, DataType, NumericType, StructType
 
 from siteloom.functions.text import or_empty
 from siteloom.sources.tables import use_all_cores
@@ -62,6 +62,13 @@ def typed_like(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(key, F.col(key).cast(stored.schema[key].dataType))
 
 
+def content_hash(value: Column, kind: DataType) -> Column:
+    """A 64-bit hash of a ``value`` of any ``kind``; unlike ``xxhash64`` it takes maps and sees where a null stands."""
+    if isinstance(kind, StructType):
+        return F.xxhash64(value.isNull(), *[content_hash(value[field.name], field.dataType) for field in kind])
+    return F.xxhash64(value.isNull(), value if isinstance(kind, BinaryType | NumericType) else value.cast("string"))
+
+
 def readable(text: Column) -> Column:
     """``text`` as Python can take it: '' for null, and U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(or_empty(text))

@@ -41,7 +41,7 @@ def mix(docs: DataFrame, weights: DataFrame, volume: float = 1.0, max_epochs: in
 
     Null is a source like any other. A source without a positive weight gets nothing, and several weights of one source
     add up. A null or negative size counts as 0; such documents are taken only with their whole source. Every row is a
-    document, also one whose id is null or repeated. Reruns agree, except among rows of equal id, source and size.
+    document, also one whose id is null or repeated. Reruns agree, however the rows are ordered or partitioned.
     Columns with the three added names are replaced, all others stay, and no rows give no rows.
     """
     size = F.greatest(F.col("size").cast("bigint"), F.lit(0))

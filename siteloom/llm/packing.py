@@ -28,7 +28,7 @@ Pattern = tuple[tuple[int, int], ...]
 
 # The more text is encoded at once, the more of its words are repeats, but the more memory a worker keeps.
 _BYTES_PER_STEP = 2**21
-_SLOT_COLUMNS = ("cell", "first_rank", "end_rank", "first_sequence", "repeats", "first_offset")
+_SLOT_COLUMNS = ("cell", "first_rank", "end_rank", "first_sequence", "n_packs", "first_offset")
 
 
 def cut_documents(
@@ -73,8 +73,9 @@ def pack(cut: DataFrame, sequence_length: int = SEQUENCE_LENGTH, seed: int = 0)
 
     ``cut`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``sequence_length``. Its other columns are stored and
     shuffled once, so drop ``ids`` first if only the layout is wanted. Pieces of one length are dealt to that length's
-    places in a seeded order, the same in every run. Repeated rows are packed as often as they occur.
-    Columns with the two added names are replaced, and no rows give no rows.
+    places in a seeded order, the same in every run. Repeated rows are packed as often as they occur, and ``copy_no``
+    numbers them from 0. A pattern's sequences are served in turn, so repeats share one only if there are too few.
+    Columns with the three added names are replaced, and no rows give no rows.
     """
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
     order = SeededOrder.of(materialize(cut), length, F.xxhash64(F.lit(seed), "doc_id", "start"))
@@ -84,10 +85,10 @@ def pack(cut: DataFrame, sequence_length: int = SEQUENCE_LENGTH, seed: int = 0)
     places = F.broadcast(cut.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, slots.T)))))
     placed = order.ranked().join(places, "cell").where("rank >= first_rank AND rank < end_rank")
     position = {
-        "sequence_id": F.expr("first_sequence + (rank - first_rank) DIV repeats"),
-        "offset": F.expr("first_offset + (rank - first_rank) % repeats * cell"),
+        "sequence_id": F.expr("first_sequence + (rank - first_rank) % n_packs"),
+        "offset": F.expr("first_offset + ((rank - first_rank) DIV n_packs) * cell"),
     }
-    return unboxed(placed.withColumns(position), *position)
+    return unboxed(placed.withColumns(position), *position, "copy_no")
 
 
 def assemble_sequences(packed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0) -> DataFrame:
@@ -131,7 +132,7 @@ def _slots(patterns: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:
     for pattern, n_packs in patterns:
         offset = 0
         for length, repeats in pattern:
-            yield length, dealt[length], dealt[length] + n_packs * repeats, first_sequence, repeats, offset
+            yield length, dealt[length], dealt[length] + n_packs * repeats, first_sequence, n_packs, offset
             dealt[length] += n_packs * repeats
             offset += length * repeats
         first_sequence += n_packs

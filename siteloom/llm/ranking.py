@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from siteloom.llm.frames import boxed, shuffle_partitions, typed_like
+from siteloom.llm.frames import boxed, content_hash, shuffle_partitions, typed_like
 from siteloom.sources.scratch import materialize
 
 
@@ -17,6 +17,7 @@ class SeededOrder:
 
     The leading bits of the draw cut a cell into about as many buckets as there are shuffle partitions. A row's rank is
     its place in its bucket plus the sizes of the buckets before, so it does not depend on how many buckets there are.
+    Rows with equal draws are ordered by their content, so a task that is lost and repeated gives them the same ranks.
     """
 
     rows: DataFrame
@@ -35,10 +36,16 @@ class SeededOrder:
         return self.buckets.groupBy("cell").agg(F.sum("n_rows").alias("n_rows"))
 
     def ranked(self, per_cell: DataFrame | None = None) -> DataFrame:
-        """The boxed rows with their ``cell``, their ``rank`` in it from 0, and their cell's row of ``per_cell``."""
+        """The boxed rows with their ``cell``, their ``rank`` in it from 0, and their cell's row of ``per_cell``.
+
+        Rows that are equal in all columns get successive ranks, and ``copy_no`` numbers them from 0.
+        """
         passed = F.sum("n_rows").over(Window.partitionBy("cell").orderBy("bucket")) - F.col("n_rows")
         starts = self.buckets.select("cell", "bucket", passed.alias("passed"))
         if per_cell is not None:
             starts = starts.join(per_cell, "cell")
-        place = F.row_number().over(Window.partitionBy("cell", "bucket").orderBy("draw")) - 1
-        return self.rows.join(starts, ["cell", "bucket"]).withColumn("rank", F.col("passed") + place)
+        content = content_hash(F.col("row"), self.rows.schema["row"].dataType)
+        in_bucket = Window.partitionBy("cell", "bucket").orderBy("draw", "content")
+        place = F.row_number().over(in_bucket)
+        numbers = {"rank": F.col("passed") + place - 1, "copy_no": place - F.rank().over(in_bucket)}
+        return self.rows.join(starts, ["cell", "bucket"]).withColumn("content", content).withColumns(numbers)

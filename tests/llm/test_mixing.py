@@ -85,3 +85,15 @@ def test_a_budget_of_trillions_is_met_exactly_and_keeps_the_lengths(share):
     quotas = mixing.fit_budget(histogram, budget)
     assert sum(size * count for size, count in quotas.items()) == budget
     assert np.allclose([quotas[size] / count for size, count in histogram.items()], share, atol=1e-4)
+
+
+def test_documents_that_share_an_id_are_chosen_alike_in_any_order(spark):
+    docs = [(7, "web", 1, f"word{n}") for n in range(40)]
+    weights = spark.createDataFrame([("web", 1.0)], "source string, weight double")
+
+    def chosen(rows):
+        sized = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint, text string")
+        return {row.text for row in mixing.mix(sized, weights, volume=0.5).where("copies > 0").collect()}
+
+    first = chosen(docs)
+    assert len(first) == 20 and first == chosen(docs[::-1])
