@@ -64,6 +64,11 @@ def page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return warc.archived_pages(warc.read_archives(spark, folder))
 
 
+def pages_from_archives(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The table ``pages`` as the WARC files in the input folder hold it, with every revisit's html filled in."""
+    return warc.restore_pages(warc.read_archives(spark, archive_dir))
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, all spans of personal data, with counts and a digest of those that the fixed patterns found."""
     matched = F.filter("spans", lambda span: span["by_pattern"])

@@ -166,6 +166,25 @@ def archived_pages(chunks: DataFrame) -> DataFrame:
     )
 
 
+def restore_pages(chunks: DataFrame) -> DataFrame:
+    """The pages (page_id, url, html) of the responses and revisits in ``chunks``, which is read twice.
+
+    A revisit gets the payload of a response with its digest or, if it states none, of the record that it refers to;
+    its html is null if there is no such response. Each different payload is put together once, however many records
+    have it. Bytes that are not UTF-8 become U+FFFD. Repeated records give repeated rows, and no chunks give none.
+    """
+    header = F.col("headers")
+    is_response = header["WARC-Type"] == "response"
+    holder = F.when(is_response, F.col("record_id")).otherwise(header["WARC-Refers-To"])
+    key = F.coalesce(header["WARC-Payload-Digest"], holder).alias("payload_key")
+    parts = F.sort_array(F.collect_set(F.struct("chunk_no", "data")))["data"]
+    html = F.make_valid_utf8(F.array_join(parts.cast("array<string>"), "")).alias("html")
+    payloads = chunks.where(is_response).groupBy(key).agg(html)
+    records = chunks.where(F.col("is_last") & header["WARC-Type"].isin("response", "revisit"))
+    pages = records.select(_page_id(F.col("record_id")).alias("page_id"), header["WARC-Target-URI"].alias("url"), key)
+    return skew_join(pages, payloads, ["payload_key"], "left").drop("payload_key")
+
+
 def _record_id(page_id: Column) -> Column:
     return join_text(f"<{_PAGE_URN}", F.coalesce(page_id.cast("string"), F.lit("none")), ">")
 

@@ -28,8 +28,20 @@ def test_revisits_begin_at_a_hundred_bytes(spark, corpus):
     assert result.where("record_type = 'revisit'").count() == 4
 
 
-def test_no_pages(spark, corpus):
-    assert jobs.page_archive(spark, corpus()).collect() == []
+def test_no_pages(spark, corpus, tmp_path):
+    assert jobs.page_archive(spark, corpus(), str(tmp_path)).collect() == []
+    assert jobs.pages_from_archives(spark, str(tmp_path / "archives")).collect() == []
+
+
+def test_pages_are_restored_whole_from_chunks_and_revisits(spark, tmp_path):
+    payloads = ["", "short", "aé🌿" * 40, "x" * 100]
+    pages = [(n, f"http://a.example/{n}", html) for n, html in enumerate(payloads * 3)]
+    pages += [pages[2], (None, "u", "one"), (None, "u", "another")]
+    warc.write_archives(warc.page_chunks(spark.createDataFrame(pages, SCHEMAS["pages"])), str(tmp_path))
+    chunks = warc.read_archives(spark, str(tmp_path), chunk_bytes=5)
+    assert_same_rows(warc.restore_pages(chunks), pages)
+    revisits = chunks.where(F.col("headers")["WARC-Type"] == "revisit")
+    assert_same_rows(warc.restore_pages(revisits), [(n, pages[n][1], None) for n in (6, 7, 10, 11)])
 
 
 def test_null_ids_repeated_rows_and_line_breaks_in_addresses(spark, corpus):
