@@ -42,7 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeats included, in sequences of 2048 tokens; a null text counts as empty."""
+    """Place the pieces of every row in sequences of 2048 tokens; a null text counts as empty.
+
+    A document that the mix repeats is packed as often, and ``copy_no`` tells its repeats apart.
+    """
     return packing.pack(packing.with_checksums(packing.cut_documents(docs)))
 
 
