@@ -66,10 +66,13 @@ def computed_styles(pages: DataFrame, claims: DataFrame, widths: Sequence[int] =
     at its initial value there is no row. Other values stay as written. ``ord`` numbers the elements below body as
     ``content.element_tree`` does; body itself is -1 and html is -2.
     """
-    rules, documents = side_by_side(
-        pages.sparkSession, lambda: materialize(_rules(claims, widths)), lambda: materialize(_documents(pages))
+    rules, n_on_attributes = materialize_counting(_rules(claims, widths), F.col("selector").contains("["))
+    documents, selectors = side_by_side(
+        pages.sparkSession,
+        lambda: materialize(_documents(pages, with_attributes=n_on_attributes > 0)),
+        lambda: materialize(_by_rarest_feature(rules.select("site_id", "selector").distinct())),
     )
-    matches = _matches(documents, rules.select("site_id", "selector").distinct())
+    matches = _matches(documents, selectors)
     inheritable = rules.where(_is_inherited() | F.col("says_inherit")).select("site_id", "property").distinct()
 
     def declared(how: str) -> DataFrame:
@@ -154,22 +157,27 @@ def _rules(claims: DataFrame, widths: Sequence[int]) -> DataFrame:
     return usable.groupBy("site_id", "selector", "property").agg(*strongest, says_inherit)
 
 
-def _documents(pages: DataFrame) -> DataFrame:
-    """Each page's ``nodes``: html, body and what lies below it, with their places, features and attributes."""
+def _documents(pages: DataFrame, with_attributes: bool) -> DataFrame:
+    """Each page's ``nodes``: html, body and what lies below it, with their places and features.
+
+    The map of a node's attributes is its largest part, so it stays null unless a selector needs it.
+    """
+    read = ["id", "class", ALL_ATTRIBUTES] if with_attributes else ["id", "class"]
+    unread = F.lit(None).cast("map<string, string>")
 
     def features(element: Column) -> Column:
-        parent, attributes = dom.parent(element), element[ALL_ATTRIBUTES]
+        parent = dom.parent(element)
         is_first, is_last = element["sibling_no"] == 0, parent.isNull() | (parent["last"] == element["last"])
         marks = F.array(
             F.lit("*"),
             element["tag"],
-            join_text("#", attributes["id"]),
+            join_text("#", element["id"]),
             F.when(parent.isNull(), ":root"),
             F.when(is_first, ":first-child"),
             F.when(is_last, ":last-child"),
             F.when(is_first & is_last, ":only-child"),
         )
-        classes = F.transform(F.array_distinct(tokens(attributes["class"])), lambda name: join_text(".", name))
+        classes = F.transform(F.array_distinct(tokens(element["class"])), lambda name: join_text(".", name))
         return F.concat(F.array_compact(marks), classes)
 
     def nodes(body: Column) -> Column:
@@ -185,17 +193,16 @@ def _documents(pages: DataFrame) -> DataFrame:
                 element["depth"].alias("depth"),
                 element["sibling_no"].alias("sibling_no"),
                 features(element).alias("features"),
-                element[ALL_ATTRIBUTES].alias("attributes"),
+                (element[ALL_ATTRIBUTES] if with_attributes else unread).alias("attributes"),
             ),
         )
 
     listed = once(dom.select_first(dom.is_tag("body"))["index"], nodes)
-    return parse_pages(pages, attributes=[ALL_ATTRIBUTES]).select("file_id", "site_id", listed.alias("nodes"))
+    return parse_pages(pages, attributes=read).select("file_id", "site_id", listed.alias("nodes"))
 
 
-def _matches(documents: DataFrame, selectors: DataFrame) -> DataFrame:
-    """The elements that each selector of their site matches."""
-    keyed, n_on_attributes = materialize_counting(_by_rarest_feature(selectors), F.col("selector").contains("["))
+def _matches(documents: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The elements that each selector of their site matches, given the selectors ``_by_rarest_feature``."""
     page_features = F.explode(F.array_distinct(F.flatten("nodes.features"))).alias("feature")
     steps = skew_join(documents.select("file_id", "site_id", page_features), keyed, ["site_id", "feature"]).select(
         "file_id",
@@ -205,14 +212,12 @@ def _matches(documents: DataFrame, selectors: DataFrame) -> DataFrame:
         F.posexplode("steps").alias("step_no", "step"),
     )
     elements = documents.select("file_id", F.inline("nodes")).withColumn("key", F.explode("features"))
-    # Attributes are neither read nor shuffled unless a selector asks for one.
-    attributes = F.when(F.lit(n_on_attributes > 0), F.col("attributes"))
     found = ["file_id", "site_id", "selector", "ord", "last_ord", "depth"]
     # The planner cannot see how much exploding has grown either side, and must not take one for small.
     hits = (
         steps.withColumn("key", F.col("step.key"))
         .join(elements.hint("merge"), ["file_id", "key"])
-        .where(passes_step(F.col("step"), F.col("features"), attributes, F.col("sibling_no")))
+        .where(passes_step(F.col("step"), F.col("features"), F.col("attributes"), F.col("sibling_no")))
         .select(*found, "parent_ord", "combinators", "step_no")
     )
     # Selectors leave as they finish, so a step sorts only the hits of those that have it.
