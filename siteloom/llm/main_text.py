@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,21 +20,23 @@ from siteloom.llm.frames import broadcast, pieces, readable, shuffle_partitions
 from siteloom.llm.page_lines import ATTRIBUTES, INSIDE, UNMARKED, page_lines
 from siteloom.llm.url_filter import url_host, url_path
 from siteloom.operators.groups import python_values
+from siteloom.operators.joins import skew_join
 from siteloom.operators.markup import attribute_reader
 from siteloom.operators.nesting import PageTree
+from siteloom.sources.scratch import materialize
 
-# A page is compared with so many pages before it, and as many after it, in the order of their paths.
+# A page is compared with so many different pages before it, and as many after it, in the order of their paths.
 REACH = 4
 
 _PAGES_PER_BATCH = 128
-_Page = namedtuple("_Page", "page_id url host key lines places home slice")
+_Page = namedtuple("_Page", "digest host key lines slice rank is_judged")
 
 
 class _Cuts(NamedTuple):
-    """For each border between slices of the sorted keys: the key after it, and those ``REACH`` pages either way."""
+    """For each slice of the sorted pages: its first key and digest, and the keys ``REACH`` beyond either end."""
 
     before: list[str]
-    at: list[str]
+    at: list[tuple[str, bytes]]
     after: list[str]
 
 
@@ -45,92 +47,144 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     differ from page to page. The site's unmarked template is found by differencing: the page's lines are aligned with
     those of its neighbours by longest common subsequence, and a line goes if the two nearest or most of them share it.
     Articles also share lines by quoting, so within a marked article a line goes only if all neighbours, and at least
-    ``REACH``, have it. A neighbour that is empty, or that has every line of the page and so is a copy, has no say.
+    ``REACH``, have it. A neighbour that has every line of the page, and so is a longer copy, has no say.
+
+    Before neighbours are chosen, empty pages are set aside, and a host's pages with equal lines become one.
 
     The text is '' if the html is null or nothing remains. A page without a host or without neighbours is judged by its
-    markup alone. Pages with the same path are ordered by id, and every row gives one row, repeated ones alike.
-    Other columns are ignored, and no rows give no rows.
+    markup alone. Every row gives one row, repeated ones alike. Other columns are ignored, and no rows give no rows.
 
-    Each page is parsed once and its lines are shuffled once, into even slices of the sorted addresses, however large a
-    host is. Pages near a border also visit the next slice, so the result does not depend on where the borders fall.
+    Each page is parsed once and stored. Hashes of its lines are shuffled into even slices of the sorted addresses,
+    however large a host is. Pages near a border also visit the next slice, so the result does not depend on where the
+    borders fall. The lines themselves move at most once, to be joined with the verdicts on them.
     """
-    spark, url = pages.sparkSession, readable(F.col("url"))
-    key = F.concat_ws("\0", url_host(url), url_path(url), F.col("page_id").cast("string"))
-    addresses = [F.make_valid_utf8("url").alias("url"), url_host(url).alias("host"), key.alias("key")]
-    keyed = pages.select("page_id", *addresses, readable(F.col("html")).alias("html"))
-    cuts = _find_cuts(keyed.select("key"))
-    added = StructType.fromDDL("lines array<string>, places array<tinyint>, home int, slices array<int>")
-    parse = partial(_parse, cuts=broadcast(spark, cuts), added=to_arrow_schema(added))
-    parsed = keyed.mapInArrow(parse, StructType([*keyed.drop("html").schema, *added]))
-    dealt = parsed.withColumn("slice", F.explode("slices")).select(*_Page._fields)
-    ordered = dealt.repartitionById(len(cuts.at) + 1, "slice").sortWithinPartitions("slice", "key", F.xxhash64("lines"))
-    result = StructType([*keyed.select("page_id", "url").schema]).add("text", "string")
+    url = readable(F.col("url"))
+    key = F.concat(url_host(url), F.lit("/"), F.substr(url_path(url), F.lit(2)))
+    read = pages.select("page_id", F.make_valid_utf8("url").alias("url"), readable(F.col("html")).alias("html"))
+    added = StructType.fromDDL("lines array<string>, places array<tinyint>")
+    parse = partial(_parse, added=to_arrow_schema(added))
+    parsed = read.mapInArrow(parse, StructType([*read.drop("html").schema, *added]))
+    digest = F.unhex(F.sha2(F.concat(url_host(url), F.lit("/"), F.array_join("lines", "\n")), 256))
+    stored = materialize(parsed.withColumn("digest", digest))
+    compared = stored.where((url_host(url) != "") & (F.size("lines") > 0)).withColumn("key", key)
+
+    def is_own(line: Column, position: Column) -> Column:
+        place, verdict = F.col("places")[position], F.col("verdicts")[position]
+        return place.isin(INSIDE, UNMARKED) & ~F.bit_get(verdict, place).eqNullSafe(1)
+
+    judged = skew_join(stored, materialize(_verdicts(compared)), ["digest"], "left")
+    return judged.select("page_id", "url", F.array_join(F.filter("lines", is_own), "\n\n").alias("text"))
+
+
+def _parse(batches: Iterator[pa.RecordBatch], added: pa.Schema) -> Iterator[pa.RecordBatch]:
+    read_attributes = attribute_reader(ATTRIBUTES)
+    for some in (batch[piece] for batch in batches for piece in pieces(batch["html"])):
+        parsed = (page_lines(PageTree(html, None, read_attributes)) for html in python_values(some["html"]))
+        for field, values in zip(added, zip(*parsed)):
+            some = some.append_column(field, pa.array(values, field.type))
+        yield some.drop_columns("html")
+
+
+def _different_pages(pages: DataFrame) -> DataFrame:
+    """One row per digest: the hashes of its ``lines``, its ``key``, and whether it ``is_witness`` for that key."""
+    hashes = F.first(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines")
+    different = pages.groupBy("digest").agg(F.min("key").alias("key"), hashes)
+    return different.withColumns({"key": F.concat_ws("\0", "key", F.hex("digest")), "is_witness": F.lit(True)})
+
+
+def _verdicts(pages: DataFrame) -> DataFrame:
+    """The ``_line_verdicts`` of each digest that may lose a line."""
+    different = materialize(_different_pages(pages))
+    cuts = _find_cuts(different.select("key", "digest"))
+    added = StructType.fromDDL("home int, slices array<int>")
+    deal = partial(_deal, cuts=broadcast(pages.sparkSession, cuts), added=to_arrow_schema(added))
+    dealt = different.mapInArrow(deal, StructType([*different.schema, *added])).withColumn("slice", F.explode("slices"))
+    rank = F.dense_rank().over(Window.partitionBy("slice").orderBy("key"))
+    ranked = dealt.drop("slices").repartitionById(max(len(cuts.at), 1), "slice").withColumn("rank", rank)
+    roles = F.array_compact(F.array(F.when(F.col("is_witness"), False), F.when(F.col("slice") == F.col("home"), True)))
+    cast = ranked.withColumn("is_judged", F.explode(roles)).withColumn("host", F.substring_index("key", "/", 1))
+    # A page is judged just after its last witness has passed, so that a task holds only a few pages at a time.
+    turn = F.col("rank") + REACH * F.col("is_judged").cast("int")
+    ordered = cast.select(*_Page._fields).sortWithinPartitions("slice", turn, "is_judged")
+    result = StructType.fromDDL("digest binary, verdicts array<tinyint>")
     return ordered.mapInArrow(partial(_difference_slices, row_type=pa.struct(to_arrow_schema(result))), result)
 
 
-def _find_cuts(keys: DataFrame) -> _Cuts:
-    """Sort the keys alone, and fetch the few at either end of each range."""
+def _find_cuts(pages: DataFrame) -> _Cuts:
+    """Sort the keys and digests alone, and fetch the few different keys at either end of each range."""
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = []
-        for batch in batches:
-            kept += python_values(batch["key"])
-            del kept[REACH:-REACH]
+        kept, first = [], None
+        for batch in filter(len, batches):
+            first = first or batch["digest"][0].as_py()
+            kept = list(dict.fromkeys([*kept, *python_values(batch["key"])]))
+            del kept[REACH + 1 : -REACH - 1]
         if kept:
-            yield pa.record_batch({"keys": [kept]})
+            yield pa.record_batch({"keys": [kept], "digest": [first]})
 
-    ranges = keys.repartitionByRange(shuffle_partitions(keys.sparkSession), "key").sortWithinPartitions("key")
-    found = sorted(row.keys for row in ranges.mapInArrow(ends, "keys array<string>").collect())
-    known = list(chain(*found))
-    borders = [bisect_left(known, own[0]) for own in found[1:]]
-    steps = (-REACH, 0, REACH - 1)
-    return _Cuts(*[[known[min(max(border + step, 0), len(known) - 1)] for border in borders] for step in steps])
+    ranges = pages.repartitionByRange(shuffle_partitions(pages.sparkSession), "key", "digest")
+    rows = ranges.sortWithinPartitions("key", "digest").mapInArrow(ends, "keys array<string>, digest binary").collect()
+    found = sorted(((keys[0], bytes(digest)), keys) for keys, digest in rows)
+    known = sorted({key for _, keys in found for key in keys})
 
+    def beyond(key: str, steps: int) -> str:
+        return known[min(max(bisect_left(known, key) + steps, 0), len(known) - 1)]
 
-def _parse(batches: Iterator[pa.RecordBatch], cuts: Broadcast, added: pa.Schema) -> Iterator[pa.RecordBatch]:
-    read_attributes = attribute_reader(ATTRIBUTES)
+    before, after = ([beyond(keys[end], steps) for _, keys in found] for end, steps in ((0, -REACH), (-1, REACH)))
+    return _Cuts(before, [first for first, _ in found], after)
+
+
+def _deal(batches: Iterator[pa.RecordBatch], cuts: Broadcast, added: pa.Schema) -> Iterator[pa.RecordBatch]:
     before, at, after = cuts.value
 
-    def parse(html: str, key: str) -> tuple:
-        slices = range(bisect_left(after, key), bisect_right(before, key) + 1)
-        return *page_lines(PageTree(html, None, read_attributes)), bisect_right(at, key), list(slices)
+    def deal(key: str, digest: bytes, is_witness: bool) -> tuple[int, list[int]]:
+        home = bisect_right(at, (key, digest)) - 1
+        return home, list(range(bisect_left(after, key), bisect_right(before, key))) if is_witness else [home]
 
-    for some in (batch[piece] for batch in batches for piece in pieces(batch["html"])):
-        for field, values in zip(added, zip(*map(parse, python_values(some["html"]), python_values(some["key"])))):
-            some = some.append_column(field, pa.array(values, field.type))
-        yield some.drop_columns("html")
+    for batch in filter(len, batches):
+        dealt = map(deal, *[batch[name].to_pylist() for name in ("key", "digest", "is_witness")])
+        for field, values in zip(added, zip(*dealt)):
+            batch = batch.append_column(field, pa.array(values, field.type))
+        yield batch
 
 
 def _difference_slices(batches: Iterator[pa.RecordBatch], row_type: pa.StructType) -> Iterator[pa.RecordBatch]:
     few = (batch.slice(at, _PAGES_PER_BATCH) for batch in batches for at in range(0, len(batch), _PAGES_PER_BATCH))
     pages = (_Page(*row) for some in few for row in zip(*map(python_values, some.columns)))
-    texts = (
-        (page.page_id, page.url, "\n\n".join(_own_lines(page, neighbours if page.host else [])))
-        for _, of_host in groupby(pages, lambda page: (page.slice, page.host))
-        for page, neighbours in _with_neighbours(of_host)
-        if page.slice == page.home
+    judged = (
+        (page.digest, verdicts)
+        for _, of_slice in groupby(pages, lambda page: page.slice)
+        for page, neighbours in _with_neighbours(of_slice)
+        if any(verdicts := _line_verdicts(page, neighbours))
     )
-    for some in batched(texts, _PAGES_PER_BATCH):
+    for some in batched(judged, _PAGES_PER_BATCH):
         yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
 
 def _with_neighbours(pages: Iterable[_Page]) -> Iterator[tuple[_Page, list[_Page]]]:
-    """Each page with those around it, nearest first: by the length of the path in common, then by place."""
-    window = deque([None] * REACH, maxlen=2 * REACH + 1)
-    for newest in chain(pages, [None] * REACH):
-        window.append(newest)
-        if len(window) == window.maxlen:
-            page = window[REACH]
-            around = filter(None, (window[REACH + side * step] for step in range(1, REACH + 1) for side in (-1, 1)))
-            yield page, sorted(around, key=lambda other: -len(commonprefix([page.key, other.key])))
-
-
-def _own_lines(page: _Page, neighbours: list[_Page]) -> Iterator[str]:
-    alignments = (aligned_positions(page.lines, other.lines) for other in neighbours if len(other.lines))
+    """Each page to be judged, with the witnesses of its host around it, nearest first."""
+    window = deque(maxlen=2 * REACH + 1)
+    for page in pages:
+        if page.is_judged:
+            around = (other for other in window if other.host == page.host and 0 < abs(other.rank - page.rank) <= REACH)
+            yield page, sorted(around, key=partial(_distance, page))
+        else:
+            window.append(page)
+
+
+def _distance(page: _Page, other: _Page) -> tuple[int, int]:
+    """By the length of the path in common, then by place."""
+    return -len(commonprefix([page.key, other.key])), abs(other.rank - page.rank)
+
+
+def _line_verdicts(page: _Page, neighbours: list[_Page]) -> list[int]:
+    """For each line, one bit per place in which it counts as template; copies may mark the same line differently."""
+    alignments = (aligned_positions(page.lines, other.lines) for other in neighbours)
     witnesses = [shared for shared in alignments if len(shared) < len(page.lines)]
     votes, nearest_votes = Counter(chain(*witnesses)), Counter(chain(*witnesses[:2]))
-    for position, (line, place) in enumerate(zip(page.lines, page.places)):
-        if place == INSIDE and votes[position] < max(len(witnesses), REACH):
-            yield line
-        elif place == UNMARKED and nearest_votes[position] < 2 and 2 * votes[position] <= len(witnesses):
-            yield line
+    verdicts = [0] * len(page.lines)
+    for position, n_votes in votes.items():
+        in_all = n_votes >= max(len(witnesses), REACH)
+        in_most = nearest_votes[position] == 2 or 2 * n_votes > len(witnesses)
+        verdicts[position] = in_all << INSIDE | in_most << UNMARKED
+    return verdicts

@@ -71,6 +71,17 @@ def test_only_aligned_lines_go_and_copies_keep_their_text(spark):
     assert texts_of(spark, pages) == {1: "End\n\nown", 2: "End\n\nown", 3: "b"}
 
 
+def test_copies_and_empty_pages_do_not_crowd_out_different_pages(spark):
+    rows = []
+    for host, path in {"repeated": "b", "tracked": "b?utm={}", "mirrored": "b{}"}.items():
+        rows += [(f"x://{host}/{own}", page("Site", own, "End"), own) for own in "ac"]
+        rows += [(f"x://{host}/{path.format(n)}", page("Site", "own text", "End"), "own text") for n in range(20)]
+    rows += [(f"x://gaps/{own}", page("Site", own, "End"), own) for own in "ac"]
+    rows += [(f"x://gaps/b{n}", None, "") for n in range(20)]
+    texts = texts_of(spark, [(n, url, markup) for n, (url, markup, _) in enumerate(rows)])
+    assert texts == {n: text for n, (_, _, text) in enumerate(rows)}
+
+
 def test_articles_keep_a_quoted_line_and_lose_one_that_all_have(spark):
     lines = {n: [f"own {n}", *["quoted"] * (n < 4)] for n in range(8)}
     pages = [(n, f"x://h/{n}", f"<article>{page(*own, 'Tell a friend')}</article>") for n, own in lines.items()]
