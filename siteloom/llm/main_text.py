@@ -25,7 +25,7 @@ from siteloom.operators.markup import attribute_reader
 from siteloom.operators.nesting import PageTree
 from siteloom.sources.scratch import materialize
 
-# A page is compared with so many different pages before it, and as many after it, in the order of their paths.
+# A page is compared with so many other paths of its host before its own, and as many after it.
 REACH = 4
 
 _PAGES_PER_BATCH = 128
@@ -49,7 +49,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     Articles also share lines by quoting, so within a marked article a line goes only if all neighbours, and at least
     ``REACH``, have it. A neighbour that has every line of the page, and so is a longer copy, has no say.
 
-    Before neighbours are chosen, empty pages are set aside, and a host's pages with equal lines become one.
+    Before neighbours are chosen, empty pages are set aside, and a host's pages with equal lines become one. Pages with
+    the same path, whatever their query strings, are versions of one page. Each version is compared only with the
+    nearest other paths, and each of those is represented by its version with the most lines, then the largest digest.
 
     The text is '' if the html is null or nothing remains. A page without a host or without neighbours is judged by its
     markup alone. Every row gives one row, repeated ones alike. Other columns are ignored, and no rows give no rows.
@@ -87,9 +89,16 @@ def _parse(batches: Iterator[pa.RecordBatch], added: pa.Schema) -> Iterator[pa.R
 
 def _different_pages(pages: DataFrame) -> DataFrame:
     """One row per digest: the hashes of its ``lines``, its ``key``, and whether it ``is_witness`` for that key."""
-    hashes = F.first(F.transform("lines", lambda line: F.xxhash64(line))).alias("lines")
-    different = pages.groupBy("digest").agg(F.min("key").alias("key"), hashes)
-    return different.withColumns({"key": F.concat_ws("\0", "key", F.hex("digest")), "is_witness": F.lit(True)})
+    versions = pages.select("key", "digest", F.size("lines").alias("n_lines")).distinct()
+    counted = skew_join(versions, versions.groupBy("key").count().where("count > 1"), ["key"], "left")
+    # Copies under several paths join the one with the most versions, which would otherwise bear witness against them.
+    key = F.min_by("key", F.struct(-F.coalesce("count", F.lit(1)), "key")).alias("key")
+    placed = materialize(counted.groupBy("digest", "n_lines").agg(key))
+    fullest = placed.groupBy("key").agg(F.max_by("digest", F.struct("n_lines", "digest")).alias("digest"))
+    witnesses = fullest.select("digest", F.lit(True).alias("is_witness"))
+    hashes = pages.select("digest", F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"))
+    different = hashes.dropDuplicates(["digest"]).join(placed.drop("n_lines"), "digest")
+    return different.join(witnesses, "digest", "left").fillna({"is_witness": False})
 
 
 def _verdicts(pages: DataFrame) -> DataFrame:

@@ -82,6 +82,21 @@ def test_copies_and_empty_pages_do_not_crowd_out_different_pages(spark):
     assert texts == {n: text for n, (_, _, text) in enumerate(rows)}
 
 
+@pytest.mark.parametrize("n_slices", ["1", "16"])
+def test_fetches_of_one_path_do_not_delete_each_others_article(spark, n_slices):
+    def fetches(host, n_fetches):
+        owns = [("story", f"visit {n}") for n in range(n_fetches)]
+        return [(f"x://{host}/b?v={n}", page("Site", *own, "End"), "\n\n".join(own)) for n, own in enumerate(owns)]
+
+    rows = [*fetches("few", 3), *fetches("many", 40), *fetches("alias", 3)]
+    rows += [(f"x://{host}/{own}", page("Site", own, "End"), own) for host in ("few", "many", "alias") for own in "ac"]
+    rows += [("x://alias/also-b", page("Site", "story", "visit 0", "End"), "story\n\nvisit 0")]
+    rows += [("x://marked/b", f"<article>story</article>{page(f'visit {n}')}", "story") for n in range(5)]
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": n_slices}):
+        texts = texts_of(spark, [(n, url, markup) for n, (url, markup, _) in enumerate(rows)])
+    assert texts == {n: text for n, (_, _, text) in enumerate(rows)}
+
+
 def test_articles_keep_a_quoted_line_and_lose_one_that_all_have(spark):
     lines = {n: [f"own {n}", *["quoted"] * (n < 4)] for n in range(8)}
     pages = [(n, f"x://h/{n}", f"<article>{page(*own, 'Tell a friend')}</article>") for n, own in lines.items()]
