@@ -12,7 +12,6 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from siteloom.llm.frames import broadcast, over_texts, readable
 from siteloom.llm.pii_examples import made_up_examples
-from siteloom.llm.span_features import TRIGGER
 from siteloom.llm.span_model import Span, SpanModel
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -23,6 +22,8 @@ _EMAIL = rf"{_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _IP = r"[0-9]++(?:\.[0-9]++){3}"
 _CARD = "[0-9](?:[ -]?[0-9])++"
 _PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+# None of the four patterns can match without one of these characters.
+_IN_EVERY_PATTERN = "[0-9@]"
 _DOUBLED_DIGITS = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
 
 
@@ -36,6 +37,7 @@ def fit_span_model(labelled: DataFrame, max_lines: int = 10_000) -> SpanModel:
     """A model for your own kinds and formats, from at most ``max_lines`` different rows of ``labelled``, drawn by hash.
 
     Each row is one line of ``text`` with its ``spans`` (kind, start, end). Rows that lack either are passed over.
+    A drawn span that the model could never find, because it splits a token or is too long, raises a ValueError.
     """
     lines = labelled.dropna(subset=["text", "spans"]).select(readable(F.col("text")).alias("text"), "spans")
     drawn = lines.distinct().orderBy(F.xxhash64("text", "spans")).limit(max_lines).collect()
@@ -113,18 +115,21 @@ def _is_card(number: str) -> bool:
 
 
 def _find_spans(texts: pa.Array, model: SpanModel) -> dict[int, list[tuple]]:
-    """The spans of each text that has any. None crosses a line's end, so only lines with a trigger are looked at."""
+    """The spans of each text that has any. None crosses a line's end, and the model reads every line."""
     split = pc.split_pattern(texts, "\n")
-    lines = split.flatten()
-    chosen = pc.indices_nonzero(pc.match_substring_regex(lines, TRIGGER))
-    lengths = pc.utf8_length(lines).to_numpy() + 1
+    flat = split.flatten()
+    may_match = pc.match_substring_regex(flat, _IN_EVERY_PATTERN).to_pylist()
+    lengths = pc.utf8_length(flat).to_numpy() + 1
     line_starts = lengths.cumsum() - lengths
-    rows = split.value_parent_indices().take(chosen).to_numpy()
-    offsets = line_starts[chosen.to_numpy()] - line_starts[split.offsets.to_numpy()[rows]]
-    suspects = lines.take(chosen).to_pylist()
+    rows = split.value_parent_indices().to_numpy()
+    offsets = line_starts - line_starts[split.offsets.to_numpy()[rows]]
+    lines = flat.to_pylist()
     found = {}
-    for row, offset, line, modelled in zip(rows.tolist(), offsets.tolist(), suspects, model.decode(suspects)):
-        for kind, start, end, by_pattern in _combined(list(pattern_spans(line)), modelled, len(line)):
+    for n, (row, offset, line, modelled) in enumerate(zip(rows.tolist(), offsets.tolist(), lines, model.decode(lines))):
+        matched = list(pattern_spans(line)) if may_match[n] else []
+        if not matched and not modelled:
+            continue
+        for kind, start, end, by_pattern in _combined(matched, modelled, len(line)):
             found.setdefault(row, []).append((kind, offset + start, offset + end, by_pattern))
     return found
 

@@ -1,20 +1,21 @@
 """Cutting lines into tokens, and describing every run of tokens that could be personal data by whole-span features."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 
 # The longest entity in tokens; a full IPv6 address has 15.
 MAX_TOKENS = 16
 FEATURE_BITS = 18
+# The edge features that depend only on where a run begins, and those that depend only on where it ends.
+START_FEATURES, END_FEATURES = [1, 2, 4, 6], [0, 3, 5, 7]
 
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Sr Sra".split()
 STREET_WORDS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Court Place".split()
-# Every entity holds a token like this, so lines without one need not be read at all.
-TRIGGER = rf"[0-9@]|\b(?:dot|DOT|{'|'.join(TITLES)})\b"
 # Words that announce a kind of entity, or a number that is none.
 CUES = {
     "phone": "call phone tel telephone mobile cell fax telefon téléphone teléfono".split(),
@@ -26,9 +27,9 @@ CUES = {
 }
 
 _CONTEXT = 4
+_MAX_DIGITS = 35
 _LINE_BREAK = "\n" * _CONTEXT
-_SPACED_TOKEN = re.compile(r"([^\S\n]*)([^\W_]+|\S|\n)")
-_IS_TRIGGER = re.compile(TRIGGER).search
+_N_FORM_FEATURES = 11
 _WORD_CLASSES = {
     **{word.lower(): "title" for word in TITLES},
     **{word.lower(): "street" for word in STREET_WORDS},
@@ -37,6 +38,7 @@ _WORD_CLASSES = {
 _CLASSES = [*"digits mixed lower capital upper title street at dot".split(), *"@.,-:()[]+/_=\"'\n", "other"]
 _CLASS_BITS = {name: 1 << bit for bit, name in enumerate(_CLASSES)}
 _CUE_BITS = {word: 1 << bit for bit, words in enumerate(CUES.values()) for word in words}
+_KNOWN_WORDS = {*_WORD_CLASSES, *_CUE_BITS}
 _ODD_NUMBERS = np.random.default_rng(0).integers(0, 2**63, MAX_TOKENS + 2, np.uint64) * 2 + 1
 
 
@@ -52,40 +54,58 @@ class Tokens:
     """The tokens of some lines in one sequence. Line breaks between them keep any feature from seeing another line."""
 
     def __init__(self, lines: Sequence[str]):
-        spaces, texts = zip(*_SPACED_TOKEN.findall(_LINE_BREAK.join(["", *lines, "\n" * MAX_TOKENS])))
-        numbers = {text: number for number, text in enumerate(dict.fromkeys(texts))}
-        traits = np.array([_traits(text) for text in numbers], np.uint64).T[:, [numbers[text] for text in texts]]
-        self._word, self._shape, self._kind, self._cue, self._digits, self._is_big, self._length, is_trigger = traits
-        gaps = np.fromiter(map(len, spaces), np.uint64)
-        self._spaced, self._is_trigger = np.minimum(gaps, 1), is_trigger > 0
-        self.char_ends = np.cumsum(gaps + self._length, dtype=np.int64)
-        self.char_starts = self.char_ends - self._length.astype(np.int64)
+        self.char_starts, self.char_ends, texts = _split(_LINE_BREAK.join(["", *lines, "\n" * MAX_TOKENS]))
+        traits = _all_traits(texts.dictionary.to_numpy(zero_copy_only=False)).take(texts.indices.to_numpy(), axis=1)
+        self._word, self._shape, self._kind, self._cue, self._digits, self._is_big = traits
+        self._spaced = (self.char_starts > np.append(0, self.char_ends[:-1])).astype(np.uint64)
         self.line_starts = np.cumulative_sum([len(line) + _CONTEXT for line in lines], include_initial=True) + _CONTEXT
 
     def possible_starts(self) -> np.ndarray:
-        """The tokens from which an entity could reach a trigger."""
-        passed = np.cumulative_sum(self._is_trigger, include_initial=True)
-        reaches = passed[MAX_TOKENS:] > passed[:-MAX_TOKENS]
-        return np.flatnonzero(reaches & (self._kind[: len(reaches)] != _CLASS_BITS["\n"]))
+        """All tokens but the line breaks."""
+        return np.flatnonzero(self._kind != _CLASS_BITS["\n"])
+
+    def forms(self, starts: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length in turn: a number for the run from each of ``starts``, and one start for each number.
+
+        Runs with the same number have the same features in ``runs``.
+        """
+        reached = slice(starts.start, starts.stop + MAX_TOKENS)
+        details = np.minimum(self._digits[reached], _MAX_DIGITS) << 2 | self._is_big[reached] << 1
+        form = (self._shape[reached] << 8 | details | self._spaced[reached]).astype(np.int64)
+        firsts = np.arange(starts.start, starts.stop)
+        numbers = self._cues_before(firsts).astype(np.int64)
+        for extent in range(MAX_TOKENS):
+            numbers, different = pd.factorize(numbers << 40 | form[extent : extent + len(starts)])
+            examples = np.empty(len(different), np.intp)
+            examples[numbers] = firsts
+            yield numbers, examples
+
+    def _cues_before(self, firsts: np.ndarray) -> np.ndarray:
+        return np.bitwise_or.reduce([self._cue[firsts - step] for step in range(1, _CONTEXT + 1)])
 
     def candidates(self, starts: np.ndarray) -> Candidates:
-        """All runs of at most ``MAX_TOKENS`` that begin at one of ``starts``, hold a trigger and stay within a line."""
-        runs = starts[:, None] + np.arange(MAX_TOKENS)
+        """All runs of at most ``MAX_TOKENS`` that begin at one of ``starts`` and stay within a line."""
+        firsts, ends, of_form = self.runs(starts, 1, MAX_TOKENS)
+        return Candidates(firsts, ends, np.concatenate([of_form, self.edge_features(firsts, ends - 1)]))
+
+    def runs(self, starts: np.ndarray, shortest: int, longest: int) -> Candidates:
+        """The candidates of ``shortest`` to ``longest`` tokens, with only the features of their form and cues."""
+        runs = starts[:, None] + np.arange(longest)
         kinds_so_far = np.bitwise_or.accumulate(self._kind[runs], axis=1)
-        valid = np.logical_or.accumulate(self._is_trigger[runs], axis=1) & (kinds_so_far & _CLASS_BITS["\n"] == 0)
+        valid = kinds_so_far & _CLASS_BITS["\n"] == 0
+        valid[:, : shortest - 1] = False
         first, last = np.broadcast_to(starts[:, None], runs.shape)[valid], runs[valid]
         inner_spaces = self._spaced[runs] * (runs > starts[:, None])
 
         def summed(values: np.ndarray) -> np.ndarray:
-            return np.cumsum(values, axis=1)[valid]
+            return values.sum(axis=1)[valid[:, -1]] if shortest == longest else np.cumsum(values, axis=1)[valid]
 
         def spelled(values: np.ndarray) -> np.ndarray:
-            return summed((2 * values[runs] + inner_spaces) * _ODD_NUMBERS[:MAX_TOKENS])
+            return summed((2 * values[runs] + inner_spaces) * _ODD_NUMBERS[:longest])
 
-        word, kind, spaced = self._word, self._kind, self._spaced
-        shape, outline, kinds = spelled(self._shape), spelled(kind), kinds_so_far[valid]
-        n_digits, n_spaces = np.minimum(summed(self._digits[runs]), 35), summed(inner_spaces)
-        cues = np.bitwise_or.reduce([self._cue[first - step] for step in range(1, _CONTEXT + 1)])
+        shape, outline, kinds = spelled(self._shape), spelled(self._kind), kinds_so_far[valid]
+        n_digits, n_spaces = np.minimum(summed(self._digits[runs]), _MAX_DIGITS), summed(inner_spaces)
+        cues = self._cues_before(first)
         features = [
             (),
             (shape,),
@@ -98,6 +118,14 @@ class Tokens:
             (kinds, n_digits),
             (n_digits, cues),
             (self._shape[first], self._shape[last]),
+        ]
+        buckets = [_bucket(number, parts, len(first)) for number, parts in enumerate(features)]
+        return Candidates(first, last + 1, np.stack(buckets))
+
+    def edge_features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The buckets that describe both ends of the runs from ``first`` to ``last``, and the tokens beside them."""
+        word, kind, spaced = self._word, self._kind, self._spaced
+        features = [
             (word[last],),
             (word[first - 1],),
             (spaced[first], kind[first]),
@@ -107,12 +135,38 @@ class Tokens:
             (spaced[first], kind[first - 1], spaced[first - 1], kind[first - 2]),
             (spaced[last + 1], kind[last + 1], spaced[last + 2], kind[last + 2]),
         ]
-        buckets = [_bucket(number, parts, len(first)) for number, parts in enumerate(features)]
-        return Candidates(first, last + 1, np.stack(buckets))
+        return np.stack([_bucket(number, parts, len(first)) for number, parts in enumerate(features, _N_FORM_FEATURES)])
+
+
+def _split(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The start, end and text of each token: a run of letters and digits, a line break, or any other visible sign."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    counts = np.bincount(codes)
+    classes = np.zeros((2, len(counts)), bool)
+    for sign in map(chr, np.flatnonzero(counts)):
+        classes[:, ord(sign)] = sign.isalnum(), sign == "\n" or not sign.isspace()
+    in_word, in_token = classes.take(codes, axis=1)
+    is_joined = np.pad(in_word[:-1] & in_word[1:], 1)
+    starts, ends = np.flatnonzero(in_token & ~is_joined[:-1]), np.flatnonzero(in_token & ~is_joined[1:]) + 1
+    encoded = np.frombuffer(text.encode(), np.uint8)
+    offsets = np.flatnonzero(np.append(encoded & 0xC0 != 0x80, True))[np.stack([starts, ends], axis=1).ravel()]
+    with_gaps = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(encoded))
+    return starts, ends, with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+
+
+def _all_traits(tokens: np.ndarray) -> np.ndarray:
+    """One column of ``_traits`` per token. Ordinary lower-case words differ only in their hash."""
+    tests = str.isalpha, str.islower, _KNOWN_WORDS.__contains__
+    is_alpha, is_lower, is_known = (np.fromiter(map(test, tokens), bool) for test in tests)
+    is_ordinary = is_alpha & is_lower & ~is_known
+    traits = np.tile(np.array(_traits("a"), np.uint64), (len(tokens), 1))
+    traits[is_ordinary, 0] = np.fromiter(map(crc32, map(str.encode, tokens[is_ordinary])), np.uint64)
+    traits[~is_ordinary] = [_traits(token) for token in tokens[~is_ordinary]]
+    return traits.T
 
 
 def _traits(token: str) -> tuple[int, ...]:
-    lower, n_digits = token.lower(), sum(map(token.count, "0123456789"))
+    lower, n_digits = token.lower(), 0 if token.isalpha() else sum(map(token.count, "0123456789"))
     if n_digits == len(token):
         kind, shape = "digits", f"digits {min(n_digits, 20)} {token[0] == '0'}"
     elif n_digits:
@@ -125,7 +179,7 @@ def _traits(token: str) -> tuple[int, ...]:
         kind = shape = _WORD_CLASSES.get(lower, "upper" if token[1:].isupper() else "capital")
     is_big = kind == "digits" and (n_digits > 3 or int(token) > 255)
     hashes = crc32((shape if n_digits else lower).encode()), crc32(shape.encode())
-    return *hashes, _CLASS_BITS[kind], _CUE_BITS.get(lower, 0), n_digits, is_big, len(token), bool(_IS_TRIGGER(token))
+    return *hashes, _CLASS_BITS[kind], _CUE_BITS.get(lower, 0), n_digits, is_big
 
 
 def _bucket(number: int, parts: tuple[np.ndarray, ...], n_spans: int) -> np.ndarray:

@@ -13,7 +13,7 @@ from itertools import batched
 
 import numpy as np
 
-from siteloom.llm.span_features import FEATURE_BITS, MAX_TOKENS, Candidates, Tokens
+from siteloom.llm.span_features import END_FEATURES, FEATURE_BITS, MAX_TOKENS, START_FEATURES, Candidates, Tokens
 
 # A kind, with its start and exclusive end in code points; and a line with the spans in it.
 Span = tuple[str, int, int]
@@ -21,6 +21,9 @@ Example = tuple[str, Sequence[Span]]
 
 _LINES_PER_UPDATE = 32
 _STARTS_PER_STEP = 4096
+_BOUNDS_PER_STEP = 2**16
+# Far more than two sums of the same weights can differ by their order.
+_ROUNDING = 0.01
 _LEARNING_RATE = 0.7
 
 
@@ -34,7 +37,10 @@ class SpanModel:
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 3) -> SpanModel:
-        """Maximize the conditional likelihood of the examples by AdaGrad. Spans that are no candidates are ignored."""
+        """Maximize the conditional likelihood of the examples by AdaGrad.
+
+        A span that is not a run of 1 to ``MAX_TOKENS`` whole tokens within a line raises a ValueError.
+        """
         kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
         model = cls(kinds, np.zeros((2**FEATURE_BITS, len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2))
         lattices = [Lattice(some, kinds) for some in batched(examples, _LINES_PER_UPDATE)]
@@ -53,7 +59,10 @@ class SpanModel:
 
     def scores(self, candidates: Candidates) -> np.ndarray:
         """Each candidate's score as an entity of each kind."""
-        return sum(self.weights.take(buckets, axis=0) for buckets in candidates.features)
+        return self._weigh(candidates.features)
+
+    def _weigh(self, features: np.ndarray) -> np.ndarray:
+        return sum(self.weights.take(buckets, axis=0) for buckets in features)
 
     def decode(self, lines: Sequence[str]) -> list[list[Span]]:
         """The entities in the best segmentation of each line."""
@@ -70,7 +79,9 @@ class SpanModel:
         """All scored segments but those that would lose to plain text even between the most favourable neighbours."""
         steps = self.transitions
         best_gain = (steps[:, 1:] - steps[:, :1]).max(axis=0) + (steps[1:] - steps[:1]).max(axis=1)
-        starts = tokens.possible_starts()
+        every = range(tokens.possible_starts().max(initial=0) + 1)
+        bounds = (self._best_scores(tokens, every[at : at + _BOUNDS_PER_STEP]) for at in every[::_BOUNDS_PER_STEP])
+        starts = np.flatnonzero(np.concatenate([(best + best_gain > -_ROUNDING).any(axis=1) for best in bounds]))
         for first in range(0, len(starts), _STARTS_PER_STEP):
             candidates = tokens.candidates(starts[first : first + _STARTS_PER_STEP])
             scores = self.scores(candidates)
@@ -78,6 +89,21 @@ class SpanModel:
             columns = candidates.starts[rows], candidates.ends[rows], kinds + 1, scores[rows, kinds]
             yield from zip(*[column.tolist() for column in columns])
 
+    def _best_scores(self, tokens: Tokens, starts: range) -> np.ndarray:
+        """The highest score of any segment from each of ``starts``, by kind. Runs of one form are weighed only once."""
+        reached = np.arange(starts.start, starts.stop + MAX_TOKENS - 1)
+        edges = tokens.edge_features(reached, reached)
+        opening, closing = self._weigh(edges[START_FEATURES, : len(starts)]), self._weigh(edges[END_FEATURES])
+        best = np.full_like(opening, -np.inf)
+        for extent, (numbers, examples) in enumerate(tokens.forms(starts)):
+            runs = tokens.runs(examples, extent + 1, extent + 1)
+            forms = np.full((len(examples), len(self.kinds)), -np.inf, best.dtype)
+            forms[numbers[runs.starts - starts.start]] = self.scores(runs)
+            scores = forms.take(numbers, axis=0)
+            scores += closing[extent : extent + len(starts)]
+            np.maximum(best, scores, out=best)
+        return best + opening
+
 
 def best_segments(segments: Iterator[tuple[int, int, int, float]], transitions: list[list[float]]) -> list[tuple]:
     """The (start, end, label) of the disjoint segments with the best total; they must come in order of their starts.
@@ -117,7 +143,10 @@ class Lattice:
         char_starts, char_ends = tokens.char_starts[starts], tokens.char_ends[ends - 1]
         for offset, (_, spans) in zip(tokens.line_starts, examples):
             for kind, start, end in spans:
-                self.true_spans[(char_starts == offset + start) & (char_ends == offset + end), kinds.index(kind)] = 1
+                is_span = (char_starts == offset + start) & (char_ends == offset + end)
+                if not (tokens.line_starts[lines[is_span]] == offset).any():
+                    raise ValueError(f"The {kind} at {start}:{end} is not 1 to {MAX_TOKENS} whole tokens of one line")
+                self.true_spans[is_span, kinds.index(kind)] = 1
         rows, kind_numbers = np.nonzero(self.true_spans)
         ending, beginning = np.zeros((2, len(tokens.char_starts)), int)
         ending[ends[rows]] = beginning[starts[rows]] = kind_numbers + 1

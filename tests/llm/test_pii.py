@@ -11,7 +11,8 @@ import pytest
 
 from siteloom.llm import jobs, pii
 from siteloom.llm.pii_examples import made_up_examples
-from siteloom.llm.span_model import Lattice, best_segments
+from siteloom.llm.span_features import FEATURE_BITS, Tokens
+from siteloom.llm.span_model import Lattice, SpanModel, best_segments
 from tests.llm.corpus import assert_own_columns_survive, prose, with_clashing_columns
 from tests.support.spark import physical_plan
 from tests.support.tables import assert_same_rows
@@ -116,6 +117,50 @@ def test_a_model_learns_a_kind_of_your_own(spark):
     assert pii.mask_personal_data(docs, pii.fit_span_model(labelled.limit(0))).collect() == docs.collect()
 
 
+def test_a_model_learns_entities_of_letters_alone(spark):
+    # The passwords, addresses and names are made up for the test.
+    examples = []
+    for n in range(200):
+        one, other = ("".join(Random(2 * n + part).choices("bcfghlmnou", k=6)) for part in range(2))
+        entities = {"secret": one + other, "email": f"{one} [at] {other}.com", "name": f"{one} {other}".title()}
+        for before, (kind, entity) in zip(["password = ", "write to ", "signed by "], entities.items()):
+            examples.append((before + entity, [(kind, len(before), len(before + entity))]))
+        examples.append((f"{one} and {other}", []))
+    masked = {
+        "password = correcthorsebattery": "password = [SECRET]",
+        "write to jo [at] example.com": "write to [EMAIL]",
+        "salt and pepper\nsigned by Jane Roe": "salt and pepper\nsigned by [NAME]",
+    }
+    result = pii.mask_personal_data(spark.createDataFrame(list(enumerate(masked)), TEXTS), SpanModel.fit(examples))
+    assert [row.text for row in sorted(result.collect())] == [*masked.values()]
+
+
+@pytest.mark.parametrize(("line", "start", "end"), [("abc def", 1, 3), ("a " * 17, 0, 33), ("a\nb", 0, 3), ("a", 5, 6)])
+def test_a_label_that_could_never_be_found_is_refused(line, start, end):
+    with pytest.raises(ValueError, match="whole tokens"):
+        SpanModel.fit([(line, [("x", start, end)]), ("b", [])])
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_decoding_skips_only_segments_that_cannot_win(monkeypatch, seed):
+    monkeypatch.setattr("siteloom.llm.span_model._BOUNDS_PER_STEP", 500)
+    parts = ["ab ", "cd ", "Ef ", "key ", "Dr", "7", "300 ", "200 ", "x1", *" .@-é"]
+    lines = ["".join(Random(seed + 5 * n).choices(parts, k=n % 40)) for n in range(150)]
+    weights = np.random.default_rng(seed).normal(-0.6, size=(2**FEATURE_BITS, 2)).astype(np.float32)
+    model, tokens = SpanModel(("x", "y"), weights, np.zeros((3, 3))), Tokens(lines)
+    every = tokens.candidates(tokens.possible_starts())
+    scores = np.ndenumerate(model.scores(every))
+    expected = [(every.starts[n], every.ends[n], kind + 1, score) for (n, kind), score in scores if score > 0]
+    assert expected and list(model._promising_segments(tokens)) == expected
+
+
+def test_tokens_are_words_or_single_signs_in_every_script():
+    line = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
+    tokens = Tokens([line])
+    bounds = np.stack([tokens.char_starts, tokens.char_ends], axis=1)[tokens.possible_starts()] - tokens.line_starts[0]
+    assert bounds.tolist() == [[*match.span()] for match in re.finditer(r"[^\W_]+|\S", line)]
+
+
 def test_a_line_with_hundreds_of_entities_does_not_overflow():
     lattice = Lattice([("1 " * 300, [])], ("x",))
     (log_partition,), probabilities, _ = lattice.expectations(np.full(lattice.true_spans.shape, 30), np.zeros((2, 2)))
