@@ -79,12 +79,14 @@ def fit_language_model(labelled: DataFrame, texts_per_language: int = 5000) -> L
     classifier that weighs all languages alike. A second pass measures how often each bit is right for each language.
     """
     usable = labelled.select("lang", readable(F.col("text")).alias("text")).dropna(subset="lang")
-    n_rows = dict(sorted(usable.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
-    if len(n_rows) > MAX_LANGUAGES:
+    usable = usable.where(F.col("text").rlike(_LETTER))
+    different = usable.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    n_texts = dict(sorted(different.limit(MAX_LANGUAGES + 1).collect()))
+    if len(n_texts) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} different labels")
-    of_language = F.map_from_arrays(F.lit([*n_rows]).cast("array<string>"), F.lit([*n_rows.values()]))[F.col("lang")]
-    is_drawn = F.pmod(F.xxhash64("text"), of_language) < texts_per_language
-    sample = use_all_cores(materialize(usable.where(is_drawn & F.col("text").rlike(_LETTER)).distinct()))
+    by_language = F.map_from_arrays(F.lit([*n_texts]).cast("array<string>"), F.lit([*n_texts.values()]))
+    is_drawn = F.pmod(F.xxhash64("text"), by_language[F.col("lang")]) < texts_per_language
+    sample = use_all_cores(materialize(usable.where(is_drawn).distinct()))
     counted = sample.mapInArrow(_count_grams, "lang string, bucket bigint, n bigint")
     model = _from_counts(counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow())
     return replace(model, bit_weights=_bit_weights(model, sample)) if len(model.languages) > 1 else model

@@ -5,6 +5,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from siteloom.llm import jobs
 from siteloom.llm.language import codewords, fit_language_model, identify_language
@@ -44,6 +45,14 @@ def test_without_labels_nothing_is_determined(spark, corpus, docs):
     assert [row.lang_pred for row in rows] == ["und"] * len(docs)
 
 
+def test_copies_and_texts_without_a_letter_do_not_use_up_the_sample(spark):
+    texts = spark.createDataFrame([(prose(n, 20, lang), lang) for n in range(10) for lang in ("en", "fr")], LABELLED)
+    filler = F.when(F.col("id") % 2 == 0, prose(0, 20, "fr")).otherwise(F.col("id").cast("string"))
+    crowded = texts.union(spark.range(40_000).select(filler, F.lit("fr")))
+    plain, fitted = (fit_language_model(rows, texts_per_language=10) for rows in (texts, crowded))
+    assert fitted.languages == ("en", "fr") and np.array_equal(fitted.log_odds, plain.log_odds)
+
+
 def test_odd_texts(spark, model):
     mostly_german = f"{prose(1, 3000, 'en')} {prose(2, 300_000, 'de')}"
     expected = {None: "und", "": "und", "12 🌿 ...": "und", prose(99, 9, "ru").upper(): "ru", mostly_german: "de"}
