@@ -212,6 +212,22 @@ def test_a_site_gets_one_sheet_whatever_the_sizes_of_tasks_and_files(spark, samp
     assert_same_rows(sheet_texts(tmp_path), whole)
 
 
+def test_a_sheet_on_a_mounted_disk_costs_one_file_and_equals_that_in_another_store(spark, odd, tmp_path):
+    settings = {
+        "fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    disk, store = tmp_path / "a disk é", tmp_path / "store"
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.sheets.link./out", store.as_uri())
+    with changed_settings(spark, settings):
+        styles.stylesheet_build(spark, odd.folder, str(disk))
+    styles.stylesheet_build(spark, odd.folder, "viewfs://sheets/out")
+    assert [len(list(site.iterdir())) for site in disk.glob("style_sheets/site_id=*")] == [1] * 7
+    assert_same_rows(sheet_texts(disk), sheet_texts(store))
+    assert all((out / "style_sheets/_SUCCESS").exists() for out in (disk, store))
+
+
 def test_animations_are_told_apart_by_their_queries_and_not_by_their_media(spark, tmp_path):
     stop = {"site_id": 1, "selector": "to", "keyframes": "go", "property": "top"}
     queries = [None, ["<=small"], ["small"], [], ["<=small"]]
