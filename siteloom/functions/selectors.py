@@ -68,6 +68,15 @@ def selector_steps(selector: Column) -> Column:
     return F.transform(F.regexp_extract_all(selector, F.lit(_STEP), 0), step)
 
 
+def asks_only_for_key(step: Column) -> Column:
+    """Whether every element that has a step's key passes the step."""
+
+    def is_key(test: Column) -> Column:
+        return test["attribute"].isNull() & test["first"].isNull() & (test["feature"] == step["key"])
+
+    return F.forall(step["tests"], is_key) & (F.size(step["excluded"]) == 0)
+
+
 def passes_step(step: Column, features: Column, attributes: Column, sibling_no: Column) -> Column:
     """Whether an element passes all of a step's tests, and none of the lists of tests that it excludes."""
 

@@ -16,6 +16,7 @@ from siteloom.functions.selectors import (
     DESCENDANT,
     LATER_SIBLING,
     NEXT_SIBLING,
+    asks_only_for_key,
     needed_features,
     passes_step,
     selector_list,
@@ -26,6 +27,7 @@ from siteloom.functions.selectors import (
 from siteloom.functions.text import ascii_lower, join_text, tokens, trim_space
 from siteloom.operators.joins import skew_join
 from siteloom.operators.markup import ALL_ATTRIBUTES, parse_pages
+from siteloom.operators.style_sharing import STYLE, shared_styles
 from siteloom.operators.styles import condition_intervals, with_conditions
 from siteloom.session import side_by_side
 from siteloom.sources.scratch import materialize, materialize_counting
@@ -35,6 +37,8 @@ INHERITED_PROPERTIES = (
     "color cursor direction font font-family font-size font-style font-variant font-weight letter-spacing "
     "line-height list-style list-style-type text-align text-indent text-transform visibility white-space word-spacing"
 ).split()
+# Up to this many keys of a page are tried one by one, which spares most elements a shuffle. More are left to a join.
+_LISTED_KEYS = 200
 
 
 def cascade_winners(decls: DataFrame, breakpoints: DataFrame, widths: Sequence[int] = TYPICAL_WIDTHS) -> DataFrame:
@@ -66,31 +70,27 @@ def computed_styles(pages: DataFrame, claims: DataFrame, widths: Sequence[int] =
     at its initial value there is no row. Other values stay as written. ``ord`` numbers the elements below body as
     ``content.element_tree`` does; body itself is -1 and html is -2.
     """
-    rules, n_on_attributes = materialize_counting(_rules(claims, widths), F.col("selector").contains("["))
+    usable, n_on_attributes = materialize_counting(_usable(claims, widths), F.col("selector").contains("["))
     documents, selectors = side_by_side(
         pages.sparkSession,
         lambda: materialize(_documents(pages, with_attributes=n_on_attributes > 0)),
-        lambda: materialize(_by_rarest_feature(rules.select("site_id", "selector").distinct())),
+        lambda: materialize(_by_rarest_feature(usable.select("site_id", "selector").distinct())),
     )
-    matches = _matches(documents, selectors)
+    lineages, elements = shared_styles(_matches(documents, selectors))
+    matching = lineages.select("site_id", "selector").distinct()
+    weighed = matching.withColumn("specificity", specificity(F.col("selector")))
+    rules = materialize(_rules(skew_join(usable, weighed, ["site_id", "selector"]), widths))
     inheritable = rules.where(_is_inherited() | F.col("says_inherit")).select("site_id", "property").distinct()
-
-    def declared(how: str) -> DataFrame:
-        # Declarations were settled per selector, so a selector declared a thousand times meets each element once.
-        return (
-            skew_join(matches, skew_join(rules, inheritable, ["site_id", "property"], how), ["site_id", "selector"])
-            .repartition("file_id")
-            .groupBy("file_id", "ord", "last_ord", "depth", "property")
-            .agg(*[F.max(_at(width)).alias(_at(width)) for width in widths])
-        )
-
-    own = declared("left_anti").withColumns({_at(px): _outcome(F.col(_at(px)), F.lit(False)) for px in widths})
-    effective = own.drop("last_ord", "depth").unionByName(_pass_down(declared("left_semi"), widths))
-    by_width = F.stack(F.lit(len(widths)), *[cell for width in widths for cell in (F.lit(width), F.col(_at(width)))])
+    marked = skew_join(rules, inheritable.withColumn("inheritable", F.lit(True)), ["site_id", "property"], "left")
+    # Declarations were settled per selector, so a selector declared a thousand times meets each style once.
+    offers = skew_join(lineages, marked, ["site_id", "selector"]).where((F.col("level") == 0) | F.col("inheritable"))
+    # A fixed number of partitions: these rows look far smaller than the result that they stand for.
+    n_partitions = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = _effective_values(offers.repartition(n_partitions, *STYLE), widths)
     return (
-        effective.select("file_id", "ord", "property", by_width.alias("width", "winner"))
-        .select("file_id", "ord", "width", "property", "winner.*")
-        .where(F.col("value").isNotNull())
+        elements.repartition(n_partitions, *STYLE)
+        .join(values.hint("merge"), STYLE)
+        .select("file_id", F.explode("ords").alias("ord"), "width", "property", "value", "decl_id", "inherited")
     )
 
 
@@ -102,31 +102,29 @@ def _is_inherited() -> Column:
     return F.col("property").isin(INHERITED_PROPERTIES) | F.col("property").startswith("--")
 
 
-def _outcome(claim: Column, inherited: Column) -> Column:
-    return F.struct(claim["value"].alias("value"), claim["decl_id"].alias("decl_id"), inherited.alias("inherited"))
-
-
-def _pass_down(declared: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Offer each element's claims to all below it. The nearest counts, if every element on the way takes it over."""
+def _effective_values(offers: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """Per style, property and width, the nearest level's strongest claim, if every element on the way takes it over."""
     nearest = [
-        F.max(F.when(~F.col(_at(width))["inherits"], F.struct("depth", f"{_at(width)}.*"))).alias(_at(width))
+        F.min(F.when(~F.col(_at(width))["inherits"], F.struct("level", f"{_at(width)}.*"))).alias(_at(width))
         for width in widths
     ]
     says_inherit = F.array(*[F.col(_at(width))["inherits"] for width in widths])
-    heir = F.when(F.array_contains(says_inherit, True), F.struct("depth", says_inherit.alias("at")))
-    own_depth = F.when(F.col("heir_ord") == F.col("ord"), F.col("depth"))
+    heir = F.when(F.array_contains(says_inherit, True), F.struct("level", says_inherit.alias("at")))
 
     def outcome(source: Column, place: int) -> Column:
-        levels = F.col("own_depth") - source["depth"]
-        n_heirs = F.size(F.filter("heirs", lambda heir: heir["at"][place] & (heir["depth"] > source["depth"])))
-        return F.when(_is_inherited() | (n_heirs == levels), _outcome(source, ~levels.eqNullSafe(0)))
+        n_heirs = F.size(F.filter("heirs", lambda heir: heir["at"][place] & (heir["level"] < source["level"])))
+        return F.when((source["level"] == 0) | _is_inherited() | (n_heirs == source["level"]), source)
 
+    cells = [cell for place, px in enumerate(widths) for cell in (F.lit(px), outcome(F.col(_at(px)), place))]
     return (
-        declared.withColumn("heir_ord", F.explode(F.sequence("ord", "last_ord")))
-        .groupBy("file_id", F.col("heir_ord").alias("ord"), "property")
-        .agg(*nearest, F.collect_list(heir).alias("heirs"), F.max(own_depth).alias("own_depth"))
-        .withColumns({_at(width): outcome(F.col(_at(width)), place) for place, width in enumerate(widths)})
-        .drop("heirs", "own_depth")
+        offers.groupBy(*STYLE, "property", "level")
+        .agg(*[F.max(_at(width)).alias(_at(width)) for width in widths])
+        .groupBy(*STYLE, "property")
+        .agg(*nearest, F.collect_list(heir).alias("heirs"))
+        .select(*STYLE, "property", F.stack(F.lit(len(widths)), *cells).alias("width", "winner"))
+        .withColumn("inherited", F.col("winner.level") > 0)
+        .select(*STYLE, "width", "property", "winner.value", "winner.decl_id", "inherited")
+        .where(F.col("value").isNotNull())
     )
 
 
@@ -136,21 +134,29 @@ def _applying_widths(widths: Sequence[int], raw: bool) -> Column:
     return once(intervals, lambda passing: F.filter(literals(widths), partial(in_intervals, passing)))
 
 
+def _usable(claims: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The claims that can be matched, with their value as ``written`` and the ``widths`` at which they apply."""
+    applying = F.when(F.size("conditions") == 0, literals(widths)).otherwise(_applying_widths(widths, raw=True))
+    written = value_text(F.col("value_items"))
+    return claims.where(F.col("reason").isNull()).select(
+        "site_id", "selector", "property", "decl_id", written.alias("written"), applying.alias("widths")
+    )
+
+
 def _rules(claims: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Per site, single selector and property, the strongest claim at each width. A keyword's ``value`` is null."""
-    written, keyword, name = value_text(F.col("value_items")), F.col("keyword"), F.col("property")
+    written, keyword, name = F.col("written"), F.col("keyword"), F.col("property")
     claim = F.struct(
         is_important(written).alias("important"),
-        specificity(F.col("selector")).alias("specificity"),
+        "specificity",
         "decl_id",
         ((keyword == "inherit") | (keyword.isin("unset", "revert") & _is_inherited())).alias("inherits"),
         F.when(~keyword.isin("inherit", "initial", "unset", "revert"), without_important(written)).alias("value"),
     )
     usable = (
-        claims.where(F.col("reason").isNull())
-        .withColumn("property", F.when(name.startswith("--"), name).otherwise(ascii_lower(name)))
+        claims.withColumn("property", F.when(name.startswith("--"), name).otherwise(ascii_lower(name)))
         .withColumn("keyword", ascii_lower(trim_space(without_important(written))))
-        .withColumns({"claim": claim, "widths": _applying_widths(widths, raw=True)})
+        .withColumn("claim", claim)
     )
     strongest = [F.max(F.when(F.array_contains("widths", px), F.col("claim"))).alias(_at(px)) for px in widths]
     says_inherit = F.bool_or("claim.inherits").alias("says_inherit")
@@ -166,19 +172,18 @@ def _documents(pages: DataFrame, with_attributes: bool) -> DataFrame:
     unread = F.lit(None).cast("map<string, string>")
 
     def features(element: Column) -> Column:
-        parent = dom.parent(element)
-        is_first, is_last = element["sibling_no"] == 0, parent.isNull() | (parent["last"] == element["last"])
-        marks = F.array(
-            F.lit("*"),
-            element["tag"],
-            join_text("#", element["id"]),
-            F.when(parent.isNull(), ":root"),
-            F.when(is_first, ":first-child"),
-            F.when(is_last, ":last-child"),
-            F.when(is_first & is_last, ":only-child"),
+        is_first, is_last = element["sibling_no"] == 0, dom.parent(element)["last"] == element["last"]
+        alone = ["*", ":first-child", ":last-child", ":only-child"]
+        places = (
+            F.when(element["parent"].isNull(), literals([*alone, ":root"]))
+            .when(is_last, F.when(is_first, literals(alone)).otherwise(literals(["*", ":last-child"])))
+            .when(is_first, literals(["*", ":first-child"]))
+            .otherwise(literals(["*"]))
         )
-        classes = F.transform(F.array_distinct(tokens(element["class"])), lambda name: join_text(".", name))
-        return F.concat(F.array_compact(marks), classes)
+        tag, own_id, names = element["tag"], element["id"], element["class"]
+        named = F.when(own_id.isNull(), F.array(tag)).otherwise(F.array(tag, join_text("#", own_id)))
+        classes = F.transform(F.array_distinct(tokens(names)), lambda name: join_text(".", name))
+        return F.when(names.isNull(), F.concat(places, named)).otherwise(F.concat(places, named, classes))
 
     def nodes(body: Column) -> Column:
         def ord_of(index: Column) -> Column:
@@ -204,20 +209,26 @@ def _documents(pages: DataFrame, with_attributes: bool) -> DataFrame:
 def _matches(documents: DataFrame, keyed: DataFrame) -> DataFrame:
     """The elements that each selector of their site matches, given the selectors ``_by_rarest_feature``."""
     page_features = F.explode(F.array_distinct(F.flatten("nodes.features"))).alias("feature")
-    steps = skew_join(documents.select("file_id", "site_id", page_features), keyed, ["site_id", "feature"]).select(
-        "file_id",
-        "site_id",
-        "selector",
-        F.col("steps.combinator").alias("combinators"),
-        F.posexplode("steps").alias("step_no", "step"),
+    tried = skew_join(documents.select("file_id", "site_id", page_features), keyed, ["site_id", "feature"])
+    listed = tried.select("*", F.posexplode("steps").alias("step_no", "step"))
+    steps = materialize(
+        listed.select(
+            "file_id",
+            "site_id",
+            "selector",
+            F.col("steps.combinator").alias("combinators"),
+            "step_no",
+            "step.key",
+            F.when(~asks_only_for_key(F.col("step")), F.col("step")).alias("step"),
+        )
     )
-    elements = documents.select("file_id", F.inline("nodes")).withColumn("key", F.explode("features"))
+    elements = _sought_elements(documents, steps)
     found = ["file_id", "site_id", "selector", "ord", "last_ord", "depth"]
+    passes = passes_step(F.col("step"), F.col("features"), F.col("attributes"), F.col("sibling_no"))
     # The planner cannot see how much exploding has grown either side, and must not take one for small.
     hits = (
-        steps.withColumn("key", F.col("step.key"))
-        .join(elements.hint("merge"), ["file_id", "key"])
-        .where(passes_step(F.col("step"), F.col("features"), F.col("attributes"), F.col("sibling_no")))
+        steps.join(elements.hint("merge"), ["file_id", "key"])
+        .where(F.isnull("step") | passes)
         .select(*found, "parent_ord", "combinators", "step_no")
     )
     # Selectors leave as they finish, so a step sorts only the hits of those that have it.
@@ -231,6 +242,18 @@ def _matches(documents: DataFrame, keyed: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, finished)
 
 
+def _sought_elements(documents: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each element once per ``key``: a feature of its own by which one of its page's steps may look for it."""
+    sought = steps.groupBy("file_id").agg(F.collect_set("key").alias("keys"))
+    return (
+        documents.join(sought, "file_id")
+        .select("file_id", "keys", F.inline("nodes"))
+        .withColumn("key", F.explode("features"))
+        .where((F.size("keys") > _LISTED_KEYS) | F.array_contains("keys", F.col("key")))
+        .drop("keys")
+    )
+
+
 def _by_rarest_feature(selectors: DataFrame) -> DataFrame:
     """Each selector's ``steps`` and the ``feature`` it shares with the fewest others of its site.
 

@@ -53,6 +53,15 @@ def physical_plan(rows: DataFrame) -> str:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs that ``action`` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs that ``action`` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -63,4 +72,4 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
     known = [stage for stage in stages if tracker.getStageInfo(stage).isDefined()]
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in known)
+    return [store.lastStageAttempt(stage) for stage in known]
