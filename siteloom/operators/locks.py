@@ -43,10 +43,10 @@ def accept_under_lock(sequences: Sequences, at: Column, until: Column, closes: C
     accepted row to be one that does not.
     """
     requests = sequences.with_columns(_at=at, _until=until, _closes=F.lit(closes))
-    whole = _decide(requests.whole.withColumns(dict.fromkeys(_ENTRY, F.lit(None))), requests.keys, requests.order)
+    whole = _decide(requests, requests.whole.withColumns(dict.fromkeys(_ENTRY, F.lit(None))), requests.keys)
     if requests.hot is None:
         return replace(sequences, whole=whole)
-    hot = _decide(requests.hot_with(_entry_states(requests)), requests.slice_keys, requests.order)
+    hot = _decide(requests, requests.hot_with(_entry_states(requests)), requests.slice_keys)
     return replace(sequences, whole=whole, hot=hot)
 
 
@@ -66,9 +66,9 @@ def throttle(events: DataFrame, keys: Sequence[str], lock_ms: int = LOCK_MS) ->
     return lock_for(Sequences.of_log(events, keys, EVENT_ORDER), F.col("ts"), lock_ms).rows
 
 
-def _decide(requests: DataFrame, parts: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _decide(requests: Sequences, rows: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Sort the rows of each part and walk them, starting from the part's entry state or else unlocked."""
-    ordered = requests.repartition(*parts).sortWithinPartitions(*parts, *order)
+    ordered = requests.shuffled(rows, parts).sortWithinPartitions(*parts, *requests.order)
     defaults = {"_at": _NOT_COMPETING, "_until": 0, "_closes": 0, "_entry_until": _UNLOCKED, "_entry_open": 0}
     numbers = {name: F.coalesce(F.col(name).cast("bigint"), F.lit(default)) for name, default in defaults.items()}
     decisions = StructType.fromDDL("accepted boolean, locked_until bigint")
@@ -98,7 +98,7 @@ def _walk(parts: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[p
 def _entry_states(requests: Sequences) -> DataFrame:
     """The state of the lock at the start of every slice."""
     parts = requests.slice_keys
-    competing = requests.hot.where(F.col("_at").isNotNull()).repartition(*parts)
+    competing = requests.shuffled(requests.hot.where(F.col("_at").isNotNull()), parts)
     ordered = competing.sortWithinPartitions(*parts, *requests.order).select(*parts, *_REQUEST)
     schema = StructType(ordered.select(*parts).schema.fields + from_arrow_type(_REPORT).fields)
     return fold_groups(

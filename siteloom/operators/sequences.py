@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from siteloom.operators.slices import SLICE, split_hot_keys
+from siteloom.session import partition_rows
 from siteloom.sources.scratch import materialize
 
 
@@ -95,23 +97,34 @@ def _extreme_known(pick: Callable[[Column, Column], Column], value: Column, posi
     return pick(value, F.when(value.isNotNull(), position))
 
 
+def _partitions_for(spark: SparkSession, n_rows: int) -> int | None:
+    """Enough partitions for ``n_rows``, and at least one per core; None if a single task may take them all."""
+    needed = ceil(n_rows / partition_rows(spark))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 @dataclass(frozen=True)
 class Sequences:
     """Rows that form one ordered sequence per non-null key. Successive steps share a single shuffle.
 
     ``whole`` has the rows of the keys that fit one task, and ``hot`` those of the others, if there are any.
+
+    Many rows are shuffled into a fixed ``n_partitions`` that follows their number. Adaptive execution would go by their
+    compressed size, and give a task millions of short rows that each of its sorts and aggregates then holds in full.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     whole: DataFrame
     hot: DataFrame | None
+    n_partitions: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Sequences:
         """The sequences in ``rows``; ``like`` is a cheaper frame in which to look for hot keys."""
-        whole, hot = split_hot_keys(rows, keys, order, like)
-        return cls(tuple(keys), tuple(order), whole, None if hot is None else materialize(hot))
+        whole, hot, n_rows = split_hot_keys(rows, keys, order, like)
+        stored = None if hot is None else materialize(hot)
+        return cls(tuple(keys), tuple(order), whole, stored, _partitions_for(rows.sparkSession, n_rows))
 
     @classmethod
     def of_log(
@@ -122,9 +135,10 @@ class Sequences:
         Copies meet in the shuffle by key that the windows need anyway. Very many copies make their key hot, and
         those are merged before they are shuffled.
         """
-        whole, hot = split_hot_keys(rows, keys, order, like)
+        whole, hot, n_rows = split_hot_keys(rows, keys, order, like)
         merged = None if hot is None else materialize(hot.distinct())
-        return cls(tuple(keys), tuple(order), whole.repartition(*keys).distinct(), merged)
+        log = cls(tuple(keys), tuple(order), whole, merged, _partitions_for(rows.sparkSession, n_rows))
+        return replace(log, whole=log.shuffled(whole, keys).distinct())
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -154,6 +168,10 @@ class Sequences:
         """The same sequences, computed once for several readers."""
         return self._map(materialize)
 
+    def shuffled(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Rows of these sequences, partitioned by ``keys``. Spark leaves the shuffle out where they already are."""
+        return rows.repartition(self.n_partitions, *keys) if self.n_partitions else rows.repartition(*keys)
+
     def hot_with(self, slice_facts: DataFrame) -> DataFrame:
         """The hot rows joined with a table that has at most one row per slice, and so a bounded size."""
         return self.hot.join(F.broadcast(materialize(slice_facts)), list(self.slice_keys), "left")
@@ -162,7 +180,7 @@ class Sequences:
         """Add one column per measure, exactly as a window over each whole sequence would."""
         plain = {name: measure.along(self.keys, self.order, F.lit(None)) for name, measure in measures.items()}
         hot = None if self.hot is None else self._running_in_slices(measures)
-        return replace(self, whole=self.whole.withColumns(plain), hot=hot)
+        return replace(self, whole=self._for_window(self.whole, self.keys).withColumns(plain), hot=hot)
 
     def _running_in_slices(self, measures: dict[str, Measure]) -> DataFrame:
         position = F.struct(*self.order)
@@ -178,7 +196,10 @@ class Sequences:
             for name, measure in measures.items()
         }
         inherited = summaries.select(*self.slice_keys, F.struct(*reached).alias("_inherited"))
-        return self.hot_with(inherited).withColumns(resumed).drop("_inherited")
+        return self._for_window(self.hot_with(inherited), self.slice_keys).withColumns(resumed).drop("_inherited")
+
+    def _for_window(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return self.shuffled(rows, keys) if self.n_partitions else rows
 
     def _map(self, step: Callable[[DataFrame], DataFrame]) -> Sequences:
         return replace(self, whole=step(self.whole), hot=None if self.hot is None else step(self.hot))

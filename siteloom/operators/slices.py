@@ -21,35 +21,41 @@ BYTES_PER_POSITION = 4
 
 def split_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys with their slice number (None if no key is hot).
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """The rows of ordinary keys, those of hot keys with their slice number (None if no key is hot), and a rough count.
 
     Hot keys are found in a sample. If ``rows`` is costly to compute, pass a cheap frame ``like`` it, with the same key
     and order columns, such as the scan that it is derived from. The sample affects balance, never results.
+    The count is 0 for rows too few to be sampled.
     """
-    cuts = _sample_cuts((rows if like is None else like).select(*keys, *order), keys, order)
+    cuts, n_rows = _sample_cuts((rows if like is None else like).select(*keys, *order), keys, order)
     found = None if cuts is None else cuts.toArrow()
     if not found:
-        return rows, None
+        return rows, None, n_rows
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, cuts.schema))
     most_cuts = pc.max(pc.list_value_length(found["_cuts"])).as_py()
     cheap = rows if like is None else materialize(rows)
     hot = _number_slices(cheap.join(hot_keys, list(keys)), order, most_cuts)
-    return cheap.join(hot_keys, list(keys), "left_anti").select(*rows.columns), hot.select(*rows.columns, SLICE)
+    whole = cheap.join(hot_keys, list(keys), "left_anti")
+    return whole.select(*rows.columns), hot.select(*rows.columns, SLICE), n_rows
 
 
-def _sample_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Per hot key, the sorted positions ``_cuts`` at which its slices begin; None if there are too few rows for any."""
+def _sample_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """Per hot key, the sorted positions ``_cuts`` at which its slices begin, and about how many rows there are in all.
+
+    The cuts are None if there are too few rows for any hot key.
+    """
     hot_rows, rows_per_slice = hot_key_rows(positions.sparkSession), slice_rows(positions.sparkSession)
     if estimated_bytes(positions) < hot_rows * BYTES_PER_POSITION:
-        return None
+        return None, 0
     per_slice = min(SAMPLES_PER_SLICE, rows_per_slice)
     sample, n_samples = materialize_counting(positions.sample(per_slice / rows_per_slice, seed=0))
     n_slices = n_samples / per_slice
-    if n_slices * rows_per_slice < hot_rows:
-        return None
+    n_rows = int(n_slices * rows_per_slice)
+    if n_rows < hot_rows:
+        return None, n_rows
     growth = max(1.0, n_slices / MAX_SLICES)
-    return (
+    cuts = (
         sample.sample(1 / growth, seed=1)
         .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         .where(F.col("_rank") % per_slice == 0)
@@ -57,6 +63,7 @@ def _sample_cuts(positions: DataFrame, keys: Sequence[str], order: Sequence[str]
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
         .where(F.size("_cuts") * (rows_per_slice * growth) >= hot_rows)
     )
+    return cuts, n_rows
 
 
 def _number_slices(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:

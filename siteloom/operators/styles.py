@@ -170,7 +170,7 @@ def assemble_sheets(lines: DataFrame) -> DataFrame:
         blocks_before=latest(F.col("blocks"), inclusive=False), blocks_after=following(F.col("blocks"))
     )
     rendered = sheets.rows.select("site_id", *order, _line_text().alias("text"))
-    return rendered.repartition("site_id").sortWithinPartitions("site_id", *order).drop(*order)
+    return sheets.shuffled(rendered, ["site_id"]).sortWithinPartitions("site_id", *order).drop(*order)
 
 
 def _line_text() -> Column:

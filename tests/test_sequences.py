@@ -10,7 +10,8 @@ from siteloom.operators import slices
 from siteloom.operators.joins import as_of_join
 from siteloom.operators.locks import accept_under_lock
 from siteloom.operators.sequences import Sequences, following, highest, latest, place, remaining, total, upcoming
-from siteloom.session import HOT_KEY_ROWS, SLICE_ROWS, changed_settings
+from siteloom.session import HOT_KEY_ROWS, PARTITION_ROWS, SLICE_ROWS, changed_settings
+from tests.support.spark import physical_plan
 from tests.support.tables import assert_same_rows
 
 
@@ -96,6 +97,18 @@ def test_a_third_of_a_log_may_be_copies_of_one_row(spark):
     assert_same_rows(sequences.rows, log.distinct().collect())
 
 
+@pytest.mark.parametrize("n_rows", [10_000, 40_000])
+def test_more_rows_get_more_tasks_and_not_larger_ones(spark, n_rows):
+    log = spark.range(n_rows).select(F.floor(F.col("id") / 5).alias("key"), "id")
+    with changed_settings(spark, {HOT_KEY_ROWS: "1000", SLICE_ROWS: "200", PARTITION_ROWS: "1000"}):
+        plain, distinct = (start(log, ["key"], ["id"]) for start in (Sequences.of, Sequences.of_log))
+    counted = distinct.running(place=place()).running(so_far=total(F.col("place")))
+    locked = accept_under_lock(counted, F.col("id"), F.col("id") + 2)
+    for step in (plain.running(place=place()), counted, locked, locked.materialized().running(again=place())):
+        assert step.rows.rdd.glom().map(len).max() < 1500
+    assert physical_plan(locked.rows).count("Exchange") == 1
+
+
 def test_as_of_join_finds_the_state_at_each_probes_time(spark, slice_size):
     random = Random(3)
     probes, states = ([(random.choice(keys), random.randrange(50), n) for n in range(150)] for keys in ("aabc", "aabd"))

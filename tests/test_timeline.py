@@ -1,4 +1,5 @@
 from siteloom.plans.interactions import page_interaction_timeline
+from siteloom.session import PARTITION_ROWS, changed_settings
 from tests.expected import interactions
 from tests.support.tables import START, assert_same_rows, event, grouped, ms, write_tables
 
@@ -73,3 +74,12 @@ def test_splitting_a_hot_view_changes_no_step(spark, odd, request):
     whole = page_interaction_timeline(spark, odd.folder).collect()
     request.getfixturevalue("tiny_tasks")
     assert_same_rows(page_interaction_timeline(spark, odd.folder), whole)
+
+
+def test_a_long_log_is_replayed_in_small_partitions_with_the_same_steps(spark, odd, request):
+    whole = page_interaction_timeline(spark, odd.folder).collect()
+    request.getfixturevalue("tiny_tasks")
+    with changed_settings(spark, {PARTITION_ROWS: str(len(whole) // 8)}):
+        partitions = page_interaction_timeline(spark, odd.folder).rdd.glom().collect()
+    assert_same_rows([step for steps in partitions for step in steps], whole)
+    assert max(map(len, partitions)) < len(whole) / 4
