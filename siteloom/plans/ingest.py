@@ -11,7 +11,7 @@ from siteloom.session import side_by_side
 from siteloom.sources.json_lines import RAW_LINE, read_json_lines
 from siteloom.sources.keyed_table import KeyedTable
 from siteloom.sources.page_folder import read_page_folder
-from siteloom.sources.scratch import materialize, materialize_counting
+from siteloom.sources.scratch import materialize, materialize_counting, materialize_divided
 from siteloom.sources.tables import append_table, output_folder, read_table, replace_table, stored_table
 
 PUBLISHED_FILE_SCHEMA = f"{REVISION_SCHEMA}, size_bytes bigint, sha256 string, content string"
@@ -56,12 +56,16 @@ def event_log_ingest(spark: SparkSession, input_dir: str, out_dir: str | None =
     fields = lines.drop(RAW_LINE).columns
     facts = {"event_date": F.col("ts").cast("date"), "digest": F.xxhash64(*fields, *map(F.isnull, fields))}
     counted, seen = lines.groupBy(*lines.columns).agg(F.count("*").alias("n_lines")), Observation()
-    records = materialize(counted.withColumns(facts).observe(seen, F.collect_set("event_date").alias("dates")))
-    events = records.where(F.isnull(RAW_LINE)).drop(RAW_LINE).withColumn("status", _event_status())
     is_ok = F.col("status") == "ok"
+    part = F.when(F.isnotnull(RAW_LINE), "unreadable").when(is_ok, "valid").otherwise("invalid")
+    checked = counted.withColumns(facts).withColumn("status", _event_status()).withColumn("part", part)
+    records = materialize_divided(checked.observe(seen, F.collect_set("event_date").alias("dates")), "part", n_parts=3)
+
+    def events(*parts: str) -> DataFrame:
+        return records.where(F.col("part").isin(*parts)).drop(RAW_LINE, "part")
 
     def earlier(table: str) -> DataFrame:
-        stored = stored_table(spark, f"{out_dir}/{table}", events.schema)
+        stored = stored_table(spark, f"{out_dir}/{table}", events("valid").schema)
         return stored.where(F.col("event_date").isin(list(seen.get["dates"])))
 
     def add_events(rows: DataFrame, table: str) -> None:
@@ -69,19 +73,26 @@ def event_log_ingest(spark: SparkSession, input_dir: str, out_dir: str | None =
         append_table(unseen.select(*rows.columns), f"{out_dir}/{table}", ["event_date"])
 
     def add_unreadable() -> None:
-        rows, path = records.where(F.isnotnull(RAW_LINE)).select(RAW_LINE, "n_lines"), f"{out_dir}/unreadable_lines"
+        rows = records.where(F.col("part") == "unreadable").select(RAW_LINE, "n_lines")
+        path = f"{out_dir}/unreadable_lines"
         append_table(rows.join(stored_table(spark, path, rows.schema), RAW_LINE, "left_anti"), path)
 
-    winners = materialize(_winning_digests(events.where(is_ok), earlier("events")))
-    status = F.when(is_ok & (F.col("digest") != F.col("winner")), "conflicting_id").otherwise(F.col("status"))
-    judged = skew_join(events, winners, ["event_id"], "left").withColumn("status", status).drop("winner")
+    winners = materialize(_winning_digests(events("valid"), earlier("events")))
+
+    def judged(rows: DataFrame, how: str = "left") -> DataFrame:
+        status = F.when(is_ok & (F.col("digest") != F.col("winner")), "conflicting_id").otherwise(F.col("status"))
+        return skew_join(rows, winners, ["event_id"], how).withColumn("status", status).drop("winner")
+
+    # If no id is contested, Spark drops this inner join without reading the events.
+    conflicting = judged(events("valid"), "inner").where(~is_ok)
     side_by_side(
         spark,
-        lambda: add_events(judged.where(is_ok), "events"),
-        lambda: add_events(judged.where(~is_ok), "rejected_events"),
+        lambda: add_events(judged(events("valid")).where(is_ok), "events"),
+        lambda: add_events(events("invalid").unionByName(conflicting), "rejected_events"),
         add_unreadable,
     )
-    return judged.select("event_id", "site_id", "event_date", "ts", "href", "x", "n_lines", "status")
+    report = judged(events("valid", "invalid"))
+    return report.select("event_id", "site_id", "event_date", "ts", "href", "x", "n_lines", "status")
 
 
 def site_publish_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -114,6 +114,52 @@ def test_a_second_folder_adds_to_the_first_and_conflicting_ids_are_set_aside(spa
     assert_same_rows(rejected, [("rival", "conflicting_id"), ("later", "conflicting_id")])
 
 
+def event_folder(folder, events, *other_lines):
+    """A new folder with one file of the events as JSON lines, followed by the other lines."""
+    folder.mkdir()
+    lines = [json.dumps(row, default=datetime.isoformat) for row in events]
+    (folder / "a.jsonl").write_text("".join(f"{line}\n" for line in [*lines, *other_lines]))
+    return str(folder)
+
+
+@pytest.mark.parametrize(("n_rivals", "n_passes"), [(0, 4), (1, 5)])
+def test_setting_bad_lines_aside_does_not_reread_the_good_ones(spark, tmp_path, n_rivals, n_passes):
+    valid = [event(n, n, "click", "body") for n in range(1000)]
+    bad = [event(-1, 0, "click", None), *[event(0, 5, "click", "body")] * n_rivals]
+    # The unreadable lines are made up for the test.
+    folder = event_folder(tmp_path / "in", valid + bad, *[f"not json {n}" for n in range(10)])
+    n_read = rows_read(spark, lambda: ingest.event_log_ingest(spark, folder).collect())
+    assert n_read // len(valid) == n_passes
+
+
+def test_only_valid_events_contest_an_id_and_every_line_is_counted(spark, tmp_path):
+    first, rival = event(1, 1, "click", "body", href=None), event(1, 86_400_000, "click", "body", href="")
+    invalid, nameless = event(1, 0, "click", None), event(None, 0, "click", "body")
+    # The blank and incomplete lines are made up for the test.
+    folder = event_folder(tmp_path / "in", [first, rival, rival, invalid, invalid, nameless], "", "", "null")
+    out = tmp_path / "out"
+
+    for _ in range(2):
+        report = ingest.event_log_ingest(spark, folder, str(out))
+
+    columns = ["event_id", "href", "n_lines", "status"]
+    expected = [(1, None, 1, "ok"), (1, "", 2, "conflicting_id"), (1, None, 2, "no_area")]
+    assert_same_rows(report.select(columns), expected)
+    events, rejected = stored(spark, out, "events"), stored(spark, out, "rejected_events")
+    assert_same_rows(events.select(columns), expected[:1])
+    assert_same_rows(rejected.select(columns), expected[1:])
+    assert events.columns[-5:] == rejected.columns[-5:] == ["y", "n_lines", "digest", "status", "event_date"]
+    unreadable = [(json.dumps(nameless, default=datetime.isoformat), 1), ("", 2), ("null", 1)]
+    assert_same_rows(stored(spark, out, "unreadable_lines"), unreadable)
+
+
+@pytest.mark.parametrize("lines", [[], ["not json"]])
+def test_a_load_without_events_reports_none(spark, tmp_path, lines):
+    report = ingest.event_log_ingest(spark, event_folder(tmp_path / "in", [], *lines), str(tmp_path / "out"))
+    assert report.collect() == []
+    assert stored(spark, tmp_path / "out", "unreadable_lines").count() == len(lines)
+
+
 def test_a_late_event_rereads_little_more_than_its_own_site_day(spark, tmp_path):
     times = ["TIMESTAMP_NTZ '2025-03-10' AS ts", "ts AS received_at"]
     history = spark.range(600_000).selectExpr("id AS event_id", "id % 300 AS site_id", "id AS view_id", *times)
