op4_pii: weigh only the runs of tokens that might be personal data

Symptom: Finding or masking personal data spent nearly all of its CPU in Python, mostly on text that holds none.
Evidence: 0.51 GB took 656 CPU seconds a GB (JVM 18, Python 637, GC 1); a profile put two thirds of the Python time in rebuilding each run's features at all 16 lengths and scoring every token for every kind.
Fix: Work out each distinct form once, from the form a token shorter, give each run one upper bound from the weights, and score and search only those that can still win; the model and its spans are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 614 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 51 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4652 -> 2030 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 113 -> 57 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 286 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,8 +11,8 @@ import pyarrow as pa
 # The longest entity in tokens; a full IPv6 address has 15.
 MAX_TOKENS = 16
 FEATURE_BITS = 18
-# The edge features that depend only on where a run begins, and those that depend only on where it ends.
-START_FEATURES, END_FEATURES = [1, 2, 4, 6], [0, 3, 5, 7]
+# The features of a run's borders that depend only on where it begins, and those that depend only on where it ends.
+START_FEATURES, END_FEATURES = slice(0, None, 2), slice(1, None, 2)
 
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Mme Sr Sra".split()
 STREET_WORDS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Court Place".split()
@@ -27,6 +27,8 @@ CUES = {
 }
 
 _CONTEXT = 4
+# The tokens on either side of a run that its border features see.
+_BESIDE = 2
 _MAX_DIGITS = 35
 _LINE_BREAK = "\n" * _CONTEXT
 _N_FORM_FEATURES = 11
@@ -56,78 +58,110 @@ class Tokens:
     def __init__(self, lines: Sequence[str]):
         self.char_starts, self.char_ends, texts = _split(_LINE_BREAK.join(["", *lines, "\n" * MAX_TOKENS]))
         traits = _all_traits(texts.dictionary.to_numpy(zero_copy_only=False)).take(texts.indices.to_numpy(), axis=1)
-        self._word, self._shape, self._kind, self._cue, self._digits, self._is_big = traits
+        self._word, self._shape, self._kind, cue, self._digits, self._is_big = traits
         self._spaced = (self.char_starts > np.append(0, self.char_ends[:-1])).astype(np.uint64)
+        self._cues_before = np.zeros_like(cue)
+        for step in range(1, _CONTEXT + 1):
+            self._cues_before[step:] |= cue[:-step]
+        # Tokens get one number if no feature but a word's can tell them apart.
+        details = np.minimum(self._digits, _MAX_DIGITS) << 2 | self._is_big << 1 | self._spaced
+        self._form = _ranks(self._cues_before << 40 | self._shape << 8 | details)
         self.line_starts = np.cumulative_sum([len(line) + _CONTEXT for line in lines], include_initial=True) + _CONTEXT
 
     def possible_starts(self) -> np.ndarray:
         """All tokens but the line breaks."""
         return np.flatnonzero(self._kind != _CLASS_BITS["\n"])
 
-    def forms(self, starts: range) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length in turn: a number for the run from each of ``starts``, and one start for each number.
+    def forms(self, starts: range) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+        """For each length in turn: a number for the run from each of ``starts``, and each number's form features.
 
-        Runs with the same number have the same features in ``runs``.
+        Runs of one form share a number, and those that leave their line get -1. Each form is worked out once, from the
+        form that is a token shorter.
         """
-        reached = slice(starts.start, starts.stop + MAX_TOKENS)
-        details = np.minimum(self._digits[reached], _MAX_DIGITS) << 2 | self._is_big[reached] << 1
-        form = (self._shape[reached] << 8 | details | self._spaced[reached]).astype(np.int64)
-        firsts = np.arange(starts.start, starts.stop)
-        numbers = self._cues_before(firsts).astype(np.int64)
+        # In the order of their next tokens, the starts whose runs of any length are alike lie side by side.
+        windows, firsts = self._windows(starts, MAX_TOKENS)
+        is_new, in_line = np.zeros(len(firsts), bool), np.ones(len(firsts), bool)
+        numbers = np.zeros(len(firsts), np.intp)
+        kinds, *sums = np.zeros((6, 1), np.uint64)
         for extent in range(MAX_TOKENS):
-            numbers, different = pd.factorize(numbers << 40 | form[extent : extent + len(starts)])
-            examples = np.empty(len(different), np.intp)
-            examples[numbers] = firsts
-            yield numbers, examples
-
-    def _cues_before(self, firsts: np.ndarray) -> np.ndarray:
-        return np.bitwise_or.reduce([self._cue[firsts - step] for step in range(1, _CONTEXT + 1)])
+            in_line &= self._kind[extent:].take(firsts) != _CLASS_BITS["\n"]
+            is_new = (is_new | _changes(self._form[extent:].take(firsts))) & in_line
+            examples = np.flatnonzero(is_new)
+            first, shorter = firsts[examples], numbers[examples]
+            last = first + extent
+            kinds = kinds[shorter] | self._kind[last]
+            sums = [total[shorter] + term for total, term in zip(sums, self._terms(last, extent), strict=True)]
+            numbers = is_new.cumsum() * in_line - 1
+            yield numbers.take(windows), self._form_features(first, last, kinds, sums)
+
+    def borders(self, tokens: range) -> tuple[np.ndarray, list[np.ndarray]]:
+        """A number for each of ``tokens``, shared by those in like surroundings, and each number's border features."""
+        numbers, firsts = self._windows(range(tokens.start - _BESIDE, tokens.stop - _BESIDE), 2 * _BESIDE + 1)
+        return numbers, self._border_features(firsts + _BESIDE, firsts + _BESIDE)
+
+    def _windows(self, starts: range, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rank ``starts`` by the forms of ``width`` tokens from there, by prefix doubling; give a start per rank."""
+        keys, covered = self._form[starts.start : starts.stop + width - 1], 1
+        while step := min(covered, width - covered):
+            # Two keys must fit into one.
+            keys = keys if keys.max() < 2**31 else _ranks(keys)
+            keys, covered = keys[:-step] * (keys.max() + 1) + keys[step:], covered + step
+        ranks = _ranks(keys)
+        firsts = np.empty(ranks.max() + 1, np.intp)
+        firsts[ranks] = np.arange(starts.start, starts.stop)
+        return ranks, firsts
 
     def candidates(self, starts: np.ndarray) -> Candidates:
         """All runs of at most ``MAX_TOKENS`` that begin at one of ``starts`` and stay within a line."""
-        firsts, ends, of_form = self.runs(starts, 1, MAX_TOKENS)
-        return Candidates(firsts, ends, np.concatenate([of_form, self.edge_features(firsts, ends - 1)]))
-
-    def runs(self, starts: np.ndarray, shortest: int, longest: int) -> Candidates:
-        """The candidates of ``shortest`` to ``longest`` tokens, with only the features of their form and cues."""
-        runs = starts[:, None] + np.arange(longest)
-        kinds_so_far = np.bitwise_or.accumulate(self._kind[runs], axis=1)
-        valid = kinds_so_far & _CLASS_BITS["\n"] == 0
-        valid[:, : shortest - 1] = False
+        extents = np.arange(MAX_TOKENS)
+        runs = starts[:, None] + extents
+        kinds = np.bitwise_or.accumulate(self._kind[runs], axis=1)
+        valid = kinds & _CLASS_BITS["\n"] == 0
         first, last = np.broadcast_to(starts[:, None], runs.shape)[valid], runs[valid]
-        inner_spaces = self._spaced[runs] * (runs > starts[:, None])
-
-        def summed(values: np.ndarray) -> np.ndarray:
-            return values.sum(axis=1)[valid[:, -1]] if shortest == longest else np.cumsum(values, axis=1)[valid]
-
-        def spelled(values: np.ndarray) -> np.ndarray:
-            return summed((2 * values[runs] + inner_spaces) * _ODD_NUMBERS[:longest])
-
-        shape, outline, kinds = spelled(self._shape), spelled(self._kind), kinds_so_far[valid]
-        n_digits, n_spaces = np.minimum(summed(self._digits[runs]), _MAX_DIGITS), summed(inner_spaces)
-        cues = self._cues_before(first)
+        sums = [np.cumsum(terms, axis=1)[valid] for terms in self._terms(runs, extents)]
+        return self.with_edges(first, last, self._form_features(first, last, kinds[valid], sums))
+
+    def with_edges(self, first: np.ndarray, last: np.ndarray, of_form: Sequence[np.ndarray]) -> Candidates:
+        """The runs from ``first`` to ``last`` with all their features, given those of their form."""
+        features = [*of_form, *self.word_features(first, last), *self._border_features(first, last)]
+        return Candidates(first, last + 1, np.stack(features, dtype=np.int32))
+
+    def _terms(self, at: np.ndarray, extent: np.ndarray | int) -> list[np.ndarray]:
+        """What tokens ``extent`` places into a run add to its shape, outline, digits, spaces and big numbers."""
+        inner_space = self._spaced[at] * (extent > 0)
+        spelled = [(2 * values[at] + inner_space) * _ODD_NUMBERS[extent] for values in (self._shape, self._kind)]
+        return [*spelled, self._digits[at], inner_space, self._is_big[at]]
+
+    def _form_features(
+        self, first: np.ndarray, last: np.ndarray, kinds: np.ndarray, sums: list[np.ndarray]
+    ) -> list[np.ndarray]:
+        """The buckets that describe the form and cues of runs, given their ``kinds`` and the sums of their terms."""
+        shape, outline, n_digits, n_spaces, n_big = sums
+        n_digits, cues = np.minimum(n_digits, _MAX_DIGITS), self._cues_before[first]
         features = [
             (),
             (shape,),
             (shape, cues),
             (outline,),
             (outline, cues),
-            (outline, summed(self._is_big[runs]) > 0),
+            (outline, n_big > 0),
             (kinds,),
             (kinds, n_spaces),
             (kinds, n_digits),
             (n_digits, cues),
             (self._shape[first], self._shape[last]),
         ]
-        buckets = [_bucket(number, parts, len(first)) for number, parts in enumerate(features)]
-        return Candidates(first, last + 1, np.stack(buckets))
+        return [_bucket(number, parts, len(first)) for number, parts in enumerate(features)]
+
+    def word_features(self, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
+        """The buckets for the last word of the runs from ``first`` to ``last``, and for the word before them."""
+        words = self._word[last], self._word[first - 1]
+        return [_bucket(number, (word,), len(first)) for number, word in enumerate(words, _N_FORM_FEATURES)]
 
-    def edge_features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    def _border_features(self, first: np.ndarray, last: np.ndarray) -> list[np.ndarray]:
         """The buckets that describe both ends of the runs from ``first`` to ``last``, and the tokens beside them."""
-        word, kind, spaced = self._word, self._kind, self._spaced
+        kind, spaced = self._kind, self._spaced
         features = [
-            (word[last],),
-            (word[first - 1],),
             (spaced[first], kind[first]),
             (spaced[last + 1], kind[last]),
             (spaced[first], kind[first], kind[first - 1]),
@@ -135,7 +169,7 @@ class Tokens:
             (spaced[first], kind[first - 1], spaced[first - 1], kind[first - 2]),
             (spaced[last + 1], kind[last + 1], spaced[last + 2], kind[last + 2]),
         ]
-        return np.stack([_bucket(number, parts, len(first)) for number, parts in enumerate(features, _N_FORM_FEATURES)])
+        return [_bucket(number, parts, len(first)) for number, parts in enumerate(features, _N_FORM_FEATURES + 2)]
 
 
 def _split(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
@@ -155,12 +189,15 @@ def _split(text: str) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
 
 
 def _all_traits(tokens: np.ndarray) -> np.ndarray:
-    """One column of ``_traits`` per token. Ordinary lower-case words differ only in their hash."""
-    tests = str.isalpha, str.islower, _KNOWN_WORDS.__contains__
-    is_alpha, is_lower, is_known = (np.fromiter(map(test, tokens), bool) for test in tests)
-    is_ordinary = is_alpha & is_lower & ~is_known
-    traits = np.tile(np.array(_traits("a"), np.uint64), (len(tokens), 1))
-    traits[is_ordinary, 0] = np.fromiter(map(crc32, map(str.encode, tokens[is_ordinary])), np.uint64)
+    """One column of ``_traits`` per token. Ordinary words of one case differ only in their hash."""
+    lower = list(map(str.lower, tokens))
+    tests = map(str.isalpha, tokens), map(str.islower, tokens), map(_KNOWN_WORDS.__contains__, lower)
+    is_alpha, is_lower, is_known = (np.fromiter(results, bool, len(tokens)) for results in tests)
+    is_ordinary = is_alpha & ~is_known
+    cases = np.zeros(len(tokens), np.intp)
+    cases[~is_lower] = [2 if token[1:].isupper() else 1 for token in tokens[~is_lower]]
+    traits = np.array([_traits(word) for word in ("ab", "Ab", "AB")], np.uint64).take(cases, axis=0)
+    traits[:, 0] = np.fromiter(map(crc32, map(str.encode, lower)), np.uint64, len(tokens))
     traits[~is_ordinary] = [_traits(token) for token in tokens[~is_ordinary]]
     return traits.T
 
@@ -182,9 +219,19 @@ def _traits(token: str) -> tuple[int, ...]:
     return *hashes, _CLASS_BITS[kind], _CUE_BITS.get(lower, 0), n_digits, is_big
 
 
+def _ranks(values: np.ndarray) -> np.ndarray:
+    """Each value's place among the different values in ascending order."""
+    return pd.factorize(values, sort=True)[0]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first or differs from the one before it."""
+    return np.append(True, values[1:] != values[:-1])
+
+
 def _bucket(number: int, parts: tuple[np.ndarray, ...], n_spans: int) -> np.ndarray:
     """Hash one feature's values for every span; the arithmetic wraps around at 64 bits."""
-    mixed = np.full(n_spans, number + 1, np.uint64) * _ODD_NUMBERS[-1]
+    mixed = np.full(1 if parts else n_spans, number + 1, np.uint64) * _ODD_NUMBERS[-1]
     for part in parts:
         mixed = (mixed ^ mixed >> 32 ^ part) * _ODD_NUMBERS[-2]
-    return (mixed >> 64 - FEATURE_BITS).astype(np.int32)
+    return (mixed >> 64 - FEATURE_BITS).astype(np.intp)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -20,7 +21,7 @@ Span = tuple[str, int, int]
 Example = tuple[str, Sequence[Span]]
 
 _LINES_PER_UPDATE = 32
-_STARTS_PER_STEP = 4096
+_RUNS_PER_STEP = 2**14
 _BOUNDS_PER_STEP = 2**16
 # Far more than two sums of the same weights can differ by their order.
 _ROUNDING = 0.01
@@ -61,9 +62,17 @@ class SpanModel:
         """Each candidate's score as an entity of each kind."""
         return self._weigh(candidates.features)
 
-    def _weigh(self, features: np.ndarray) -> np.ndarray:
+    def _weigh(self, features: Sequence[np.ndarray]) -> np.ndarray:
         return sum(self.weights.take(buckets, axis=0) for buckets in features)
 
+    @cached_property
+    def _top_weights(self) -> np.ndarray:
+        return self.weights.max(axis=1)
+
+    def _bound(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """The most that ``features`` can add to the score of any kind."""
+        return sum(self._top_weights.take(buckets) for buckets in features)
+
     def decode(self, lines: Sequence[str]) -> list[list[Span]]:
         """The entities in the best segmentation of each line."""
         found = [[] for _ in lines]
@@ -79,30 +88,41 @@ class SpanModel:
         """All scored segments but those that would lose to plain text even between the most favourable neighbours."""
         steps = self.transitions
         best_gain = (steps[:, 1:] - steps[:, :1]).max(axis=0) + (steps[1:] - steps[:1]).max(axis=1)
-        every = range(tokens.possible_starts().max(initial=0) + 1)
-        bounds = (self._best_scores(tokens, every[at : at + _BOUNDS_PER_STEP]) for at in every[::_BOUNDS_PER_STEP])
-        starts = np.flatnonzero(np.concatenate([(best + best_gain > -_ROUNDING).any(axis=1) for best in bounds]))
-        for first in range(0, len(starts), _STARTS_PER_STEP):
-            candidates = tokens.candidates(starts[first : first + _STARTS_PER_STEP])
-            scores = self.scores(candidates)
-            rows, kinds = np.nonzero(scores + best_gain > 0)
-            columns = candidates.starts[rows], candidates.ends[rows], kinds + 1, scores[rows, kinds]
-            yield from zip(*[column.tolist() for column in columns])
-
-    def _best_scores(self, tokens: Tokens, starts: range) -> np.ndarray:
-        """The highest score of any segment from each of ``starts``, by kind. Runs of one form are weighed only once."""
-        reached = np.arange(starts.start, starts.stop + MAX_TOKENS - 1)
-        edges = tokens.edge_features(reached, reached)
-        opening, closing = self._weigh(edges[START_FEATURES, : len(starts)]), self._weigh(edges[END_FEATURES])
-        best = np.full_like(opening, -np.inf)
-        for extent, (numbers, examples) in enumerate(tokens.forms(starts)):
-            runs = tokens.runs(examples, extent + 1, extent + 1)
-            forms = np.full((len(examples), len(self.kinds)), -np.inf, best.dtype)
-            forms[numbers[runs.starts - starts.start]] = self.scores(runs)
-            scores = forms.take(numbers, axis=0)
-            scores += closing[extent : extent + len(starts)]
-            np.maximum(best, scores, out=best)
-        return best + opening
+        possible = tokens.possible_starts()
+        every = range(possible[0], possible[-1] + 1) if len(possible) else range(0)
+        least = -best_gain.max().item() - _ROUNDING
+        for at in range(0, len(every), _BOUNDS_PER_STEP):
+            contenders = np.hstack([*self._contenders(tokens, every[at : at + _BOUNDS_PER_STEP], least)])
+            by_start = np.argsort(contenders[0], stable=True)
+            for n in range(0, len(by_start), _RUNS_PER_STEP):
+                first, last, *of_form = contenders.take(by_start[n : n + _RUNS_PER_STEP], axis=1)
+                candidates = tokens.with_edges(first, last, of_form)
+                scores = self.scores(candidates)
+                rows, kinds = np.nonzero(scores + best_gain > 0)
+                columns = candidates.starts[rows], candidates.ends[rows], kinds + 1, scores[rows, kinds]
+                yield from zip(*[column.tolist() for column in columns])
+
+    def _contenders(self, tokens: Tokens, starts: range, least: float) -> Iterator[np.ndarray]:
+        """For each length in turn, the runs from ``starts`` that the weights might give a score above ``least``.
+
+        A run is a column of its first token, its last token and its form features.
+        """
+        opening, closing = self._edge_bounds(tokens, range(starts.start, starts.stop + MAX_TOKENS - 1))
+        needed = least - opening[: len(starts)]
+        for extent, (numbers, features) in enumerate(tokens.forms(starts)):
+            # The added last bound is that of number -1, the runs that leave their line.
+            bounds = np.append(self._bound(features), np.float32(-np.inf))
+            kept = np.flatnonzero(bounds.take(numbers) + closing[extent : extent + len(starts)] > needed)
+            first, forms = starts.start + kept, numbers[kept]
+            yield np.array([first, first + extent, *[buckets[forms] for buckets in features]], np.int32)
+
+    def _edge_bounds(self, tokens: Tokens, reached: range) -> tuple[np.ndarray, np.ndarray]:
+        """The most that beginning, and that ending, at each of the ``reached`` tokens can add to a score."""
+        numbers, borders = tokens.borders(reached)
+        opening, closing = (self._weigh(borders[side]).max(axis=1)[numbers] for side in (START_FEATURES, END_FEATURES))
+        places = np.arange(reached.start, reached.stop)
+        last_word, word_before = tokens.word_features(places, places)
+        return opening + self._bound([word_before]), closing + self._bound([last_word])
 
 
 def best_segments(segments: Iterator[tuple[int, int, int, float]], transitions: list[list[float]]) -> list[tuple]:
@@ -111,6 +131,8 @@ def best_segments(segments: Iterator[tuple[int, int, int, float]], transitions:
     This is the semi-Markov Viterbi recursion, visiting only the positions at which a segment begins or ends.
     """
     paths = []
+    # The most that a path which ends in each label can gain on one which ends in plain text, whatever follows.
+    gains = [max(step - plain for step, plain in zip(steps, transitions[0])) for steps in transitions]
     # The best total of a path that has gone on to plain text, with its last segment; and the paths that have not yet.
     settled, unsettled = (0.0, -1), []
     for start, end, label, score in segments:
@@ -119,8 +141,9 @@ def best_segments(segments: Iterator[tuple[int, int, int, float]], transitions:
             settled = max(settled, (total + transitions[last_label][0], index))
         touching = [(total + transitions[last][label], index) for at, total, last, index in unsettled if at == start]
         total, before = max([(settled[0] + transitions[0][label], settled[1]), *touching])
-        heapq.heappush(unsettled, (end, total + score, label, len(paths)))
-        paths.append(((start, end, label), before))
+        if total + score + gains[label] > settled[0] - _ROUNDING:
+            heapq.heappush(unsettled, (end, total + score, label, len(paths)))
+            paths.append(((start, end, label), before))
     _, index = max([settled, *[(total + transitions[last][0], index) for _, total, last, index in unsettled]])
     chosen = []
     while index >= 0:

@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from siteloom.llm import jobs, pii
+from siteloom.llm import jobs, pii, span_features
 from siteloom.llm.pii_examples import made_up_examples
 from siteloom.llm.span_features import FEATURE_BITS, Tokens
 from siteloom.llm.span_model import Lattice, SpanModel, best_segments
@@ -154,6 +154,55 @@ def test_decoding_skips_only_segments_that_cannot_win(monkeypatch, seed):
     assert expected and list(model._promising_segments(tokens)) == expected
 
 
+def awkward_lines():
+    """Made-up entities that touch each other and stand among cues, odd spaces, other scripts and line ends."""
+    parts = ["Dr. Jo Roe", "jo at web dot org", "219-09-9999", "10.0.0.1", "9" * 40, "0415", "x1", "KEY ", "Call "]
+    parts += ["ab ", "İl ", "ǅa ", "ΟΔΟΣ ", "中文", "٣", "🌿", "\r", "\u00a0", *" .,@-:"]
+    return ["", " ", *["".join(Random(n).choices(parts, k=n % 25)) for n in range(120)]]
+
+
+@pytest.mark.parametrize("bounds_per_step", [37, 2**16])
+def test_decoding_equals_searching_all_segments(monkeypatch, bounds_per_step):
+    monkeypatch.setattr("siteloom.llm.span_model._BOUNDS_PER_STEP", bounds_per_step)
+    model, tokens = pii.default_span_model(), Tokens(awkward_lines())
+    every, steps = tokens.candidates(tokens.possible_starts()), model.transitions.tolist()
+    scores = np.ndenumerate(model.scores(every))
+    expected = best_segments(((every.starts[n], every.ends[n], kind + 1, score) for (n, kind), score in scores), steps)
+    assert expected and best_segments(model._promising_segments(tokens), steps) == expected
+
+
+def test_blank_lines_have_no_entities_and_repeated_lines_the_same():
+    model, line = pii.default_span_model(), "ssn 219-09-9999"
+    assert model.decode(["", " \t"]) == [[], []]
+    assert model.decode([line, "", line]) == [[("identity", 4, 15)], [], [("identity", 4, 15)]]
+
+
+def test_features_keep_the_buckets_on_which_stored_models_rely():
+    tokens = Tokens(awkward_lines())
+    features = tokens.candidates(tokens.possible_starts()).features
+    assert hashlib.sha256(features.astype("<i4").tobytes()).hexdigest()[:16] == "d67373c40f03b29a"
+
+
+def test_prose_is_decoded_without_weighing_every_token_for_every_kind(monkeypatch):
+    model, weigh, n_weighed = pii.default_span_model(), SpanModel._weigh, []
+
+    def counting(self, features):
+        n_weighed.append(len(features[0]))
+        return weigh(self, features)
+
+    monkeypatch.setattr(SpanModel, "_weigh", counting)
+    lines = [prose(n, 100, "en") for n in range(100)]
+    assert model.decode([*lines, "ssn 219-09-9999"])[-1] == [("identity", 4, 15)]
+    assert sum(n_weighed) < len(Tokens(lines).possible_starts()) / 4
+
+
+def test_ordinary_words_get_the_same_traits_in_bulk_as_one_by_one():
+    letters = [sign for sign in map(chr, range(0x3100)) if sign.isalpha()]
+    words = [word for sign in letters for word in (sign, f"a{sign}", f"A{sign}", f"{sign}B")] + ["AT", "Key", "7", "."]
+    in_bulk = span_features._all_traits(np.array(words, object)).T
+    assert in_bulk.tolist() == [list(span_features._traits(word)) for word in words]
+
+
 def test_tokens_are_words_or_single_signs_in_every_script():
     line = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
     tokens = Tokens([line])
