cascade_winners: shuffle one row for all widths

Symptom: The job shuffled about 17 times what it read, because each declaration became a row per viewport width before it was grouped.
Evidence: 450,000 declarations wrote and read 69 MB of shuffle, 48 MB of it in 1,558,898 rows for the last grouping; the largest task held 81 MB.
Fix: Group by site, selector and property with a maximum and a count per width, and make the rows per width after the shuffle; no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 264 -> 270 s, shuffle 0.74 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 294 -> 168 MB; at 6 GB of input CPU 863 -> 570 s, shuffle 4.72 -> 2.35 GB, spill 1.51 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 1174 -> 638 MB; with hot keys, at 1 GB of input CPU 250 -> 239 s, shuffle 0.69 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 294 -> 168 MB.

@@ -44,10 +44,18 @@ _LISTED_KEYS = 200
 def cascade_winners(decls: DataFrame, breakpoints: DataFrame, widths: Sequence[int] = TYPICAL_WIDTHS) -> DataFrame:
     """Per site, selector, property and width, the last declaration that applies and how many it overrides."""
     conditional = with_conditions(decls.where(F.col("keyframes").isNull()), breakpoints)
+
+    def winner(width: int) -> Column:
+        applies = F.array_contains("widths", width)
+        last, n_others = F.max(F.when(applies, F.col("decl_id"))), F.count_if(applies) - 1
+        return F.struct(F.lit(width).alias("width"), last.alias("decl_id"), n_others.alias("n_overridden"))
+
+    # The widths become rows only after the shuffle, so a selector and property cross it once for all of them.
     return (
-        conditional.withColumn("width", F.explode(_applying_widths(widths, raw=False)))
-        .groupBy("site_id", "selector", "property", "width")
-        .agg(F.max("decl_id").alias("decl_id"), (F.count("*") - 1).alias("n_overridden"))
+        conditional.withColumn("widths", _applying_widths(widths, raw=False))
+        .groupBy("site_id", "selector", "property")
+        .agg(F.inline(F.array(*map(winner, widths))))
+        .where(F.col("n_overridden") >= 0)
     )
 
 
